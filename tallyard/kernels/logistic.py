@@ -1,0 +1,22 @@
+"""The log loss of one batch of rows, with its first and second derivatives."""
+
+import numpy as np
+
+
+def design_matrix(numbers: np.ndarray, indicators: np.ndarray, width: int) -> np.ndarray:
+    """Rows of a leading 1, the numbers, and a 1 in each column that `indicators` names."""
+    design = np.zeros((len(numbers), width))
+    design[:, 0] = 1
+    design[:, 1 : 1 + numbers.shape[1]] = numbers
+    np.put_along_axis(design, indicators, 1, axis=1)
+    return design
+
+
+def loss_derivatives(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed log loss, its gradient and its Hessian as one flat array that can be added up."""
+    logits = design @ weights
+    softplus = np.logaddexp(0, logits)
+    chances = np.exp(logits - softplus)
+    weighted = design * np.exp(logits / 2 - softplus)[:, None]
+    loss = softplus.sum() - labels @ logits
+    return np.concatenate([[loss], (chances - labels) @ design, (weighted.T @ weighted).ravel()])
