@@ -1,6 +1,6 @@
 """Reading a watched folder as a stream, and starting a stream's sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +48,13 @@ def for_each_batch(
         handle(batch, f"batch-{number}")
 
     return pace.writer(stream, output).outputMode("update").foreachBatch(labelled).start()
+
+
+def await_streams(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
