@@ -42,6 +42,7 @@ COMMANDS: dict[str, Callable] = {
     "prepare-listings": listings.run_preparation,
     "deliver-listings": listings.run_delivery,
     "trim-listings": listings.run_approximate_trim,
+    "train-prices": listings.run_training,
     "price": listings.run_pricing,
     "price-from-files": listings.run_pricing_from_files,
     "ingest-exports": sensors.run_ingest,
@@ -56,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "building-sql": buildings.run_sql,
     "prepare-buildings": buildings.run_preparation,
     "prepare-districts": buildings.run_all_districts,
+    "train-damage": buildings.run_training,
     "damage": buildings.run_damage_model,
     "stream-hourly-means": sensor_streams.start_hourly_means,
     "stream-weekly-averages": sensor_streams.start_weekly_averages,

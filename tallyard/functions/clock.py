@@ -27,6 +27,11 @@ def from_tick(tick: ColumnOrName, step_seconds: int) -> Column:
     return F.expr(_EPOCH) + F.expr(f"INTERVAL {step_seconds} SECONDS") * as_column(tick)
 
 
+def to_utc_time(instant: ColumnOrName) -> Column:
+    """A timestamp with zone as UTC clocks show it; a cast would use the session's zone."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def to_local_time(utc: ColumnOrName, zone: str) -> Column:
     """A UTC time as the clocks of `zone` show it."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -46,10 +46,14 @@ def parse_integer(column: ColumnOrName) -> Column:
     return F.when(_is_wholly(column, _INTEGER), as_column(column).try_cast("bigint"))
 
 
+def is_decimal(column: ColumnOrName, exponent: bool = False) -> Column:
+    """Whether the text is a signed decimal number, apart from spaces around it."""
+    return _is_wholly(column, _SCIENTIFIC if exponent else _DECIMAL)
+
+
 def parse_decimal(column: ColumnOrName, exponent: bool = False) -> Column:
-    """A signed decimal number, optionally with an exponent; spaces around it are ignored."""
-    pattern = _SCIENTIFIC if exponent else _DECIMAL
-    return F.when(_is_wholly(column, pattern), as_column(column).try_cast("double"))
+    """The number, if the text `is_decimal`."""
+    return F.when(is_decimal(column, exponent), as_column(column).try_cast("double"))
 
 
 def parse_currency(column: ColumnOrName) -> Column:

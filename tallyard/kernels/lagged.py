@@ -6,6 +6,8 @@ A regression is summarised by its factor: the triangular R of the QR decompositi
 squaring the condition number, so long filled stretches still give the minimum-norm solution.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # Singular values below this share of the largest are rounding noise.
@@ -33,13 +35,16 @@ def least_squares(rows: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=_RANK_TOLERANCE)[0]
 
 
-def lower_order_fit(factor: np.ndarray, opening: np.ndarray, order: int) -> np.ndarray:
-    """Coefficients of an order up to the factor's own.
+def fit_orders(factor: np.ndarray, opening: np.ndarray, orders: Sequence[int]) -> list[np.ndarray]:
+    """The coefficients of each order, up to the factor's own.
 
     A lower order can also fit some of the series' `opening` values, which the factor lacks.
     """
-    shared = factor[:, [*range(order + 1), -1]]
-    return least_squares(np.vstack([shared, regression_rows(opening, 0, order)]))
+    solve = _unique_solution if _is_well_conditioned(factor) else least_squares
+    return [
+        solve(np.vstack([factor[:, [*range(order + 1), -1]], regression_rows(opening, 0, order)]))
+        for order in orders
+    ]
 
 
 def fitted_values(values: np.ndarray, lead: int, coefficients: np.ndarray) -> np.ndarray:
@@ -67,23 +72,6 @@ def expanding_forecasts(factor: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return forecasts
 
 
-def _refit_batch(factor: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    history, response = factor[:-1, :-1], factor[:-1, -1]
-    strengths = np.linalg.svdvals(history)
-    if strengths[0] < strengths[-1] * _WELL_CONDITIONED:
-        # In coordinates where the history is orthonormal, normal equations are safe to solve.
-        inputs = np.linalg.solve(history.T, rows[:, :-1].T).T
-        if np.square(inputs).sum() < _WELL_CONDITIONED:
-            seen = inputs[:-1]
-            squares = np.concatenate([[np.eye(len(history))], seen[:, :, None] * seen[:, None, :]])
-            products = np.vstack([response, seen * rows[:-1, -1:]])
-            weights = np.linalg.solve(squares.cumsum(axis=0), products.cumsum(axis=0)[..., None])
-            return np.vecdot(inputs, weights[..., 0])
-    return np.array(
-        [row[:-1] @ least_squares(np.vstack([factor, rows[:i]])) for i, row in enumerate(rows)]
-    )
-
-
 def lag_moments(values: np.ndarray, lead: int, max_lag: int) -> list[tuple]:
     """Per lag: the block's pairs, the means of their two sides, and their centred product sum."""
     moments = []
@@ -103,3 +91,29 @@ def durbin_levinson(acf: np.ndarray) -> np.ndarray:
         weights = np.append(weights - partial[lag] * weights[::-1], partial[lag])
         error *= 1 - partial[lag] ** 2
     return partial
+
+
+def _is_well_conditioned(factor: np.ndarray) -> bool:
+    strengths = np.linalg.svdvals(factor[:-1, :-1])
+    return strengths[0] < strengths[-1] * _WELL_CONDITIONED
+
+
+def _unique_solution(rows: np.ndarray) -> np.ndarray:
+    upper = np.linalg.qr(rows, mode="r")
+    return np.linalg.solve(upper[:-1, :-1], upper[:-1, -1])
+
+
+def _refit_batch(factor: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    if _is_well_conditioned(factor):
+        history, response = factor[:-1, :-1], factor[:-1, -1]
+        # In coordinates where the history is orthonormal, normal equations are safe to solve.
+        inputs = np.linalg.solve(history.T, rows[:, :-1].T).T
+        if np.square(inputs).sum() < _WELL_CONDITIONED:
+            seen = inputs[:-1]
+            squares = np.concatenate([[np.eye(len(history))], seen[:, :, None] * seen[:, None, :]])
+            products = np.vstack([response, seen * rows[:-1, -1:]])
+            weights = np.linalg.solve(squares.cumsum(axis=0), products.cumsum(axis=0)[..., None])
+            return np.vecdot(inputs, weights[..., 0])
+    return np.array(
+        [row[:-1] @ least_squares(np.vstack([factor, rows[:i]])) for i, row in enumerate(rows)]
+    )

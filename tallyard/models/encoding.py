@@ -112,7 +112,7 @@ def encode_ordinal(df: DataFrame, texts: Sequence[str], codes: LevelTable) -> Da
 
 def encode_one_hot(df: DataFrame, text: str, codes: LevelTable, into: str) -> DataFrame:
     """Add an array with a 0 or 1 per level in code order; an unseen level gives all zeros."""
-    code = F.col(into)
-    zeros = F.array_repeat(F.lit(0), codes.count(text))
-    indicators = F.transform(zeros, lambda _, index: (index + 1 == code).cast("int"))
+    code, levels = F.col(into), codes.count(text)
+    marked = F.array_insert(F.array_repeat(F.lit(0), levels - 1), code, 1)
+    indicators = F.when(code != UNSEEN_CODE, marked).otherwise(F.array_repeat(F.lit(0), levels))
     return codes.look_up(df, {text: into}, UNSEEN_CODE).withColumn(into, indicators)

@@ -30,7 +30,7 @@ from tallyard.runtime import collect_within, local_table, measure, run_together
 MOST_TERMS = 2_000_000
 
 # A step that promises to lower the loss by less than this is the last one.
-_LAST_GAIN = 1e-4
+_LAST_GAIN = 1e-6
 
 
 def fit_logistic(

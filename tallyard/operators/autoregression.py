@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from tallyard.kernels.lagged import (
     absolute_error,
     expanding_forecasts,
+    fit_orders,
     fitted_values,
-    lower_order_fit,
     merge_factors,
     regression_rows,
 )
@@ -34,7 +34,7 @@ ORDER_TIE = 1e-9
 
 def fit_autoregression(blocks: SeriesBlocks, order: int) -> DataFrame:
     """The model table of one order, for every series that is longer than that."""
-    return _fit_orders(blocks, [order]).select(
+    return _fit_series(blocks, [order]).select(
         *blocks.layout.keys,
         F.lit(order).alias("ar_order"),
         (F.col("length") - order).alias("fitted_steps"),
@@ -53,7 +53,7 @@ def sweep_orders(blocks: SeriesBlocks, max_order: int) -> DataFrame:
         return [absolute_error(values, lead, coefficients) for coefficients in models]
 
     errors = array_udf(block_errors, "array<double>")(blocks.layout.value, "_lead", "_models")
-    fits = _fit_orders(blocks, range(1, max_order + 1))
+    fits = _fit_series(blocks, range(1, max_order + 1))
     orders = Window.partitionBy(*keys)
     is_tied = F.col("mae") <= F.min("mae").over(orders) + ORDER_TIE
     best = F.expr("min(if(_tied, ar_order, NULL))").over(orders)
@@ -189,12 +189,12 @@ def _running_factors(blocks: SeriesBlocks, order: int) -> DataFrame:
     return by_series.sortWithinPartitions(*keys, "_block").mapInArrow(merge_in_order, schema)
 
 
-def _fit_orders(blocks: SeriesBlocks, orders: Sequence[int]) -> DataFrame:
+def _fit_series(blocks: SeriesBlocks, orders: Sequence[int]) -> DataFrame:
     """Per series: its `length`, and `_models` with the coefficients of each order."""
     highest = max(orders)
 
     def solve(factor: np.ndarray, opening: np.ndarray) -> list[np.ndarray]:
-        return [lower_order_fit(factor.reshape(highest + 2, -1), opening, p) for p in orders]
+        return fit_orders(factor.reshape(highest + 2, -1), opening, orders)
 
     models = array_udf(solve, "array<array<double>>")("_through", "_opening")
     return (

@@ -53,6 +53,12 @@ class SeriesBlocks:
             self, frame=shortened.where(f"_block * {self.size} < length").withColumns(arrays)
         )
 
+    def values(self) -> DataFrame:
+        """One row per step, with the keys and the value."""
+        name = self.layout.value
+        own = F.slice(name, F.col("_lead") + 1, self.size)
+        return self.frame.select(*self.layout.keys, F.explode(own).alias(name))
+
     def require_reach(self, steps: int) -> None:
         """Fail unless the blocks overlap by at least `steps`."""
         if steps > self.reach:

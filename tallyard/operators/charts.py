@@ -97,11 +97,9 @@ def box_stats(
 
 def grid_cells(df: DataFrame, widths: Mapping[str, float], *aggregates: Column) -> DataFrame:
     """Aggregate points per occupied cell of a grid; `cell_<axis>` is the cell's lower edge."""
-    corners = (
-        (F.floor(F.col(axis) / width) * float(width)).alias(f"cell_{axis}")
-        for axis, width in widths.items()
-    )
-    return df.dropna(subset=list(widths)).groupBy(*corners).agg(*aggregates)
+    numbers = [F.floor(F.col(axis) / width).alias(f"cell_{axis}") for axis, width in widths.items()]
+    edges = {f"cell_{axis}": F.col(f"cell_{axis}") * float(widths[axis]) for axis in widths}
+    return df.dropna(subset=list(widths)).groupBy(*numbers).agg(*aggregates).withColumns(edges)
 
 
 def map_cells(df: DataFrame, degrees: float, *aggregates: Column) -> DataFrame:

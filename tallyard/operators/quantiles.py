@@ -26,13 +26,17 @@ _SLOT = "if(_low < _high, floor((_value - _low) / (_high - _low) * 4096), 0)"
 _SKETCH_ACCURACY = 10_000
 
 
+def sketched_quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
+    """Aggregates: an estimate per named share, off by about 1 in 10,000 ranks at most."""
+    sketch = F.percentile_approx(value, list(shares.values()), _SKETCH_ACCURACY)
+    return [F.get(sketch, index).alias(name) for index, name in enumerate(shares)]
+
+
 def approx_quantiles(
     df: DataFrame, value: str, shares: Mapping[str, float], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """One-pass estimates of `exact_quantiles`, off by about 1 in 10,000 ranks at most."""
-    sketch = F.percentile_approx("_value", list(shares.values()), _SKETCH_ACCURACY)
-    found = _finite_values(df, value, keys).groupBy(*keys).agg(sketch.alias("_found"))
-    return found.select(*keys, *(F.get("_found", i).alias(name) for i, name in enumerate(shares)))
+    """One-pass estimates of `exact_quantiles`."""
+    return _finite_values(df, value, keys).groupBy(*keys).agg(*sketched_quantiles("_value", shares))
 
 
 def exact_quantiles(

@@ -60,6 +60,16 @@ def _number_all(df: DataFrame, order: Sequence[ColumnOrName], into: str) -> Data
     )
 
 
+def first_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first `count` rows in the given order, for previews, samples and top-k reports.
+
+    Each task keeps its own first rows and one task merges them. With no more tasks than cores,
+    that merge does not grow with the table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores).orderBy(*order).limit(count)
+
+
 def slice_rows(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -67,17 +77,14 @@ def slice_rows(
     skip: int = 0,
     data_type: str = "bigint",
 ) -> DataFrame:
-    """The `count` rows that follow the first `skip` in the given order, with their position.
-
-    Each task keeps only its own leading rows, so this suits previews and top-k reports.
-    """
+    """The `count` rows that follow the first `skip` in the given order, with their position."""
     position = F.row_number().over(Window.orderBy(*order)).cast(data_type)
-    leading = df.orderBy(*order).limit(skip + count).withColumn("position", position)
+    leading = first_rows(df, order, skip + count).withColumn("position", position)
     return leading.where(F.col("position") > skip)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `order` columns; tasks reduce their rows before shuffling."""
+    """Each key's row with the greatest `order` columns; tasks reduce before they shuffle."""
     others = [name for name in df.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order))
     rows = df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")

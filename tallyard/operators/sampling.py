@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.draws import keyed_draw
 from tallyard.limits import GROUP_ROWS
+from tallyard.operators.ranking import first_rows
 from tallyard.runtime import measure
 
 TRAIN, VALIDATION = "train", "validation"
@@ -19,7 +20,7 @@ _BITS_PER_PASS = 12
 
 def uniform_sample(df: DataFrame, identity: Sequence[str], size: int, seed: int) -> DataFrame:
     """`size` rows, or all if there are fewer, drawn without replacement."""
-    return df.orderBy(keyed_draw(identity, seed), *identity).limit(size)
+    return first_rows(df, [keyed_draw(identity, seed), *identity], size)
 
 
 def random_split(df: DataFrame, identity: Sequence[str], share: float, seed: int) -> DataFrame:

@@ -203,14 +203,26 @@ def rolling_mean(series: DataFrame, layout: SeriesLayout, steps: int) -> DataFra
     )
 
 
-def latest_rolling_mean(series: DataFrame, layout: SeriesLayout, steps: int) -> DataFrame:
-    """Each series' last time, value and `rolling_mean`, without working out the earlier ones."""
+def latest_rolling_mean(observed: DataFrame, layout: SeriesLayout, steps: int) -> DataFrame:
+    """Each series' last time, value and `rolling_mean`, straight from a result of `resample`.
+
+    Only the last `steps` observed steps can ever matter, whatever arrives later. They are
+    returned in `recent`, as all the state that an update needs.
+    """
+    newest_first = Window.partitionBy(*layout.keys).orderBy(F.desc("_tick"))
+    opens = F.first("_tick").over(newest_first) - (steps - 1)
+    following = F.coalesce(F.lag("_tick").over(newest_first), F.col("_tick") + 1)
+    mean = F.sum(F.col(layout.value) * F.col("_covers")) / steps
     return (
-        series.where(f"position >= length - {steps}")
+        observed.withColumn("_tick", layout.tick())
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(F.col("_age") <= steps)
+        .withColumn("_covers", F.greatest(following - F.greatest("_tick", opens), F.lit(0)))
         .groupBy(*layout.keys)
         .agg(
             F.max(layout.time).alias(layout.time),
-            F.max_by(layout.value, "position").alias(layout.value),
-            F.when(F.count("*") == steps, F.avg(layout.value)).alias("rolling_mean"),
+            F.max_by(layout.value, "_tick").alias(layout.value),
+            F.when(F.sum("_covers") == steps, mean).alias("rolling_mean"),
+            F.collect_list(F.struct(layout.time, "readings", "total")).alias("recent"),
         )
     )

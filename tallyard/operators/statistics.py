@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.categories import levels_of
 from tallyard.functions.numeric import finite_or_null
 from tallyard.operators.columns import present_values
-from tallyard.operators.quantiles import QUARTILES, QuantileMethod, exact_quantiles
+from tallyard.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from tallyard.operators.ranking import with_position
 from tallyard.runtime import local_table
 
 SUMMARY_MEASURES = ("count", "mean", "std", "min", "q1", "median", "q3", "max")
 
+_MOMENTS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows per column and present value, for columns of one type, in one pass."""
@@ -84,19 +86,22 @@ def class_balance(df: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFr
     )
 
 
-def describe(
-    df: DataFrame, columns: Sequence[str], method: QuantileMethod = exact_quantiles
-) -> DataFrame:
-    """One row per numeric column with the `SUMMARY_MEASURES` of its finite values."""
+def describe(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
+    """One row per numeric column with the `SUMMARY_MEASURES` of its finite values.
+
+    With `approximate`, the quartiles come from a sketch and one pass over the table is enough.
+    """
     numbers = df.select(*(finite_or_null(name).cast("double").alias(name) for name in columns))
-    aggregates = (F.count, F.avg, F.stddev_samp, F.min, F.max)
-    summaries = (F.struct(F.lit(name), *(of(name) for of in aggregates)) for name in columns)
-    moments = (
-        numbers.agg(F.array(*summaries).alias("_columns"))
-        .select(F.inline("_columns"))
-        .toDF("column_name", "count", "mean", "std", "min", "max")
-    )
-    stacked = numbers.unpivot([], list(columns), "column_name", "value")
-    # One row per column.
-    quartiles = F.broadcast(method(stacked, "value", QUARTILES, ["column_name"]))
-    return moments.join(quartiles, "column_name", "left").select("column_name", *SUMMARY_MEASURES)
+
+    def summary(name: str) -> Column:
+        measures = [aggregate(name).alias(measure) for measure, aggregate in _MOMENTS.items()]
+        quartiles = sketched_quantiles(name, QUARTILES) if approximate else []
+        return F.struct(F.lit(name).alias("column_name"), *measures, *quartiles)
+
+    found = numbers.agg(F.array(*map(summary, columns)).alias("_all")).select(F.inline("_all"))
+    if not approximate:
+        stacked = numbers.unpivot([], list(columns), "column_name", "value")
+        # One row per column.
+        exact = F.broadcast(exact_quantiles(stacked, "value", QUARTILES, ["column_name"]))
+        found = found.join(exact, "column_name", "left")
+    return found.select("column_name", *SUMMARY_MEASURES)

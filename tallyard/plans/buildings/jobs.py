@@ -71,6 +71,23 @@ def run_all_districts(
     return write_table(labelled, f"{output}/buildings", partition_by=["district_id"])
 
 
+def run_training(
+    spark: SparkSession,
+    id_map: str,
+    structure: str,
+    damage: str,
+    output: str,
+    district: int = FOCUS_DISTRICT,
+    seed: int = classifiers.SEED,
+) -> DataFrame:
+    """Save only the final tree as `model`, as a scoring stream needs it; returns importances."""
+    tables = read_building_tables(spark, id_map, structure, damage)
+    split = classifiers.split_buildings(join_tables(tables, district), seed)
+    model = classifiers.grow_tree(split, seed=seed)
+    model.save(f"{output}/model")
+    return model.importances()
+
+
 def run_damage_model(
     spark: SparkSession,
     id_map: str,

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.columns import columns_of_type
+from tallyard.operators.ranking import first_rows
 from tallyard.operators.statistics import value_shares
 from tallyard.plans.candidates import cleaning, jobs
 from tallyard.runtime import scratch_path
 from tallyard.sources.tables import input_path, read_input
 
+PREVIEW_ROWS = 10
+
+
+def candidate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look: the first `PREVIEW_ROWS` raw applicants in delivery order."""
+    return first_rows(_applicants(spark, data_dir), ["row_no"], PREVIEW_ROWS)
+
 
 def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: a stored, ranked shortlist of experienced people at large companies."""

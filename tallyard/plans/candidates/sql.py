@@ -26,6 +26,8 @@ def _commonest(column: str) -> str:
         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
 
+FIRST_APPLICANTS = "SELECT * FROM candidates ORDER BY row_no LIMIT 10"
+
 MISSING_VALUES_BY_STAGE = f"""
 WITH complete AS ({_COMPLETE}),
 imputed AS (

@@ -24,7 +24,7 @@ class ListingStore:
         self._rows = AppendTable(spark, f"{path}/delivered_listings", rows)
         self.loaded_files = KeyedTable(spark, f"{path}/loaded_files", _LOADED_FILES, [FILE])
 
-    def load(self, listings: DataFrame, delivery: str) -> None:
+    def add(self, listings: DataFrame, delivery: str) -> None:
         """Prepare whole files and let them replace their earlier rows; a repeat does nothing."""
         if self.loaded_files.log.has(delivery):
             return

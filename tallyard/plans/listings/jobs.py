@@ -59,7 +59,7 @@ def run_preparation(
 def run_delivery(spark: SparkSession, listings: str, output: str, delivery: str) -> DataFrame:
     """Merge one named delivery of whole listing files into the stored, prepared listings."""
     store = ListingStore(spark, output)
-    store.load(read_table(spark, listings, APARTMENT_LISTINGS), delivery)
+    store.add(read_table(spark, listings, APARTMENT_LISTINGS), delivery)
     return store.read()
 
 
@@ -76,6 +76,16 @@ def run_approximate_trim(spark: SparkSession, listings: str, output: str) -> Dat
     return stored["trim_report"]
 
 
+def run_training(
+    spark: SparkSession, listings: str, output: str, pattern: str = FILE_PATTERN
+) -> DataFrame:
+    """Save only the price `model`, as a scoring stream needs it; returns its terms."""
+    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern).rows
+    model = pricing.fit_price_model(prepared)
+    model.save(f"{output}/model")
+    return model.terms()
+
+
 def run_pricing(
     spark: SparkSession, listings: str, scoring: str, output: str, pattern: str = FILE_PATTERN
 ) -> DataFrame:

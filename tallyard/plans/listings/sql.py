@@ -1,10 +1,10 @@
 """The listing reports in DuckDB SQL. Fitted models and sketches have no statement."""
 
 from tallyard.plans.sql_parts import COORDINATES, DECIMAL, finite, is_missing, ten_bins
-from tallyard.sources.schemas import DOUBLE, LISTING_FILE
+from tallyard.sources.schemas import LISTING_FILE
 
-_IS_TRAINING_FILE = "source_file GLOB 'mexico-city-*.csv' AND NOT contains(source_file, 'test')"
-_NUMBER = f" *{DECIMAL}([eE][+-]?[0-9]+)? *"
+IS_TRAINING_FILE = "source_file GLOB 'mexico-city-*.csv' AND NOT contains(source_file, 'test')"
+NUMBER = f" *{DECIMAL}([eE][+-]?[0-9]+)? *"
 
 _JUDGED = f"""
 SELECT *, is_matched AND surface_covered_in_m2 BETWEEN area_low AND area_high AS is_kept
@@ -16,7 +16,7 @@ FROM (
                   AND property_type = 'apartment'
                   AND isfinite(price_aprox_usd) AND price_aprox_usd < 100000 AS is_matched,
                if(is_matched AND isfinite(surface_covered_in_m2), surface_covered_in_m2, NULL) area
-        FROM apartment_listings WHERE {_IS_TRAINING_FILE})
+        FROM apartment_listings WHERE {IS_TRAINING_FILE})
     WINDOW file AS (PARTITION BY source_file))"""
 
 _UNLESS_SPARSE = ",\n".join(
@@ -73,7 +73,7 @@ SELECT floor(lat * 128) / 128 AS cell_lat, floor(lon * 128) / 128 AS cell_lon,
        count(*) AS listings, avg(price_aprox_usd) AS mean_price_usd
 FROM ({PREPARED_LISTINGS}) WHERE abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL"""
 
-_CSV_LINES = """
+CSV_CELLS = """
 split AS (
     SELECT file_name, line_no, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
            [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
@@ -87,7 +87,7 @@ cells AS (
     FROM split JOIN headers USING (file_name) WHERE NOT is_header AND len(fields) = len(names))"""
 
 FILE_SCHEMAS = f"""
-WITH {_CSV_LINES},
+WITH {CSV_CELLS},
 columns AS (
     SELECT file_name, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name
     FROM headers)
@@ -95,21 +95,7 @@ SELECT file_name, columns.position, column_name,
        CASE WHEN count(line_no) = 0 THEN 'string'
             WHEN count(line_no) = count(try_cast(trim(value) AS BIGINT))
                  FILTER (regexp_full_match(value, ' *[+-]?[0-9]+ *')) THEN 'bigint'
-            WHEN bool_and(value IS NULL OR regexp_full_match(value, '{_NUMBER}')) THEN 'double'
+            WHEN bool_and(value IS NULL OR regexp_full_match(value, '{NUMBER}')) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(line_no) AS row_count, count(line_no) - count(value) AS missing_count
 FROM columns LEFT JOIN cells USING (file_name, position) GROUP BY ALL"""
-
-_TYPED_FIELDS = ",\n".join(
-    f"try_cast(max(value) FILTER (name = '{field.name.replace('lat_lon', 'lat-lon')}')"
-    f" AS {field.dataType.simpleString()}) AS {field.name}"
-    for field in LISTING_FILE
-)
-
-INGESTED_LISTINGS = f"""
-WITH {_CSV_LINES}
-SELECT file_name AS source_file, {_TYPED_FIELDS}
-FROM cells WHERE {_IS_TRAINING_FILE}
-GROUP BY file_name, line_no
-HAVING bool_and(value IS NULL OR regexp_full_match(value, '{_NUMBER}')
-    OR name NOT IN {tuple(field.name for field in LISTING_FILE if field.dataType == DOUBLE)})"""

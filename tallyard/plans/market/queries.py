@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.operators.quantiles import approx_quantiles
 from tallyard.operators.ranking import slice_rows
 from tallyard.operators.statistics import describe
 from tallyard.plans.market import feeds, jobs, reports
@@ -74,7 +73,7 @@ def home_rows_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_home_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of size and price, with quartiles from a sketch."""
-    summary = describe(_homes(spark, data_dir), ["area_m2", "price_usd"], approx_quantiles)
+    summary = describe(_homes(spark, data_dir), ["area_m2", "price_usd"], approximate=True)
     return summary.withColumnsRenamed({"count": "homes", "min": "minimum", "max": "maximum"})
 
 

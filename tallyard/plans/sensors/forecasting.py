@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import nan_to_null
-from tallyard.models.metrics import mean_absolute_error
+from tallyard.models.metrics import mean_absolute_error, mean_baseline
 from tallyard.operators import autoregression
 from tallyard.operators.autocorrelation import autocorrelation
 from tallyard.operators.blocks import SeriesBlocks, pack_series
 from tallyard.operators.charts import align_series, histogram, line_series
 from tallyard.operators.joins import join_lookup, with_group_values
-from tallyard.operators.series import holdout_spans, rolling_mean, training_steps
+from tallyard.operators.series import holdout_spans, rolling_mean, training_part, training_steps
 from tallyard.plans.sensors.readings import HOURLY, pm25_readings, usable_pm25, with_local_hour
 
 WEEK_HOURS = 168
@@ -34,7 +34,7 @@ def weekly_mean(series: DataFrame) -> DataFrame:
 def split_baseline(series: DataFrame) -> DataFrame:
     """Per site: the sizes of its two parts, and the error of guessing the training mean."""
     trains = F.col("position") < training_steps(TRAIN_SHARE)
-    means = series.where(trains).groupBy("site").agg(F.avg("p2").alias("train_mean"))
+    means = training_part(series, TRAIN_SHARE).groupBy("site").agg(F.avg("p2").alias("train_mean"))
     return (
         with_group_values(series, means, ["site"])
         .groupBy("site")
@@ -101,12 +101,27 @@ def next_hour(blocks: SeriesBlocks) -> DataFrame:
     return forecasts.withColumnsRenamed({"length": "hours", "local_hour": "forecast_hour"})
 
 
+def training_baseline(blocks: SeriesBlocks) -> DataFrame:
+    """Per modelled site: its training mean, and the error of always guessing it."""
+    return mean_baseline(blocks.training_part(TRAIN_SHARE).values(), "p2", ["site"])
+
+
 def scorecard(baseline: DataFrame, sweep: DataFrame, tested: DataFrame) -> DataFrame:
-    """Per modelled site: baseline error, best order with its error, and backtest error."""
-    sizes = baseline.select("site", "train_hours", "test_hours", "baseline_mae")
-    best = sweep.where("is_best").selectExpr("site", "ar_order AS best_order", "mae AS train_mae")
-    test_mae = mean_absolute_error("actual", "predicted").alias("test_mae")
-    return sizes.join(best, "site").join(tested.groupBy("site").agg(test_mae), "site")
+    """Per modelled site: its hours, baseline error, best order with its error, backtest error."""
+    errors = tested.groupBy("site").agg(
+        F.count("*").alias("test_hours"),
+        mean_absolute_error("actual", "predicted").alias("test_mae"),
+    )
+    scores = sweep.where("is_best").join(baseline, "site").join(errors, "site")
+    return scores.selectExpr(
+        "site",
+        "fitted_steps + ar_order AS train_hours",
+        "test_hours",
+        "baseline_mae",
+        "ar_order AS best_order",
+        "mae AS train_mae",
+        "test_mae",
+    )
 
 
 def chart_lines(series: DataFrame) -> DataFrame:

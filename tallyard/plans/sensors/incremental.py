@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.operators.joins import join_lookup
-from tallyard.operators.series import combine_steps, fill_gaps
+from tallyard.operators.series import combine_steps, fill_gaps, latest_rolling_mean
 from tallyard.plans.sensors.exports import DOCUMENTS, latest_versions, parse_exports
+from tallyard.plans.sensors.forecasting import WEEK_HOURS, model_blocks, next_hour
 from tallyard.plans.sensors.readings import HOURLY, SERIES_COLUMNS, hourly_means
 from tallyard.runtime import materialize, measure, run_together
 from tallyard.sources.lines import QUARANTINED_LINES, rejected
@@ -28,7 +29,7 @@ class DocumentMirror:
             spark, f"{path}/documents", DOCUMENTS, ["document_id"], version=["source_file"]
         )
 
-    def merge(self, lines: DataFrame, label: str) -> None:
+    def add(self, lines: DataFrame, label: str) -> None:
         """Merge whole export files. A repeat does nothing, and an older file never wins."""
         if self.documents.log.has(label) and self.quarantine.log.has(label):
             return
@@ -68,6 +69,49 @@ class HourlyMeans:
         return self.table.read().drop("total")
 
 
+class WeeklyAverages:
+    """Every site's latest seven-day average, over all batches so far.
+
+    A site's row also holds its last week of observed hours, so no longer history is needed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        recent = T.ArrayType(struct(local_hour=TIME, readings=LONG, total=DOUBLE))
+        schema = struct(site=LONG, latest_hour=TIME, p2=DOUBLE, rolling_mean=DOUBLE, recent=recent)
+        self.table = KeyedTable(spark, f"{path}/weekly_averages", schema, ["site"])
+
+    def add(self, readings: DataFrame, label: str) -> None:
+        """Update the sites that a batch touches, once per label."""
+        batch = materialize(hourly_means(readings).drop("p2"))
+        touched = batch.select("site").distinct()
+        sites = self.table.read(lambda rows: rows.join(touched, "site", "semi"))
+        hours = combine_steps(sites.select("site", F.inline("recent")).unionByName(batch), HOURLY)
+        latest = latest_rolling_mean(hours, HOURLY, WEEK_HOURS)
+        self.table.upsert(latest.withColumnRenamed("local_hour", "latest_hour"), label)
+
+    def read(self) -> DataFrame:
+        """Each site's latest hour, its mean, and the mean of the week up to it."""
+        return self.table.read().drop("recent")
+
+
+class LiveForecasts:
+    """Every site's next-hour forecast, refitted on all batches so far."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = struct(site=LONG, hours=LONG, forecast_hour=TIME, forecast=DOUBLE)
+        self.hours = HourlyMeans(spark, path)
+        self.table = KeyedTable(spark, f"{path}/forecasts", schema, ["site"])
+
+    def add(self, readings: DataFrame, label: str) -> None:
+        """Refit the sites that a batch touches, once per label."""
+        series = self.hours.series_of(self.hours.add(readings, label))
+        self.table.upsert(next_hour(model_blocks(series)), label)
+
+    def read(self) -> DataFrame:
+        """Each modelled site's number of hours, and its forecast for the hour after them."""
+        return self.table.read()
+
+
 class SeriesStore:
     """Every site's gap-free hourly series, over all batches so far.
 
@@ -83,8 +127,7 @@ class SeriesStore:
         if self.table.log.has(label):
             return
         batch = materialize(hourly_means(readings))
-        sites = batch.select("site").distinct()
-        stored = materialize(self.table.read(lambda rows: join_lookup(rows, sites, ["site"])))
+        stored = materialize(self.table.read(lambda hours: _open_to_revision(hours, batch)))
         observed = stored.where("NOT is_filled").drop("is_filled").unionByName(batch)
         series = fill_gaps(combine_steps(observed, HOURLY), HOURLY).fillna({"readings": 0})
         self.table.upsert(series.join(stored, [*_HOUR_KEY, "readings", "p2"], "anti"), label)
@@ -92,3 +135,15 @@ class SeriesStore:
     def read(self) -> DataFrame:
         """The stored series."""
         return self.table.read().select(*SERIES_COLUMNS)
+
+
+def _open_to_revision(hours: DataFrame, batch: DataFrame) -> DataFrame:
+    """The hours of a batch's sites, from the last one observed before the batch sets in."""
+    starts = batch.groupBy("site").agg(F.min("local_hour").alias("_start"))
+    anchors = (
+        join_lookup(hours.where("NOT is_filled"), starts, ["site"])
+        .groupBy("site")
+        .agg(F.expr("max(if(local_hour <= _start, local_hour, NULL)) AS _anchor"))
+    )
+    anchored = join_lookup(hours, anchors, ["site"])
+    return anchored.where("_anchor IS NULL OR local_hour >= _anchor").drop("_anchor")

@@ -45,7 +45,7 @@ def run_ingest(spark: SparkSession, folder: str, output: str) -> DataFrame:
 def run_mirror(spark: SparkSession, folder: str, output: str, delivery: str) -> DataFrame:
     """Merge one named delivery of JSON exports into the stored `documents`, by document id."""
     mirror = DocumentMirror(spark, output)
-    mirror.merge(read_lines(spark, folder), delivery)
+    mirror.add(read_lines(spark, folder), delivery)
     return mirror.documents.read()
 
 
@@ -89,10 +89,8 @@ def run_stored_forecast(spark: SparkSession, readings: str, models: str, output:
 
 def run_scorecard(spark: SparkSession, readings: str, output: str) -> DataFrame:
     """Store the `scorecard` of baseline error, best order and backtest error of all sites."""
-    series = hourly_series(read_readings(spark, readings))
-    baseline, blocks = run_together(
-        spark, lambda: forecasting.split_baseline(series), lambda: forecasting.model_blocks(series)
-    )
+    blocks = forecasting.model_blocks(hourly_series(read_readings(spark, readings)))
+    baseline = forecasting.training_baseline(blocks)
     sweep, tested = forecasting.order_sweep(blocks), forecasting.backtest(blocks)
     return write_table(forecasting.scorecard(baseline, sweep, tested), f"{output}/scorecard")
 
@@ -114,7 +112,7 @@ def run_site_forecast(
             spark,
             output,
             backtest=lambda: forecasting.backtest(blocks),
-            baseline=lambda: forecasting.split_baseline(series),
+            baseline=lambda: forecasting.training_baseline(blocks),
             sites=lambda: site_overview(collection),
             series=lambda: forecasting.weekly_mean(series).drop("position", "length"),
             acf=lambda: autocorrelation(series, HOURLY),

@@ -28,7 +28,7 @@ def site_readings_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_site_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plot figures of raw PM2.5 per site, to judge the cut at the fault limit."""
+    """Box plot figures of raw PM2.5 per site, to check the cut at the fault limit."""
     return readings.site_boxes(_readings(spark, data_dir))
 
 

@@ -2,10 +2,11 @@
 
 _LOCAL_HOUR = "date_trunc('hour', ts + INTERVAL 3 HOUR)"
 
-_READINGS = "SELECT *, metadata.site, metadata.measurement FROM sensor_readings"
+READINGS = "SELECT *, metadata.site, metadata.measurement FROM sensor_readings"
 
 
-def _hourly_means(readings: str) -> str:
+def hourly_means(readings: str) -> str:
+    """The observed hours of a query of flat readings."""
     return f"""
 SELECT site, {_LOCAL_HOUR} AS local_hour, count(*) AS readings, avg(p2) AS p2
 FROM ({readings})
@@ -13,9 +14,10 @@ WHERE measurement = 'P2' AND site IS NOT NULL AND ts IS NOT NULL AND isfinite(p2
 GROUP BY ALL"""
 
 
-def _series(readings: str) -> str:
+def hourly_series(readings: str) -> str:
+    """The gap-free series of a query of flat readings."""
     return f"""
-WITH observed AS ({_hourly_means(readings)}),
+WITH observed AS ({hourly_means(readings)}),
 hours AS (
     SELECT site, unnest(generate_series(min(local_hour), max(local_hour), INTERVAL 1 HOUR)) AS hour
     FROM observed GROUP BY site)
@@ -27,22 +29,22 @@ READINGS_PER_SITE = f"""
 SELECT site, count(*) AS readings,
        coalesce(list_sort(list(DISTINCT measurement) FILTER (measurement IS NOT NULL)), [])
            AS measurements
-FROM ({_READINGS}) GROUP BY site"""
+FROM ({READINGS}) GROUP BY site"""
 
 READINGS_PER_MEASUREMENT = f"""
 SELECT measurement, count(*) AS readings, count(DISTINCT site) AS sites
-FROM ({_READINGS}) WHERE measurement IS NOT NULL GROUP BY measurement"""
+FROM ({READINGS}) WHERE measurement IS NOT NULL GROUP BY measurement"""
 
 SITE_EXTRACT = f"""
 SELECT reading_id, ts + INTERVAL 3 HOUR AS local_ts, if(isnan(p2), NULL, p2) AS p2
-FROM ({_READINGS}) WHERE site = 11 AND measurement = 'P2'"""
+FROM ({READINGS}) WHERE site = 11 AND measurement = 'P2'"""
 
 HOURLY_MEASUREMENTS = f"""
 WITH valued AS (
     SELECT site, measurement, {_LOCAL_HOUR} AS local_hour,
            CASE measurement WHEN 'P2' THEN p2 WHEN 'P1' THEN p1
                WHEN 'temperature' THEN temperature WHEN 'humidity' THEN humidity END AS value
-    FROM ({_READINGS}) WHERE site IS NOT NULL AND ts IS NOT NULL AND isfinite(value)),
+    FROM ({READINGS}) WHERE site IS NOT NULL AND ts IS NOT NULL AND isfinite(value)),
 hours AS (
     SELECT site, measurement,
            unnest(generate_series(min(local_hour), max(local_hour), INTERVAL 1 HOUR)) AS local_hour
@@ -50,9 +52,7 @@ hours AS (
 SELECT site, measurement, local_hour, count(value) AS readings, avg(value) AS mean_value
 FROM hours LEFT JOIN valued USING (site, measurement, local_hour) GROUP BY ALL"""
 
-HOURLY_MEANS = _hourly_means(_READINGS)
-
-HOURLY_SERIES = _series(_READINGS)
+HOURLY_SERIES = hourly_series(READINGS)
 
 _NUMBERED = f"""
 SELECT *, row_number() OVER (PARTITION BY site ORDER BY local_hour) AS t,
@@ -95,29 +95,5 @@ WINDOW lower AS (PARTITION BY site ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING A
 
 HOLDOUT_READINGS = f"""
 SELECT reading_id, site, local_hour, if(isnan(p2), NULL, p2) AS p2
-FROM (SELECT *, {_LOCAL_HOUR} AS local_hour FROM ({_READINGS}) WHERE measurement = 'P2')
+FROM (SELECT *, {_LOCAL_HOUR} AS local_hour FROM ({READINGS}) WHERE measurement = 'P2')
 SEMI JOIN (SELECT site, local_hour FROM ({_NUMBERED}) WHERE NOT trains) USING (site, local_hour)"""
-
-_ACCEPTED_LINES = r"""
-SELECT doc ->> '$._id' AS document_id, try_cast(rtrim(doc ->> '$.timestamp', 'Z') AS TIMESTAMP) ts,
-       try_cast(doc ->> '$.sensor_id' AS BIGINT) AS sensor_id,
-       try_cast(doc ->> '$.metadata.site' AS BIGINT) AS site,
-       doc ->> '$.metadata.measurement' AS measurement, try_cast(doc ->> '$.P2' AS DOUBLE) AS p2,
-       file_name AS source_file, line_no
-FROM (SELECT *, if(json_valid(line_text), line_text, '{}') AS doc FROM sensor_json_lines)
-WHERE json_type(doc, '$._id') = 'VARCHAR' AND ts IS NOT NULL
-  AND regexp_full_match(doc ->> '$.timestamp', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
-  AND (coalesce(json_type(doc, '$.sensor_id'), 'NULL') = 'NULL'
-       OR json_type(doc, '$.sensor_id') LIKE '%BIGINT' AND sensor_id IS NOT NULL)
-  AND (coalesce(json_type(doc, '$.metadata.site'), 'NULL') = 'NULL'
-       OR json_type(doc, '$.metadata.site') LIKE '%BIGINT' AND site IS NOT NULL)
-  AND coalesce(json_type(doc, '$.metadata'), 'NULL') IN ('NULL', 'OBJECT')
-  AND coalesce(json_type(doc, '$.metadata.measurement'), 'NULL') IN ('NULL', 'VARCHAR')
-  AND coalesce(json_type(doc, '$.P2'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')"""
-
-EXPORTED_DOCUMENTS = f"SELECT * EXCLUDE (line_no) FROM ({_ACCEPTED_LINES})"
-
-LATEST_DOCUMENTS = f"""{EXPORTED_DOCUMENTS}
-QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY source_file DESC, line_no DESC) = 1"""
-
-SERIES_FROM_EXPORTS = _series(LATEST_DOCUMENTS)

@@ -5,11 +5,13 @@ appears in `_commits`. A job that stops half way leaves no marker, so readers ne
 files. Nothing is ever overwritten or deleted. A folder must have one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 FULL, DELTA = "full", "delta"
@@ -45,16 +47,18 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._markers = self._hadoop_path(f"{self.path}/_commits")
+        self._java = spark._jvm
+        self._markers = self._class("Path")(f"{self.path}/_commits")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
         if not self._files.exists(self._markers):
             return []
-        markers = self._files.listStatus(self._markers)
-        return sorted(Commit.parse(marker.getPath().getName()) for marker in markers)
+        # Fetched as one string, since a long-running stream has many thousands of markers.
+        markers = self._class("FileUtil").stat2Paths(self._files.listStatus(self._markers))
+        listing = self._class("ArrayUtils", "org.apache.commons.lang3").toString(markers)
+        return sorted(map(Commit.parse, re.findall(r"/_commits/(\d+-[^/,}]+)", listing)))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -75,5 +79,8 @@ class CommitLog:
         commit = Commit(number, kind, uuid.uuid4().hex[:8], quote(label, safe=""))
         folder = f"{self.path}/{commit.folder}"
         write(folder, number)
-        self._files.createNewFile(self._hadoop_path(self._markers, commit.name))
+        self._files.createNewFile(self._class("Path")(self._markers, commit.name))
         return folder
+
+    def _class(self, name: str, package: str = "org.apache.hadoop.fs") -> JavaClass:
+        return getattr(self._java, f"{package}.{name}")

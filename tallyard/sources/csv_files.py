@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.functions.categories import replace_values
-from tallyard.functions.text import missing_to_null, parse_decimal, parse_integer
+from tallyard.functions.text import is_decimal, missing_to_null, parse_decimal, parse_integer
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.ranking import with_position
 from tallyard.runtime import Measured, measure
@@ -69,18 +69,23 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         F.size("_header").alias("_width"),
         places.cast("array<int>").alias("_places"),
     )
-    texts = F.transform("_places", lambda place: _field_value(F.get("_fields", place)))
-    bound = _data_lines(lines, measure(layouts)).withColumn("_texts", texts)
+    picked = {name: F.expr(f"get(_fields, _places[{i}])") for i, name in enumerate(schema.names)}
+    texts = (
+        _data_lines(lines, measure(layouts))
+        .withColumns(picked)
+        .withColumns({name: _unquoted(F.col(name)) for name in picked})
+        .withColumns({name: missing_to_null(name) for name in picked})
+    )
 
-    columns = {}
+    numbers = {}
     reason = F.when(F.size("_fields") != F.col("_width"), "wrong number of fields")
-    for index, field in enumerate(schema):
-        columns[field.name] = text = F.expr(f"_texts[{index}]")
+    for field in schema:
         if field.dataType != T.StringType():
-            columns[field.name] = _NUMBER_PARSERS[field.dataType](text)
-            is_bad = F.isnotnull(text) & F.isnull(field.name)
-            reason = reason.when(is_bad, f"{field.name} is not a number")
-    parsed = with_verdict(bound.withColumns(columns), reason)
+            name, was_given = field.name, f"_given_{field.name}"
+            numbers[name] = _NUMBER_PARSERS[field.dataType](F.col(name))
+            numbers[was_given] = F.isnotnull(name)
+            reason = reason.when(F.col(was_given) & F.isnull(name), f"{name} is not a number")
+    parsed = with_verdict(texts.withColumns(numbers), reason)
     return parsed.select("file_name", *schema.names, "reason", "line_text")
 
 
@@ -95,7 +100,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     values = (
         _data_lines(lines, headers)
         .select("file_name", F.posexplode(counted).alias("_index", "_field"))
-        .withColumn("_value", _field_value(F.col("_field")))
+        .withColumn("_field", _unquoted(F.col("_field")))
+        .withColumn("_value", missing_to_null("_field"))
         .groupBy("file_name", "_index")
         .agg(
             F.max(_type_rank(F.col("_value"))).alias("_rank"),
@@ -122,14 +128,10 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _field_value(field: Column) -> Column:
-    return missing_to_null(_unquoted(field))
-
-
 def _type_rank(value: Column) -> Column:
     """The index in `_INFERRED_TYPES` of the narrowest type that can hold the value."""
-    fits_double = F.isnull(value) | F.isnotnull(parse_decimal(value, exponent=True))
-    return F.when(~fits_double, 2).when(F.isnull(parse_integer(value)), 1).otherwise(0)
+    is_text = ~is_decimal(value, exponent=True)
+    return F.when(is_text, 2).when(F.isnull(parse_integer(value)), 1).otherwise(0)
 
 
 def _type_name(rank: Column) -> Column:

@@ -1,7 +1,8 @@
 """Strict parsing of JSON lines against a declared nested schema.
 
-Spark's JSON reader turns numbers into text and ignores whatever follows the object. Here a
-line is parsed once into a variant, and every declared field must have its own JSON type.
+Spark's JSON reader turns any value into text, ignores whatever follows the object, and does not
+say which field failed. Here it does the parsing, and only a field that is in doubt afterwards
+is read again as a variant to learn its JSON type.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,16 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.sources.lines import with_verdict
+from tallyard.sources.schemas import LONG, TEXT, TIME, struct
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 _UTC_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
+# Text that the reader may have made out of a value that is no string.
+_LIKE_ANOTHER_TYPE = r"^(?:[{\[]|(?:true|false|[-+.eE0-9]++)\z)"
+
 # The variant types that may fill a column of each declared type.
 _JSON_TYPES = {
     "string": "STRING",
     "long": "BIGINT",
     "double": "BIGINT|DECIMAL|DOUBLE",
     "boolean": "BOOLEAN",
-    "timestamp_ntz": "STRING",
     "struct": "OBJECT",
 }
 
@@ -31,27 +41,30 @@ def parse_json_lines(
     """The non-empty lines with the columns of `schema`, and a `reason` where one is unusable.
 
     Fields other than the `required` may be absent or null; undeclared fields are ignored.
-    Times are real UTC times written like 2024-02-03T04:05:06.789Z, the fraction optional.
+    Top-level times are real UTC times like 2024-02-03T04:05:06.789Z, the fraction optional.
     """
-    # The line's checksum is the array's second element only if the line is exactly one value.
+    as_read = {field.name: TEXT if field.dataType == TIME else field.dataType for field in schema}
+    frame = struct(items=T.ArrayType(struct(**as_read, _checksum=LONG)), corrupt=TEXT)
+    # The checksum is in the second item only if the line is exactly one JSON value.
     checksum = F.xxhash64("line_text")
-    framed = F.concat(F.lit("["), "line_text", F.lit(","), checksum.cast("string"), F.lit("]"))
-    documents = lines.where("line_text != ''").withColumn("_json", F.try_parse_json(framed))
+    framed = F.concat(
+        F.lit('{"items":['), "line_text", F.lit(',{"_checksum":'), checksum, F.lit("}]}")
+    )
+    read = lines.where("line_text != ''").withColumn("_read", F.from_json(framed, frame, _STRICT))
 
-    is_whole = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(checksum)
+    is_whole = F.expr("get(_read.items, 1)._checksum").eqNullSafe(checksum)
     reason = F.when(~(is_whole & F.col("line_text").rlike(r"^\s*\{")), "not a JSON object")
     for name, data_type in _nested_fields(schema):
-        json_type = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{name}", "variant"))
-        is_wrong = ~json_type.rlike(f"^(VOID|{_JSON_TYPES[data_type.typeName()]})")
-        reason = reason.when(is_wrong, f"{name} has the wrong type")
-        if data_type == T.TimestampNTZType():
-            is_unreal = F.isnull(name) & F.isnotnull(_extract(name, T.StringType()))
-            reason = reason.when(is_unreal, f"{name} is not a UTC time")
+        if data_type == TIME:
+            reason = reason.when(F.isnull(name) & F.isnotnull(_value(name)), f"{name} is not a UTC time")
+        else:
+            reason = reason.when(_has_wrong_type(name, data_type), f"{name} has the wrong type")
         if name in required:
             reason = reason.when(F.isnull(name), f"{name} is missing")
+    reason = reason.when(F.isnotnull("_read.corrupt"), "a field has the wrong type")
 
-    typed = documents.withColumns({f.name: _extract(f.name, f.dataType) for f in schema})
-    return with_verdict(typed, reason).drop("_json")
+    columns = {f.name: (_utc_time if f.dataType == TIME else _value)(f.name) for f in schema}
+    return with_verdict(read.withColumns(columns), reason).drop("_read")
 
 
 def _nested_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
@@ -61,10 +74,18 @@ def _nested_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str
             yield from _nested_fields(field.dataType, f"{prefix}{field.name}.")
 
 
-def _extract(name: str, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StructType):
-        return F.struct(*(_extract(f"{name}.{f.name}", f.dataType).alias(f.name) for f in data_type))
-    if data_type == T.TimestampNTZType():
-        text = _extract(name, T.StringType())
-        return F.when(text.rlike(_UTC_TIME), text.try_cast(data_type))
-    return F.try_variant_get("_json", f"$[0].{name}", data_type.simpleString())
+def _value(name: str) -> Column:
+    return F.expr(f"get(_read.items, 0).{name}")
+
+
+def _utc_time(name: str) -> Column:
+    return F.when(_value(name).rlike(_UTC_TIME), _value(name).try_cast(TIME))
+
+
+def _has_wrong_type(name: str, data_type: T.DataType) -> Column:
+    is_doubtful = F.isnotnull("_read.corrupt")
+    if data_type == TEXT:
+        is_doubtful = _value(name).rlike(_LIKE_ANOTHER_TYPE)
+    field = F.try_variant_get(F.try_parse_json("line_text"), f"$.{name}", "variant")
+    allowed = f"^(VOID|{_JSON_TYPES[data_type.typeName()]})"
+    return is_doubtful & ~F.schema_of_variant(field).rlike(allowed)

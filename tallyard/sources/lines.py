@@ -11,7 +11,7 @@ from tallyard.sources.schemas import TEXT, struct
 
 QUARANTINED_LINES = struct(file_name=TEXT, line_text=TEXT, reason=TEXT)
 
-_PARTS_PREFIX = "file_name="
+_PARTS_FOLDER = "/file_name="
 
 
 def read_lines(spark: SparkSession, folder: str, files: Column | None = None) -> DataFrame:
@@ -63,11 +63,12 @@ def _line_columns() -> dict[str, Column]:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    path, plain = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_part = path.contains(_PARTS_FOLDER)
+    folder = F.substring_index(F.substring_index(path, _PARTS_FOLDER, -1), "/", 1)
     # A part's folder name is escaped twice: as a partition value and as a URI.
-    whole = unescaped(unescaped(F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1))))
-    plain = unescaped(F.col("_metadata.file_name"))
+    decoded = F.when(is_part, unescaped(unescaped(folder))).otherwise(unescaped(plain))
     return {
-        "file_name": F.when(parent.startswith(_PARTS_PREFIX), whole).otherwise(plain),
+        "file_name": F.when(path.contains("%"), decoded).when(is_part, folder).otherwise(plain),
         "line_text": F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
     }

@@ -54,7 +54,10 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return _read_live(self.spark, self.log, self.schema)
+        folders = self.log.live_folders()
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class KeyedTable:
@@ -85,10 +88,14 @@ class KeyedTable:
             self._write(self.read(), FULL)
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `only` may filter by key columns before versions are compared."""
+        """The current rows. `only` may pick keys, with all their versions, before comparing."""
+        folders = self.log.live_folders()
+        if not folders:
+            return local_table(self.spark, [], self.schema)
         commit = T.StructField("_commit", T.IntegerType(), metadata=self._rule)
-        stored = _read_live(self.spark, self.log, T.StructType([*self.schema, commit]))
-        return current_rows(only(stored))
+        reader = self.spark.read.schema(T.StructType([*self.schema, commit]))
+        stored = only(reader.parquet(*folders))
+        return current_rows(stored) if len(folders) > 1 else stored.drop("_commit")
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
         def write(folder: str, number: int) -> None:
@@ -104,8 +111,3 @@ def current_rows(stored: DataFrame) -> DataFrame:
         return stored
     rule = stored.schema["_commit"].metadata
     return latest_per_key(stored, rule["keys"], rule["order"]).drop("_commit")
-
-
-def _read_live(spark: SparkSession, log: CommitLog, schema: T.StructType) -> DataFrame:
-    folders = log.live_folders()
-    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)

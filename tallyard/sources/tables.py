@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyard.functions.clock import to_utc_time
 from tallyard.operators.columns import require_columns
 from tallyard.runtime import run_together
 from tallyard.sources.commits import CommitLog
 from tallyard.sources.csv_files import read_csv
-from tallyard.sources.schemas import INPUTS
+from tallyard.sources.schemas import INPUTS, TIME
 from tallyard.sources.store import current_rows
 
 CATALOG_PREFIX = "table:"
@@ -70,6 +71,11 @@ def _conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     if df.schema == schema:
         return df
     require_columns(df, schema.names, source)
+    converted = {}
+    for field in schema:
+        if (df.schema[field.name].dataType, field.dataType) == (T.TimestampType(), TIME):
+            converted[field.name] = to_utc_time(field.name)
+        elif not isinstance(field.dataType, T.StructType):
+            converted[field.name] = F.col(field.name).cast(field.dataType)
     # A cast would match the fields of a struct by place; `to` matches them by name.
-    flat = {f.name: F.col(f.name).cast(f.dataType) for f in schema if f.dataType.typeName() != "struct"}
-    return df.withColumns(flat).to(schema)
+    return df.withColumns(converted).to(schema)

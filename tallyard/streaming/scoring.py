@@ -7,7 +7,7 @@ from tallyard.models.linear import LinearModel
 from tallyard.models.tree import TreeModel
 from tallyard.plans.buildings.classifiers import predict_damage
 from tallyard.plans.listings.pricing import predict_prices
-from tallyard.sources.schemas import APARTMENT_SCORING, BUILDING_SCORING
+from tallyard.sources.schemas import APARTMENT_SCORING, BUILDING_SCORING, DOUBLE, INT, LONG, struct
 from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, stream_table
 
 
@@ -27,5 +27,17 @@ def start_damage_scoring(
     return _append(predict_damage(TreeModel.load(spark, model), buildings), output, pace)
 
 
+def stored_prices(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_price_scoring` has stored so far."""
+    schema = struct(row_no=LONG, predicted_price_usd=DOUBLE)
+    return spark.read.schema(schema).parquet(f"{output}/predictions")
+
+
+def stored_classes(spark: SparkSession, output: str) -> DataFrame:
+    """What `start_damage_scoring` has stored so far."""
+    schema = struct(row_no=LONG, b_id=LONG, predicted_severe=INT)
+    return spark.read.schema(schema).parquet(f"{output}/predictions")
+
+
 def _append(predictions: DataFrame, output: str, pace: Pace) -> StreamingQuery:
     return pace.writer(predictions, output).start(f"{output}/predictions", format="parquet")

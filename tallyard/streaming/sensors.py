@@ -1,87 +1,41 @@
 """Hourly means, weekly averages and forecasts from a stream of sensor readings.
 
 A reading counts however late it is, so no watermark could ever close an hour. The open hours
-therefore live in the stored table of hourly means, not in an ever-growing state store.
+therefore live in the stored tables, not in an ever-growing state store.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.operators.series import latest_rolling_mean
-from tallyard.plans.sensors.forecasting import WEEK_HOURS, model_blocks, next_hour
-from tallyard.plans.sensors.incremental import HourlyMeans
-from tallyard.plans.sensors.readings import HOURLY, flatten
-from tallyard.sources.schemas import DOUBLE, LONG, SENSOR_READINGS, TIME, struct
-from tallyard.sources.store import KeyedTable
+from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, WeeklyAverages
+from tallyard.plans.sensors.readings import flatten
+from tallyard.sources.schemas import SENSOR_READINGS
 from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, for_each_batch, stream_table
 
 
-def weekly_averages(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `start_weekly_averages` keeps."""
-    schema = struct(site=LONG, latest_hour=TIME, p2=DOUBLE, rolling_mean=DOUBLE)
-    return KeyedTable(spark, f"{output}/weekly_averages", schema, ["site"])
-
-
-def forecasts(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `start_forecasts` keeps."""
-    schema = struct(site=LONG, hours=LONG, forecast_hour=TIME, forecast=DOUBLE)
-    return KeyedTable(spark, f"{output}/forecasts", schema, ["site"])
-
-
 def start_hourly_means(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep `hourly_means` of PM2.5 per site current, late readings included."""
-
-    def update(readings: DataFrame, label: str) -> None:
-        HourlyMeans(readings.sparkSession, output).add(readings, label)
-
-    return for_each_batch(_readings(spark, inbox, pace), output, pace, update)
+    means = HourlyMeans(spark, output)
+    return for_each_batch(_readings(spark, inbox, pace), output, pace, means.add)
 
 
 def start_weekly_averages(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep each site's latest seven-day PM2.5 average current in `weekly_averages`."""
-
-    def latest_week(series: DataFrame) -> DataFrame:
-        latest = latest_rolling_mean(series, HOURLY, WEEK_HOURS)
-        return latest.withColumnRenamed(HOURLY.time, "latest_hour")
-
-    table = weekly_averages(spark, output)
-    return _follow_sites(_readings(spark, inbox, pace), output, pace, table, latest_week)
+    averages = WeeklyAverages(spark, output)
+    return for_each_batch(_readings(spark, inbox, pace), output, pace, averages.add)
 
 
 def start_forecasts(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Refit the sites that get readings, and keep their next hour current in `forecasts`."""
-
-    def refit(series: DataFrame) -> DataFrame:
-        return next_hour(model_blocks(series))
-
-    table = forecasts(spark, output)
-    return _follow_sites(_readings(spark, inbox, pace), output, pace, table, refit)
+    forecasts = LiveForecasts(spark, output)
+    return for_each_batch(_readings(spark, inbox, pace), output, pace, forecasts.add)
 
 
 def _readings(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
     return flatten(stream_table(spark, inbox, SENSOR_READINGS, pace))
-
-
-def _follow_sites(
-    stream: DataFrame,
-    output: str,
-    pace: Pace,
-    table: KeyedTable,
-    per_site: Callable[[DataFrame], DataFrame],
-) -> StreamingQuery:
-    """After each batch, upsert `per_site` of the series of the sites that it touched."""
-
-    def update(readings: DataFrame, label: str) -> None:
-        hours = HourlyMeans(readings.sparkSession, output)
-        touched = hours.add(readings, label)
-        table.upsert(per_site(hours.series_of(touched)), label)
-
-    return for_each_batch(stream, output, pace, update)

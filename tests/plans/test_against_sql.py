@@ -10,22 +10,15 @@ from tallyard.plans.inputs import queries as inputs
 from tallyard.plans.inputs import sql as inputs_sql
 from tallyard.plans.listings import queries as listings
 from tallyard.plans.listings import sql as listings_sql
-from tallyard.plans.listings.preparation import is_training_file
 from tallyard.plans.market import queries as market
 from tallyard.plans.market import sql as market_sql
-from tallyard.plans.sensors import exports
 from tallyard.plans.sensors import queries as sensors
 from tallyard.plans.sensors import sql as sensors_sql
-from tallyard.plans.sensors.readings import SERIES_COLUMNS, hourly_series
-from tallyard.runtime import materialize
-from tallyard.sources.csv_files import parse_csv_lines
-from tallyard.sources.lines import accepted
-from tallyard.sources.schemas import LISTING_FILE
-from tallyard.sources.tables import read_input
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
     inputs.column_profile: inputs_sql.COLUMN_PROFILE,
+    candidates.candidate_preview: candidates_sql.FIRST_APPLICANTS,
     candidates.candidate_cleaning_report: candidates_sql.MISSING_VALUES_BY_STAGE,
     candidates.candidate_null_audit: candidates_sql.NULL_AUDIT,
     candidates.fill_company_size_no_experience: candidates_sql.SIZE_ZERO_WITHOUT_EXPERIENCE,
@@ -75,20 +68,3 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_report(spark, data_dir, duck, query):
     assert_matches_sql(query(spark, data_dir), duck, STATEMENTS[query])
-
-
-def test_parsed_listing_lines(spark, data_dir, duck):
-    lines = read_input(spark, data_dir, "listing_csv_lines").where(is_training_file("file_name"))
-    parsed = materialize(parse_csv_lines(lines, LISTING_FILE))
-    assert_matches_sql(accepted(parsed), duck, listings_sql.INGESTED_LISTINGS)
-    filled = lines.where("line_text != ''")
-    assert parsed.count() == filled.count() - filled.select("file_name").distinct().count()
-
-
-def test_parsed_export_lines(spark, data_dir, duck):
-    parsed = materialize(exports.parse_exports(read_input(spark, data_dir, "sensor_json_lines")))
-    latest = exports.latest_versions(parsed)
-    assert_matches_sql(exports.all_versions(parsed), duck, sensors_sql.EXPORTED_DOCUMENTS)
-    assert_matches_sql(latest, duck, sensors_sql.LATEST_DOCUMENTS)
-    series = hourly_series(latest).select(*SERIES_COLUMNS)
-    assert_matches_sql(series, duck, sensors_sql.SERIES_FROM_EXPORTS)

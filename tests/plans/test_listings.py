@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from tallyard.functions.numeric import is_finite
 from tallyard.models.linear import LinearModel
 from tallyard.plans.listings import jobs, pricing, queries, sql
 from tallyard.plans.listings.incremental import ListingStore
@@ -87,7 +88,7 @@ def test_errors_by_borough(spark, data_dir, dense):
 
 def test_approximate_trim(spark, data_dir):
     matched = read_input(spark, data_dir, "apartment_listings").where(is_in_market())
-    by_file = brute_force.grouped(rows_of(matched.dropna(subset=[AREA]), FILE, AREA))
+    by_file = brute_force.grouped(rows_of(matched.where(is_finite(AREA)), FILE, AREA))
     report = rows_of(queries.approx_listing_trim(spark, data_dir))
     exact = queries.listing_trim_report(spark, data_dir).where("area_low IS NOT NULL")
     assert [row[:1] for row in report] == rows_of(exact, FILE)
@@ -163,13 +164,13 @@ def test_prices_straight_from_csv_files(spark, tmp_path):
 def test_a_redelivered_file_replaces_its_rows_even_after_a_stop(spark, tmp_path):
     store = ListingStore(spark, str(tmp_path))
     first = listings(spark, {}, {}, OTHER_FILE, {FILE: "mexico-city-3.csv"})
-    store.load(first, "monday")
+    store.add(first, "monday")
     again = listings(spark, {PRICE: 1.0}, {FILE: "mexico-city-3.csv", "property_type": "house"})
     with stop_before_publishing("loaded_files"), pytest.raises(Stopped):
-        store.load(again, "tuesday")
+        store.add(again, "tuesday")
     assert store.read().count() == 4
 
     jobs.run_delivery(spark, stored(again, tmp_path / "again"), str(tmp_path), "tuesday")
-    store.load(first, "monday")
+    store.add(first, "monday")
     assert rows_of(store.read(), FILE, PRICE) == [("mexico-city-1.csv", 1), ("mexico-city-2.csv", 50_000)]
     assert [row[1] for row in rows_of(store.loaded_files.read())] == ["tuesday", "monday", "tuesday"]

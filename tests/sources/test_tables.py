@@ -1,7 +1,9 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import NumberFormatException
 
-from tallyard.sources.schemas import DOUBLE, LONG, SENSOR_METADATA, TEXT, struct
+from tallyard.sources.schemas import DOUBLE, LONG, SENSOR_METADATA, TEXT, TIME, struct
 from tallyard.sources.tables import read_sql, read_table
 from tests.support import frame, rows_of, stored
 
@@ -47,6 +49,12 @@ def test_nested_fields_are_matched_by_name_in_every_source(spark, tmp_path):
         assert rows_of(read, "metadata.*") == [(11, "P2")]
 
 
+def test_instants_are_read_as_utc_whatever_the_session_zone(spark, tmp_path):
+    instants = stored(spark.sql("SELECT TIMESTAMP '2024-03-10 02:30:00.5Z' AS ts"), tmp_path / "t")
+    times = read_table(spark, instants, struct(ts=TIME))
+    assert rows_of(times) == [(datetime(2024, 3, 10, 2, 30, 0, 500_000),)]
+
+
 def test_sql_results_start_with_their_key(spark):
     tables = {"pairs": frame(spark, "v int, id int", [(5, 1), (6, 2)])}
     result = read_sql(spark, tables, "SELECT * FROM pairs WHERE v = :v", "id", {"v": 6})

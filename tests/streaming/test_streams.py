@@ -11,7 +11,7 @@ from tallyard.models.tree import fit_tree
 from tallyard.plans.buildings.classifiers import FEATURES
 from tallyard.plans.listings.preparation import PREPARED, PRICE
 from tallyard.plans.listings.pricing import fit_price_model
-from tallyard.plans.sensors.incremental import HourlyMeans
+from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, WeeklyAverages
 from tallyard.sources import schemas
 from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring, sensors
@@ -63,7 +63,7 @@ def test_a_late_reading_from_before_the_week_changes_its_filled_hours(spark, tmp
     stored(documents(spark, (5, 20.0)), inbox)
     run_with_a_stop(start, "weekly_averages")
     expected = [(11, local(400), 40.0, (167 * 20 + 40) / 168), (2, local(1), 1.0, None)]
-    assert_rows(read_table(spark, f"{output}/weekly_averages"), expected)
+    assert_rows(WeeklyAverages(spark, output).read(), expected)
 
 
 def test_forecasts_follow_readings_that_arrive_out_of_order(spark, tmp_path):
@@ -75,7 +75,7 @@ def test_forecasts_follow_readings_that_arrive_out_of_order(spark, tmp_path):
     stored(documents(spark, *hours[1::2]), inbox)
     run_with_a_stop(lambda: sensors.start_forecasts(spark, str(inbox), output), "forecasts")
     expected = [(11, 150, local(150), brute_force.ar_forecast(values, 26))]
-    assert_rows(sensors.forecasts(spark, output).read(), expected)
+    assert_rows(LiveForecasts(spark, output).read(), expected)
 
 
 @pytest.mark.parametrize("stopped_table", ["counts", "documents"])

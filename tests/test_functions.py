@@ -92,8 +92,8 @@ def test_scalar_function(spark, case):
 def test_strip_removes_all_unicode_white_space_at_the_ends_only(spark):
     separators = "\x1c\x1d\x1e\x1f"
     blanks = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
-    padded = [f"{blanks}a b{blanks}", "​a"]
-    assert apply(spark, text.strip_text, "string", padded) == ["a b", "​a"]
+    padded = [f"{blanks}a b{blanks}", "\u200ba"]
+    assert apply(spark, text.strip_text, "string", padded) == ["a b", "\u200ba"]
 
 
 def test_narrow_float_equals_half_precision(spark):
