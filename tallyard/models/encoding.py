@@ -75,7 +75,7 @@ class LevelTable:
         return sum(row["feature"] == feature for row in self._inline)
 
     def look_up(self, df: DataFrame, into: Mapping[str, str], unseen: float) -> DataFrame:
-        """Put each feature's number in the column `into` names for it; other levels get `unseen`."""
+        """Put each feature's number in its column of `into`; other levels get `unseen`."""
         if self._inline is not None:
             return df.withColumns(
                 {target: self._expression(feature, unseen) for feature, target in into.items()}

@@ -21,7 +21,7 @@ TERMS = struct(feature=TEXT, level=TEXT, coefficient=DOUBLE, mean=DOUBLE)
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Training means and weights. Without training rows the intercept, and so every value, is null."""
+    """Training means and weights. Without training rows, the intercept and all values are null."""
 
     features: Features
     intercept: float | None

@@ -5,6 +5,7 @@ over (rows + penalty). Putting that in leaves a system of one equation per numbe
 per-level means and covariances. So the fit is one aggregation, and levels stay in a table.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -25,31 +26,24 @@ def fit_ridge(
     """
     if len(features.texts) > 1 or penalty <= 0:
         raise ValueError("ridge regression takes at most one text feature and a positive penalty")
+    no_terms = local_table(training.sparkSession, [], TERMS)
     means = fit_means(training, [*features.numbers, label])
-    # Variable 0 is the constant, the last is the label, and the numbers lie between.
-    variables = [F.lit(1.0), *(imputed(name, mean) - mean for name, mean in means.items())]
-    centred = training.select(*features.texts, *(v.alias(f"_v{i}") for i, v in enumerate(variables)))
-    size = len(variables)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    per_level = centred.groupBy(*features.texts).agg(
-        F.expr("double(count(*)) AS _rows"),
-        *(F.expr(f"avg(_v{i}) AS _mean{i}") for i in range(size)),
-        *(F.expr(f"covar_pop(_v{i}, _v{j}) AS _cov{i}_{j}") for i, j in pairs),
-    )
-    # The share of a level's mean residual that its own weight leaves unexplained.
-    left = f"{float(penalty)}D / (_rows + {float(penalty)}D)" if features.texts else "1"
+    size = 1 + len(means)
+    # The share of its rows' mean residual that a level's own weight takes up.
+    absorbed = F.col("_rows") / (F.col("_rows") + penalty) if features.texts else F.lit(0.0)
+    left_over = penalty / (F.col("_rows") + penalty) if features.texts else F.lit(1.0)
     levels = measure(
-        per_level.where("_rows > 0"),
+        _level_moments(training, features.texts, means).withColumn("_left", left_over),
         **{
-            f"{i}_{j}": F.expr(f"sum(_rows * (_cov{i}_{j} + {left} * _mean{i} * _mean{j}))")
-            for i, j in pairs
+            f"{i}_{j}": F.expr(f"sum(_rows * (_cov{i}_{j} + _left * _mean{i} * _mean{j}))")
+            for i, j in _pairs(size)
         },
     )
     if not levels.rows:
-        return LinearModel.from_terms(local_table(training.sparkSession, [], TERMS), features)
+        return LinearModel.from_terms(no_terms, features)
 
     products = np.empty((size, size))
-    for i, j in pairs:
+    for i, j in _pairs(size):
         products[i, j] = products[j, i] = levels.metrics[f"{i}_{j}"]
     penalties = np.diag([0.0] + [penalty] * len(features.numbers))
     solution = np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1]).tolist()
@@ -57,9 +51,29 @@ def fit_ridge(
     label_mean = means.pop(label)
     weights = dict(zip(features.numbers, solution[1:], strict=True))
     intercept = label_mean + solution[0] - sum(means[name] * weights[name] for name in weights)
-    explained = sum(F.col(f"_mean{i}") * weight for i, weight in enumerate(solution))
-    level_weight = (F.col(f"_mean{size - 1}") - explained) * F.expr(f"1 - {left}")
-    level_weights = local_table(training.sparkSession, [], TERMS)
-    for text in features.texts:
-        level_weights = levels.frame.select(F.lit(text), text, level_weight).toDF(*TERMS.names[:3])
-    return LinearModel(features, intercept, means, weights, LevelTable(level_weights, "coefficient"))
+    per_level = no_terms
+    if features.texts:
+        (text,) = features.texts
+        explained = sum(F.col(f"_mean{i}") * weight for i, weight in enumerate(solution))
+        per_level = levels.frame.select(
+            F.lit(text).alias("feature"),
+            F.col(text).alias("level"),
+            ((F.col(f"_mean{size - 1}") - explained) * absorbed).alias("coefficient"),
+        )
+    return LinearModel(features, intercept, means, weights, LevelTable(per_level, "coefficient"))
+
+
+def _pairs(size: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(size), 2))
+
+
+def _level_moments(training: DataFrame, texts: Sequence[str], means: dict[str, float]) -> DataFrame:
+    """Per level: rows, means and covariances of variable 0, a constant, and the centred columns."""
+    variables = [F.lit(1.0), *(imputed(name, mean) - mean for name, mean in means.items())]
+    centred = training.select(*texts, *(v.alias(f"_v{i}") for i, v in enumerate(variables)))
+    moments = centred.groupBy(*texts).agg(
+        F.expr("double(count(*)) AS _rows"),
+        *(F.expr(f"avg(_v{i}) AS _mean{i}") for i in range(len(variables))),
+        *(F.expr(f"covar_pop(_v{i}, _v{j}) AS _cov{i}_{j}") for i, j in _pairs(len(variables))),
+    )
+    return moments.where("_rows > 0")

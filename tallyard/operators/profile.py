@@ -51,7 +51,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def sparse_column_report(df: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """Per group and column: its null share, and whether that exceeds `threshold` there and always."""
+    """Per group and column: its null share, and if it exceeds `threshold` there and everywhere."""
     share = F.col("missing_count") / F.col("row_count")
     shares = missing_counts(df, keys).select(
         *keys, "column_name", share.alias("null_share"), (share > threshold).alias("is_sparse")

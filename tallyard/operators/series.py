@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.functions.clock import from_tick, to_tick
+from tallyard.functions.numeric import is_finite
 from tallyard.limits import BLOCK_STEPS, GROUP_ROWS
 from tallyard.operators.joins import join_groups
 from tallyard.runtime import measure
@@ -37,12 +38,12 @@ class SeriesLayout:
 
 
 def resample(readings: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Per series and observed step: `readings`, their `total`, and their mean as the value.
+    """Per series and observed step: finite `readings`, their `total`, and their mean as the value.
 
     The time column must already hold the start of each reading's step.
     """
     ones = {"readings": F.lit(1), "total": F.col(layout.value)}
-    return combine_steps(readings.where(F.isnotnull(layout.value)).withColumns(ones), layout)
+    return combine_steps(readings.where(is_finite(layout.value)).withColumns(ones), layout)
 
 
 def combine_steps(parts: DataFrame, layout: SeriesLayout) -> DataFrame:

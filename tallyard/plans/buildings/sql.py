@@ -40,7 +40,8 @@ SELECT district_id, building_id AS b_id, {", ".join(FEATURES.names)},
 FROM (
     SELECT DISTINCT * EXCLUDE (household_id) REPLACE (
         {finite("plinth_area_sq_ft")}, {finite("height_ft_pre_eq")}, {finite("height_ft_post_eq")})
-    FROM building_structure JOIN building_damage USING (building_id) JOIN id_map USING (building_id))
+    FROM building_structure
+    JOIN building_damage USING (building_id) JOIN id_map USING (building_id))
 WHERE district_id IS NOT NULL AND regexp_full_match(damage_grade[-1], '[0-9]')"""
 
 FOCUS_BUILDINGS = f"""

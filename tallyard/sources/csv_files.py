@@ -14,7 +14,7 @@ from tallyard.functions.categories import replace_values
 from tallyard.functions.text import is_decimal, missing_to_null, parse_decimal, parse_integer
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.ranking import with_position
-from tallyard.runtime import Measured, measure
+from tallyard.runtime import Measured, materialize, measure
 from tallyard.sources.lines import scan_order, with_verdict
 from tallyard.sources.schemas import HEADER_ALIASES, ROW_NO
 
@@ -40,10 +40,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     file does not, rows are numbered in file order.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    names = [HEADER_ALIASES.get(name, name) for name in raw.columns]
-    columns = [missing_to_null(F.col(f"`{old}`")).alias(new) for old, new in zip(raw.columns, names)]
+    names = {HEADER_ALIASES.get(header, header): header for header in raw.columns}
+    columns = [missing_to_null(f"`{header}`").alias(name) for name, header in names.items()]
     if schema is not None and ROW_NO in schema.names and ROW_NO not in names:
-        ordered = measure(raw.select(*columns, scan_order().alias("_order"))).frame
+        ordered = materialize(raw.select(*columns, scan_order().alias("_order")))
         text = with_position(ordered, ["_order"], into=ROW_NO).drop("_order")
     else:
         text = raw.select(*columns)

@@ -56,7 +56,8 @@ def parse_json_lines(
     reason = F.when(~(is_whole & F.col("line_text").rlike(r"^\s*\{")), "not a JSON object")
     for name, data_type in _nested_fields(schema):
         if data_type == TIME:
-            reason = reason.when(F.isnull(name) & F.isnotnull(_value(name)), f"{name} is not a UTC time")
+            is_unreal = F.isnull(name) & F.isnotnull(_value(name))
+            reason = reason.when(is_unreal, f"{name} is not a UTC time")
         else:
             reason = reason.when(_has_wrong_type(name, data_type), f"{name} has the wrong type")
         if name in required:

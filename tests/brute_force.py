@@ -53,7 +53,9 @@ def pacf(values):
     rows = [(0, 1.0, 0.0)]
     for k in range(1, len(r)):
         toeplitz = r[np.abs(np.subtract.outer(range(k), range(k)))]
-        rows.append((k, float(np.linalg.solve(toeplitz, r[1 : k + 1])[-1]), 1.96 / len(values) ** 0.5))
+        rows.append(
+            (k, float(np.linalg.solve(toeplitz, r[1 : k + 1])[-1]), 1.96 / len(values) ** 0.5)
+        )
     return rows
 
 
@@ -77,7 +79,10 @@ class Design:
 
     def matrix(self, rows):
         return np.array(
-            [[1, *self.imputed(row), *(row[i] == level for i, level in self.levels)] for row in rows],
+            [
+                [1, *self.imputed(row), *(row[i] == level for i, level in self.levels)]
+                for row in rows
+            ],
             float,
         )
 
@@ -132,7 +137,8 @@ class ExactTree:
         best = (1e-12, None, None)
         for feature in range(inputs.shape[1] if depth and 0 < ones < n else 0):
             order = np.argsort(inputs[:, feature])
-            values, left_ones, left = inputs[order, feature], labels[order].cumsum()[:-1], np.arange(1, n)
+            values = inputs[order, feature]
+            left_ones, left = labels[order].cumsum()[:-1], np.arange(1, n)
             gains = _gini(ones, n) - _gini(left_ones, left) - _gini(ones - left_ones, n - left)
             gains[values[:-1] == values[1:]] = 0
             cut = gains.argmax()

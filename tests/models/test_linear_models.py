@@ -39,7 +39,9 @@ def test_codes_follow_first_sight_and_unseen_levels_get_none(spark):
 
 
 def test_mean_baseline(spark):
-    assert rows_of(metrics.mean_baseline(frame(spark, "y int", [(1,), (2,), (6,)]), "y")) == [(3, 2)]
+    assert rows_of(
+        metrics.mean_baseline(frame(spark, "y int", [(1,), (2,), (6,)]), "y")
+    ) == [(3, 2)]
 
 
 def test_ridge_without_text_shrinks_only_the_slope(spark):
@@ -80,7 +82,9 @@ def test_each_group_gets_its_own_logistic_optimum(spark, set_conf, hessian_cells
     for key, rows in groups.items():
         design = brute_force.Design([row[:4] for row in rows], 2)
         weights = brute_force.logistic(design.matrix(rows), np.array([row[-1] for row in rows]))
-        expected += [(key, *t, w) for t, w in zip(design.terms(features.names), weights, strict=True)]
+        expected += [
+            (key, *t, w) for t, w in zip(design.terms(features.names), weights, strict=True)
+        ]
     groups[2] = UNSEEN[1:]
     training = frame(spark, f"k int, {SCHEMA}", [(k, *row) for k in groups for row in groups[k]])
     assert_rows(fit_logistic_per_group(training, features, "y", ["k"]).drop("mean"), expected, 1e-3)

@@ -40,7 +40,9 @@ def test_with_few_distinct_values_the_tree_is_the_exact_gini_tree(spark):
 
 
 def test_the_tree_depends_neither_on_layout_nor_on_saving(spark, tmp_path):
-    df = frame(spark, SCHEMA, noisy_rows(30_000, 10**6)).withColumn("z", F.expr("if(id % 9 > 0, z, NULL)"))
+    df = frame(
+        spark, SCHEMA, noisy_rows(30_000, 10**6)
+    ).withColumn("z", F.expr("if(id % 9 > 0, z, NULL)"))
     grow(df.orderBy("x").repartition(5), 6).save(f"{tmp_path}/model")
     reloaded = TreeModel.load(spark, f"{tmp_path}/model")
     both = reloaded.predict(grow(df, 6).predict(df, "first"), "second")

@@ -39,7 +39,9 @@ def test_values_of_the_whole_table_need_no_join(spark, capsys):
 @pytest.mark.usefixtures("both_plans")
 def test_positions_run_through_partitions(spark, set_conf):
     set_conf(NO_COALESCING)
-    rows = [(key, value) for key, size in (("a", 200), (None, 5), ("b", 1)) for value in range(size)]
+    rows = [
+        (key, value) for key, size in (("a", 200), (None, 5), ("b", 1)) for value in range(size)
+    ]
     df = frame(spark, "k string, v int", rows)
     per_group = with_position(df, ["v"], ["k"])
     assert_rows(per_group, [(key, value, value + 1) for key, value in rows])

@@ -41,7 +41,9 @@ def test_the_smallest_value_wins_a_tied_mode(spark):
 
 def test_conditional_fill_leaves_unknown_conditions_alone(spark):
     rows = [(0, None), (0, "x"), (1, None), (None, None)]
-    filled = missing.fill_where(frame(spark, "n int, v string", rows), "v", F.col("n") == 0, "0", "f")
+    filled = missing.fill_where(
+        frame(spark, "n int, v string", rows), "v", F.col("n") == 0, "0", "f"
+    )
     assert_rows(filled, [(0, "0", True), (0, "x", False), (1, None, False), (None, None, False)])
 
 

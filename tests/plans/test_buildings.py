@@ -14,6 +14,9 @@ from tests.support import assert_rows, frame, records, rows_of, stored
 
 COLUMNS = ", ".join(FEATURES.names)
 
+# Places in a scored row, which starts with the building's id and ends with its predicted class.
+INPUTS, LABEL, SPLIT = slice(1, 10), 10, 11
+
 
 @pytest.fixture(scope="module")
 def logistic_rows(spark, data_dir):
@@ -29,14 +32,20 @@ def tree_rows(spark, data_dir):
 def exact(duck, tree_rows):
     """The split of the sample buildings as arrays, and exact trees on its training rows."""
     codes = {row[:2]: row[2] for row in duck.sql(sql.ORDINAL_CODES).fetchall()}
-    trains = np.array([row[11] == "train" for row in tree_rows])
-    design = brute_force.Design([row[1:10] for row in tree_rows if row[11] == "train"], 3)
+    trains = np.array([row[SPLIT] == "train" for row in tree_rows])
+    design = brute_force.Design([row[INPUTS] for row in tree_rows if row[SPLIT] == "train"], 3)
 
     def encode(rows):
-        levels = ([codes.get(pair, -1) for pair in zip(FEATURES.texts, row[3:], strict=True)] for row in rows)
-        return np.array([design.imputed(row) + coded for row, coded in zip(rows, levels, strict=True)])
-
-    inputs, labels = encode([row[1:10] for row in tree_rows]), np.array([row[10] for row in tree_rows])
+        levels = (
+            [codes.get(pair, -1) for pair in zip(FEATURES.texts, row[3:], strict=True)]
+            for row in rows
+        )
+        return np.array(
+            [design.imputed(row) + coded for row, coded in zip(rows, levels, strict=True)]
+        )
+
+    inputs = encode([row[INPUTS] for row in tree_rows])
+    labels = np.array([row[LABEL] for row in tree_rows])
     return SimpleNamespace(
         design=design,
         encode=encode,
@@ -50,9 +59,11 @@ def exact(duck, tree_rows):
 
 
 def test_all_models_share_one_complete_split(spark, data_dir, duck, logistic_rows, tree_rows):
-    assert_rows([row[:11] for row in tree_rows], duck.sql(sql.FOCUS_BUILDINGS).fetchall())
-    assert_rows([row[:12] for row in logistic_rows], [row[:12] for row in tree_rows])
-    split = [(row[0], *row[10:12]) for row in tree_rows]
+    assert_rows([row[:SPLIT] for row in tree_rows], duck.sql(sql.FOCUS_BUILDINGS).fetchall())
+    assert_rows(
+        [row[: SPLIT + 1] for row in logistic_rows], [row[: SPLIT + 1] for row in tree_rows]
+    )
+    split = [(row[0], row[LABEL], row[SPLIT]) for row in tree_rows]
     assert_rows(queries.building_random_split(spark, data_dir), split)
     validates = np.array([part == "validation" for _, _, part in sorted(split)])
     assert validates.sum() == math.ceil(len(split) / 5)
@@ -61,15 +72,17 @@ def test_all_models_share_one_complete_split(spark, data_dir, duck, logistic_row
 
 
 def test_logistic_probabilities_are_those_of_the_optimum(logistic_rows, exact):
-    design = exact.design.matrix([row[1:10] for row in logistic_rows])
-    labels, parts, chances, classes = map(np.array, list(zip(*logistic_rows, strict=True))[10:])
+    design = exact.design.matrix([row[INPUTS] for row in logistic_rows])
+    labels, parts, chances, classes = map(np.array, list(zip(*logistic_rows, strict=True))[LABEL:])
     weights = brute_force.logistic(design[parts == "train"], labels[parts == "train"])
     assert abs(chances - brute_force.sigmoid(design @ weights)).max() < 1e-4
     assert (classes == (chances > 0.5)).all()
 
 
 def test_district_coefficients(spark, data_dir, duck):
-    labelled = duck.sql(f"SELECT district_id, {COLUMNS}, severe_damage FROM ({sql.LABELLED_BUILDINGS})")
+    labelled = duck.sql(
+        f"SELECT district_id, {COLUMNS}, severe_damage FROM ({sql.LABELLED_BUILDINGS})"
+    )
     expected = {}
     for district, rows in brute_force.grouped(labelled.fetchall()).items():
         labels = np.array([row.pop() for row in rows])
@@ -77,14 +90,16 @@ def test_district_coefficients(spark, data_dir, duck):
             design = brute_force.Design(rows, 3)
             terms = [(district, *term) for term in design.terms(FEATURES.names)]
             expected |= zip(terms, brute_force.logistic(design.matrix(rows), labels), strict=True)
-    found = {row[:3]: row[3] for row in rows_of(queries.district_logistic_coefficients(spark, data_dir))}
+    found = {
+        row[:3]: row[3] for row in rows_of(queries.district_logistic_coefficients(spark, data_dir))
+    }
     assert found.keys() == expected.keys()
     for term, weight in found.items():
         assert abs(weight - expected[term]) < (1e-6 if term[1] in FEATURES.numbers else 1e-3), term
 
 
 def test_tree_accuracy_is_near_the_exact_trees(tree_rows, exact):
-    right = np.array([row[12] for row in tree_rows]) == exact.labels
+    right = np.array([row[-1] for row in tree_rows]) == exact.labels
     exactly_right = exact.tree.predict(exact.inputs, 10) == exact.labels
     for part, spread in zip(exact.parts.values(), (1, 3), strict=True):
         assert abs(right[part].mean() - exactly_right[part].mean()) < 0.02 + spread * exact.slack
@@ -99,12 +114,14 @@ def test_validation_curve_is_near_the_exact_trees(spark, data_dir, tree_rows, ex
         right = exact.tree.predict(exact.inputs, depth) == exact.labels
         for accuracy, part, spread in zip(found, exact.parts.values(), (1, 3), strict=True):
             assert abs(accuracy - right[part].mean()) < 0.02 + spread * exact.slack
-    final = np.array([row[12] for row in tree_rows]) == exact.labels
+    final = np.array([row[-1] for row in tree_rows]) == exact.labels
     assert curve[9][3:] == pytest.approx([final[part].mean() for part in exact.parts.values()])
 
 
 def test_importances_are_near_the_exact_trees(spark, data_dir, exact):
-    ranked = sorted(rows_of(queries.damage_tree_importance(spark, data_dir)), key=lambda row: row[2])
+    ranked = sorted(
+        rows_of(queries.damage_tree_importance(spark, data_dir)), key=lambda row: row[2]
+    )
     assert ranked == sorted(ranked, key=lambda row: (row[1], row[0]))
     gains = exact.on_all_rows.gains
     expected = dict(zip(FEATURES.names, gains / gains.sum(), strict=True))
@@ -112,20 +129,28 @@ def test_importances_are_near_the_exact_trees(spark, data_dir, exact):
 
 
 def test_new_buildings_are_classified_like_the_exact_tree(spark, data_dir, duck, exact):
-    buildings = duck.sql(f"SELECT row_no, b_id, {COLUMNS} FROM building_scoring ORDER BY 1").fetchall()
+    buildings = duck.sql(
+        f"SELECT row_no, b_id, {COLUMNS} FROM building_scoring ORDER BY 1"
+    ).fetchall()
     found = sorted(rows_of(queries.damage_model(spark, data_dir)))
     assert [row[:2] for row in found] == [row[:2] for row in buildings]
     expected = exact.on_all_rows.predict(exact.encode([row[2:] for row in buildings]))
     assert (expected == [row[2] for row in found]).mean() >= 0.85 - 4 * exact.slack
 
 
-def test_the_comparison_counts_what_the_models_return(spark, data_dir, logistic_rows, tree_rows, exact):
+def test_the_comparison_counts_what_the_models_return(
+    spark, data_dir, logistic_rows, tree_rows, exact
+):
     majority = int(exact.labels[exact.parts["train"]].mean() > 0.5)
-    models = {"baseline": [(*row, majority) for row in tree_rows], "logistic": logistic_rows, "tree": tree_rows}
+    models = {
+        "baseline": [(*row, majority) for row in tree_rows],
+        "logistic": logistic_rows,
+        "tree": tree_rows,
+    }
     expected = []
     for model, rows in models.items():
         for part in exact.parts:
-            hits = [row[-1] == row[10] for row in rows if row[11] == part]
+            hits = [row[-1] == row[LABEL] for row in rows if row[SPLIT] == part]
             expected.append((model, part, len(hits), sum(hits), sum(hits) / len(hits)))
     assert_rows(queries.damage_model_comparison(spark, data_dir), expected)
 
@@ -151,7 +176,9 @@ def test_repeats_do_not_multiply_rows_but_differences_do(spark, tmp_path):
             {"building_id": 2, "condition_post_eq": "repaired"},
             {"building_id": None},
         ],
-        grades=[(1, "Grade 3"), (1, "Grade 3"), (1, "Grade 4"), (1, "Grade 4 "), (2, "5"), (None, "5")],
+        grades=[
+            (1, "Grade 3"), (1, "Grade 3"), (1, "Grade 4"), (1, "Grade 4 "), (2, "5"), (None, "5")
+        ],
     )
     buildings = jobs.run_preparation(spark, *sources, str(tmp_path))
     assert rows_of(buildings, "b_id", "severe_damage") == [(1, 0), (1, 1), (2, 1), (2, 1)]
@@ -171,7 +198,9 @@ def test_the_job_scores_a_keyed_csv_file_and_stores_every_step(spark, tmp_path):
         grades=[(i, "Grade 5" if i >= 50 else "Grade 1") for i in ids],
     )
     scoring = tmp_path / "new.csv"
-    scoring.write_text(",".join([*FEATURES.names[::-1], "b_id"]) + "\n,,,,,,,,3,71\nnew,,,,,,,,97,\n")
+    scoring.write_text(
+        ",".join([*FEATURES.names[::-1], "b_id"]) + "\n,,,,,,,,3,71\nnew,,,,,,,,97,\n"
+    )
     predictions = jobs.run_damage_model(spark, *sources, str(scoring), str(tmp_path), district=8)
     assert rows_of(predictions) == [(1, 71, 0), (2, None, 1)]
 
@@ -180,4 +209,6 @@ def test_the_job_scores_a_keyed_csv_file_and_stores_every_step(spark, tmp_path):
     sizes = {"class_balance": 2, "plinth_boxes": 2, "roof_rates": 1, "accuracy": 4}
     sizes |= {"validation_curve": classifiers.MAX_DEPTH, "importances": 9}
     assert {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
-    assert jobs.run_damage_model(spark, *sources, str(scoring), str(tmp_path), district=1).count() == 0
+    assert jobs.run_damage_model(
+        spark, *sources, str(scoring), str(tmp_path), district=1
+    ).count() == 0

@@ -91,7 +91,9 @@ def test_shortlist_is_the_sorted_selection_of_the_cleaned(spark, data_dir, clean
     def rank(row, name):
         return [None, *ORDERED_LEVELS[name]].index(row[name])
 
-    chosen = [r for r in cleaned.values() if rank(r, "experience") >= 10 and rank(r, "company_size") >= 6]
+    chosen = [
+        r for r in cleaned.values() if rank(r, "experience") >= 10 and rank(r, "company_size") >= 6
+    ]
     chosen.sort(key=lambda row: ([-rank(row, name) for name in ORDERED_LEVELS], row["row_no"]))
     expected = {row["row_no"]: {"position": place, **row} for place, row in enumerate(chosen, 1)}
     assert by_row(queries.candidate_shortlist(spark, data_dir)) == expected

@@ -26,7 +26,9 @@ class Site:
 
     @cached_property
     def residuals_by_order(self):
-        return {p: self.training[p:] - brute_force.ar_fit(self.training, p)[1] for p in range(1, 31)}
+        return {
+            p: self.training[p:] - brute_force.ar_fit(self.training, p)[1] for p in range(1, 31)
+        }
 
     @cached_property
     def errors(self):
@@ -34,7 +36,9 @@ class Site:
 
     @cached_property
     def best(self):
-        return min(p for p, error in self.errors.items() if error <= min(self.errors.values()) + 1e-9)
+        return min(
+            p for p, error in self.errors.items() if error <= min(self.errors.values()) + 1e-9
+        )
 
     @property
     def residuals(self):
@@ -101,13 +105,17 @@ def test_residual_histogram(spark, data_dir, modelled):
     expected = []
     for site in modelled:
         counts, edges = np.histogram(site.residuals * (np.ptp(site.residuals) >= 1e-6))
-        expected += [(site.number, i + 1, edges[i], edges[i + 1], int(counts[i])) for i in range(10)]
+        expected += [
+            (site.number, i + 1, edges[i], edges[i + 1], int(counts[i])) for i in range(10)
+        ]
     assert_rows(queries.ar_residual_histogram(spark, data_dir), expected, TOLERANCE)
 
 
 def test_residual_autocorrelation(spark, data_dir, modelled):
     imperfect = [site for site in modelled if np.ptp(site.residuals) >= 1e-6]
-    expected = [(site.number, *row) for site in imperfect for row in brute_force.acf(site.residuals)]
+    expected = [
+        (site.number, *row) for site in imperfect for row in brute_force.acf(site.residuals)
+    ]
     assert_rows(queries.ar_residual_acf(spark, data_dir), expected, TOLERANCE)
 
 
@@ -127,7 +135,15 @@ def test_backtest(spark, data_dir, modelled):
 
 def test_scorecard(spark, data_dir, modelled):
     expected = [
-        (s.number, s.cut, len(s.predicted), s.baseline_error, s.best, s.errors[s.best], s.backtest_error)
+        (
+            s.number,
+            s.cut,
+            len(s.predicted),
+            s.baseline_error,
+            s.best,
+            s.errors[s.best],
+            s.backtest_error,
+        )
         for s in modelled
     ]
     assert_rows(queries.site_forecast_scores(spark, data_dir), expected, TOLERANCE)
@@ -136,7 +152,9 @@ def test_scorecard(spark, data_dir, modelled):
 def test_focus_site(spark, data_dir, modelled):
     (site,) = (site for site in modelled if site.number == 11)
     scores = (site.best, site.baseline_error, round(site.backtest_error, 2))
-    expected = [(site.hours[t], site.values[t], value, *scores) for t, value in site.predicted.items()]
+    expected = [
+        (site.hours[t], site.values[t], value, *scores) for t, value in site.predicted.items()
+    ]
     assert_rows(queries.sensor_forecast(spark, data_dir), expected, TOLERANCE)
 
 
@@ -148,5 +166,7 @@ def test_chart_lines(spark, data_dir, sites, modelled):
         if predicted:
             points.append((site.next_hour, None, brute_force.ar_forecast(site.values, 26)))
         for hour, actual, forecast in points:
-            expected += [(site.number, hour, "actual", actual), (site.number, hour, "predicted", forecast)]
+            expected += [
+                (site.number, hour, "actual", actual), (site.number, hour, "predicted", forecast)
+            ]
     assert_rows(queries.forecast_chart_lines(spark, data_dir), expected, TOLERANCE)

@@ -42,7 +42,8 @@ def dense(duck):
     """The price model solved on a dense matrix of the sample listings."""
     columns = ", ".join(pricing.FEATURES.names)
     rows = duck.sql(f"SELECT {columns}, {PRICE} FROM ({sql.PREPARED_LISTINGS})").fetchall()
-    design, prices = brute_force.Design([row[:4] for row in rows], 3), np.array(rows)[:, 4].astype(float)
+    design = brute_force.Design([row[:4] for row in rows], 3)
+    prices = np.array([row[4] for row in rows])
     weights = brute_force.ridge(design.matrix(rows), prices)
     terms = zip(design.terms(pricing.FEATURES.names), weights.tolist(), strict=True)
     intercept, *others = [(*term, weight) for term, weight in terms]
@@ -64,7 +65,9 @@ def test_predictions(spark, data_dir, duck, dense):
 
 def test_ranked_coefficients(spark, data_dir, dense):
     ranked = [(*term, place) for place, term in enumerate(dense.weakest_first, 1)]
-    assert_rows(queries.price_coefficients(spark, data_dir), [(*dense.intercept, None), *ranked], 1e-6)
+    assert_rows(
+        queries.price_coefficients(spark, data_dir), [(*dense.intercept, None), *ranked], 1e-6
+    )
 
 
 def test_top_features(spark, data_dir, dense):
@@ -79,8 +82,12 @@ def test_top_features(spark, data_dir, dense):
 
 def test_errors_by_borough(spark, data_dir, dense):
     prices = dense.prices
-    figures = np.column_stack([prices, abs(prices - prices.mean()), abs(prices - dense.predict(dense.rows))])
-    groups = brute_force.grouped((row[3], *own) for row, own in zip(dense.rows, figures, strict=True))
+    figures = np.column_stack(
+        [prices, abs(prices - prices.mean()), abs(prices - dense.predict(dense.rows))]
+    )
+    groups = brute_force.grouped(
+        (row[3], *own) for row, own in zip(dense.rows, figures, strict=True)
+    )
     expected = [("borough", name, len(own), *np.mean(own, axis=0)) for name, own in groups.items()]
     expected.append(("all", None, len(prices), *figures.mean(axis=0)))
     assert_rows(queries.price_model_vs_baseline(spark, data_dir), expected)
@@ -112,7 +119,9 @@ def test_approximate_cardinalities(spark, data_dir, duck):
 def test_the_scatter_sample_is_an_even_part_of_the_prepared(spark, data_dir, duck):
     sample = queries.listing_scatter_sample(spark, data_dir)
     drawn = set(rows_of(sample))
-    whole = duck.sql(f"SELECT {', '.join(sample.columns)} FROM ({sql.PREPARED_LISTINGS})").fetchall()
+    whole = duck.sql(
+        f"SELECT {', '.join(sample.columns)} FROM ({sql.PREPARED_LISTINGS})"
+    ).fetchall()
     assert drawn <= set(whole)
     assert len(drawn) == min(len(whole), queries.SAMPLE_SIZE)
     for tenth in np.array_split([row in drawn for row in sorted(whole)], 10):
@@ -138,7 +147,9 @@ def test_the_job_stores_a_reloadable_model_with_its_reports(spark, tmp_path):
     sizes = {"coefficients": 5, "price_histogram": 10, "price_by_area": 2, "price_by_location": 1}
     assert {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
     with pytest.raises(ValueError, match="lacks the columns: lat"):
-        jobs.run_pricing(spark, raw, stored(apartments.drop("lat"), tmp_path / "bad"), str(tmp_path))
+        jobs.run_pricing(
+            spark, raw, stored(apartments.drop("lat"), tmp_path / "bad"), str(tmp_path)
+        )
 
 
 def test_prices_straight_from_csv_files(spark, tmp_path):
@@ -155,7 +166,9 @@ def test_prices_straight_from_csv_files(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / "in" / name).write_text(text)
     (tmp_path / "new.csv").write_text(f"{AREA},lat,lon,borough\n60,NA,,Tlalpan\n")
-    predictions = jobs.run_pricing_from_files(spark, f"{tmp_path}/in", f"{tmp_path}/new.csv", str(tmp_path))
+    predictions = jobs.run_pricing_from_files(
+        spark, f"{tmp_path}/in", f"{tmp_path}/new.csv", str(tmp_path)
+    )
     assert_rows(predictions, [(1, 50_000.0, 2)])
     quarantine = rows_of(read_table(spark, f"{tmp_path}/quarantine"), "file_name", "reason")
     assert quarantine == [("mexico-city-1.csv", f"{PRICE} is not a number")]
@@ -172,5 +185,9 @@ def test_a_redelivered_file_replaces_its_rows_even_after_a_stop(spark, tmp_path)
 
     jobs.run_delivery(spark, stored(again, tmp_path / "again"), str(tmp_path), "tuesday")
     store.add(first, "monday")
-    assert rows_of(store.read(), FILE, PRICE) == [("mexico-city-1.csv", 1), ("mexico-city-2.csv", 50_000)]
-    assert [row[1] for row in rows_of(store.loaded_files.read())] == ["tuesday", "monday", "tuesday"]
+    assert rows_of(store.read(), FILE, PRICE) == [
+        ("mexico-city-1.csv", 1), ("mexico-city-2.csv", 50_000)
+    ]
+    assert [
+        row[1] for row in rows_of(store.loaded_files.read())
+    ] == ["tuesday", "monday", "tuesday"]

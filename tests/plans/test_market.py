@@ -45,7 +45,9 @@ def test_the_job_stores_homes_quarantine_report_and_charts(spark, tmp_path):
             ("south", "Rio Grande do Sul", "correlation", 1.0),
         ],
     )
-    quarantine = rows_of(read_table(spark, f"{tmp_path}/quarantine"), "row_no", "price_usd", "reason")
+    quarantine = rows_of(
+        read_table(spark, f"{tmp_path}/quarantine"), "row_no", "price_usd", "reason"
+    )
     assert quarantine == [(3, "ask", "bad_coordinates"), (4, "ask", "bad_price")]
     sizes = {"homes": 3, "map_points": 3, "state_points": 2, "price_histogram": 10, "area_box": 1}
     assert {name: read_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes

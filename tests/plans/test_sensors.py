@@ -31,7 +31,9 @@ def local(hours):
 def documents(spark, *values, site=11):
     """Readings from pairs of hours since `START` and PM2.5."""
     changes = [{"ts": START + timedelta(hours=hours), "p2": p2} for hours, p2 in values]
-    return records(spark, SENSOR_READINGS, {"metadata": {"site": site, "measurement": "P2"}}, *changes)
+    return records(
+        spark, SENSOR_READINGS, {"metadata": {"site": site, "measurement": "P2"}}, *changes
+    )
 
 
 def export(folder, name, *lines):
@@ -56,14 +58,18 @@ def test_faulty_readings_are_removed_before_gaps_are_filled(spark, tmp_path):
     source = stored(documents(spark, (0, 10.0), (0.99, 20.0), (3, -1.0), *faults), tmp_path / "in")
     for _ in range(2):
         jobs.run_series(spark, source, str(tmp_path))
-    expected = [(11, local(h), mean, h in (1, 2)) for h, mean in enumerate([15.0, 15.0, 15.0, -1.0])]
+    expected = [
+        (11, local(h), mean, h in (1, 2)) for h, mean in enumerate([15.0, 15.0, 15.0, -1.0])
+    ]
     assert_rows(read_table(spark, f"{tmp_path}/series"), expected)
 
 
 def test_the_scan_reads_only_what_the_series_needs(spark, data_dir, capsys):
     collection = jobs.read_readings(spark, input_path(data_dir, "sensor_readings"))
     plan = plan_of(readings.hourly_means(collection.where("site = 11")), capsys)
-    for pushed in ("EqualTo(metadata.site,11)", "EqualTo(metadata.measurement,P2)", "LessThan(p2,100.0)"):
+    for pushed in (
+        "EqualTo(metadata.site,11)", "EqualTo(metadata.measurement,P2)", "LessThan(p2,100.0)"
+    ):
         assert pushed in plan
     assert "humidity" not in plan
 
@@ -110,7 +116,9 @@ def test_stored_models_forecast_without_a_refit(spark, tmp_path):
 def test_only_a_documents_last_version_enters_the_series(spark, tmp_path):
     export(tmp_path / "in", "1.jsonl", ("a", 11, 10), ("b", 11, 1), ("b", 11, 20), ("c", 11, 30))
     folder = export(tmp_path / "in", "2.jsonl", ("c", 11, 500), "cut off")
-    assert_rows(jobs.run_series_from_exports(spark, folder, str(tmp_path)), [(11, local(0), 15.0, False)])
+    assert_rows(
+        jobs.run_series_from_exports(spark, folder, str(tmp_path)), [(11, local(0), 15.0, False)]
+    )
     assert jobs.run_ingest(spark, folder, str(tmp_path)).count() == 5
     quarantine = rows_of(read_table(spark, f"{tmp_path}/quarantine"))
     assert quarantine == [("2.jsonl", "cut off", "not a JSON object")]

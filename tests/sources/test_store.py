@@ -40,7 +40,9 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("compact_at", [2, 32])
-def test_upserts_keep_the_greatest_version_and_then_the_last(spark, tmp_path, monkeypatch, compact_at):
+def test_upserts_keep_the_greatest_version_and_then_the_last(
+    spark, tmp_path, monkeypatch, compact_at
+):
     monkeypatch.setattr(store, "COMPACT_AT", compact_at)
     table = store.KeyedTable(spark, str(tmp_path), NOTES, ["k"], version=["version"])
     table.upsert(notes(spark, ("a", 2, "new"), ("b", 1, "x"), (None, 1, "x")), "first")

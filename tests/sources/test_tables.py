@@ -44,7 +44,9 @@ def test_nested_fields_are_matched_by_name_in_every_source(spark, tmp_path):
     documents = spark.sql("SELECT named_struct('measurement', 'P2', 'x', 0, 'site', 11) metadata")
     documents.createOrReplaceTempView("nested_documents")
     documents.write.json(f"{tmp_path}/d.jsonl")
-    for source in ("table:nested_documents", f"{tmp_path}/d.jsonl", stored(documents, tmp_path / "d")):
+    for source in (
+        "table:nested_documents", f"{tmp_path}/d.jsonl", stored(documents, tmp_path / "d")
+    ):
         read = read_table(spark, source, struct(metadata=SENSOR_METADATA))
         assert rows_of(read, "metadata.*") == [(11, "P2")]
 

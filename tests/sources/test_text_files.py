@@ -25,8 +25,23 @@ def test_each_csv_file_binds_to_its_own_header(spark):
     long_note = 'say "hi", ' * 5000
     lines = lines_of(
         spark,
-        a=["", "price,note,lat-lon", ' 1e3 ,"a ""b"", c","1,2"', "", "NA, ,", "NA, ,", "ask,x,", "1,x"],
-        b=['"note",extra', '"",1', "x,y,z", '"note",extra', '"' + long_note.replace('"', '""') + '",'],
+        a=[
+            "",
+            "price,note,lat-lon",
+            ' 1e3 ,"a ""b"", c","1,2"',
+            "",
+            "NA, ,",
+            "NA, ,",
+            "ask,x,",
+            "1,x",
+        ],
+        b=[
+            '"note",extra',
+            '"",1',
+            "x,y,z",
+            '"note",extra',
+            '"' + long_note.replace('"', '""') + '",',
+        ],
         c=["price", "price", "price", " "],
         d=["price"],
     )

@@ -58,7 +58,9 @@ def test_a_late_reading_from_before_the_week_changes_its_filled_hours(spark, tmp
     def start():
         return sensors.start_weekly_averages(spark, str(inbox), output)
 
-    stored(documents(spark, (0, 10.0), (400, 40.0)).union(documents(spark, (1, 1.0), site=2)), inbox)
+    stored(
+        documents(spark, (0, 10.0), (400, 40.0)).union(documents(spark, (1, 1.0), site=2)), inbox
+    )
     start().awaitTermination()
     stored(documents(spark, (5, 20.0)), inbox)
     run_with_a_stop(start, "weekly_averages")
@@ -86,7 +88,9 @@ def test_a_document_exported_again_counts_once(spark, tmp_path, stopped_table):
     export(tmp_path / "in", "2.jsonl", ("b", None, 2), ("a", None, 1), "cut off")
     run_with_a_stop(lambda: exports.start_export_counts(spark, inbox, output), stopped_table)
     archive = exports.ExportArchive(spark, output)
-    assert_rows(archive.counts.read(), [(1, "P2", 2, 1, START, START), (None, "P2", 3, 2, START, START)])
+    assert_rows(
+        archive.counts.read(), [(1, "P2", 2, 1, START, START), (None, "P2", 3, 2, START, START)]
+    )
     assert (archive.documents.read().count(), archive.quarantine.read().count()) == (5, 1)
 
 
@@ -144,7 +148,9 @@ def test_each_apartment_is_priced_once(spark, tmp_path):
     training = [{"borough": "a", PRICE: 100.0}, {"borough": None, PRICE: 300.0}]
     fit_price_model(records(spark, PREPARED, {}, *training)).save(f"{tmp_path}/model")
     arriving = [{"row_no": 1, "borough": None}, {"row_no": 2, "borough": "unseen"}]
-    prices = score_twice(spark, tmp_path, scoring.start_price_scoring, schemas.APARTMENT_SCORING, *arriving)
+    prices = score_twice(
+        spark, tmp_path, scoring.start_price_scoring, schemas.APARTMENT_SCORING, *arriving
+    )
     assert_rows(prices, [(1, 250.0), (2, 200.0)])
 
 
@@ -153,6 +159,10 @@ def test_each_building_is_classified_once(spark, tmp_path):
     training = records(spark, schemas.BUILDING_SCORING, {}, *roofs).selectExpr("*", "b_id - 1 AS y")
     codes = fit_ordinal_codes(training, FEATURES.texts, "b_id")
     fit_tree(training, FEATURES, "y", codes, max_depth=2, seed=1).save(f"{tmp_path}/model")
-    arriving = [{"row_no": 1, "roof_type": "slate"}, {"row_no": 2, "b_id": 5, "roof_type": "unseen"}]
-    classes = score_twice(spark, tmp_path, scoring.start_damage_scoring, schemas.BUILDING_SCORING, *arriving)
+    arriving = [
+        {"row_no": 1, "roof_type": "slate"}, {"row_no": 2, "b_id": 5, "roof_type": "unseen"}
+    ]
+    classes = score_twice(
+        spark, tmp_path, scoring.start_damage_scoring, schemas.BUILDING_SCORING, *arriving
+    )
     assert_rows(classes, [(1, None, 1), (2, 5, 0)])

@@ -53,7 +53,9 @@ CASES = {
         "string",
         {"Grade 4": 4, "0": 0, "Grade 4 ": None, "": None, "４": None, None: None},
     ),
-    "missing tokens": (text.missing_to_null, "string", {"": None, "N/A": None, "na": "na", " ": " "}),
+    "missing tokens": (
+        text.missing_to_null, "string", {"": None, "N/A": None, "na": "na", " ": " "}
+    ),
     "glob": (
         lambda x: text.matches_glob(x, "a_?-*.csv"),
         "string",
@@ -91,7 +93,9 @@ def test_scalar_function(spark, case):
 
 def test_strip_removes_all_unicode_white_space_at_the_ends_only(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    blanks = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
+    blanks = "".join(
+        c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators
+    )
     padded = [f"{blanks}a b{blanks}", "\u200ba"]
     assert apply(spark, text.strip_text, "string", padded) == ["a b", "\u200ba"]
 
@@ -102,14 +106,18 @@ def test_narrow_float_equals_half_precision(spark):
     values = [*ties, *-ties, *np.nextafter(ties, INF), 0.92, 1e-9, 65519.9, 65520.0, -1e30, INF]
     with np.errstate(over="ignore"):
         expected = np.array(values).astype(np.float16).tolist()
-    assert apply(spark, numeric.narrow_float, "double", [*values, NAN, None]) == [*expected, None, None]
+    assert apply(
+        spark, numeric.narrow_float, "double", [*values, NAN, None]
+    ) == [*expected, None, None]
 
 
 def test_correlation_is_null_without_variation(spark):
     rows = [("line", 1.0, 2.0), ("line", 2.0, 0.0), ("line", 9.0, None), ("one", 1.0, 1.0)]
     rows += [("flat", 0.1, float(y)) for y in range(50)]
     found = frame(spark, "k string, x double, y double", rows).groupBy("k")
-    assert_rows(found.agg(numeric.correlation("x", "y")), [("line", -1.0), ("one", None), ("flat", None)])
+    assert_rows(
+        found.agg(numeric.correlation("x", "y")), [("line", -1.0), ("one", None), ("flat", None)]
+    )
 
 
 def test_ordered_categories_compare_by_level_and_survive_storage(spark, tmp_path):
@@ -129,7 +137,11 @@ def test_ordered_categories_compare_by_level_and_survive_storage(spark, tmp_path
     ("zone", "utc", "hour"),
     [
         ("Africa/Dar_es_Salaam", datetime(2024, 1, 1), datetime(2024, 1, 1, 3)),
-        ("Africa/Dar_es_Salaam", datetime(2024, 3, 9, 23, 59, 59, 999999), datetime(2024, 3, 10, 2)),
+        (
+            "Africa/Dar_es_Salaam",
+            datetime(2024, 3, 9, 23, 59, 59, 999999),
+            datetime(2024, 3, 10, 2),
+        ),
         ("Africa/Dar_es_Salaam", datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 5)),
         ("UTC", datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(1969, 12, 31, 23)),
         ("Asia/Kathmandu", datetime(2024, 1, 1, 0, 20), datetime(2024, 1, 1, 6)),

@@ -26,7 +26,9 @@ def test_the_named_folder_takes_checkpoints_and_scratch_tables():
 
 
 def test_measure_counts_the_bytes_of_long_text(spark):
-    measured = runtime.measure(frame(spark, "x string", [("a" * 5000,), (None,)]), filled=F.count("x"))
+    measured = runtime.measure(
+        frame(spark, "x string", [("a" * 5000,), (None,)]), filled=F.count("x")
+    )
     assert (measured.rows, measured.metrics) == (2, {"filled": 1})
     assert 5000 < measured.size < 5100
 
