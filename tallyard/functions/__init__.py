@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def top_level(name: str) -> Column:
+    """The column of exactly that name, even if it has dots that would read as a nested field."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -14,9 +14,10 @@ def design_matrix(numbers: np.ndarray, indicators: np.ndarray, width: int) -> np
 
 def loss_derivatives(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The summed log loss, its gradient and its Hessian as one flat array that can be added up."""
-    logits = design @ weights
-    softplus = np.logaddexp(0, logits)
-    chances = np.exp(logits - softplus)
-    weighted = design * np.exp(logits / 2 - softplus)[:, None]
-    loss = softplus.sum() - labels @ logits
-    return np.concatenate([[loss], (chances - labels) @ design, (weighted.T @ weighted).ravel()])
+    # Working with the log-odds of the wrong class keeps a tiny loss exact.
+    signs = 1 - 2 * labels
+    wrong_odds = signs * (design @ weights)
+    losses = np.logaddexp(0, wrong_odds)
+    gradient = (signs * np.exp(wrong_odds - losses)) @ design
+    weighted = design * np.exp(wrong_odds / 2 - losses)[:, None]
+    return np.concatenate([[losses.sum()], gradient, (weighted.T @ weighted).ravel()])

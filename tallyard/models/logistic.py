@@ -29,7 +29,8 @@ from tallyard.runtime import collect_within, local_table, measure, run_together
 # Most groups, and most level weights over all groups, that a fit keeps in memory.
 MOST_TERMS = 2_000_000
 
-# A step that promises to lower the loss by less than this is the last one.
+# A step that promises to lower the loss by less than this is the last one. Nearly separable
+# classes have a flat loss, so for them the bound shrinks with its curvature.
 _LAST_GAIN = 1e-6
 
 
@@ -204,7 +205,7 @@ def _newton(problem: _Problem, penalty: float, max_iterations: int) -> list[np.n
             hessian = sums[group, 1 + width :].reshape(width, width) + np.diag(penalties)
             weights[group], losses[group] = trial, loss
             steps[group] = -np.linalg.solve(hessian, gradient)
-            if -gradient @ steps[group] < _LAST_GAIN:
+            if -gradient @ steps[group] < _LAST_GAIN * min(1.0, hessian[0, 0]):
                 weights[group] += steps.pop(group)
         if not steps:
             break

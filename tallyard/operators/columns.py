@@ -4,8 +4,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from tallyard.functions import top_level
 from tallyard.functions.numeric import finite_or_null, nan_to_null
 
 
@@ -40,7 +40,7 @@ def float_columns(df: DataFrame) -> list[str]:
 def present_values(df: DataFrame, names: Sequence[str]) -> list[Column]:
     """The named columns with NaN as null, so that null is the only kind of missing value."""
     floats = float_columns(df)
-    return [nan_to_null(name) if name in floats else F.col(name) for name in names]
+    return [nan_to_null(top_level(name)) if name in floats else top_level(name) for name in names]
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:

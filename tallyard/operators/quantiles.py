@@ -3,7 +3,8 @@
 Spark's exact `percentile` holds a whole group in one task. `exact_quantiles` searches instead:
 it counts the values in narrow cells, keeps the few cells that hold a wanted rank, splits those
 again while they are large, and sorts only what is left. Only counts and those last cells are
-shuffled. Two passes are enough unless over `GROUP_ROWS` values lie within 0.1% of a quantile.
+shuffled. One pass is enough for coarse values such as whole square metres, and two for others,
+unless more than `GROUP_ROWS` rows lie within 0.1% of a quantile.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -46,9 +47,12 @@ def exact_quantiles(
     values = _finite_values(df, value, keys).withColumn("_band", F.expr(_BAND))
     targets = _target_bands(values, list(shares.values()), keys)
     while True:
-        cells = measure(targets, unsorted=F.expr("max(if(_low < _high, _rows, 0))"))
+        cells = measure(targets, mixed=F.expr("max(if(_low < _high, _rows, 0))"))
+        if not cells.metrics["mixed"]:
+            inside = cells.frame.withColumn("_value", F.col("_low"))
+            break
         inside = join_lookup(values, cells, [*keys, "_band"]).where("_value BETWEEN _low AND _high")
-        if (cells.metrics["unsorted"] or 0) <= GROUP_ROWS.of(df):
+        if cells.metrics["mixed"] <= GROUP_ROWS.of(df):
             break
         targets = _split_cells(inside, keys)
     return inside.groupBy(*keys).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyard.functions import top_level
 from tallyard.functions.categories import replace_values
 from tallyard.functions.text import is_decimal, missing_to_null, parse_decimal, parse_integer
 from tallyard.operators.joins import join_lookup
@@ -33,26 +34,31 @@ _INFERRED_TYPES = ["bigint", "double", "string"]
 _COPIES_PER_ROW = 10_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False
+) -> DataFrame:
     """Read CSV files that share one header; a value that does not fit its type is an error.
 
     Without a schema the types are inferred from all rows. If the schema has `row_no` and the
-    file does not, rows are numbered in file order.
+    file does not, rows are numbered in file order. With `multiline`, quoted fields may hold line
+    breaks, at the price that a file cannot be split between tasks.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    raw = spark.read.csv(
+        path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
+    )
     names = {HEADER_ALIASES.get(header, header): header for header in raw.columns}
-    columns = [missing_to_null(f"`{header}`").alias(name) for name, header in names.items()]
+    columns = [missing_to_null(top_level(header)).alias(name) for name, header in names.items()]
     if schema is not None and ROW_NO in schema.names and ROW_NO not in names:
         ordered = materialize(raw.select(*columns, scan_order().alias("_order")))
         text = with_position(ordered, ["_order"], into=ROW_NO).drop("_order")
     else:
         text = raw.select(*columns)
     if schema is None:
-        widest = text.agg(*(_type_name(F.max(_type_rank(F.col(f"`{n}`")))) for n in names)).first()
+        widest = text.agg(*(_type_name(F.max(_type_rank(top_level(n)))) for n in names)).first()
         types = dict(zip(names, widest, strict=True))
     else:
         types = {field.name: field.dataType for field in schema if field.name in names}
-    return text.withColumns({name: F.col(f"`{name}`").cast(to) for name, to in types.items()})
+    return text.withColumns({name: top_level(name).cast(to) for name, to in types.items()})
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyard.operators.columns import require_columns
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,9 +22,10 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def source_options(self) -> dict[str, int]:
-        """The options of a file source."""
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+    def source_options(self) -> dict[str, object]:
+        """The options of a file source, which would otherwise skip files dated a week back."""
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return {"maxFileAge": "36500d", **limit}
 
     def writer(self, stream: DataFrame, output: str) -> DataStreamWriter:
         """A writer at this pace that keeps its progress in `output`."""
@@ -34,7 +38,15 @@ UNTIL_DRAINED = Pace()
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, pace: Pace) -> DataFrame:
-    """The rows of Parquet files as they arrive in a folder or its subfolders."""
+    """The rows of Parquet files as they arrive in a folder or its subfolders.
+
+    If files are already there, one is checked for absent columns, which would be read as null.
+    """
+    try:
+        require_columns(spark.read.parquet(folder, recursiveFileLookup=True), schema.names, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schema).options(**pace.source_options())
     return reader.parquet(folder, recursiveFileLookup=True)
 

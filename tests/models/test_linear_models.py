@@ -99,6 +99,15 @@ def test_logistic_converges_on_separable_rows_with_a_huge_value(spark):
     assert_rows(scored, [(*row, p, row[1]) for row, p in zip(rows, chances, strict=True)], 1e-3)
 
 
+def test_logistic_reaches_the_optimum_of_a_very_flat_loss(spark):
+    training = frame(spark, "x double, y int", [(300.0, 0), (5200.0, 1)])
+    model = fit_logistic(training, encoding.Features(("x",), ()), "y")
+    slope = model.weights["x"]
+    # By symmetry the boundary lies midway, and the penalty balances the pull of both rows.
+    assert model.intercept == pytest.approx(-2750 * slope)
+    assert slope == pytest.approx(4900 * brute_force.sigmoid(-2450 * slope), rel=1e-4)
+
+
 @pytest.mark.parametrize("only_class", [0, 1])
 def test_logistic_on_one_class_is_certain(spark, only_class):
     training = frame(spark, "x double, s string, y int", [(1.0, "a", only_class)] * 2)

@@ -3,6 +3,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import NumberFormatException
 
+from tallyard.operators.profile import profile_columns
+from tallyard.sources.csv_files import read_csv
 from tallyard.sources.schemas import DOUBLE, LONG, SENSOR_METADATA, TEXT, TIME, struct
 from tallyard.sources.tables import read_sql, read_table
 from tests.support import frame, rows_of, stored
@@ -26,6 +28,12 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     homes = read_table(spark, csv_file(tmp_path, "id,area.m2,town\n1,NA,x\n2,7,N/A\n"))
     assert homes.dtypes == [("id", "bigint"), ("area.m2", "double"), ("town", "string")]
     assert rows_of(homes) == [(1, None, "x"), (2, 7.0, None)]
+    assert ("area.m2", 0.5) in rows_of(profile_columns(homes), "column_name", "null_share")
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    notes = read_csv(spark, csv_file(tmp_path, 'id,note\n1,"a\nb"\n'), multiline=True)
+    assert rows_of(notes) == [(1, "a\nb")]
 
 
 def test_a_bad_number_in_a_declared_csv_is_an_error(spark, tmp_path):

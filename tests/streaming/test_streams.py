@@ -1,6 +1,8 @@
 """Each stream is stopped in mid-batch, restarted, and must end up as if nothing had happened."""
 
 import math
+import os
+import time
 
 import numpy as np
 import pytest
@@ -52,6 +54,28 @@ def test_hourly_means_count_late_readings_once(spark, tmp_path):
     assert_rows(HourlyMeans(spark, str(output)).read(), expected)
 
 
+def test_a_watching_stream_starts_on_an_empty_inbox_and_takes_old_files(spark, tmp_path):
+    inbox, output = tmp_path / "in", f"{tmp_path}/out"
+    inbox.mkdir()
+    query = sensors.start_hourly_means(spark, str(inbox), output, Pace(interval="1 second"))
+    try:
+        for name, p2, modified in (("new", 10.0, time.time()), ("old", 20.0, 1e9)):
+            stored(documents(spark, (0, p2)).coalesce(1), tmp_path / name)
+            (part,) = (tmp_path / name).glob("part-*")
+            os.utime(part, (modified, modified))
+            part.rename(inbox / f"{name}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(HourlyMeans(spark, output).read(), [(11, local(0), 2, 15.0)])
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    inbox = stored(documents(spark, (0, 1.0)).drop("p2"), tmp_path / "in")
+    with pytest.raises(ValueError, match="lacks the columns: p2"):
+        sensors.start_hourly_means(spark, inbox, f"{tmp_path}/out")
+
+
 def test_a_late_reading_from_before_the_week_changes_its_filled_hours(spark, tmp_path):
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
 
