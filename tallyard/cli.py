@@ -85,11 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
         else:
             options.add_argument("--rows", type=int, default=20, help="result rows to print")
         for parameter in parameters.values():
+            is_required = parameter.default is parameter.empty
             options.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=parameter.annotation,
                 default=parameter.default,
-                required=parameter.default is parameter.empty,
+                required=is_required,
+                help=None if is_required else "default: %(default)s",
             )
     return parser
 

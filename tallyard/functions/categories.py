@@ -31,8 +31,9 @@ def replace_values(column: ColumnOrName, mapping: Mapping[Any, Any]) -> Column:
 
 def to_ordinal(name: str, levels: Sequence[str]) -> Column:
     """The named column as an ordered category; values that are no level become null."""
-    value = F.col(name)
-    return F.when(value.isin(*levels), value).alias(name, metadata={LEVELS: list(levels)})
+    value, declared = F.col(name), list(levels)
+    is_level = F.array_contains(F.lit(declared), value)
+    return F.when(is_level, value).alias(name, metadata={LEVELS: declared})
 
 
 def levels_of(df: DataFrame, name: str) -> list[str]:

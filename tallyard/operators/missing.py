@@ -48,15 +48,16 @@ def fill_proportional(
     if not levels:
         return df.withColumn(flag, F.lit(False))
     values, sizes = zip(*sorted(levels), strict=True)
-    ticket = F.col("_ticket")
-    drawn = F.when(F.isnotnull(column), F.col(column))
-    for value, through in zip(values, accumulate(sizes), strict=True):
-        drawn = drawn.when(ticket < through, value)
-    return (
-        df.withColumn("_ticket", F.pmod(keyed_draw(identity, seed), F.lit(sum(sizes))))
-        .withColumns({column: drawn, flag: F.isnull(column)})
-        .drop("_ticket")
-    )
+    ticket = _ticket(identity, seed, sum(sizes))
+    # Sorted in among each value's last ticket, a ticket lands at the place of its value.
+    last_tickets = F.lit(list(accumulate(sizes))).cast("array<bigint>")
+    place = F.array_position(F.sort_array(F.array_append(last_tickets, ticket)), ticket)
+    drawn = F.element_at(F.lit(list(values)), place.cast("int"))
+    return df.withColumns({column: F.coalesce(column, drawn), flag: F.isnull(column)})
+
+
+def _ticket(identity: Sequence[str], seed: int, tickets: int) -> Column:
+    return F.pmod(keyed_draw(identity, seed), F.lit(tickets)) + 1
 
 
 def _fill_from_donors(
@@ -65,7 +66,7 @@ def _fill_from_donors(
     """The same draw for any number of distinct values: an even join of tickets to sorted rows."""
     known = df.where(F.isnotnull(column))
     donors = with_position(known.select(column, *identity), [column, *identity], into="_ticket")
-    ticket = F.pmod(keyed_draw(identity, seed), F.lit(known.count())) + 1
+    ticket = _ticket(identity, seed, known.count())
     gaps = df.where(F.isnull(column)).drop(column).withColumn("_ticket", ticket)
     filled = gaps.join(donors.select("_ticket", column), "_ticket").drop("_ticket")
     return known.withColumn(flag, F.lit(False)).unionByName(filled.withColumn(flag, F.lit(True)))

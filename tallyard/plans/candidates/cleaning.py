@@ -11,6 +11,7 @@ from tallyard.operators.missing import any_null, fill_mode, fill_proportional, f
 from tallyard.operators.profile import missing_counts, with_null_share
 from tallyard.operators.ranking import with_position
 from tallyard.operators.statistics import nominal_levels, ordered_levels
+from tallyard.runtime import materialize
 from tallyard.sources.schemas import CANDIDATES, ROW_NO
 
 SEED = 81
@@ -88,7 +89,9 @@ def shortlist(cleaned: DataFrame) -> DataFrame:
     for name, level in SHORTLIST_MINIMUM.items():
         cleaned = cleaned.where(at_least(cleaned, name, level))
     order = [ordinal_rank(cleaned, name).desc_nulls_last() for name in ORDERED_LEVELS]
-    return with_position(cleaned, [*order, ROW_NO]).select("position", *cleaned.columns)
+    # Range partitioning reads its input twice, which should not mean cleaning it twice.
+    ranked = with_position(materialize(cleaned), [*order, ROW_NO])
+    return ranked.select("position", *cleaned.columns)
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's CSV reader binds all files of a scan to one header by position. `parse_c
 each file to its own header instead, in one scan however many layouts there are.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,27 @@ from pyspark.sql import types as T
 
 from tallyard.functions import top_level
 from tallyard.functions.categories import replace_values
-from tallyard.functions.text import is_decimal, missing_to_null, parse_decimal, parse_integer
+from tallyard.functions.text import (
+    MISSING_TOKENS,
+    is_decimal,
+    missing_to_null,
+    parse_decimal,
+    parse_integer,
+)
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.ranking import with_position
 from tallyard.runtime import Measured, materialize, measure
 from tallyard.sources.lines import scan_order, with_verdict
 from tallyard.sources.schemas import HEADER_ALIASES, ROW_NO
 
-# A quoted or a bare field with its closing comma. Possessive, so long fields cannot overflow.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# A field and its closing comma; the group is the field without its enclosing quotes. The
+# quantifiers are possessive, so that a long field cannot overflow the stack.
+_QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
+_BARE = r'(?<!")[^,]*+'
+_FIELD = f'"?({_QUOTED}|{_BARE})"?,'
+# The same, but the group is empty for a missing value.
+_MISSING = "|".join(map(re.escape, MISSING_TOKENS))
+_VALUE = f'(?:{_MISSING}),|"(?:{_MISSING})",|{_FIELD}'
 
 _NUMBER_PARSERS: dict[T.DataType, Callable[[Column], Column]] = {
     T.DoubleType(): lambda text: parse_decimal(text, exponent=True),
@@ -54,11 +67,11 @@ def read_csv(
     else:
         text = raw.select(*columns)
     if schema is None:
-        widest = text.agg(*(_type_name(F.max(_type_rank(top_level(n)))) for n in names)).first()
-        types = dict(zip(names, widest, strict=True))
+        widest = (_type_name(F.max(_type_rank(top_level(name)))).alias(name) for name in names)
+        types = text.agg(*widest).first().asDict()
     else:
-        types = {field.name: field.dataType for field in schema if field.name in names}
-    return text.withColumns({name: top_level(name).cast(to) for name, to in types.items()})
+        types = {f.name: f.dataType.simpleString() for f in schema if f.name in names}
+    return text.withColumns({name: _cast(top_level(name), to) for name, to in types.items()})
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -75,23 +88,18 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         F.size("_header").alias("_width"),
         places.cast("array<int>").alias("_places"),
     )
-    picked = {name: F.expr(f"get(_fields, _places[{i}])") for i, name in enumerate(schema.names)}
-    texts = (
-        _data_lines(lines, measure(layouts))
-        .withColumns(picked)
-        .withColumns({name: _unquoted(F.col(name)) for name in picked})
-        .withColumns({name: missing_to_null(name) for name in picked})
-    )
-
-    numbers = {}
+    texts, typed = {}, {}
     reason = F.when(F.size("_fields") != F.col("_width"), "wrong number of fields")
-    for field in schema:
-        if field.dataType != T.StringType():
-            name, was_given = field.name, f"_given_{field.name}"
-            numbers[name] = _NUMBER_PARSERS[field.dataType](F.col(name))
-            numbers[was_given] = F.isnotnull(name)
-            reason = reason.when(F.col(was_given) & F.isnull(name), f"{name} is not a number")
-    parsed = with_verdict(texts.withColumns(numbers), reason)
+    for index, field in enumerate(schema):
+        name, text = field.name, F.col(f"_text{index}")
+        texts[f"_text{index}"] = F.expr(f"get(_fields, get(_places, {index}))")
+        if field.dataType == T.StringType():
+            typed[name] = F.when(text != "", _unescaped(text))
+        else:
+            typed[name] = _NUMBER_PARSERS[field.dataType](text)
+            reason = reason.when((text != "") & F.isnull(name), f"{name} is not a number")
+    bound = _data_lines(lines, measure(layouts)).withColumns(texts)
+    parsed = with_verdict(bound.withColumns(typed), reason)
     return parsed.select("file_name", *schema.names, "reason", "line_text")
 
 
@@ -106,8 +114,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     values = (
         _data_lines(lines, headers)
         .select("file_name", F.posexplode(counted).alias("_index", "_field"))
-        .withColumn("_field", _unquoted(F.col("_field")))
-        .withColumn("_value", missing_to_null("_field"))
+        .withColumn("_value", F.nullif("_field", F.lit("")))
         .groupBy("file_name", "_index")
         .agg(
             F.max(_type_rank(F.col("_value"))).alias("_rank"),
@@ -125,13 +132,19 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(line: str) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+def _cast(text: Column, data_type: str) -> Column:
+    if data_type in ("int", "bigint"):
+        # Tools that hold an integer column with gaps as floats write its values like 12.0.
+        text = F.regexp_replace(text, r"\.0*\z", "")
+    return text.cast(data_type)
+
+
+def _split(line: str, field: str) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _type_rank(value: Column) -> Column:
@@ -150,7 +163,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         lines.where("line_text != ''")
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_no").alias("_header_text"))
-        .withColumn("_header", F.transform(_split_fields("_header_text"), _unquoted))
+        .withColumn("_header", F.transform(_split("_header_text", _FIELD), _unescaped))
     )
 
 
@@ -172,4 +185,4 @@ def _data_lines(lines: DataFrame, headers: Measured) -> DataFrame:
         .select(*headed.columns)
     )
     data = headed.where("line_text != _header_text").unionByName(repeats)
-    return data.withColumn("_fields", _split_fields("line_text"))
+    return data.withColumn("_fields", _split("line_text", _VALUE))

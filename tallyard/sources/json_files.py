@@ -80,7 +80,8 @@ def _value(name: str) -> Column:
 
 
 def _utc_time(name: str) -> Column:
-    return F.when(_value(name).rlike(_UTC_TIME), _value(name).try_cast(TIME))
+    text = _value(name)
+    return F.when(text.rlike(_UTC_TIME), F.rtrim(text, F.lit("Z")).try_cast(TIME))
 
 
 def _has_wrong_type(name: str, data_type: T.DataType) -> Column:

@@ -36,6 +36,11 @@ def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
     assert rows_of(notes) == [(1, "a\nb")]
 
 
+def test_integers_may_be_written_as_floats(spark, tmp_path):
+    hours = read_table(spark, csv_file(tmp_path, "hours\n120.0\n10\n"), struct(hours=LONG))
+    assert rows_of(hours) == [(10,), (120,)]
+
+
 def test_a_bad_number_in_a_declared_csv_is_an_error(spark, tmp_path):
     with pytest.raises(NumberFormatException):
         read_table(spark, csv_file(tmp_path, "row_no,lat_lon,area\n1,,big\n"), HOMES).collect()

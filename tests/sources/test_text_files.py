@@ -1,6 +1,9 @@
+import csv
 import gzip
+import io
 import json
 from datetime import datetime
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +71,14 @@ def test_each_csv_file_binds_to_its_own_header(spark):
     )
 
 
+def test_any_text_survives_a_csv_writer(spark):
+    texts = ["".join(chars) for size in range(1, 5) for chars in product('a," \\', repeat=size)]
+    written = io.StringIO()
+    csv.writer(written).writerows([("note", "lat-lon"), *pairwise(texts)])
+    parsed = parse_csv_lines(lines_of(spark, f=written.getvalue().splitlines()), ADS)
+    assert_rows(accepted(parsed).select("note", "lat_lon"), pairwise(texts))
+
+
 def test_inferred_types(spark):
     lines = lines_of(
         spark,
