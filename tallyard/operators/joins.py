@@ -1,12 +1,12 @@
 """Joins that bring per-group results back to their rows without piling up a hot group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.limits import BROADCAST_BYTES, GROUP_ROWS
-from tallyard.runtime import Measured, materialize, measure
+from tallyard.runtime import Measured, measure
 
 # A key of GROUP_ROWS rows shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 100
@@ -24,20 +24,43 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_ids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join, in which null matches nothing. Later steps can reuse its partitioning."""
+    return left.join(right, list(keys), how)
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame] = join_groups,
 ) -> DataFrame:
-    """`join_groups` for a lookup with few rows per key, however skewed `rows` is.
+    """Join a lookup that has few rows per key, however skewed `rows` is.
 
     The lookup is computed once and measured. A small one is broadcast. A large one is joined
-    by shuffle, with the rows of hot keys spread over many tasks.
+    by shuffle, with the rows of any hot keys spread over many tasks.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size <= BROADCAST_BYTES.of(rows):
-        return join_groups(rows, F.broadcast(measured.frame), keys, how)
-    if rows.isStreaming:
-        return join_groups(rows, measured.frame, keys, how)
-    return _salted_join(rows, measured.frame, keys, how)
+        return join(rows, F.broadcast(measured.frame), keys, how)
+    hot_keys = None if rows.isStreaming else _find_hot_keys(rows, keys)
+    if hot_keys is None:
+        return join(rows, measured.frame, keys, how)
+
+    typed_alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+
+    def with_salt_count(df: DataFrame) -> DataFrame:
+        hashed = df.withColumn("_key_hash", F.xxhash64(*typed_alike))
+        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").drop("_key_hash")
+
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MOST_SALTS))
+    # The input partition separates even identical rows, and is the same when a task is retried.
+    left = with_salt_count(rows.withColumn("_salt", F.spark_partition_id()))
+    left = left.withColumn("_salt", F.pmod("_salt", salts)).drop("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    right = with_salt_count(measured.frame).withColumn("_salt", every_salt).drop("_salts")
+    return join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,25 +79,19 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     )
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of keys with too many rows for one task, and over how many to spread each.
+
+    They are estimated from a sample, which decides only where rows are joined, never which.
+    """
     group_rows = GROUP_ROWS.of(rows)
     fraction = min(1.0, _SAMPLE_HITS / group_rows)
-    hot_keys = materialize(
+    found = measure(
         rows.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("_key_hash"))
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / (fraction * group_rows)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
-
-    def with_salt_count(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MOST_SALTS))
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    left = with_salt_count(rows.withColumn("_salt", F.spark_partition_id()))
-    left = left.withColumn("_salt", F.pmod("_salt", salts)).drop("_key_hash", "_salts")
-    right = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_groups(left, right.drop("_key_hash", "_salts"), [*keys, "_salt"], how).drop("_salt")
+    return found.frame if found.rows else None

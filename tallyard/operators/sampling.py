@@ -16,6 +16,7 @@ TRAIN, VALIDATION = "train", "validation"
 
 _DRAW_BITS = 64
 _BITS_PER_PASS = 12
+_MOST_SORTED_DRAWS = 1000
 
 
 def uniform_sample(df: DataFrame, identity: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -43,8 +44,8 @@ def random_split(df: DataFrame, identity: Sequence[str], share: float, seed: int
 
 def _nth_lowest(draws: DataFrame, candidates: int, rank: int) -> Row:
     """Narrow the draws by their leading bits until the rest is small enough to sort."""
-    shift = _DRAW_BITS
-    while candidates > GROUP_ROWS.of(draws) and shift >= _BITS_PER_PASS:
+    shift, few = _DRAW_BITS, min(_MOST_SORTED_DRAWS, GROUP_ROWS.of(draws))
+    while candidates > few and shift >= _BITS_PER_PASS:
         shift -= _BITS_PER_PASS
         leading_bits = F.shiftright("_draw", shift)
         for bucket, size in sorted(draws.groupBy(leading_bits).count().collect()):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numeric import threshold_label
 from tallyard.functions.text import last_digit
 from tallyard.operators.columns import drop_matching, null_non_finite, union_all
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.joins import join_ids, join_lookup
 
 FOCUS_DISTRICT = 3
 
@@ -46,7 +46,7 @@ def join_tables(tables: BuildingTables, district: int | None = None) -> DataFram
     members = households.select("district_id", "building_id").distinct()
     graded = members.join(tables.building_damage.distinct(), "building_id")
     structures = null_non_finite(tables.building_structure.where(F.isnotnull("building_id")))
-    joined = join_lookup(structures, graded, ["building_id"]).distinct()
+    joined = join_lookup(structures, graded, ["building_id"], join=join_ids).distinct()
     return joined.select("district_id", *structures.columns, "damage_grade")
 
 

@@ -1,7 +1,7 @@
 """CSV: single headed files, and folders of files whose headers differ.
 
 Spark's CSV reader binds all files of a scan to one header by position. `parse_csv_lines` binds
-each file to its own header instead, in one scan however many layouts there are.
+each file to its own header instead, in the same few scans however many layouts there are.
 """
 
 import re

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.sources.lines import with_verdict
-from tallyard.sources.schemas import LONG, TEXT, TIME, struct
+from tallyard.sources.schemas import TEXT, TIME, struct
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -44,9 +44,9 @@ def parse_json_lines(
     Top-level times are real UTC times like 2024-02-03T04:05:06.789Z, the fraction optional.
     """
     as_read = {field.name: TEXT if field.dataType == TIME else field.dataType for field in schema}
-    frame = struct(items=T.ArrayType(struct(**as_read, _checksum=LONG)), corrupt=TEXT)
+    frame = struct(items=T.ArrayType(struct(**as_read, _checksum=TEXT)), corrupt=TEXT)
     # The checksum is in the second item only if the line is exactly one JSON value.
-    checksum = F.xxhash64("line_text")
+    checksum = F.xxhash64("line_text").cast("string")
     framed = F.concat(
         F.lit('{"items":['), "line_text", F.lit(',{"_checksum":'), checksum, F.lit("}]}")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.operators.joins import join_groups
+from tallyard.operators.joins import join_groups, join_lookup
 from tallyard.plans.sensors.exports import DOCUMENTS, all_versions, parse_exports
 from tallyard.runtime import materialize, run_together
 from tallyard.sources.lines import QUARANTINED_LINES, rejected, stream_lines
@@ -46,7 +46,7 @@ class ExportArchive:
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        earlier = self.documents.read().join(arrived, "document_id", "semi")
+        earlier = join_lookup(self.documents.read(), per_document.select(*identity), identity)
         seen = earlier.select(*identity, F.lit(0).alias("documents")).distinct()
         added = join_groups(per_document, seen, identity, "left").fillna({"documents": 1})
         groups = arrived.select(*_GROUP).distinct()

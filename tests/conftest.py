@@ -25,7 +25,8 @@ LOW_LIMITS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that tests can lose one.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Its clocks jump within the sample weeks, so any use of the session's zone shows.

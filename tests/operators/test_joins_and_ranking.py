@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from tallyard import limits
 from tallyard.operators.columns import align_columns, drop_matching, union_all
-from tallyard.operators.joins import join_lookup, with_group_values
+from tallyard.operators.joins import join_ids, join_lookup, with_group_values
 from tallyard.operators.ranking import latest_per_key, slice_rows, with_position
+from tallyard.runtime import materialize
 from tests.support import assert_rows, frame, plan_of, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -23,12 +24,21 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, se
     set_conf({limits.BROADCAST_BYTES.key: "0", limits.GROUP_ROWS.key: "500", **NO_COALESCING})
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(0, 60_000, numPartitions=48).selectExpr("if(id % 2 = 0, 0, id) AS k")
-    joined = join_lookup(rows, spark.range(60_000).selectExpr("id AS k", "-id AS v"), ["k"])
+    joined = join_lookup(rows, spark.range(60_000).selectExpr("int(id) AS k", "-id AS v"), ["k"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 15_000
 
 
+def test_without_hot_keys_a_large_join_keeps_its_partitioning(spark, set_conf, capsys):
+    set_conf({limits.BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = materialize(frame(spark, "k int, a int", [(1, 1), (1, 1), (2, 2), (None, 3)]))
+    lookup = frame(spark, "k int, b int", [(1, 5), (None, 6)])
+    joined = join_lookup(rows, lookup, ["k"], join=join_ids).distinct()
+    assert plan_of(joined, capsys).count("ENSURE_REQUIREMENTS") == 2
+    assert rows_of(joined) == [(1, 1, 5)]
+
+
 def test_values_of_the_whole_table_need_no_join(spark, capsys):
     rows = frame(spark, "x double", [(1.0,), (3.0,)])
     centred = with_group_values(rows, rows.agg(F.avg("x").alias("mean")), [])

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.runtime import materialize
 from tallyard.sources.csv_files import infer_file_schemas, parse_csv_lines
 from tallyard.sources.json_files import parse_json_lines
 from tallyard.sources.lines import accepted, read_lines, rejected
@@ -105,7 +106,7 @@ def test_files_on_disk_keep_name_and_order_when_they_are_split(spark, set_conf,
     (tmp_path / "skipped.txt").write_text("price\n1\n")
     lines = read_lines(spark, str(tmp_path), F.col("file_name").contains(".csv"))
 
-    in_order = lines.where("file_name = 'a b+c%é.csv'").checkpoint().orderBy("line_no")
+    in_order = materialize(lines.where("file_name = 'a b+c%é.csv'")).orderBy("line_no")
     assert [row["line_text"] for row in in_order.collect()] == ["price", *numbers]
     totals = accepted(parse_csv_lines(lines, ADS)).groupBy("source_file").count()
     assert rows_of(totals) == [("a b+c%é.csv", 3000), ("packed.csv.gz", 1)]
@@ -117,7 +118,10 @@ def document(**changes):
 
 def test_json_fields_may_be_absent_null_or_undeclared(spark):
     full = document(sensor_id=-(2**63), metadata={"measurement": "P2 ", "site": 1}, P2=10**30)
-    sparse = document(timestamp="2024-02-29T04:05:06.789Z", metadata=None, P2=None, p2="other")
+    undeclared = {"p2": "other", "_checksum": {"md5": "0f"}, "corrupt": True}
+    sparse = document(
+        _id="12e4", timestamp="2024-02-29T04:05:06.789000001Z", metadata=None, P2=None, **undeclared
+    )
     parsed = parse_json_lines(lines_of(spark, f=[full, "", f" {sparse} "]), SENSOR_EXPORT, ["_id"])
     assert_rows(
         accepted(parsed).select("timestamp", "sensor_id", "metadata.*", "P2"),
