@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from tallyard.plans.listings import jobs as listings
 from tallyard.plans.market import jobs as market
 from tallyard.plans.sensors import jobs as sensors
 from tallyard.session import get_session
+from tallyard.sources.store import write_table
 from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring
 from tallyard.streaming import sensors as sensor_streams
@@ -30,9 +32,17 @@ def profile(spark: SparkSession, table: str) -> DataFrame:
     return profile_columns(read_table(spark, table))
 
 
+def report(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Store one report, such as sensors.series_acf, over a folder of NAME.parquet inputs."""
+    workflow, _, query = name.partition(".")
+    compute = getattr(import_module(f"tallyard.plans.{workflow}.queries"), query)
+    return write_table(compute(spark, data_dir), f"{output}/{query}")
+
+
 COMMANDS: dict[str, Callable] = {
     "show": show,
     "profile": profile,
+    "report": report,
     "clean-candidates": candidates.run_cleaning,
     "shortlist": candidates.run_shortlist,
     "merge-feeds": market.run_merge,

@@ -26,7 +26,7 @@ class DocumentMirror:
         self.spark = spark
         self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINED_LINES)
         self.documents = KeyedTable(
-            spark, f"{path}/documents", DOCUMENTS, ["document_id"], version=["source_file"]
+            spark, f"{path}/latest_documents", DOCUMENTS, ["document_id"], version=["source_file"]
         )
 
     def add(self, lines: DataFrame, label: str) -> None:
@@ -120,7 +120,7 @@ class SeriesStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = T.StructType([*_HOURS, *struct(is_filled=BOOLEAN)])
-        self.table = KeyedTable(spark, f"{path}/series", schema, _HOUR_KEY)
+        self.table = KeyedTable(spark, f"{path}/running_series", schema, _HOUR_KEY)
 
     def add(self, readings: DataFrame, label: str) -> None:
         """Merge new and late readings, writing only the hours that they add or change."""

@@ -43,7 +43,7 @@ def run_ingest(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def run_mirror(spark: SparkSession, folder: str, output: str, delivery: str) -> DataFrame:
-    """Merge one named delivery of JSON exports into the stored `documents`, by document id."""
+    """Merge one named delivery of JSON exports into `latest_documents`, by document id."""
     mirror = DocumentMirror(spark, output)
     mirror.add(read_lines(spark, folder), delivery)
     return mirror.documents.read()
@@ -68,7 +68,7 @@ def run_series_from_exports(spark: SparkSession, folder: str, output: str) -> Da
 
 
 def run_series_update(spark: SparkSession, readings: str, output: str, delivery: str) -> DataFrame:
-    """Merge one named batch of new and late readings into the stored `series`."""
+    """Merge one named batch of new and late readings into the stored `running_series`."""
     store = SeriesStore(spark, output)
     store.add(read_readings(spark, readings), delivery)
     return store.read()

@@ -71,11 +71,17 @@ def _conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     if df.schema == schema:
         return df
     require_columns(df, schema.names, source)
-    converted = {}
+    found = {field.name: field.dataType for field in df.schema}
+    converted, has_other_structs = {}, False
     for field in schema:
-        if (df.schema[field.name].dataType, field.dataType) == (T.TimestampType(), TIME):
+        if found[field.name] == field.dataType:
+            continue
+        if isinstance(field.dataType, T.StructType):
+            has_other_structs = True
+        elif (found[field.name], field.dataType) == (T.TimestampType(), TIME):
             converted[field.name] = to_utc_time(field.name)
-        elif not isinstance(field.dataType, T.StructType):
+        else:
             converted[field.name] = F.col(field.name).cast(field.dataType)
-    # A cast would match the fields of a struct by place; `to` matches them by name.
-    return df.withColumns(converted).to(schema)
+    selected = df.withColumns(converted).select(*schema.names)
+    # `to` matches a struct's fields by name, but keeps filters on them from reaching the scan.
+    return selected.to(schema) if has_other_structs else selected

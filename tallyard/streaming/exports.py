@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.operators.joins import join_groups, join_lookup
 from tallyard.plans.sensors.exports import DOCUMENTS, all_versions, parse_exports
-from tallyard.runtime import materialize, run_together
+from tallyard.runtime import materialize, measure, run_together
 from tallyard.sources.lines import QUARANTINED_LINES, rejected, stream_lines
 from tallyard.sources.schemas import LONG, TEXT, TIME, struct
 from tallyard.sources.store import AppendTable, KeyedTable
@@ -46,7 +46,10 @@ class ExportArchive:
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        earlier = join_lookup(self.documents.read(), per_document.select(*identity), identity)
+        ids = measure(per_document.select(*identity), lowest=F.min("document_id"))
+        # Where ids rise with time, the statistics of old files rule them out unread.
+        recent = self.documents.read().where(F.col("document_id") >= ids.metrics["lowest"])
+        earlier = join_lookup(recent, ids, identity)
         seen = earlier.select(*identity, F.lit(0).alias("documents")).distinct()
         added = join_groups(per_document, seen, identity, "left").fillna({"documents": 1})
         groups = arrived.select(*_GROUP).distinct()

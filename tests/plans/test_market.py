@@ -6,21 +6,9 @@ import pytest
 from tallyard.plans.market import jobs, queries, sql
 from tallyard.sources.schemas import HOME_FEED_BRL, HOME_FEED_USD
 from tallyard.sources.tables import read_table
+from tests.samples import HOME
 from tests.support import assert_near_quantile, assert_rows, plan_of, records, rows_of, stored
 
-HOME = {
-    "property_type": "house",
-    "region": "South",
-    "area_m2": 50.0,
-    "place_with_parent_names": "|Brasil|Rio Grande do Sul|",
-    "lat_lon": "-30,-51",
-    "price_usd": "$1,000",
-    "state": "Rio Grande do Sul",
-    "lat": -30.0,
-    "lon": -51.0,
-    "price_brl": 8000.0,
-}
-
 
 def test_the_job_stores_homes_quarantine_report_and_charts(spark, tmp_path):
     usd = records(

@@ -1,57 +1,23 @@
-import json
 import math
-from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tallyard.plans.sensors import jobs, queries, readings
 from tallyard.plans.sensors.incremental import SeriesStore
-from tallyard.sources.schemas import SENSOR_READINGS
-from tallyard.sources.tables import input_path, read_table
+from tallyard.sources.tables import read_table
 from tests import brute_force
+from tests.samples import daily_cycle, documents, export, local
 from tests.support import (
     Stopped,
     assert_near_quantile,
     assert_rows,
     plan_of,
-    records,
     rows_of,
     stop_before_publishing,
     stored,
 )
 
-START = datetime(2024, 3, 9, 20)
-
-
-def local(hours):
-    return START + timedelta(hours=hours + 3)
-
-
-def documents(spark, *values, site=11):
-    """Readings from pairs of hours since `START` and PM2.5."""
-    changes = [{"ts": START + timedelta(hours=hours), "p2": p2} for hours, p2 in values]
-    return records(
-        spark, SENSOR_READINGS, {"metadata": {"site": site, "measurement": "P2"}}, *changes
-    )
-
-
-def export(folder, name, *lines):
-    """Write an export of (id, site, PM2.5) documents, or of lines as they are."""
-
-    def as_line(identifier, site, p2):
-        fields = {"metadata": {"site": site, "measurement": "P2"}, "P2": p2}
-        return json.dumps({"_id": identifier, "timestamp": f"{START.isoformat()}Z", **fields})
-
-    folder.mkdir(exist_ok=True)
-    (folder / name).write_text("\n".join(x if isinstance(x, str) else as_line(*x) for x in lines))
-    return str(folder)
-
-
-def daily_cycle(hours):
-    noise = np.random.default_rng(hours).normal(size=hours)
-    return 20 + 8 * np.sin(np.arange(hours) * np.pi / 12) + noise
-
 
 def test_faulty_readings_are_removed_before_gaps_are_filled(spark, tmp_path):
     faults = [(1.5, 100.0), (2, math.nan), (2, -math.inf), (9, None)]
@@ -64,8 +30,9 @@ def test_faulty_readings_are_removed_before_gaps_are_filled(spark, tmp_path):
     assert_rows(read_table(spark, f"{tmp_path}/series"), expected)
 
 
-def test_the_scan_reads_only_what_the_series_needs(spark, data_dir, capsys):
-    collection = jobs.read_readings(spark, input_path(data_dir, "sensor_readings"))
+def test_the_scan_reads_only_what_the_series_needs(spark, tmp_path, capsys):
+    wider = documents(spark, (0, 1.0)).selectExpr("*", "'2.7' AS firmware")
+    collection = jobs.read_readings(spark, stored(wider, tmp_path / "in"))
     plan = plan_of(readings.hourly_means(collection.where("site = 11")), capsys)
     for pushed in (
         "EqualTo(metadata.site,11)", "EqualTo(metadata.measurement,P2)", "LessThan(p2,100.0)"
@@ -129,7 +96,7 @@ def test_the_mirror_takes_corrections_and_survives_a_stop(spark, tmp_path):
     first = export(tmp_path / "first", "1.jsonl", ("a", 1, 1), ("b", 1, 2))
     second = export(tmp_path / "second", "2.jsonl", ("a", None, None), ("b", 1, "fault"))
     jobs.run_mirror(spark, first, output, "first")
-    with stop_before_publishing("documents"), pytest.raises(Stopped):
+    with stop_before_publishing("latest_documents"), pytest.raises(Stopped):
         jobs.run_mirror(spark, second, output, "second")
     jobs.run_mirror(spark, second, output, "second")
     mirrored = jobs.run_mirror(spark, first, output, "first again")
@@ -141,7 +108,7 @@ def test_late_readings_revise_only_the_hours_they_affect(spark, tmp_path):
     store = SeriesStore(spark, str(tmp_path))
     store.add(readings.flatten(documents(spark, (1, 10.0), (5, 50.0), (7, 70.0))), "first")
     late = stored(documents(spark, (1, 20.0), (3, 30.0), (0, 5.0)), tmp_path / "late")
-    with stop_before_publishing("series"), pytest.raises(Stopped):
+    with stop_before_publishing("running_series"), pytest.raises(Stopped):
         jobs.run_series_update(spark, late, str(tmp_path), "late")
     for _ in range(2):
         series = jobs.run_series_update(spark, late, str(tmp_path), "late")

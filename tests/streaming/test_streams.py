@@ -19,13 +19,12 @@ from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring, sensors
 from tallyard.streaming.inbox import Pace
 from tests import brute_force
-from tests.plans.test_market import HOME
-from tests.plans.test_sensors import START, daily_cycle, documents, export, local
+from tests.samples import HOME, START, daily_cycle, documents, export, local
 from tests.support import assert_rows, records, rows_of, stop_before_publishing, stored
 
 
 def run_with_a_stop(start, table):
-    with stop_before_publishing(table), pytest.raises(StreamingQueryException):
+    with stop_before_publishing(table), pytest.raises(StreamingQueryException, match="Stopped"):
         start().awaitTermination()
     start().awaitTermination()
 

@@ -22,6 +22,12 @@ def test_options_reach_the_job(spark, data_dir, tmp_path):
     assert shortlisted("1") != shortlisted("2")
 
 
+def test_any_report_can_be_stored_by_name(spark, data_dir, tmp_path):
+    paths = ["--data-dir", data_dir, "--output", str(tmp_path)]
+    cli.main(["report", "--name", "market.home_price_histogram", *paths])
+    assert read_table(spark, f"{tmp_path}/home_price_histogram").count() == 10
+
+
 def test_a_stream_runs_until_its_inbox_is_drained(spark, tmp_path, capsys):
     inbox = stored(records(spark, CANDIDATES, {}, {}), tmp_path / "in")
     cli.main(["stream-null-shares", "--inbox", inbox, "--output", f"{tmp_path}/out"])
