@@ -2,8 +2,8 @@
 
 Newton's method needs about six passes over the rows, shared by all groups: tasks sum the loss
 and its derivatives over their batches, Spark adds the sums up, and only they are collected.
-Where the Hessians would exceed `HESSIAN_CELLS`, each group is fitted by MLlib's L-BFGS, which
-takes many more passes but works on sparse vectors.
+A pass serves as many groups as have room in `HESSIAN_CELLS`. If even one Hessian is too large,
+MLlib's L-BFGS fits each group; it takes many more passes but works on sparse vectors.
 """
 
 import math
@@ -84,7 +84,7 @@ def fit_logistic_per_group(
     fitted = {}
     if mixed:
         problem = _encode(training, features, label, keys, mixed, slots)
-        is_narrow = len(mixed) * problem.width**2 <= HESSIAN_CELLS.of(training)
+        is_narrow = problem.width**2 <= HESSIAN_CELLS.of(training)
         solutions = (_newton if is_narrow else _lbfgs)(problem, penalty, max_iterations)
         fitted = {group[: len(keys)]: w.tolist() for group, w in zip(mixed, solutions, strict=True)}
 
@@ -186,36 +186,51 @@ def _encode(
 
 
 def _newton(problem: _Problem, penalty: float, max_iterations: int) -> list[np.ndarray]:
+    numbers = range(len(problem.groups))
+    at_once = HESSIAN_CELLS.of(problem.rows) // problem.width**2
+    solved = {}
+    for first in numbers[::at_once]:
+        solved |= _descend(problem, numbers[first : first + at_once], penalty, max_iterations)
+    return [solved[group] for group in numbers]
+
+
+def _descend(
+    problem: _Problem, groups: range, penalty: float, max_iterations: int
+) -> dict[int, np.ndarray]:
+    """Take Newton steps for some groups in shared passes, halving any that raises the loss."""
     width = problem.width
     penalties = np.array([0.0] + [penalty] * (width - 1))
-    weights = np.zeros((len(problem.groups), width))
-    weights[:, 0] = [math.log(group["_rate"] / (1 - group["_rate"])) for group in problem.groups]
-    losses = np.full(len(weights), math.inf)
-    steps = {group: np.zeros(width) for group in range(len(weights))}
+    weights = {group: np.zeros(width) for group in groups}
+    steps = {group: np.zeros(width) for group in groups}
+    losses = dict.fromkeys(groups, math.inf)
+    for group in groups:
+        rate = problem.groups[group]["_rate"]
+        weights[group][0] = math.log(rate / (1 - rate))
 
     for _ in range(max_iterations):
         trials = {group: weights[group] + step for group, step in steps.items()}
-        sums = _sum_derivatives(problem, trials)
-        for group, trial in trials.items():
-            loss = sums[group, 0] + penalties @ trial**2 / 2
+        for group, sums in _sum_derivatives(problem, trials).items():
+            trial = trials[group]
+            loss = sums[0] + penalties @ trial**2 / 2
             if loss > losses[group] * (1 + 1e-12):
                 steps[group] /= 2
                 continue
-            gradient = sums[group, 1 : 1 + width] + penalties * trial
-            hessian = sums[group, 1 + width :].reshape(width, width) + np.diag(penalties)
+            gradient = sums[1 : 1 + width] + penalties * trial
+            hessian = sums[1 + width :].reshape(width, width) + np.diag(penalties)
             weights[group], losses[group] = trial, loss
             steps[group] = -np.linalg.solve(hessian, gradient)
             if -gradient @ steps[group] < _LAST_GAIN * min(1.0, hessian[0, 0]):
                 weights[group] += steps.pop(group)
         if not steps:
             break
-    return list(weights)
+    return weights
 
 
-def _sum_derivatives(problem: _Problem, trials: dict[int, np.ndarray]) -> np.ndarray:
-    """One pass: a row of summed `loss_derivatives` per group, at that group's trial weights."""
+def _sum_derivatives(problem: _Problem, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass: the summed `loss_derivatives` of each group at its trial weights."""
     numbers, slots, width = problem.numbers, problem.slots, problem.width
     cells = 1 + width + width**2
+    first_cell = {group: place * cells for place, group in enumerate(trials)}
 
     def matrix(batch: pa.RecordBatch, names: list[str], kind: type) -> np.ndarray:
         return np.array([batch[name].to_numpy() for name in names], kind).reshape(-1, len(batch)).T
@@ -230,14 +245,14 @@ def _sum_derivatives(problem: _Problem, trials: dict[int, np.ndarray]) -> np.nda
                 design = design_matrix(values[own], indicators[own], width)
                 sums[group] += loss_derivatives(design, labels[own], trials[group])
         for group, total in sums.items():
-            yield pa.record_batch({"cell": group * cells + np.arange(cells), "total": total})
+            yield pa.record_batch({"cell": first_cell[group] + np.arange(cells), "total": total})
 
     partial = problem.rows.mapInArrow(sum_partition, "cell bigint, total double")
     if problem.partitions * len(trials) * cells > HESSIAN_CELLS.of(partial):
         partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
     found = partial.toArrow()
-    size = len(problem.groups) * cells
-    return np.bincount(found["cell"].to_numpy(), found["total"].to_numpy(), size).reshape(-1, cells)
+    totals = np.bincount(found["cell"].to_numpy(), found["total"].to_numpy())
+    return dict(zip(trials, totals.reshape(-1, cells), strict=True))
 
 
 def _lbfgs(problem: _Problem, penalty: float, max_iterations: int) -> list[np.ndarray]:

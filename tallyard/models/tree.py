@@ -19,8 +19,9 @@ from tallyard.operators.columns import null_non_finite, require_columns
 from tallyard.runtime import local_table, materialize, measure, run_together, scratch_path
 from tallyard.sources.commits import FULL, CommitLog
 
-# Candidate thresholds per feature; a feature with fewer distinct values is split exactly.
-THRESHOLDS = 128
+# Candidate thresholds per feature. A feature with fewer distinct values is split exactly, so
+# there are more of them, up to the second number, when a text feature has many levels.
+_FEWEST_THRESHOLDS, _MOST_THRESHOLDS = 128, 2048
 
 _ROWS_PER_PARTITION = 1_000_000
 _FEWEST_PARTITIONS = 8
@@ -168,13 +169,14 @@ def fit_tree(
         .sortWithinPartitions(*columns)
         .select("_features", label, "_weight")
     )
+    most_levels = max(map(codes.count, features.texts), default=0)
     grower = DecisionTreeRegressor(
         featuresCol="_features",
         labelCol=label,
         weightCol="_weight",
         predictionCol="_rate",
         maxDepth=max_depth,
-        maxBins=THRESHOLDS,
+        maxBins=min(max(_FEWEST_THRESHOLDS, most_levels), _MOST_THRESHOLDS),
         seed=seed,
     )
     return replace(model, tree=grower.fit(laid_out))

@@ -73,7 +73,9 @@ def test_a_model_without_training_rows_predicts_null(spark, tmp_path):
         model.predict(frame(spark, SCHEMA, UNSEEN).drop("town"), "p")
 
 
-@pytest.mark.parametrize("hessian_cells", [1_000_000, 200, 0], ids=["newton", "summed", "lbfgs"])
+@pytest.mark.parametrize(
+    "hessian_cells", [1_000_000, 200, 100, 0], ids=["newton", "summed", "in turns", "lbfgs"]
+)
 def test_each_group_gets_its_own_logistic_optimum(spark, set_conf, hessian_cells):
     set_conf({limits.HESSIAN_CELLS.key: str(hessian_cells)})
     features = encoding.Features(NUMBERS, ("town", "roof"))

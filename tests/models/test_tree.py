@@ -39,6 +39,11 @@ def test_with_few_distinct_values_the_tree_is_the_exact_gini_tree(spark):
     assert_rows(model.accuracy_by_depth(df, "y", []).select("max_depth", "accuracy"), curve)
 
 
+def test_one_level_among_hundreds_can_be_split_off(spark):
+    df = frame(spark, SCHEMA, [(i, 0.0, 0.0, f"level {i}", int(i == 201)) for i in range(500)])
+    assert rows_of(grow(df, 2).predict(df, "p").where("p = 1"), "id") == [(201,)]
+
+
 def test_the_tree_depends_neither_on_layout_nor_on_saving(spark, tmp_path):
     df = frame(
         spark, SCHEMA, noisy_rows(30_000, 10**6)

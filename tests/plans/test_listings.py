@@ -155,6 +155,7 @@ def test_the_job_stores_a_reloadable_model_with_its_reports(spark, tmp_path):
 def test_prices_straight_from_csv_files(spark, tmp_path):
     place = "|Tlalpan|Distrito Federal|"
     usual = f"property_type,place_with_parent_names,{PRICE},{AREA}\napartment,{place},"
+    # The broken line is made up for the test.
     files = {
         "mexico-city-1.csv": f"{usual}40000,60\napartment,{place},ask,60\n",
         "mexico-city-2.csv": f"{AREA},{PRICE},place_with_parent_names,property_type\n"

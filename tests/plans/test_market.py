@@ -11,6 +11,7 @@ from tests.support import assert_near_quantile, assert_rows, plan_of, records, r
 
 
 def test_the_job_stores_homes_quarantine_report_and_charts(spark, tmp_path):
+    # The unparsable values are made up for the test.
     usd = records(
         spark,
         HOME_FEED_USD,

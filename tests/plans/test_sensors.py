@@ -82,6 +82,7 @@ def test_stored_models_forecast_without_a_refit(spark, tmp_path):
 
 def test_only_a_documents_last_version_enters_the_series(spark, tmp_path):
     export(tmp_path / "in", "1.jsonl", ("a", 11, 10), ("b", 11, 1), ("b", 11, 20), ("c", 11, 30))
+    # The broken line is made up for the test.
     folder = export(tmp_path / "in", "2.jsonl", ("c", 11, 500), "cut off")
     assert_rows(
         jobs.run_series_from_exports(spark, folder, str(tmp_path)), [(11, local(0), 15.0, False)]
@@ -94,6 +95,7 @@ def test_only_a_documents_last_version_enters_the_series(spark, tmp_path):
 def test_the_mirror_takes_corrections_and_survives_a_stop(spark, tmp_path):
     output = f"{tmp_path}/out"
     first = export(tmp_path / "first", "1.jsonl", ("a", 1, 1), ("b", 1, 2))
+    # The broken line is made up for the test.
     second = export(tmp_path / "second", "2.jsonl", ("a", None, None), ("b", 1, "fault"))
     jobs.run_mirror(spark, first, output, "first")
     with stop_before_publishing("latest_documents"), pytest.raises(Stopped):

@@ -1,4 +1,4 @@
-"""Small homes, sensor readings and exports that several tests build on."""
+"""Small homes, sensor readings and exports, all made up, that several tests build on."""
 
 import json
 from datetime import datetime, timedelta

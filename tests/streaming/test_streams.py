@@ -108,6 +108,7 @@ def test_a_document_exported_again_counts_once(spark, tmp_path, stopped_table):
     inbox = export(tmp_path / "in", "1.jsonl", ("a", 1, 1), ("a", 1, 2), ("b", None, 1))
     output = f"{tmp_path}/out"
     exports.start_export_counts(spark, inbox, output).awaitTermination()
+    # The broken line is made up for the test.
     export(tmp_path / "in", "2.jsonl", ("b", None, 2), ("a", None, 1), "cut off")
     run_with_a_stop(lambda: exports.start_export_counts(spark, inbox, output), stopped_table)
     archive = exports.ExportArchive(spark, output)

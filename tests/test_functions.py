@@ -19,6 +19,7 @@ def apply(spark, function, data_type, values):
     return [row[0] for row in column.select(function("x")).collect()]
 
 
+# Each function with its input type and expected results. The malformed text is made up.
 CASES = {
     "currency": (
         text.parse_currency,
