@@ -8,13 +8,14 @@ A model table has the keys, `ar_order`, `fitted_steps` and `coefficients`: the i
 the weight of each lag. Of several equally good fits it holds the smallest in norm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyard.kernels.lagged import (
     absolute_error,
@@ -133,7 +134,7 @@ def walk_forward(blocks: SeriesBlocks, order: int, train_share: float) -> DataFr
 
     cut = training_steps(train_share)
     has_tests = (cut > order) & ((F.col("_block") + 1) * blocks.size > cut)
-    earlier = _running_factors(blocks, order).where(has_tests)
+    earlier = _earlier_factors(blocks, order).where(has_tests)
     tested = join_groups(
         blocks.frame.where(has_tests),
         earlier.select(*layout.keys, "_block", "_before"),
@@ -150,58 +151,64 @@ def walk_forward(blocks: SeriesBlocks, order: int, train_share: float) -> DataFr
     )
 
 
-def _running_factors(blocks: SeriesBlocks, order: int) -> DataFrame:
-    """Per block: its series' factors `_before` and `_through` it, and its `_opening` values."""
+def _merge_in_order(
+    blocks: SeriesBlocks, order: int, conclude: Callable[..., object], into: str, returns: str
+) -> DataFrame:
+    """Merge each series' block factors in time order, one at a time, concluding on every block.
+
+    `conclude` gets the factors before and through the block, the series' opening values, and
+    whether the block is the last. Its result becomes the column `into`.
+    """
     blocks.require_reach(order)
-    keys, width = blocks.layout.keys, order + 2
+    keys, value, width = blocks.layout.keys, blocks.layout.value, order + 2
     passed = [*keys, "_block", "length"]
-    made = ["_before", "_through", "_opening"]
+    spark_type = T.DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
 
     def block_factor(values: np.ndarray, lead: int) -> np.ndarray:
         return merge_factors(regression_rows(values, lead, order)).ravel()
 
-    def merge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         through = opening = None
         for batch in batches:
-            inputs = (batch[name].to_numpy(False) for name in ("_block", "_factor", "_head"))
-            merged = []
-            for block, factor, head in zip(*inputs, strict=True):
+            inputs = batch.select(["_block", "_factor", "_head", "_is_last"]).columns
+            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in inputs), strict=True)
+            results = []
+            for block, factor, head, is_last in rows:
                 if block == 0:
                     through, opening = np.zeros((width, width)), head
                 before, through = through, merge_factors(through, factor.reshape(width, width))
-                merged.append((before.ravel(), through.ravel(), opening))
-            result = batch.select(passed)
-            for name, arrays in zip(made, zip(*merged, strict=True), strict=True):
-                result = result.append_column(name, pa.array(arrays, pa.list_(pa.float64())))
-            yield result
+                results.append(conclude(before, through, opening, is_last))
+            yield batch.select(passed).append_column(into, pa.array(results, arrow_type))
 
-    value = blocks.layout.value
     factors = blocks.frame.select(
         *passed,
         array_udf(block_factor, "array<double>")(value, "_lead").alias("_factor"),
         F.slice(value, 1, order).alias("_head"),
+        (F.col("_block") == blocks.last_block()).alias("_is_last"),
     )
-    schema = T.StructType(
-        [factors.schema[name] for name in passed]
-        + [T.StructField(name, T.ArrayType(T.DoubleType())) for name in made]
-    )
+    schema = T.StructType([factors.schema[name] for name in passed]).add(into, spark_type)
     by_series = factors.repartition(*keys) if keys else factors.repartition(1)
-    return by_series.sortWithinPartitions(*keys, "_block").mapInArrow(merge_in_order, schema)
+    return by_series.sortWithinPartitions(*keys, "_block").mapInArrow(merge, schema)
+
+
+def _earlier_factors(blocks: SeriesBlocks, order: int) -> DataFrame:
+    """Per block: `_before`, the factor of all earlier blocks of its series."""
+
+    def history(before: np.ndarray, *_: object) -> np.ndarray:
+        return before.ravel()
+
+    return _merge_in_order(blocks, order, history, "_before", "array<double>")
 
 
 def _fit_series(blocks: SeriesBlocks, orders: Sequence[int]) -> DataFrame:
     """Per series: its `length`, and `_models` with the coefficients of each order."""
-    highest = max(orders)
 
-    def solve(factor: np.ndarray, opening: np.ndarray) -> list[np.ndarray]:
-        return fit_orders(factor.reshape(highest + 2, -1), opening, orders)
+    def solve(_: np.ndarray, factor: np.ndarray, opening: np.ndarray, is_last: bool) -> list | None:
+        return fit_orders(factor, opening, orders) if is_last else None
 
-    models = array_udf(solve, "array<array<double>>")("_through", "_opening")
-    return (
-        _running_factors(blocks, highest)
-        .where((F.col("_block") == blocks.last_block()) & (F.col("length") > highest))
-        .select(*blocks.layout.keys, "length", models.alias("_models"))
-    )
+    merged = _merge_in_order(blocks, max(orders), solve, "_models", "array<array<double>>")
+    return merged.where(F.isnotnull("_models") & (F.col("length") > max(orders))).drop("_block")
 
 
 def _with_models(blocks: SeriesBlocks, models: DataFrame) -> DataFrame:
