@@ -1,4 +1,7 @@
-"""Finding, filling and blanking missing values. No fill ever changes a value that is present."""
+"""Finding, filling and blanking missing values. No fill ever changes a value that is present.
+
+Several fills can share one pass over the table: give each the same `value_counts` as `counts`.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,7 +16,7 @@ from tallyard.functions.draws import keyed_draw
 from tallyard.limits import INLINE_LEVELS
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.ranking import with_position
-from tallyard.operators.statistics import column_mode, value_counts
+from tallyard.operators.statistics import column_mode, counts_of
 from tallyard.runtime import collect_within, measure
 
 
@@ -28,21 +31,25 @@ def fill_where(df: DataFrame, column: str, condition: Column, value: Any, flag:
     return df.withColumns({column: F.when(applies, value).otherwise(F.col(column)), flag: applies})
 
 
-def fill_mode(df: DataFrame, column: str) -> DataFrame:
+def fill_mode(df: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
     """Fill nulls with the column's commonest value, if it has one."""
-    return df.withColumn(column, F.coalesce(column, F.lit(column_mode(df, column))))
+    return df.withColumn(column, F.coalesce(column, F.lit(column_mode(df, column, counts))))
 
 
 def fill_proportional(
-    df: DataFrame, column: str, identity: Sequence[str], seed: int, flag: str
+    df: DataFrame,
+    column: str,
+    identity: Sequence[str],
+    seed: int,
+    flag: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Fill each null with a draw from the present values, and mark those rows in `flag`.
 
     A row draws a ticket from its `identity` and the seed, and takes the value found at that
     place in the sorted column. The result therefore does not depend on partitioning.
     """
-    counts = value_counts(df, [column]).select("value", "row_count")
-    levels = collect_within(counts, INLINE_LEVELS.of(df))
+    levels = collect_within(counts_of(df, column, counts), INLINE_LEVELS.of(df))
     if levels is None:
         return _fill_from_donors(df, column, identity, seed, flag)
     if not levels:

@@ -40,9 +40,15 @@ def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def column_mode(df: DataFrame, column: str) -> Any:
+def counts_of(df: DataFrame, column: str, counts: DataFrame | None = None) -> DataFrame:
+    """One column's `value` and `row_count`, taken from `counts` if `value_counts` has been run."""
+    counts = value_counts(df, [column]) if counts is None else counts
+    return counts.where(F.col("column_name") == column).select("value", "row_count")
+
+
+def column_mode(df: DataFrame, column: str, counts: DataFrame | None = None) -> Any:
     """The commonest present value, the smallest of them on a tie, or None if there is none."""
-    top = value_counts(df, [column]).orderBy(F.desc("row_count"), "value").first()
+    top = counts_of(df, column, counts).orderBy(F.desc("row_count"), "value").first()
     return top["value"] if top else None
 
 

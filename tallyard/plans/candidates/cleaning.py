@@ -10,7 +10,7 @@ from tallyard.operators.columns import union_all
 from tallyard.operators.missing import any_null, fill_mode, fill_proportional, fill_where
 from tallyard.operators.profile import missing_counts, with_null_share
 from tallyard.operators.ranking import with_position
-from tallyard.operators.statistics import nominal_levels, ordered_levels
+from tallyard.operators.statistics import nominal_levels, ordered_levels, value_counts
 from tallyard.runtime import materialize
 from tallyard.sources.schemas import CANDIDATES, ROW_NO
 
@@ -48,9 +48,11 @@ UNKNOWN_COMPANY_TYPE = "Missing"
 SHORTLIST_MINIMUM = {"experience": "10", "company_size": "1000-4999"}
 
 
-def draw_company_sizes(applicants: DataFrame, seed: int = SEED) -> DataFrame:
+def draw_company_sizes(
+    applicants: DataFrame, seed: int = SEED, counts: DataFrame | None = None
+) -> DataFrame:
     """Fill missing company sizes in the observed proportions, marked by `size_drawn`."""
-    return fill_proportional(applicants, "company_size", [ROW_NO], seed, "size_drawn")
+    return fill_proportional(applicants, "company_size", [ROW_NO], seed, "size_drawn", counts)
 
 
 def size_zero_without_experience(applicants: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def size_zero_without_experience(applicants: DataFrame) -> DataFrame:
 def impute(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Drop incomplete applicants and fill the company type, discipline and size of the rest."""
     complete = raw.where(~any_null(REQUIRED)).fillna({"company_type": UNKNOWN_COMPANY_TYPE})
-    return draw_company_sizes(fill_mode(complete, "major_discipline"), seed)
+    counts = materialize(value_counts(complete, ["major_discipline", "company_size"]))
+    return draw_company_sizes(fill_mode(complete, "major_discipline", counts), seed, counts)
 
 
 def clean(raw: DataFrame, seed: int = SEED) -> DataFrame:
@@ -97,20 +100,24 @@ def shortlist(cleaned: DataFrame) -> DataFrame:
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Rows and missing values per column at the stages 'raw', 'dropped' and 'imputed'."""
     raw = raw.drop(ROW_NO)
-    name, missing = F.col("column_name"), F.col("missing_count")
-    # A constant always fills; a mode or a draw needs one known value. That saves imputing here.
-    is_filled = (name == "company_type") | (
-        name.isin("company_size", "major_discipline") & (missing < F.col("row_count"))
+    by_fate = missing_counts(raw.withColumn("kept", ~any_null(REQUIRED)), ["kept"])
+    # The counts of no rows at all list the columns of an empty table.
+    totals = union_all([by_fate, missing_counts(raw.limit(0))]).groupBy("column_name")
+    totals = totals.agg(
+        F.expr("sum(row_count) AS all_rows"),
+        F.expr("sum(missing_count) AS all_missing"),
+        F.expr("sum(if(kept, row_count, 0)) AS kept_rows"),
+        F.expr("sum(if(kept, missing_count, 0)) AS kept_missing"),
     )
-    after_imputing = F.when(is_filled, 0).otherwise(missing)
-    later = F.create_map(F.lit("dropped"), missing, F.lit("imputed"), after_imputing)
-    stages = [
-        missing_counts(raw).withColumn("stage", F.lit("raw")),
-        missing_counts(raw.where(~any_null(REQUIRED))).select(
-            name, "row_count", F.explode(later).alias("stage", "missing_count")
-        ),
-    ]
-    return with_null_share(union_all(stages).select("stage", name, "row_count", missing))
+    # A constant always fills; a mode or a draw needs one known value. That saves imputing here.
+    is_filled = """column_name = 'company_type'
+        OR column_name IN ('company_size', 'major_discipline') AND kept_missing < kept_rows"""
+    stages = f"""stack(3,
+        'raw', column_name, all_rows, all_missing,
+        'dropped', column_name, kept_rows, kept_missing,
+        'imputed', column_name, kept_rows, if({is_filled}, 0, kept_missing)
+    ) AS (stage, column_name, row_count, missing_count)"""
+    return with_null_share(totals.selectExpr(stages))
 
 
 def null_audit(raw: DataFrame) -> DataFrame:
