@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyard.functions import top_level
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the cluster names in `spark.checkpoint.dir`.
@@ -62,13 +64,18 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
     return Measured(frame, found.pop("_rows"), found.pop("_size") or 0, found)
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def _row_bytes(schema: T.StructType, field_of: Callable[[str], Column] = top_level) -> Column:
     size = F.lit(8 * (len(schema) + 1))
     for field in schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        value, data_type = field_of(field.name), field.dataType
+        if isinstance(data_type, T.StringType | T.BinaryType):
+            size += F.zeroifnull(F.octet_length(value))
+        elif isinstance(data_type, T.StructType):
+            size += _row_bytes(data_type, value.getField)
+        elif isinstance(getattr(data_type, "elementType", None), T.NumericType):
+            size += 8 * F.zeroifnull(F.array_size(value))
+        elif isinstance(data_type, T.ArrayType | T.MapType):
+            size += F.zeroifnull(F.octet_length(F.to_json(value)))
     return size
 
 

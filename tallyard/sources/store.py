@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyard.functions import top_level
 from tallyard.operators.ranking import latest_per_key
 from tallyard.runtime import local_table, run_together
 from tallyard.sources.commits import DELTA, FULL, CommitLog
@@ -25,7 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         df.write.parquet(folder, partitionBy=list(partition_by) or None)
 
     folder = CommitLog(df.sparkSession, path).commit(write, FULL)
-    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return stored.select(*map(top_level, df.columns))
 
 
 def write_tables(
