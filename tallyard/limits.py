@@ -32,5 +32,5 @@ INLINE_LEVELS = Limit("spark.tallyard.inlineLevels", 128)
 # Steps of a time series that are processed together as one block.
 BLOCK_STEPS = Limit("spark.tallyard.blockSteps", 4096)
 
-# Most second derivatives, over all groups, that a logistic fit sums in one pass.
+# Most second derivatives, over all groups, that a linear fit sums densely and collects.
 HESSIAN_CELLS = Limit("spark.tallyard.hessianCells", 1_000_000)

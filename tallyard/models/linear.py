@@ -1,14 +1,17 @@
-"""A fitted linear model over mean-imputed numbers and one indicator per text level."""
+"""Fitted linear models over mean-imputed numbers and one indicator per text level."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions import ColumnOrName
 from tallyard.models.encoding import Features, LevelTable, imputed
 from tallyard.operators.columns import require_columns, union_all
+from tallyard.operators.joins import join_lookup
 from tallyard.operators.ranking import slice_rows, with_position
-from tallyard.runtime import local_table
+from tallyard.runtime import local_table, measure
 from tallyard.sources.schemas import DOUBLE, TEXT, struct
 from tallyard.sources.store import write_table
 from tallyard.sources.tables import read_table
@@ -19,6 +22,11 @@ INTERCEPT = "intercept"
 TERMS = struct(feature=TEXT, level=TEXT, coefficient=DOUBLE, mean=DOUBLE)
 
 
+def term_name(feature: ColumnOrName, level: ColumnOrName) -> Column:
+    """One join key for a feature and its level, which tells the null level from the empty one."""
+    return F.concat_ws("\0", feature, level)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Training means and weights. Without training rows, the intercept and all values are null."""
@@ -93,3 +101,51 @@ class LinearModel:
             )
             for side, order in (("strongest", magnitude.desc()), ("weakest", magnitude.asc()))
         )
+
+
+@dataclass(frozen=True)
+class GroupModels:
+    """One linear model per group, as a table of the `keys` and `TERMS`."""
+
+    terms: DataFrame
+    keys: Sequence[str]
+    features: Features
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GroupModels":
+        """Read models that `save` wrote."""
+        terms = read_table(spark, path)
+        listed = terms.schema["feature"].metadata
+        keys = [name for name in terms.columns if name not in TERMS.names]
+        return cls(terms, keys, Features(tuple(listed["numbers"]), tuple(listed["texts"])))
+
+    def save(self, path: str) -> None:
+        """Write every group's levels, means and weights as one table."""
+        listed = {"numbers": self.features.numbers, "texts": self.features.texts}
+        write_table(self.terms.withMetadata("feature", listed), path)
+
+    def predict(self, df: DataFrame, into: str) -> DataFrame:
+        """Add the value of the model of each row's group; null for a group without one."""
+        require_columns(df, [*self.keys, *self.features.names], "the scoring input")
+        is_level = F.col("feature").isin(*self.features.texts)
+        entries = F.collect_list(F.struct("feature", F.struct("coefficient", "mean")))
+        by_group = self.terms.where(~is_level).groupBy(*self.keys)
+        plain = by_group.agg(F.map_from_entries(entries).alias("_plain"))
+        rows = join_lookup(df, plain, self.keys, "left")
+        value = F.col("_plain")[INTERCEPT]["coefficient"]
+        for name in self.features.numbers:
+            term = F.col("_plain")[name]
+            value += imputed(name, term["mean"]) * term["coefficient"]
+        levels = measure(
+            self.terms.where(is_level).select(
+                *self.keys,
+                term_name("feature", "level").alias("_term"),
+                F.col("coefficient").alias("_weight"),
+            )
+        )
+        for name in self.features.texts:
+            named = rows.withColumn("_term", term_name(F.lit(name), name))
+            rows = join_lookup(named, levels, [*self.keys, "_term"], "left")
+            rows = rows.withColumnRenamed("_weight", f"_weight_{name}")
+            value += F.zeroifnull(f"_weight_{name}")
+        return rows.select(*df.columns, value.alias(into))

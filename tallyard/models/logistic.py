@@ -1,37 +1,16 @@
-"""Penalised logistic regression, for one model or for one per group at once.
-
-Newton's method needs about six passes over the rows, shared by all groups: tasks sum the loss
-and its derivatives over their batches, Spark adds the sums up, and only they are collected.
-A pass serves as many groups as have room in `HESSIAN_CELLS`. If even one Hessian is too large,
-MLlib's L-BFGS fits each group; it takes many more passes but works on sparse vectors.
-"""
+"""Penalised logistic regression, for one model or for one per group at once."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallyard.kernels.logistic import design_matrix, loss_derivatives
-from tallyard.limits import HESSIAN_CELLS
-from tallyard.models.encoding import Features, LevelTable, imputed, training_mean
-from tallyard.models.linear import INTERCEPT, TERMS, LinearModel
-from tallyard.operators.joins import with_group_values
-from tallyard.runtime import collect_within, local_table, measure, run_together
-
-# Most groups, and most level weights over all groups, that a fit keeps in memory.
-MOST_TERMS = 2_000_000
 
-# A step that promises to lower the loss by less than this is the last one. Nearly separable
-# classes have a flat loss, so for them the bound shrinks with its curvature.
-_LAST_GAIN = 1e-6
+from tallyard.kernels.newton import log_loss
+from tallyard.models.encoding import Features
+from tallyard.models.linear import LinearModel
+from tallyard.models.newton import Objective, fit_terms
+from tallyard.runtime import materialize
 
 
 def fit_logistic(
@@ -46,7 +25,7 @@ def fit_logistic(
     The model's value is the log-odds. If training has one class, that is infinite.
     """
     terms = fit_logistic_per_group(training, features, label, (), penalty, max_iterations)
-    return LinearModel.from_terms(terms, features)
+    return LinearModel.from_terms(materialize(terms), features)
 
 
 def classify(model: LinearModel, df: DataFrame, into: str) -> DataFrame:
@@ -70,209 +49,10 @@ def fit_logistic_per_group(
 
     A group with one class has only an infinite intercept.
     """
-    spark = training.sparkSession
-    groups, levels = run_together(
-        spark,
-        lambda: _summarise_groups(training, features, label, keys),
-        lambda: _list_levels(training, features, keys),
-    )
-    first_slot = 1 + len(features.numbers)
-    distinct = sorted({row[-2:] for row in levels}, key=repr)
-    slots = {level: slot for slot, level in enumerate(distinct, first_slot)}
-    mixed = [group for group in groups if 0 < group["_rate"] < 1]
-
-    fitted = {}
-    if mixed:
-        problem = _encode(training, features, label, keys, mixed, slots)
-        is_narrow = problem.width**2 <= HESSIAN_CELLS.of(training)
-        solutions = (_newton if is_narrow else _lbfgs)(problem, penalty, max_iterations)
-        fitted = {group[: len(keys)]: w.tolist() for group, w in zip(mixed, solutions, strict=True)}
-
-    terms = []
-    for group in groups:
-        key, means = group[: len(keys)], group["_means"]
-        if key not in fitted:
-            terms.append((*key, INTERCEPT, None, math.inf if group["_rate"] else -math.inf, None))
-            continue
-        at_means, *slopes = fitted[key][:first_slot]
-        terms.append((*key, INTERCEPT, None, at_means - float(np.dot(means, slopes)), None))
-        for name, slope, mean in zip(features.numbers, slopes, means, strict=True):
-            terms.append((*key, name, None, slope, mean))
-    for row in levels:
-        key, level = row[:-2], row[-2:]
-        if key in fitted:
-            terms.append((*key, *level, fitted[key][slots[level]], None))
-    return local_table(spark, terms, T.StructType([*(training.schema[k] for k in keys), *TERMS]))
-
-
-@dataclass(frozen=True)
-class _Problem:
-    """Rows of `_group`, `_label`, centred `numbers`, and a weight's index in each of `slots`."""
-
-    rows: DataFrame
-    partitions: int
-    groups: list[Row]
-    numbers: list[str]
-    slots: list[str]
-    width: int
-
-
-def _collect_terms(df: DataFrame, what: str) -> list[Row]:
-    rows = collect_within(df, MOST_TERMS)
-    if rows is None:
-        raise ValueError(f"a logistic fit cannot hold more than {MOST_TERMS:,} {what}")
-    return rows
-
-
-def _summarise_groups(
-    training: DataFrame, features: Features, label: str, keys: Sequence[str]
-) -> list[Row]:
-    summary = training.groupBy(*keys).agg(
-        F.count("*").alias("_rows"),
-        F.avg(label).alias("_rate"),
-        F.array(*map(training_mean, features.numbers)).alias("_means"),
-    )
-    return _collect_terms(summary.where("_rows > 0"), "groups")
-
-
-def _list_levels(training: DataFrame, features: Features, keys: Sequence[str]) -> list[Row]:
-    if not features.texts:
-        return []
-    levels = training.unpivot(list(keys), list(features.texts), "feature", "level")
-    return _collect_terms(levels.distinct(), "levels")
-
-
-def _encode(
-    training: DataFrame,
-    features: Features,
-    label: str,
-    keys: Sequence[str],
-    groups: list[Row],
-    slots: dict[tuple[str, str | None], int],
-) -> _Problem:
-    spark = training.sparkSession
-    group_schema = T.StructType([training.schema[key] for key in keys])
-    group_table = local_table(
-        spark,
-        [(*group[: len(keys)], number, group["_means"]) for number, group in enumerate(groups)],
-        group_schema.add("_group", "integer").add("_means", T.ArrayType(T.DoubleType())),
-    )
-    slot_table = local_table(
-        spark,
-        [(*level, slot) for level, slot in slots.items()],
-        "feature string, level string, slot int",
-    )
-    rows = with_group_values(training, group_table, keys).where(F.isnotnull("_group"))
-    rows = LevelTable(slot_table, "slot").look_up(rows, {name: name for name in features.texts}, 0)
-    means = {name: F.get("_means", index) for index, name in enumerate(features.numbers)}
-    encoded = measure(
-        rows.select(
-            "_group",
-            F.col(label).cast("double").alias("_label"),
-            *((imputed(name, mean) - mean).alias(name) for name, mean in means.items()),
-            *features.texts,
-            F.spark_partition_id().alias("_partition"),
-        ),
-        partitions=F.max("_partition") + 1,
-    )
-    return _Problem(
-        encoded.frame.drop("_partition"),
-        encoded.metrics["partitions"],
-        groups,
-        list(features.numbers),
-        list(features.texts),
-        1 + len(features.numbers) + len(slots),
-    )
-
-
-def _newton(problem: _Problem, penalty: float, max_iterations: int) -> list[np.ndarray]:
-    numbers = range(len(problem.groups))
-    at_once = HESSIAN_CELLS.of(problem.rows) // problem.width**2
-    solved = {}
-    for first in numbers[::at_once]:
-        solved |= _descend(problem, numbers[first : first + at_once], penalty, max_iterations)
-    return [solved[group] for group in numbers]
-
-
-def _descend(
-    problem: _Problem, groups: range, penalty: float, max_iterations: int
-) -> dict[int, np.ndarray]:
-    """Take Newton steps for some groups in shared passes, halving any that raises the loss."""
-    width = problem.width
-    penalties = np.array([0.0] + [penalty] * (width - 1))
-    weights = {group: np.zeros(width) for group in groups}
-    steps = {group: np.zeros(width) for group in groups}
-    losses = dict.fromkeys(groups, math.inf)
-    for group in groups:
-        rate = problem.groups[group]["_rate"]
-        weights[group][0] = math.log(rate / (1 - rate))
-
-    for _ in range(max_iterations):
-        trials = {group: weights[group] + step for group, step in steps.items()}
-        for group, sums in _sum_derivatives(problem, trials).items():
-            trial = trials[group]
-            loss = sums[0] + penalties @ trial**2 / 2
-            if loss > losses[group] * (1 + 1e-12):
-                steps[group] /= 2
-                continue
-            gradient = sums[1 : 1 + width] + penalties * trial
-            hessian = sums[1 + width :].reshape(width, width) + np.diag(penalties)
-            weights[group], losses[group] = trial, loss
-            steps[group] = -np.linalg.solve(hessian, gradient)
-            if -gradient @ steps[group] < _LAST_GAIN * min(1.0, hessian[0, 0]):
-                weights[group] += steps.pop(group)
-        if not steps:
-            break
-    return weights
-
-
-def _sum_derivatives(problem: _Problem, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass: the summed `loss_derivatives` of each group at its trial weights."""
-    numbers, slots, width = problem.numbers, problem.slots, problem.width
-    cells = 1 + width + width**2
-    first_cell = {group: place * cells for place, group in enumerate(trials)}
-
-    def matrix(batch: pa.RecordBatch, names: list[str], kind: type) -> np.ndarray:
-        return np.array([batch[name].to_numpy() for name in names], kind).reshape(-1, len(batch)).T
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
-        for batch in batches:
-            groups, labels = batch["_group"].to_numpy(), batch["_label"].to_numpy()
-            values, indicators = matrix(batch, numbers, float), matrix(batch, slots, int)
-            for group in trials.keys() & set(np.unique(groups).tolist()):
-                own = groups == group
-                design = design_matrix(values[own], indicators[own], width)
-                sums[group] += loss_derivatives(design, labels[own], trials[group])
-        for group, total in sums.items():
-            yield pa.record_batch({"cell": first_cell[group] + np.arange(cells), "total": total})
-
-    partial = problem.rows.mapInArrow(sum_partition, "cell bigint, total double")
-    if problem.partitions * len(trials) * cells > HESSIAN_CELLS.of(partial):
-        partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
-    found = partial.toArrow()
-    totals = np.bincount(found["cell"].to_numpy(), found["total"].to_numpy())
-    return dict(zip(trials, totals.reshape(-1, cells), strict=True))
+    objective = Objective(log_loss, _log_odds, penalty, max_iterations)
+    return fit_terms(training, features, label, keys, objective)
 
 
-def _lbfgs(problem: _Problem, penalty: float, max_iterations: int) -> list[np.ndarray]:
-    rows, inputs = problem.rows, problem.numbers
-    if problem.slots:
-        vocabulary = [str(slot) for slot in range(1 + len(inputs), problem.width)]
-        indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_slots", "_indicators")
-        slots = F.array(*problem.slots).cast("array<string>")
-        rows = indicators.transform(rows.withColumn("_slots", slots))
-        inputs = [*inputs, "_indicators"]
-    vectors = VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
-    solutions = []
-    for number, group in enumerate(problem.groups):
-        model = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_label",
-            regParam=penalty / group["_rows"],
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-12,
-        ).fit(vectors.where(F.col("_group") == number))
-        solutions.append(np.array([model.intercept, *model.coefficients.toArray()]))
-    return solutions
+def _log_odds(rate: Column) -> Column:
+    certain = F.when(rate == 0, -math.inf).when(rate == 1, math.inf)
+    return certain.otherwise(F.log(rate) - F.log1p(-rate))

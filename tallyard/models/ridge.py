@@ -1,8 +1,9 @@
-"""Exact ridge regression on numbers and one text feature with any number of levels.
+"""Exact ridge regression on numbers and text features with any number of levels.
 
-Given the intercept and the numeric weights, a level's best weight is its rows' summed residual
-over (rows + penalty). Putting that in leaves a system of one equation per number, built from
-per-level means and covariances. So the fit is one aggregation, and levels stay in a table.
+With one text feature, a level's best weight is its rows' summed residual over (rows + penalty).
+Putting that in leaves a system of one equation per number, built from per-level means and
+covariances, so the fit is one aggregation. Several text features, or one model per group, take
+one Newton step and a second that removes its rounding error. Levels always stay in a table.
 """
 
 from collections.abc import Sequence
@@ -12,9 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.kernels.newton import squared_loss
 from tallyard.models.encoding import Features, LevelTable, fit_means, imputed
-from tallyard.models.linear import TERMS, LinearModel
-from tallyard.runtime import local_table, measure
+from tallyard.models.linear import TERMS, GroupModels, LinearModel
+from tallyard.models.newton import Objective, fit_terms
+from tallyard.runtime import local_table, materialize, measure
 
 
 def fit_ridge(
@@ -24,8 +27,10 @@ def fit_ridge(
 
     The intercept is not penalised, and missing numbers take the training mean.
     """
-    if len(features.texts) > 1 or penalty <= 0:
-        raise ValueError("ridge regression takes at most one text feature and a positive penalty")
+    _require_positive(penalty)
+    if len(features.texts) > 1:
+        joint = fit_ridge_per_group(training, features, label, (), penalty)
+        return LinearModel.from_terms(joint.terms, features)
     no_terms = local_table(training.sparkSession, [], TERMS)
     means = fit_means(training, [*features.numbers, label])
     size = 1 + len(means)
@@ -63,6 +68,21 @@ def fit_ridge(
     return LinearModel(features, intercept, means, weights, LevelTable(per_level, "coefficient"))
 
 
+def fit_ridge_per_group(
+    training: DataFrame, features: Features, label: str, keys: Sequence[str], penalty: float = 1.0
+) -> GroupModels:
+    """The model of `fit_ridge` for each group, with its own means and levels."""
+    _require_positive(penalty)
+    objective = Objective(squared_loss, lambda mean: mean, penalty)
+    terms = fit_terms(training, features, label, keys, objective)
+    return GroupModels(materialize(terms), keys, features)
+
+
+def _require_positive(penalty: float) -> None:
+    if penalty <= 0:
+        raise ValueError("ridge regression needs a positive penalty")
+
+
 def _pairs(size: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(size), 2))
 

@@ -1,13 +1,14 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallyard import limits
-from tallyard.models import encoding, metrics
-from tallyard.models.linear import LinearModel
+from tallyard.models import encoding, metrics, newton
+from tallyard.models.linear import GroupModels, LinearModel
 from tallyard.models.logistic import classify, fit_logistic, fit_logistic_per_group
-from tallyard.models.ridge import fit_ridge
+from tallyard.models.ridge import fit_ridge, fit_ridge_per_group
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 
@@ -63,6 +64,56 @@ def test_ridge_equals_the_dense_solution_and_survives_saving(spark, tmp_path):
     assert_rows(predicted, design.matrix(UNSEEN) @ weights[:, None])
 
 
+def dense_terms(rows, features, solve):
+    design = brute_force.Design([row[:4] for row in rows], 2)
+    weights = solve(design.matrix(rows), np.array([row[-1] for row in rows]))
+    return design, weights, list(zip(design.terms(features.names), weights, strict=True))
+
+
+@pytest.mark.parametrize("hessian_cells", [1_000_000, 0], ids=["dense", "sparse"])
+def test_ridge_with_two_text_features_equals_the_dense_solution(spark, set_conf, hessian_cells):
+    set_conf({limits.HESSIAN_CELLS.key: str(hessian_cells)})
+    rows, features = training_rows(3), encoding.Features(NUMBERS, ("town", "roof"))
+    *_, terms = dense_terms(rows, features, brute_force.ridge)
+    found = fit_ridge(frame(spark, SCHEMA, rows), features, "y").terms().drop("mean")
+    assert_rows(found, [(*term, weight) for term, weight in terms], 1e-7)
+
+
+def test_saved_group_models_score_each_row_by_its_own_group(spark, tmp_path):
+    features = encoding.Features(NUMBERS, ("town", "roof"))
+    groups, expected = {1: training_rows(1), None: training_rows(2)[:1]}, [(2, None)] * 2
+    for key, rows in groups.items():
+        design, weights, _ = dense_terms(rows, features, brute_force.ridge)
+        expected += [(key, value) for value in design.matrix(UNSEEN) @ weights]
+    training = frame(spark, f"k int, {SCHEMA}", [(k, *row) for k in groups for row in groups[k]])
+    fit_ridge_per_group(training, features, "y", ["k"]).save(str(tmp_path))
+    scoring = frame(spark, f"k int, {SCHEMA}", [(k, *row) for k in (1, 2, None) for row in UNSEEN])
+    scored = GroupModels.load(spark, str(tmp_path)).predict(scoring, "p")
+    assert_rows(scored.select("k", "p"), expected, 1e-7)
+
+
+def test_a_wide_group_leaves_the_narrow_one_on_dense_steps(spark):
+    features = encoding.Features(NUMBERS, ("town", "roof"))
+    many = [row for seed in range(4) for row in training_rows(seed, True)]
+    wide = [(x, z, f"town {n % 1100}", roof, y) for n, (x, z, _, roof, y) in enumerate(many)]
+    groups = {"wide": wide, "narrow": training_rows(9, True)}
+    training = frame(spark, f"k string, {SCHEMA}", [(k, *r) for k in groups for r in groups[k]])
+    with (
+        patch.object(newton, "_descend_dense", wraps=newton._descend_dense) as dense,
+        patch.object(newton, "_sum_sparse", wraps=newton._sum_sparse) as passes,
+    ):
+        terms = fit_logistic_per_group(training, features, "y", ["k"])
+    assert [group["_width"] for group in dense.call_args.args[1]] == [9] and passes.call_count < 9
+    found = {row[:3]: row[3] for row in rows_of(terms)}
+    for key, rows in groups.items():
+        design = brute_force.Design([row[:4] for row in rows], 2)
+        weights = np.array([found.pop((key, *term)) for term in design.terms(features.names)])
+        errors = brute_force.sigmoid(design.matrix(rows) @ weights) - [row[-1] for row in rows]
+        # The loss is strictly convex, so only the dense solution has no slope.
+        assert abs(errors @ design.matrix(rows) + np.r_[0, weights[1:]]).max() < 1e-4
+    assert not found
+
+
 def test_a_model_without_training_rows_predicts_null(spark, tmp_path):
     features = encoding.Features(NUMBERS, ("town",))
     fit_ridge(frame(spark, SCHEMA, []), features, "y").save(f"{tmp_path}/model")
@@ -74,7 +125,7 @@ def test_a_model_without_training_rows_predicts_null(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "hessian_cells", [1_000_000, 200, 100, 0], ids=["newton", "summed", "in turns", "lbfgs"]
+    "hessian_cells", [1_000_000, 200, 100, 0], ids=["dense", "summed", "mixed", "sparse"]
 )
 def test_each_group_gets_its_own_logistic_optimum(spark, set_conf, hessian_cells):
     set_conf({limits.HESSIAN_CELLS.key: str(hessian_cells)})
