@@ -3,6 +3,7 @@
 Levels are exact text, and null is a level of its own if training has it.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -68,11 +69,15 @@ class LevelTable:
     def _inline(self) -> list[Row] | None:
         return collect_within(self.table, INLINE_LEVELS.of(self.table))
 
+    @cached_property
+    def _counts(self) -> Counter:
+        if self._inline is None:
+            return Counter(dict(self.table.groupBy("feature").count().collect()))
+        return Counter(row["feature"] for row in self._inline)
+
     def count(self, feature: str) -> int:
         """The number of levels of a feature."""
-        if self._inline is None:
-            return self.table.where(F.col("feature") == feature).count()
-        return sum(row["feature"] == feature for row in self._inline)
+        return self._counts[feature]
 
     def look_up(self, df: DataFrame, into: Mapping[str, str], unseen: float) -> DataFrame:
         """Put each feature's number in its column of `into`; other levels get `unseen`."""

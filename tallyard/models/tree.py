@@ -3,36 +3,44 @@
 It is grown by MLlib as a regression tree. For a 0/1 label the variance is half the Gini
 impurity, so the splits are the same; but MLlib's classifier prunes splits whose sides predict
 the same class, which would distort the feature importances.
+
+The candidate thresholds are fixed beforehand, from all training rows: one between every two text
+codes, and for each number as many as the chosen resolution allows.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.models.encoding import UNSEEN_CODE, Features, LevelTable, imputed
+from tallyard.models.encoding import UNSEEN_CODE, Features, LevelTable, impute_means, imputed
 from tallyard.operators.columns import null_non_finite, require_columns
-from tallyard.runtime import local_table, materialize, measure, run_together, scratch_path
+from tallyard.operators.ranking import with_position
+from tallyard.runtime import local_table, measure, run_together, scratch_path
 from tallyard.sources.commits import FULL, CommitLog
 
-# Candidate thresholds per feature. A feature with fewer distinct values is split exactly, so
-# there are more of them, up to the second number, when a text feature has many levels.
-_FEWEST_THRESHOLDS, _MOST_THRESHOLDS = 128, 2048
+# The intervals that a number is cut into. One with no more distinct values is split exactly.
+RESOLUTION = 512
 
-_ROWS_PER_PARTITION = 1_000_000
-_FEWEST_PARTITIONS = 8
+# MLlib looks for an input's values in a sample of maxBins squared rows, and that square must fit
+# 32 bits. At this setting it sees every row, up to two billion distinct ones. A feature with more
+# values is spread over several inputs, so none are ever merged.
+_MAX_BINS = 46_000
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Training means, level codes and the tree, which is None if there were no training rows."""
+    """Training means, thresholds, codes and the tree, which is None without training rows."""
 
     features: Features
     means: dict[str, float]
+    thresholds: dict[str, list[float]]
     codes: LevelTable
     tree: DecisionTreeRegressionModel | None
 
@@ -46,7 +54,7 @@ class TreeModel:
         saved = codes.schema["feature"].metadata
         features = Features(tuple(saved["numbers"]), tuple(saved["texts"]))
         tree = DecisionTreeRegressionModel.load(f"{folders[0]}/tree") if saved["has_tree"] else None
-        return cls(features, saved["means"], LevelTable(codes, "code"), tree)
+        return cls(features, saved["means"], saved["thresholds"], LevelTable(codes, "code"), tree)
 
     def save(self, path: str) -> None:
         """Write features, means, codes and tree, replacing an earlier model in one step."""
@@ -54,6 +62,7 @@ class TreeModel:
             "numbers": self.features.numbers,
             "texts": self.features.texts,
             "means": self.means,
+            "thresholds": self.thresholds,
             "has_tree": self.tree is not None,
         }
         codes = self.codes.table.withMetadata("feature", saved)
@@ -77,19 +86,29 @@ class TreeModel:
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the vector `_features` that the tree reads."""
         require_columns(df, self.features.names, "the scoring input")
-        coded = {name: f"_code_{name}" for name in self.features.texts}
-        numbers = [imputed(name, self.means[name]) for name in self.features.numbers]
-        vector = array_to_vector(F.array(*numbers, *coded.values()).cast("array<double>"))
-        with_codes = self.codes.look_up(df, coded, UNSEEN_CODE)
-        return with_codes.select(*df.columns, vector.alias("_features"))
+        texts = {name: f"_code_{name}" for name in self.features.texts}
+        coded = self.codes.look_up(df, texts, UNSEEN_CODE)
+        for name in self.features.numbers:
+            # A bucketizer wants two intervals at least.
+            splits = [-math.inf, *(self.thresholds[name] or [0.0]), math.inf]
+            intervals = Bucketizer(splits=splits, inputCol="_number", outputCol=f"_code_{name}")
+            complete = coded.withColumn("_number", imputed(name, self.means[name]))
+            coded = intervals.transform(complete)
+        inputs = (
+            F.greatest(F.least(f"_code_{name}", F.lit(low + _MAX_BINS - 1)), F.lit(low))
+            for name, low in self._inputs()
+        )
+        vector = array_to_vector(F.array(*inputs).cast("array<double>"))
+        return coded.select(*df.columns, vector.alias("_features"))
 
     def importances(self) -> DataFrame:
         """Each feature's share of the impurity decrease, positioned by rising importance."""
-        names = self.features.names
-        shares = [0.0] * len(names)
+        shares = dict.fromkeys(self.features.names, 0.0)
         if self.tree is not None:
-            shares = self.tree.featureImportances.toArray().tolist()
-        ranked = enumerate(sorted(zip(shares, names, strict=True)), 1)
+            per_input = self.tree.featureImportances.toArray().tolist()
+            for (name, _), share in zip(self._inputs(), per_input, strict=True):
+                shares[name] += share
+        ranked = enumerate(sorted((share, name) for name, share in shares.items()), 1)
         return local_table(
             self._spark,
             [(name, share, position) for position, (share, name) in ranked],
@@ -119,6 +138,13 @@ class TreeModel:
     def _spark(self) -> SparkSession:
         return self.codes.table.sparkSession
 
+    def _inputs(self) -> list[tuple[str, int]]:
+        """For each input of the tree, its feature and the lowest of the codes that it covers."""
+        tops = {name: len(self.thresholds[name]) for name in self.features.numbers}
+        tops |= {name: self.codes.count(name) for name in self.features.texts}
+        steps = _MAX_BINS - 1
+        return [(name, low) for name, top in tops.items() for low in range(0, top or 1, steps)]
+
     def _paths(self) -> list[list[int]]:
         """For each leaf from left to right, the class predicted on the way to it at each depth."""
         # MLlib shows its nodes to Python only in saved form.
@@ -140,46 +166,72 @@ class TreeModel:
         return paths
 
 
-def fit_tree(
-    training: DataFrame,
-    features: Features,
-    label: str,
-    codes: LevelTable,
-    max_depth: int,
-    seed: int,
-) -> TreeModel:
-    """Grow a tree that depends only on the set of training rows and the seed.
-
-    MLlib picks thresholds from a sample that depends on row order. So equal rows are merged
-    into weighted ones, which are then laid out in an order fixed by their values.
-    """
-    columns = [*features.names, label]
-    rows = null_non_finite(training.select(*columns))
-    merged = measure(
-        rows.groupBy(*columns).agg(F.count("*").alias("_weight")),
-        **{name: _weighted_mean(name) for name in features.numbers},
-    )
-    model = TreeModel(features, merged.metrics, codes, None)
-    if not merged.rows:
-        return model
-    partitions = max(_FEWEST_PARTITIONS, math.ceil(merged.rows / _ROWS_PER_PARTITION))
-    laid_out = materialize(
-        model.encode(merged.frame)
-        .repartition(partitions, *columns)
-        .sortWithinPartitions(*columns)
-        .select("_features", label, "_weight")
-    )
-    most_levels = max(map(codes.count, features.texts), default=0)
-    grower = DecisionTreeRegressor(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="_weight",
-        predictionCol="_rate",
-        maxDepth=max_depth,
-        maxBins=min(max(_FEWEST_THRESHOLDS, most_levels), _MOST_THRESHOLDS),
-        seed=seed,
+@dataclass(frozen=True)
+class TreeInput:
+    """Training rows, merged and encoded once for trees of any depth."""
+
+    untrained: TreeModel
+    rows: DataFrame | None
+    label: str
+
+    @classmethod
+    def of(
+        cls,
+        training: DataFrame,
+        features: Features,
+        label: str,
+        codes: LevelTable,
+        resolution: int = RESOLUTION,
+    ) -> "TreeInput":
+        """Learn means and thresholds; `resolution` is the most intervals that a number gets."""
+        if resolution < 2:
+            raise ValueError("the resolution must be at least 2")
+        columns = [*features.names, label]
+        rows = null_non_finite(training.select(*columns))
+        merged = measure(
+            rows.groupBy(*columns).agg(F.count("*").alias("_weight")),
+            **{name: _weighted_mean(name) for name in features.numbers},
+        )
+        complete = impute_means(merged.frame, merged.metrics)
+        thresholds = _thresholds(complete, features.numbers, resolution)
+        model = TreeModel(features, merged.metrics, thresholds, codes, None)
+        return cls(model, model.encode(merged.frame) if merged.rows else None, label)
+
+    def grow(self, max_depth: int) -> TreeModel:
+        """The tree of at most that depth. It depends only on the set of training rows."""
+        if self.rows is None:
+            return self.untrained
+        grower = DecisionTreeRegressor(
+            featuresCol="_features",
+            labelCol=self.label,
+            weightCol="_weight",
+            predictionCol="_rate",
+            maxDepth=max_depth,
+            maxBins=_MAX_BINS,
+            seed=0,
+        )
+        return replace(self.untrained, tree=grower.fit(self.rows))
+
+
+def _thresholds(rows: DataFrame, numbers: Sequence[str], resolution: int) -> dict[str, list[float]]:
+    """The midpoints between at most `resolution` equally long runs of each number's values."""
+    if not numbers:
+        return {}
+    values = measure(
+        rows.unpivot([], list(numbers), "feature", "value").distinct(),
+        **{name: F.count_if(F.col("feature") == name) for name in numbers},
     )
-    return replace(model, tree=grower.fit(laid_out))
+    runs = values.frame.select("feature", "value", "value")
+    if max(values.metrics.values()) > resolution:
+        count = F.create_map(*(F.lit(item) for pair in values.metrics.items() for item in pair))
+        run = F.floor((F.col("position") - 1) * resolution / count[F.col("feature")])
+        ranked = with_position(values.frame, ["value"], ["feature"]).withColumn("run", run)
+        runs = ranked.groupBy("feature", "run").agg(F.min("value"), F.max("value")).drop("run")
+    found = {name: [] for name in numbers}
+    for (name, _, below), (following, above, _) in pairwise(sorted(runs.collect())):
+        if name == following:
+            found[name].append(max(below / 2 + above / 2, math.nextafter(below, above)))
+    return found
 
 
 def _weighted_mean(name: str) -> Column:

@@ -7,7 +7,7 @@ from tallyard.functions.numeric import is_finite
 from tallyard.models.encoding import Features, LevelTable, encode_ordinal, fit_ordinal_codes
 from tallyard.models.logistic import classify, fit_logistic, fit_logistic_per_group
 from tallyard.models.metrics import accuracies
-from tallyard.models.tree import TreeModel, fit_tree
+from tallyard.models.tree import RESOLUTION, TreeInput, TreeModel
 from tallyard.operators.columns import align_columns, null_non_finite
 from tallyard.operators.sampling import TRAIN, VALIDATION, random_split
 from tallyard.operators.statistics import column_mode
@@ -58,13 +58,18 @@ def encode_buildings(buildings: DataFrame, codes: LevelTable) -> DataFrame:
     return encode_ordinal(aligned, FEATURES.texts, codes)
 
 
-def grow_tree(split: DataFrame, depth: int = FINAL_DEPTH, seed: int = SEED) -> TreeModel:
-    """The tree of at most that depth on the training rows."""
-    return fit_tree(_training(split), FEATURES, LABEL, ordinal_codes(split), depth, seed)
+def tree_input(split: DataFrame, resolution: int = RESOLUTION) -> TreeInput:
+    """The training rows, prepared once for all trees."""
+    return TreeInput.of(_training(split), FEATURES, LABEL, ordinal_codes(split), resolution)
+
+
+def grow_tree(split: DataFrame) -> TreeModel:
+    """The tree of the usual depth on the training rows."""
+    return tree_input(split).grow(FINAL_DEPTH)
 
 
 def predict_damage(model: TreeModel, buildings: DataFrame) -> DataFrame:
-    """The predicted class of each building in a table or stream; none if nothing was learned."""
+    """The predicted class of each building in a table; none if nothing was learned."""
     predicted = model.predict(buildings, PREDICTION).select(*SCORING_KEYS, PREDICTION)
     return predicted.where(F.lit(model.tree is not None))
 
@@ -85,12 +90,12 @@ def baseline_and_logistic_accuracy(split: DataFrame) -> DataFrame:
     return accuracies(scored.where(F.lit(majority is not None)), LABEL, guesses, ["split"])
 
 
-def compare_models(split: DataFrame, seed: int = SEED) -> DataFrame:
+def compare_models(split: DataFrame) -> DataFrame:
     """Training and validation accuracy of baseline, logistic model and final tree."""
     simpler, model = run_together(
         split.sparkSession,
         lambda: baseline_and_logistic_accuracy(split),
-        lambda: grow_tree(split, seed=seed),
+        lambda: grow_tree(split),
     )
     if model.tree is None:
         return simpler
@@ -98,9 +103,9 @@ def compare_models(split: DataFrame, seed: int = SEED) -> DataFrame:
     return simpler.unionByName(accuracies(scored, LABEL, {"tree": PREDICTION}, ["split"]))
 
 
-def validation_curve(split: DataFrame, seed: int = SEED) -> DataFrame:
+def validation_curve(split: DataFrame, prepared: TreeInput) -> DataFrame:
     """Training and validation accuracy of the tree for every depth up to `MAX_DEPTH`."""
-    model = grow_tree(split, MAX_DEPTH, seed)
+    model = prepared.grow(MAX_DEPTH)
     if model.tree is None:
         return local_table(split.sparkSession, [], _CURVE)
     measures = (
@@ -111,6 +116,24 @@ def validation_curve(split: DataFrame, seed: int = SEED) -> DataFrame:
     return model.accuracy_by_depth(split, LABEL, ["split"]).groupBy("max_depth").agg(*measures)
 
 
+def district_accuracies(model: TreeModel, labelled: DataFrame) -> DataFrame:
+    """Per district: how often the tree is right, beside always guessing the commoner class."""
+    scored = model.predict(labelled, PREDICTION).where(F.lit(model.tree is not None))
+    counts = scored.groupBy("district_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col(LABEL) == 1).alias("severe_rows"),
+        F.count_if(F.col(LABEL) == F.col(PREDICTION)).alias("correct"),
+    )
+    return counts.selectExpr(
+        "district_id",
+        "row_count",
+        "severe_rows",
+        "greatest(severe_rows, row_count - severe_rows) / row_count AS baseline_accuracy",
+        "correct",
+        "correct / row_count AS accuracy",
+    )
+
+
 def district_coefficients(labelled: DataFrame) -> DataFrame:
     """The terms of a logistic model per district that has both classes."""
     terms = fit_logistic_per_group(labelled, FEATURES, LABEL, ["district_id"])

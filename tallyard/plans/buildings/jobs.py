@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.models.tree import RESOLUTION, TreeModel
 from tallyard.plans.buildings import classifiers, exploration
 from tallyard.plans.buildings.labelling import (
     DISTRICT_BUILDINGS_SQL,
@@ -79,15 +80,42 @@ def run_training(
     output: str,
     district: int = FOCUS_DISTRICT,
     seed: int = classifiers.SEED,
+    depth: int = classifiers.FINAL_DEPTH,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
-    """Save only the final tree as `model`, as a scoring stream needs it; returns importances."""
+    """Save only the final tree as `model`, for later scoring; returns its importances."""
     tables = read_building_tables(spark, id_map, structure, damage)
     split = classifiers.split_buildings(join_tables(tables, district), seed)
-    model = classifiers.grow_tree(split, seed=seed)
+    model = classifiers.tree_input(split, resolution).grow(depth)
     model.save(f"{output}/model")
     return model.importances()
 
 
+def run_scoring(spark: SparkSession, model: str, scoring: str, output: str) -> DataFrame:
+    """Store the `predictions` of a saved tree for keyed buildings; nothing is fitted."""
+    buildings = read_table(spark, scoring, BUILDING_SCORING)
+    predictions = classifiers.predict_damage(TreeModel.load(spark, model), buildings)
+    return write_table(predictions, f"{output}/predictions")
+
+
+def run_transfer(
+    spark: SparkSession,
+    model: str,
+    id_map: str,
+    structure: str,
+    damage: str,
+    output: str,
+    district: int = FOCUS_DISTRICT,
+) -> DataFrame:
+    """Store the `scorecard` of a saved tree in all districts but the one it was trained on."""
+    tables = read_building_tables(spark, id_map, structure, damage)
+    others = tables._replace(id_map=tables.id_map.where(F.col("district_id") != district))
+    scores = classifiers.district_accuracies(
+        TreeModel.load(spark, model), label_damage(join_tables(others))
+    )
+    return write_table(scores, f"{output}/scorecard")
+
+
 def run_damage_model(
     spark: SparkSession,
     id_map: str,
@@ -97,19 +125,33 @@ def run_damage_model(
     output: str,
     district: int = FOCUS_DISTRICT,
     seed: int = classifiers.SEED,
+    depth: int = classifiers.FINAL_DEPTH,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
-    """Explore one district, compare models, save the final tree and store its `predictions`."""
+    """Explore one district, compare models, save the final tree and store its `predictions`.
+
+    `resolution` is the most intervals that the trees cut a number into.
+    """
     buildings = read_table(spark, scoring, BUILDING_SCORING)
     tables = read_building_tables(spark, id_map, structure, damage)
     split = classifiers.split_buildings(join_tables(tables, district), seed)
     labelled = split.withColumn("district_id", F.lit(district).cast("bigint"))
+
+    def grow_trees() -> DataFrame:
+        prepared = classifiers.tree_input(split, resolution)
+        curve = partial(classifiers.validation_curve, split, prepared)
+        return run_together(
+            spark,
+            lambda: _save_and_score(prepared.grow(depth), buildings, output),
+            lambda: write_tables(spark, output, validation_curve=curve),
+        )[0]
+
     predictions, _ = run_together(
         spark,
-        lambda: _train_and_score(split, buildings, output, seed),
+        grow_trees,
         lambda: write_tables(
             spark,
             output,
-            validation_curve=lambda: classifiers.validation_curve(split, seed),
             accuracy=lambda: classifiers.baseline_and_logistic_accuracy(split),
             plinth_boxes=lambda: exploration.plinth_boxes(labelled),
             class_balance=lambda: exploration.damage_balance(labelled),
@@ -119,9 +161,43 @@ def run_damage_model(
     return predictions
 
 
-def _train_and_score(split: DataFrame, buildings: DataFrame, output: str, seed: int) -> DataFrame:
-    spark = split.sparkSession
-    model = classifiers.grow_tree(split, seed=seed)
+def run_tuning(
+    spark: SparkSession,
+    id_map: str,
+    structure: str,
+    damage: str,
+    scoring: str,
+    output: str,
+    district: int = FOCUS_DISTRICT,
+    seed: int = classifiers.SEED,
+    depth: int | None = None,
+    resolution: int = RESOLUTION,
+) -> DataFrame:
+    """Choose the depth from the `validation_curve`, save that `model` and store `predictions`.
+
+    The smallest depth with the best validation accuracy is chosen, unless `depth` is given.
+    Returns the predictions with that depth and its accuracy, which is null beyond the curve.
+    """
+    buildings = read_table(spark, scoring, BUILDING_SCORING)
+    tables = read_building_tables(spark, id_map, structure, damage)
+    split = classifiers.split_buildings(join_tables(tables, district), seed)
+    prepared = classifiers.tree_input(split, resolution)
+    curve = materialize(classifiers.validation_curve(split, prepared))
+    accuracies = dict(sorted(curve.select("max_depth", "validation_accuracy").collect()))
+    if depth is None:
+        depth = max(accuracies, key=accuracies.get, default=1)
+    marked = curve.withColumn("is_chosen", F.col("max_depth") == depth)
+    predictions, _ = run_together(
+        spark,
+        lambda: _save_and_score(prepared.grow(depth), buildings, output),
+        lambda: write_table(marked, f"{output}/validation_curve"),
+    )
+    accuracy = F.lit(accuracies.get(depth)).cast("double")
+    return predictions.withColumns({"max_depth": F.lit(depth), "validation_accuracy": accuracy})
+
+
+def _save_and_score(model: TreeModel, buildings: DataFrame, output: str) -> DataFrame:
+    spark = buildings.sparkSession
     stored, _ = run_together(
         spark,
         lambda: write_tables(

@@ -18,15 +18,14 @@ HIGHEST_MILD_GRADE = 3
 # Columns with this in their name were recorded after the quake and hint at the label.
 AFTER_QUAKE = "post_eq"
 
-# Each side is made distinct first, so that households and repeats never multiply in the join.
-# The rebalance gives the last join a shuffle of its own, which lets Spark split a hot id.
+# The narrow tables are made distinct first, so that households and repeats never multiply in the
+# join. The rebalance gives the last join a shuffle of its own, which lets Spark split a hot id.
 DISTRICT_BUILDINGS_SQL = """
 WITH members AS (SELECT DISTINCT building_id FROM id_map WHERE district_id = :district),
-     structures AS (SELECT DISTINCT * FROM building_structure),
      grades AS (SELECT DISTINCT building_id, damage_grade FROM building_damage),
      graded AS (SELECT /*+ REBALANCE */ * FROM members JOIN grades USING (building_id))
-SELECT graded.building_id AS b_id, structures.*, graded.damage_grade
-FROM structures JOIN graded ON structures.building_id = graded.building_id
+SELECT DISTINCT structures.building_id AS b_id, structures.*, graded.damage_grade
+FROM building_structure structures JOIN graded ON structures.building_id = graded.building_id
 """
 
 

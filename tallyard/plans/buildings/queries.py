@@ -72,6 +72,19 @@ def damage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_damage_model(spark, *_sources(data_dir), scoring, output)
 
 
+def damage_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New buildings as classified by the tree whose depth validates best."""
+    scoring, output = input_path(data_dir, "building_scoring"), scratch_path(spark, "tuned")
+    return jobs.run_tuning(spark, *_sources(data_dir), scoring, output)
+
+
+def damage_model_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the focus district's saved tree does in each other district."""
+    output = scratch_path(spark, "transfer")
+    jobs.run_training(spark, *_sources(data_dir), output)
+    return jobs.run_transfer(spark, f"{output}/model", *_sources(data_dir), output)
+
+
 def damage_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation buildings as the logistic model scores them."""
     return classifiers.logistic_scores(_split(spark, data_dir))
@@ -85,7 +98,8 @@ def damage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damage_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree's validation curve: both accuracies for every depth."""
-    return classifiers.validation_curve(_split(spark, data_dir))
+    split = _split(spark, data_dir)
+    return classifiers.validation_curve(split, classifiers.tree_input(split))
 
 
 def damage_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.models import tree
 from tallyard.models.encoding import Features, fit_ordinal_codes
 from tallyard.models.metrics import accuracies
-from tallyard.models.tree import TreeModel, fit_tree
+from tallyard.models.tree import TreeInput, TreeModel
 from tests.brute_force import ExactTree
 from tests.support import assert_rows, frame, rows_of
 
@@ -20,8 +21,9 @@ def noisy_rows(count, distinct):
     return [(i, x[i], z[i], "abc"[level[i]], int(y[i])) for i in range(count)]
 
 
-def grow(df, depth):
-    return fit_tree(df, FEATURES, "y", fit_ordinal_codes(df, ["s"], "id"), depth, seed=42)
+def grow(df, depth, resolution=tree.RESOLUTION):
+    codes = fit_ordinal_codes(df, ["s"], "id")
+    return TreeInput.of(df, FEATURES, "y", codes, resolution).grow(depth)
 
 
 def test_with_few_distinct_values_the_tree_is_the_exact_gini_tree(spark):
@@ -44,6 +46,31 @@ def test_one_level_among_hundreds_can_be_split_off(spark):
     assert rows_of(grow(df, 2).predict(df, "p").where("p = 1"), "id") == [(201,)]
 
 
+@pytest.mark.parametrize(("levels", "positive"), [(6000, 2501), (50_000, 45_999)])
+def test_codes_are_never_merged(spark, levels, positive):
+    df = spark.range(levels).selectExpr(
+        "id", "0d AS x", "0d AS z", "string(id) AS s", f"int(id = {positive}) AS y"
+    )
+    model = grow(df, 2)
+    assert rows_of(model.predict(df, "p").where("p = 1"), "id") == [(positive,)]
+    assert rows_of(model.importances().where("importance > 0"), "feature") == [("s",)]
+
+
+def test_a_narrow_band_is_found_at_a_resolution_that_covers_it(spark):
+    df = spark.range(20_000).selectExpr(
+        "id", "double(id % 2000) AS x", "0d AS z", "'a' AS s", "int(id % 2000 = 1234) AS y"
+    )
+    found = [grow(df, 3, bins).predict(df, "p").where("p = 1").count() for bins in (128, 2000)]
+    assert found == [0, 10]
+
+
+def test_thresholds_of_numbers_do_not_depend_on_text_levels(spark, tmp_path):
+    df = frame(spark, SCHEMA, noisy_rows(3000, 10**6))
+    grow(df.withColumn("s", F.col("id").cast("string")), 1, 64).save(str(tmp_path))
+    thresholds = TreeModel.load(spark, str(tmp_path)).thresholds
+    assert thresholds == grow(df, 1, 64).thresholds and len(thresholds["x"]) == 63
+
+
 def test_the_tree_depends_neither_on_layout_nor_on_saving(spark, tmp_path):
     df = frame(
         spark, SCHEMA, noisy_rows(30_000, 10**6)

@@ -1,16 +1,18 @@
 import math
+import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from tallyard.models.tree import TreeModel
+from tallyard.models.tree import TreeInput, TreeModel
 from tallyard.plans.buildings import classifiers, jobs, queries, sql
 from tallyard.plans.buildings.classifiers import FEATURES
 from tallyard.sources.schemas import BUILDING_DAMAGE, BUILDING_STRUCTURE, ID_MAP
 from tallyard.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, frame, records, rows_of, stored
+from tests.support import assert_rows, frame, plan_of, records, rows_of, stored
 
 COLUMNS = ", ".join(FEATURES.names)
 
@@ -155,6 +157,37 @@ def test_the_comparison_counts_what_the_models_return(
     assert_rows(queries.damage_model_comparison(spark, data_dir), expected)
 
 
+def test_the_tuned_tree_has_the_best_depth_of_the_curve(spark, data_dir, duck, exact):
+    curve = sorted(rows_of(queries.damage_depth_sweep(spark, data_dir)))
+    depth, *_, accuracy = max(curve, key=lambda row: row[-1])
+    found = sorted(rows_of(queries.damage_tuned_model(spark, data_dir)))
+    assert {row[3:] for row in found} == {(depth, accuracy)}
+    buildings = duck.sql(f"SELECT {COLUMNS} FROM building_scoring ORDER BY row_no").fetchall()
+    tree = brute_force.ExactTree(exact.inputs, exact.labels, depth)
+    agrees = tree.predict(exact.encode(buildings)) == [row[2] for row in found]
+    assert agrees.mean() >= 0.85 - 6 * exact.slack
+
+
+def test_the_tree_does_in_other_districts_as_the_exact_one(spark, data_dir, duck, exact):
+    others = f"FROM ({sql.LABELLED_BUILDINGS}) WHERE district_id != 3"
+    labelled = duck.sql(f"SELECT district_id, {COLUMNS}, severe_damage {others}")
+    districts = brute_force.grouped(labelled.fetchall())
+    for district, *found in rows_of(queries.damage_model_transfer(spark, data_dir)):
+        rows = districts.pop(district)
+        labels = np.array([row.pop() for row in rows])
+        sizes = [len(rows), labels.sum(), max(labels.mean(), 1 - labels.mean())]
+        assert found[:3] == pytest.approx(sizes) and found[4] == found[3] / len(rows)
+        expected = (exact.on_all_rows.predict(exact.encode(rows)) == labels).mean()
+        assert abs(found[4] - expected) < 0.02 + 3 * exact.slack + 2 / math.sqrt(len(rows))
+    assert not districts
+
+
+def test_the_sql_shuffles_the_whole_structure_table_once(spark, data_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(queries.building_survey_sql(spark, data_dir), capsys)
+    assert len(re.findall(r"\) Exchange\nInput.*roof_type", plan)) == 1
+
+
 def small_tables(spark, folder, households, structures, grades):
     return (
         stored(frame(spark, ID_MAP, households), folder / "id_map"),
@@ -201,10 +234,20 @@ def test_the_job_scores_a_keyed_csv_file_and_stores_every_step(spark, tmp_path):
     scoring.write_text(
         ",".join([*FEATURES.names[::-1], "b_id"]) + "\n,,,,,,,,3,71\nnew,,,,,,,,97,\n"
     )
-    predictions = jobs.run_damage_model(spark, *sources, str(scoring), str(tmp_path), district=8)
-    assert rows_of(predictions) == [(1, 71, 0), (2, None, 1)]
+    with patch.object(TreeInput, "of", wraps=TreeInput.of) as preparations:
+        predictions = jobs.run_damage_model(
+            spark, *sources, str(scoring), str(tmp_path), district=8, depth=4, resolution=90
+        )
+        rescored = jobs.run_scoring(spark, f"{tmp_path}/model", str(scoring), f"{tmp_path}/again")
+    assert preparations.call_count == 1
+    assert rows_of(predictions) == rows_of(rescored) == [(1, 71, 0), (2, None, 1)]
+
+    tuned = jobs.run_tuning(spark, *sources, str(scoring), f"{tmp_path}/tuned", district=8, depth=3)
+    chosen = read_table(spark, f"{tmp_path}/tuned/validation_curve").where("is_chosen")
+    assert rows_of(tuned, "max_depth") == rows_of(chosen, "max_depth") * 2 == [(3,), (3,)]
 
     reloaded = TreeModel.load(spark, f"{tmp_path}/model")
+    assert (reloaded.tree.getMaxDepth(), len(reloaded.thresholds["age_building"])) == (4, 79)
     assert rows_of(reloaded.importances().where("importance > 0")) == [("age_building", 1.0, 9)]
     sizes = {"class_balance": 2, "plinth_boxes": 2, "roof_rates": 1, "accuracy": 4}
     sizes |= {"validation_curve": classifiers.MAX_DEPTH, "importances": 9}
