@@ -60,9 +60,14 @@ def size_zero_without_experience(applicants: DataFrame) -> DataFrame:
     return fill_where(applicants, "company_size", F.col("experience") == "0", "0", "was_filled")
 
 
+def drop_incomplete(raw: DataFrame) -> DataFrame:
+    """The applicants who have all `REQUIRED` values."""
+    return raw.where(~any_null(REQUIRED))
+
+
 def impute(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Drop incomplete applicants and fill the company type, discipline and size of the rest."""
-    complete = raw.where(~any_null(REQUIRED)).fillna({"company_type": UNKNOWN_COMPANY_TYPE})
+    complete = drop_incomplete(raw).fillna({"company_type": UNKNOWN_COMPANY_TYPE})
     counts = materialize(value_counts(complete, ["major_discipline", "company_size"]))
     return draw_company_sizes(fill_mode(complete, "major_discipline", counts), seed, counts)
 
@@ -97,27 +102,15 @@ def shortlist(cleaned: DataFrame) -> DataFrame:
     return ranked.select("position", *cleaned.columns)
 
 
-def cleaning_report(raw: DataFrame) -> DataFrame:
+def cleaning_report(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Rows and missing values per column at the stages 'raw', 'dropped' and 'imputed'."""
-    raw = raw.drop(ROW_NO)
-    by_fate = missing_counts(raw.withColumn("kept", ~any_null(REQUIRED)), ["kept"])
-    # The counts of no rows at all list the columns of an empty table.
-    totals = union_all([by_fate, missing_counts(raw.limit(0))]).groupBy("column_name")
-    totals = totals.agg(
-        F.expr("sum(row_count) AS all_rows"),
-        F.expr("sum(missing_count) AS all_missing"),
-        F.expr("sum(if(kept, row_count, 0)) AS kept_rows"),
-        F.expr("sum(if(kept, missing_count, 0)) AS kept_missing"),
+    columns = raw.drop(ROW_NO).columns
+    stages = {"raw": raw, "dropped": drop_incomplete(raw), "imputed": impute(raw, seed)}
+    counts = union_all(
+        missing_counts(rows.select(*columns)).select(F.lit(stage).alias("stage"), "*")
+        for stage, rows in stages.items()
     )
-    # A constant always fills; a mode or a draw needs one known value. That saves imputing here.
-    is_filled = """column_name = 'company_type'
-        OR column_name IN ('company_size', 'major_discipline') AND kept_missing < kept_rows"""
-    stages = f"""stack(3,
-        'raw', column_name, all_rows, all_missing,
-        'dropped', column_name, kept_rows, kept_missing,
-        'imputed', column_name, kept_rows, if({is_filled}, 0, kept_missing)
-    ) AS (stage, column_name, row_count, missing_count)"""
-    return with_null_share(totals.selectExpr(stages))
+    return with_null_share(counts.drop("position"))
 
 
 def null_audit(raw: DataFrame) -> DataFrame:

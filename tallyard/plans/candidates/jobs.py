@@ -21,6 +21,6 @@ def run_shortlist(spark: SparkSession, applicants: str, output: str, seed: int =
         spark,
         output,
         shortlist=lambda: shortlist(clean(raw, seed)),
-        cleaning_report=lambda: cleaning_report(raw),
+        cleaning_report=lambda: cleaning_report(raw, seed),
     )
     return stored["shortlist"]

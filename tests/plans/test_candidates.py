@@ -136,3 +136,15 @@ def test_the_job_goes_from_csv_to_a_table_that_knows_its_levels(spark, tmp_path)
     assert rows_of(shortlist, "position", "row_no") == [(1, 4), (2, 6), (3, 1), (4, 3)]
     assert {name: levels_of(shortlist, name) for name in ORDERED_LEVELS} == ORDERED_LEVELS
     assert read_table(spark, f"{tmp_path}/cleaning_report").count() == 42
+
+
+def test_the_report_shows_a_fill_that_did_not_happen(spark, monkeypatch):
+    raw = records(spark, CANDIDATES, APPLICANT, {}, {"major_discipline": None})
+
+    def still_missing():
+        gaps = cleaning.cleaning_report(raw).where("stage = 'imputed' AND missing_count > 0")
+        return rows_of(gaps, "column_name", "missing_count")
+
+    assert still_missing() == []
+    monkeypatch.setattr(cleaning, "fill_mode", lambda rows, *_: rows)
+    assert still_missing() == [("major_discipline", 1)]
