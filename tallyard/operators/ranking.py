@@ -61,13 +61,8 @@ def _number_all(df: DataFrame, order: Sequence[ColumnOrName], into: str) -> Data
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first `count` rows in the given order, for previews, samples and top-k reports.
-
-    Each task keeps its own first rows and one task merges them. With no more tasks than cores,
-    that merge does not grow with the table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(cores).orderBy(*order).limit(count)
+    """The first `count` rows in the given order, for previews, samples and top-k reports."""
+    return _leading(df, order, count, "_position").drop("_position")
 
 
 def slice_rows(
@@ -78,9 +73,19 @@ def slice_rows(
     data_type: str = "bigint",
 ) -> DataFrame:
     """The `count` rows that follow the first `skip` in the given order, with their position."""
-    position = F.row_number().over(Window.orderBy(*order)).cast(data_type)
-    leading = first_rows(df, order, skip + count).withColumn("position", position)
-    return leading.where(F.col("position") > skip)
+    leading = _leading(df, order, skip + count, "position").where(F.col("position") > skip)
+    return leading.withColumn("position", F.col("position").cast(data_type))
+
+
+def _leading(df: DataFrame, order: Sequence[ColumnOrName], count: int, into: str) -> DataFrame:
+    """Each task keeps its own first rows. One task merges them only if they are measured few."""
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    placed = df.sortWithinPartitions(*order).withColumn(into, place)
+    kept = measure(placed.where(F.col(into) < count).drop(into))
+    if kept.rows > GROUP_ROWS.of(df):
+        return _number_all(kept.frame, order, into).where(F.col(into) <= count)
+    first = kept.frame.orderBy(*order).limit(count)
+    return first.withColumn(into, F.row_number().over(Window.orderBy(*order)))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

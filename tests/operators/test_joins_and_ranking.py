@@ -1,10 +1,11 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyard import limits
 from tallyard.operators.columns import align_columns, drop_matching, union_all
 from tallyard.operators.joins import join_ids, join_lookup, with_group_values
-from tallyard.operators.ranking import latest_per_key, slice_rows, with_position
+from tallyard.operators.ranking import first_rows, latest_per_key, slice_rows, with_position
 from tallyard.runtime import materialize
 from tests.support import assert_rows, frame, plan_of, rows_of
 
@@ -61,6 +62,16 @@ def test_positions_run_through_partitions(spark, set_conf):
     assert with_position(df.where("v < 0"), ["v"]).count() == 0
 
 
+def test_the_first_rows_are_found_without_narrowing_the_scan(spark):
+    def with_task(batches):
+        for batch in batches:
+            yield batch.append_column("task", [TaskContext.get().partitionId()] * len(batch))
+
+    tasks = spark.range(0, 400, numPartitions=40).mapInArrow(with_task, "id bigint, task bigint")
+    assert rows_of(first_rows(tasks, [F.desc("id")], 2)) == [(398, 39), (399, 39)]
+
+
+@pytest.mark.usefixtures("both_plans")
 def test_slices_keep_their_place(spark):
     df = frame(spark, "v int", [(value,) for value in range(10)])
     assert rows_of(slice_rows(df, [F.desc("v")], 2, skip=3)) == [(5, 5), (6, 4)]
