@@ -1,9 +1,10 @@
 """Operators on a table's set of columns. None of them reads data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 
 from tallyard.functions import top_level
 from tallyard.functions.numeric import finite_or_null, nan_to_null
@@ -11,11 +12,29 @@ from tallyard.functions.numeric import finite_or_null, nan_to_null
 
 def require_columns(df: DataFrame, names: Iterable[str], source: str = "the input") -> None:
     """Fail, naming all of them, if needed columns are absent."""
-    absent = [name for name in names if name not in df.columns]
+    require_names(df.columns, names, source)
+
+
+def require_fields(found: T.StructType, needed: T.StructType, source: str) -> None:
+    """`require_columns` for two schemas, nested fields included."""
+    require_names(dict(nested_fields(found)), dict(nested_fields(needed)), source)
+
+
+def require_names(found: Collection[str], needed: Iterable[str], source: str) -> None:
+    """`require_columns` for the names that a source was found to have."""
+    absent = [name for name in needed if name not in found]
     if absent:
         raise ValueError(f"{source} lacks the columns: {', '.join(absent)}")
 
 
+def nested_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
+    """The dotted name and the type of every field at any depth."""
+    for field in schema:
+        yield prefix + field.name, field.dataType
+        if isinstance(field.dataType, T.StructType):
+            yield from nested_fields(field.dataType, f"{prefix}{field.name}.")
+
+
 def align_columns(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The keys, then the training features in their order; other columns are dropped."""
     require_columns(df, [*keys, *features], "the scoring input")

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyard.functions import top_level
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the cluster names in `spark.checkpoint.dir`.
@@ -97,6 +99,6 @@ def local_table(
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that short stages do not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -7,18 +7,31 @@ files. Nothing is ever overwritten or deleted. A folder must have one writer at
 
 import re
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from urllib.parse import quote
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-FULL, DELTA = "full", "delta"
+FULL, DELTA, PARTS = "full", "delta", "parts"
+
+# The column by which the writes to a partitioned, upserted table are split into subfolders.
+PART = "_part"
+
+
+def literal_path(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 class Commit(NamedTuple):
-    """One finished write. A `FULL` one supersedes all before it; a `DELTA` adds to them."""
+    """One finished write.
+
+    A `FULL` one supersedes all before it, one of `PARTS` does so for the partitions that it
+    holds, and a `DELTA` adds to them.
+    """
 
     number: int
     kind: str
@@ -55,23 +68,35 @@ class CommitLog:
         """All commits, oldest first."""
         if not self._files.exists(self._markers):
             return []
-        # Fetched as one string, since a long-running stream has many thousands of markers.
-        markers = self._class("FileUtil").stat2Paths(self._files.listStatus(self._markers))
-        listing = self._class("ArrayUtils", "org.apache.commons.lang3").toString(markers)
+        listing = self._paths(self._files.listStatus(self._markers))
         return sorted(map(Commit.parse, re.findall(r"/_commits/(\d+-[^/,}]+)", listing)))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(commit.label == quote(label, safe="") for commit in self.commits())
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the current content: the last full write and those after."""
-        live = []
-        for commit in self.commits():
+    def live_folders(self, parts: Collection[int] | None = None) -> list[str]:
+        """The folders that make up the current content, or that of some partitions."""
+        return sorted(folder for found in self.live_parts(parts).values() for folder in found)
+
+    def live_parts(self, parts: Collection[int] | None = None) -> dict[int | None, list[str]]:
+        """The live folders by partition; a table that has none is the one partition None."""
+        commits, held, live = self.commits(), defaultdict(list), defaultdict(list)
+        if commits and commits[-1].kind != FULL:
+            pattern = self._class("Path")(f"{literal_path(self.path)}/[0-9]*/{PART}=*")
+            listing = self._paths(self._files.globStatus(pattern))
+            for folder, part in re.findall(rf"/([^/]+)/{PART}=(-?\d+)[,}}]", listing):
+                held[folder].append(int(part))
+        for commit in commits:
             if commit.kind == FULL:
                 live.clear()
-            live.append(f"{self.path}/{commit.folder}")
-        return live
+            if not held:
+                live[None].append(f"{self.path}/{commit.folder}")
+            for part in held.get(commit.folder, ()):
+                if parts is None or part in parts:
+                    earlier = [] if commit.kind == PARTS else live[part]
+                    live[part] = [*earlier, f"{self.path}/{commit.folder}/{PART}={part}"]
+        return dict(live)
 
     def commit(self, write: Callable[[str, int], None], kind: str, label: str = "") -> str:
         """Call `write` with a new folder and its commit number, then publish and return it."""
@@ -82,5 +107,21 @@ class CommitLog:
         self._files.createNewFile(self._class("Path")(self._markers, commit.name))
         return folder
 
+    def move(self, pattern: str, target: str) -> bool:
+        """Rename the first match of a glob pattern on this file system, if there is one."""
+        matches = self._files.globStatus(self._class("Path")(pattern))
+        if not matches:
+            return False
+        destination = self._class("Path")(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(matches[0].getPath(), destination):
+            raise OSError(f"could not move {pattern} to {target}")
+        return True
+
+    def _paths(self, statuses: JavaObject) -> str:
+        """Fetched as one string, since a long-running stream has many thousands."""
+        paths = self._class("FileUtil").stat2Paths(statuses)
+        return self._class("ArrayUtils", "org.apache.commons.lang3").toString(paths)
+
     def _class(self, name: str, package: str = "org.apache.hadoop.fs") -> JavaClass:
         return getattr(self._java, f"{package}.{name}")

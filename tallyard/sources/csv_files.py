@@ -6,6 +6,7 @@ each file to its own header instead, in the same few scans however many layouts
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,8 @@ from tallyard.functions.text import (
     parse_integer,
 )
 from tallyard.operators.joins import join_lookup
-from tallyard.operators.ranking import with_position
-from tallyard.runtime import Measured, materialize, measure
-from tallyard.sources.lines import scan_order, with_verdict
+from tallyard.runtime import Measured, measure
+from tallyard.sources.lines import number_in_file_order, store_parsed, with_verdict
 from tallyard.sources.schemas import HEADER_ALIASES, ROW_NO
 
 # A field and its closing comma; the group is the field without its enclosing quotes. The
@@ -62,8 +62,7 @@ def read_csv(
     names = {HEADER_ALIASES.get(header, header): header for header in raw.columns}
     columns = [missing_to_null(top_level(header)).alias(name) for name, header in names.items()]
     if schema is not None and ROW_NO in schema.names and ROW_NO not in names:
-        ordered = materialize(raw.select(*columns, scan_order().alias("_order")))
-        text = with_position(ordered, ["_order"], into=ROW_NO).drop("_order")
+        text = number_in_file_order(raw, columns)
     else:
         text = raw.select(*columns)
     if schema is None:
@@ -80,50 +79,37 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Fields bind by header name: absent columns are null and unknown ones are ignored. `reason`
     says why a line is unusable, and is null for the others.
     """
-    header = F.transform("_header", lambda name: replace_values(name, HEADER_ALIASES))
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position(header, name) - 1)
-    layouts = _headers(lines).select(
-        "file_name",
-        "_header_text",
-        F.size("_header").alias("_width"),
-        places.cast("array<int>").alias("_places"),
-    )
-    texts, typed = {}, {}
-    reason = F.when(F.size("_fields") != F.col("_width"), "wrong number of fields")
-    for index, field in enumerate(schema):
-        name, text = field.name, F.col(f"_text{index}")
-        texts[f"_text{index}"] = F.expr(f"get(_fields, get(_places, {index}))")
-        if field.dataType == T.StringType():
-            typed[name] = F.when(text != "", _unescaped(text))
-        else:
-            typed[name] = _NUMBER_PARSERS[field.dataType](text)
-            reason = reason.when((text != "") & F.isnull(name), f"{name} is not a number")
-    bound = _data_lines(lines, measure(layouts)).withColumns(texts)
-    parsed = with_verdict(bound.withColumns(typed), reason)
+    parsed = _without_headers(_bind(lines, schema))
     return parsed.select("file_name", *schema.names, "reason", "line_text")
 
 
+def store_csv_lines(lines: DataFrame, schema: T.StructType, output: str, table: str) -> DataFrame:
+    """Store the result of `parse_csv_lines` as `table` and `quarantine`, in two scans of text."""
+    held = F.isnotnull("_header_of"), _repeated_headers
+    return store_parsed(_bind(lines, schema), output, table, ["source_file", *schema.names], held)
+
+
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type of its values, its rows and missing values.
 
     Lines whose field count differs from the header's are not counted.
     """
     headers = measure(_headers(lines))
-    field_count = F.size("_header")
+    unnamed, field_count = headers.frame.drop("file_name"), F.size("_header")
     counted = F.when(F.size("_fields") == field_count, F.col("_fields"))
     values = (
-        _data_lines(lines, headers)
-        .select("file_name", F.posexplode(counted).alias("_index", "_field"))
+        _without_headers(_split_lines(lines, replace(headers, frame=unnamed)))
+        .select("_file", F.posexplode(counted).alias("_index", "_field"))
         .withColumn("_value", F.nullif("_field", F.lit("")))
-        .groupBy("file_name", "_index")
+        .groupBy("_file", "_index")
         .agg(
             F.max(_type_rank(F.col("_value"))).alias("_rank"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("_value")).alias("missing_count"),
         )
     )
-    fields = headers.frame.select("file_name", F.posexplode("_header").alias("_index", "_name"))
-    return fields.join(values, ["file_name", "_index"], "left").select(
+    fields = headers.frame.select("*", F.posexplode("_header").alias("_index", "_name"))
+    return fields.join(values, ["_file", "_index"], "left").select(
         "file_name",
         F.expr("_index + 1 AS position"),
         F.col("_name").alias("column_name"),
@@ -132,6 +118,31 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _bind(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """All non-empty lines, headers included, parsed by their file's header."""
+    header = F.transform("_header", lambda name: replace_values(name, HEADER_ALIASES))
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position(header, name) - 1)
+    layouts = _headers(lines).select(
+        "_file",
+        "_header_text",
+        F.size("_header").alias("_width"),
+        places.cast("array<int>").alias("_places"),
+    )
+    texts, typed = {}, {}
+    reason = F.when(F.size("_fields") != F.col("_width"), "wrong number of fields")
+    for index, field in enumerate(schema):
+        name, text = field.name, F.col(f"_text{index}")
+        texts[f"_text{index}"] = F.expr(f"get(_fields, get(_places, {index}))")
+        if field.dataType == T.StringType():
+            typed[name] = F.when(text != "", _unescaped(text))
+        else:
+            typed[name] = _NUMBER_PARSERS[field.dataType](text)
+            reason = reason.when((text != "") & F.isnull(name), f"{name} is not a number")
+    bound = _split_lines(lines, measure(layouts)).withColumns(texts)
+    parsed = with_verdict(bound.withColumns(typed), reason)
+    return parsed.select("file_name", *schema.names, "reason", "line_text", "_header_of")
+
+
 def _cast(text: Column, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         # Tools that hold an integer column with gaps as floats write its values like 12.0.
@@ -157,32 +168,46 @@ def _type_name(rank: Column) -> Column:
     return F.coalesce(F.get(F.lit(_INFERRED_TYPES), rank), F.lit("string"))
 
 
+def _non_empty(lines: DataFrame) -> DataFrame:
+    """The non-empty lines with `_file`, which tells same-named files in two folders apart."""
+    identity = [name for name in ("file_path", "file_name") if name in lines.columns]
+    return lines.where("line_text != ''").withColumn("_file", F.concat_ws("\n", *identity))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first non-empty line, as `_header_text` and as the names in `_header`."""
     return (
-        lines.where("line_text != ''")
-        .groupBy("file_name")
+        _non_empty(lines)
+        .groupBy("_file", "file_name")
         .agg(F.min_by("line_text", "line_no").alias("_header_text"))
         .withColumn("_header", F.transform(_split("_header_text", _FIELD), _unescaped))
     )
 
 
-def _data_lines(lines: DataFrame, headers: Measured) -> DataFrame:
-    """The non-empty lines after each header, with the columns of `headers` and their `_fields`.
+def _split_lines(lines: DataFrame, headers: Measured) -> DataFrame:
+    """The non-empty lines with the columns of `headers` and their `_fields`.
 
-    `line_no` need not be the same in two scans, so the header is recognised by its text. Where
-    that text occurs again in mid-file, all copies but one are data lines.
+    `line_no` need not be the same in two scans, so a header is recognised by its text. Lines
+    with that text name their file in `_header_of`.
     """
-    headed = join_lookup(lines.drop("line_no").where("line_text != ''"), headers, ["file_name"])
-    repeats = (
-        headed.where("line_text = _header_text")
-        .groupBy(*headed.columns)
+    headed = join_lookup(_non_empty(lines.drop("line_no")), headers, ["_file"])
+    header_of = F.expr("if(line_text = _header_text, _file, NULL)")
+    return headed.withColumns({"_fields": _split("line_text", _VALUE), "_header_of": header_of})
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    is_data = F.isnull("_header_of")
+    return lines.where(is_data).unionByName(_repeated_headers(lines.where(~is_data)))
+
+
+def _repeated_headers(headers: DataFrame) -> DataFrame:
+    """Where a header's text occurs again in mid-file, all copies but one are data lines."""
+    return (
+        headers.groupBy(*headers.columns)
         .agg(F.expr("count(*) - 1 AS _repeats"))
         .where("_repeats > 0")
         .withColumn("_left", F.expr(f"explode(sequence(_repeats, 1, -{_COPIES_PER_ROW}))"))
-        .repartition("file_name", "_left")
+        .repartition("_header_of", "_left")
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_ROW})))"))
-        .select(*headed.columns)
+        .select(*headers.columns)
     )
-    data = headed.where("line_text != _header_text").unionByName(repeats)
-    return data.withColumn("_fields", _split("line_text", _VALUE))

@@ -5,14 +5,15 @@ say which field failed. Here it does the parsing, and only a field that is in do
 is read again as a variant to learn its JSON type.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyard.sources.lines import with_verdict
-from tallyard.sources.schemas import TEXT, TIME, struct
+from tallyard.operators.columns import nested_fields, require_names
+from tallyard.sources.lines import number_in_file_order, with_verdict
+from tallyard.sources.schemas import ROW_NO, TEXT, TIME, struct
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -35,6 +36,27 @@ _JSON_TYPES = {
 }
 
 
+def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read JSON lines; a declared field that no line has, not even as null, is an error.
+
+    If the schema has `row_no` and the lines do not, rows are numbered in file order.
+    """
+    rows = spark.read.json(path, schema, mode="FAILFAST")
+    if schema is None:
+        return rows
+    names = list(dict(nested_fields(schema)))
+    lines = spark.read.text(path).select(F.try_parse_json("value").alias("line"))
+    keyed = (F.isnotnull(F.try_variant_get("line", f"$.{name}", "variant")) for name in names)
+    parsed, *present = lines.agg(F.count("line"), *map(F.bool_or, keyed)).first()
+    found = [name for name, is_present in zip(names, present, strict=True) if is_present]
+    if not parsed:
+        return rows
+    require_names([*found, ROW_NO], names, path)
+    if ROW_NO in names and ROW_NO not in found:
+        return number_in_file_order(rows, [name for name in rows.columns if name != ROW_NO])
+    return rows
+
+
 def parse_json_lines(
     lines: DataFrame, schema: T.StructType, required: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,7 +76,7 @@ def parse_json_lines(
 
     is_whole = F.expr("get(_read.items, 1)._checksum").eqNullSafe(checksum)
     reason = F.when(~(is_whole & F.col("line_text").rlike(r"^\s*\{")), "not a JSON object")
-    for name, data_type in _nested_fields(schema):
+    for name, data_type in nested_fields(schema):
         if data_type == TIME:
             is_unreal = F.isnull(name) & F.isnotnull(_value(name))
             reason = reason.when(is_unreal, f"{name} is not a UTC time")
@@ -65,14 +87,7 @@ def parse_json_lines(
     reason = reason.when(F.isnotnull("_read.corrupt"), "a field has the wrong type")
 
     columns = {f.name: (_utc_time if f.dataType == TIME else _value)(f.name) for f in schema}
-    return with_verdict(read.withColumns(columns), reason).drop("_read")
-
-
-def _nested_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
-    for field in schema:
-        yield prefix + field.name, field.dataType
-        if isinstance(field.dataType, T.StructType):
-            yield from _nested_fields(field.dataType, f"{prefix}{field.name}.")
+    return with_verdict(read.withColumns(columns), reason).drop("_read", "file_path")
 
 
 def _value(name: str) -> Column:

@@ -4,10 +4,16 @@ A file is either a plain file in the folder or, when it is too large for one wri
 `file_name=NAME` of parts in name order, which is what `partitionBy("file_name")` writes.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.sources.schemas import TEXT, struct
+from tallyard.functions import ColumnOrName
+from tallyard.operators.ranking import with_position
+from tallyard.runtime import materialize
+from tallyard.sources.schemas import ROW_NO, TEXT, struct
+from tallyard.sources.store import SplitWrite
 
 QUARANTINED_LINES = struct(file_name=TEXT, line_text=TEXT, reason=TEXT)
 
@@ -15,15 +21,19 @@ _PARTS_FOLDER = "/file_name="
 
 
 def read_lines(spark: SparkSession, folder: str, files: Column | None = None) -> DataFrame:
-    """The `file_name`, `line_no` and `line_text` of the lines in a folder.
+    """The `file_name`, `file_path`, `line_no` and `line_text` of the lines in a folder.
 
     `files` is a condition on `file_name`; other files are not opened. Large files are read by
-    many tasks, so `line_no` is no count: it only orders a file's lines within one scan.
+    many tasks, so `line_no` is no count: it only orders a file's lines within one scan. Name and
+    path together identify a file; for one in parts, the path is that of the folder around it.
     """
     lines = spark.read.text(folder, lineSep="\n").withColumns(_line_columns())
     if files is not None:
         lines = lines.where(files)
-    return lines.select("file_name", scan_order().alias("line_no"), "line_text")
+    whole_file = F.substring_index("_metadata.file_path", _PARTS_FOLDER, 1)
+    return lines.select(
+        "file_name", whole_file.alias("file_path"), scan_order().alias("line_no"), "line_text"
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
@@ -36,12 +46,43 @@ def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFra
 def scan_order() -> Column:
     """A value that sorts the rows of a file scan by file, and then as they lie in it."""
     return F.struct(
-        "_metadata.file_name",
+        "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def number_in_file_order(scan: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
+    """Some columns of a file scan, and a `row_no` that counts through the files by path."""
+    ordered = materialize(scan.select(*columns, scan_order().alias("_order")))
+    return with_position(ordered, ["_order"], into=ROW_NO).drop("_order")
+
+
+def store_parsed(
+    parsed: DataFrame,
+    output: str,
+    table: str,
+    columns: Sequence[str],
+    held: tuple[Column, Callable[[DataFrame], DataFrame]] | None = None,
+) -> DataFrame:
+    """Store `columns` of the accepted lines as `table`, and the others as `quarantine`.
+
+    Lines are parsed and written once. `held` is a condition on lines that need a second look,
+    and a function from all of them to those that count. Returns the stored `table`.
+    """
+    split = SplitWrite(parsed.sparkSession, output)
+    verdict = F.when(F.isnull("reason"), table).otherwise("quarantine")
+    rows = parsed.withColumn("source_file", F.col("file_name"))
+    if held is None:
+        split.add(rows, verdict)
+    else:
+        is_held, settle = held
+        split.add(rows, F.when(is_held, "held").otherwise(verdict))
+        split.add(settle(split.read("held", rows.schema)), verdict)
+    split.publish("quarantine", QUARANTINED_LINES)
+    return split.publish(table, rows.select(*columns).schema)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed rows among parsed lines, with their file's name as `source_file`."""
     rows = parsed.where(F.isnull("reason")).drop("line_text", "reason")

@@ -4,18 +4,20 @@ Appends and upserts carry a label, such as a delivery's name or a stream's batch
 label that is already in the table is skipped, so a run can always be repeated.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.functions import top_level
 from tallyard.operators.ranking import latest_per_key
 from tallyard.runtime import local_table, run_together
-from tallyard.sources.commits import DELTA, FULL, CommitLog
+from tallyard.sources.commits import DELTA, FULL, PART, PARTS, CommitLog, literal_path
 
-# An upserted table is rewritten as one write once it consists of this many.
+# A partition of an upserted table is rewritten as one write once it consists of this many.
 COMPACT_AT = 32
 
 
@@ -24,6 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
     def write(folder: str, number: int) -> None:
         df.write.parquet(folder, partitionBy=list(partition_by) or None)
+        if partition_by:
+            _keep_schema(df.sparkSession, folder, df.schema)
 
     folder = CommitLog(df.sparkSession, path).commit(write, FULL)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -41,6 +45,36 @@ def write_tables(
     return dict(zip(tables, run_together(spark, *map(writer, tables)), strict=True))
 
 
+class SplitWrite:
+    """Rows that are computed and written once, and then published as several tables."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark, self.output = spark, output
+        self._staged = f"{output}/_staged/{uuid.uuid4().hex}"
+
+    def add(self, rows: DataFrame, table: Column) -> None:
+        """Write each row into the part that `table` names for it."""
+        rows.withColumn("_table", table).write.parquet(self._staged, "append", "_table")
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """The rows of one part so far."""
+        reader = self.spark.read.schema(T.StructType([*schema]).add("_table", "string"))
+        return reader.parquet(self._staged).where(F.col("_table") == table).drop("_table")
+
+    def publish(self, table: str, schema: T.StructType) -> DataFrame:
+        """Let one part's files, with the columns of `schema`, replace the table of its name."""
+        log, staged = CommitLog(self.spark, f"{self.output}/{table}"), literal_path(self._staged)
+
+        def write(folder: str, number: int) -> None:
+            local_table(self.spark, [], schema).write.parquet(f"{self._staged}/_{table}")
+            has_rows = log.move(f"{staged}/_table={table}", folder)
+            # Parquet readers take a folder's schema from its summary file, if it has one.
+            name = "_common_metadata" if has_rows else "empty.parquet"
+            log.move(f"{staged}/_{table}/part-*", f"{folder}/{name}")
+
+        return self.spark.read.schema(schema).parquet(log.commit(write, FULL))
+
+
 class AppendTable:
     """A table that grows by labelled batches."""
 
@@ -54,9 +88,10 @@ class AppendTable:
             writer = rows.select(*self.schema.names).write
             self.log.commit(lambda folder, _: writer.parquet(folder), DELTA, label)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        folders = self.log.live_folders()
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows of all batches, or of those with these labels."""
+        chosen = (c for c in self.log.commits() if labels is None or unquote(c.label) in labels)
+        folders = [f"{self.log.path}/{commit.folder}" for commit in chosen]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -65,8 +100,10 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Reading keeps
-    each key's row with the greatest `version` columns and, among those, the one written last.
+    An upsert writes only its own rows. Reading keeps each key's row with the greatest `version`
+    columns and, among those, the one written last. `partition` is an integer that follows from
+    the keys; a partition can be read alone, and is compacted only by upserts that touch it.
+    Without one, every `COMPACT_AT`-th upsert rewrites the whole table, which suits small ones.
     """
 
     def __init__(
@@ -76,8 +113,9 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        partition: Column | None = None,
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema, self.partition = spark, schema, partition
         self.log = CommitLog(spark, path)
         self._rule = {"keys": list(keys), "order": [*version, "_commit"]}
 
@@ -86,23 +124,36 @@ class KeyedTable:
         if self.log.has(label):
             return
         self._write(rows, DELTA, label)
-        if len(self.log.live_folders()) >= COMPACT_AT:
-            self._write(self.read(), FULL)
+        due = {part for part, found in self.log.live_parts().items() if len(found) >= COMPACT_AT}
+        if due:
+            self._write(self.read(parts=due), FULL if None in due else PARTS)
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `only` may pick keys, with all their versions, before comparing."""
-        folders = self.log.live_folders()
-        if not folders:
+    def read(
+        self,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        parts: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows of all or some partitions.
+
+        `only` may pick keys, with all their versions, before they are compared.
+        """
+        live = self.log.live_parts(parts).values()
+        if not live:
             return local_table(self.spark, [], self.schema)
         commit = T.StructField("_commit", T.IntegerType(), metadata=self._rule)
         reader = self.spark.read.schema(T.StructType([*self.schema, commit]))
-        stored = only(reader.parquet(*folders))
-        return current_rows(stored) if len(folders) > 1 else stored.drop("_commit")
+        stored = only(reader.parquet(*(folder for found in live for folder in found)))
+        return current_rows(stored) if max(map(len, live)) > 1 else stored.drop("_commit")
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
         def write(folder: str, number: int) -> None:
             commit = F.lit(number).alias("_commit", metadata=self._rule)
-            rows.select(*self.schema.names, commit).write.parquet(folder)
+            numbered = rows.select(*self.schema.names, commit)
+            if self.partition is None:
+                numbered.write.parquet(folder)
+            else:
+                numbered.withColumn(PART, self.partition).write.parquet(folder, partitionBy=PART)
+                _keep_schema(self.spark, folder, numbered.schema)
 
         self.log.commit(write, kind, label)
 
@@ -113,3 +164,9 @@ def current_rows(stored: DataFrame) -> DataFrame:
         return stored
     rule = stored.schema["_commit"].metadata
     return latest_per_key(stored, rule["keys"], rule["order"]).drop("_commit")
+
+
+def _keep_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Without rows, a partitioned write leaves no file that would tell readers the schema."""
+    if not spark.read.schema(schema).parquet(folder).inputFiles():
+        local_table(spark, [], schema).write.parquet(folder, mode="append")

@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.functions.clock import to_utc_time
-from tallyard.operators.columns import require_columns
+from tallyard.operators.columns import require_columns, require_fields
 from tallyard.runtime import run_together
 from tallyard.sources.commits import CommitLog
 from tallyard.sources.csv_files import read_csv
+from tallyard.sources.json_files import read_json
 from tallyard.sources.schemas import INPUTS, TIME
 from tallyard.sources.store import current_rows
 
-CATALOG_PREFIX = "table:"
+CATALOG_PREFIX, MULTILINE_PREFIX = "table:", "multiline:"
 
 
 def read_table(spark: SparkSession, source: str, schema: T.StructType | None = None) -> DataFrame:
     """Read `source`; with a schema, fail if it lacks a column and return just those, in order.
 
     A source is `table:NAME` in the catalog, headed `.csv` files, `.json` or `.jsonl` lines, a
-    table that this library stored, or any other Parquet path.
+    table that this library stored, or any other Parquet path. `multiline:PATH` is CSV whose quoted
+    fields may hold line breaks; each such file is read by a single task.
     """
     suffix = source.lower().removesuffix(".gz").rpartition(".")[2]
     if source.startswith(CATALOG_PREFIX):
         df = spark.read.table(source.removeprefix(CATALOG_PREFIX))
+    elif source.startswith(MULTILINE_PREFIX):
+        df = read_csv(spark, source.removeprefix(MULTILINE_PREFIX), schema, multiline=True)
     elif suffix == "csv":
         df = read_csv(spark, source, schema)
     elif suffix in ("json", "jsonl"):
-        df = spark.read.json(source, schema, mode="FAILFAST")
+        df = read_json(spark, source, schema)
     else:
         stored = [] if suffix == "parquet" else CommitLog(spark, source).live_folders()
         df = current_rows(spark.read.parquet(*stored)) if stored else spark.read.parquet(source)
@@ -70,7 +74,7 @@ def read_sql(
 def _conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     if df.schema == schema:
         return df
-    require_columns(df, schema.names, source)
+    require_fields(df.schema, schema, source)
     found = {field.name: field.dataType for field in df.schema}
     converted, has_other_structs = {}, False
     for field in schema:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyard.sources import store
 from tallyard.sources.schemas import INT, TEXT, struct
@@ -53,3 +54,24 @@ def test_upserts_keep_the_greatest_version_and_then_the_last(
     assert_rows(table.read(), expected)
     assert_rows(read_table(spark, str(tmp_path)), expected)
     assert len(table.log.live_folders()) < compact_at
+
+
+def test_an_empty_partitioned_table_can_be_read_back(spark, tmp_path):
+    store.write_table(notes(spark), str(tmp_path), ["k"])
+    assert read_table(spark, str(tmp_path), NOTES).collect() == []
+
+
+def test_only_the_partitions_that_are_written_to_get_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AT", 3)
+    table = store.KeyedTable(spark, str(tmp_path), NOTES, ["k"], partition=-F.length("k"))
+    table.upsert(notes(spark), "nothing")
+    assert read_table(spark, str(tmp_path)).collect() == []
+    table.upsert(notes(spark, ("a", 0, "x"), ("b", 0, "x"), ("old", 0, "x")), "first")
+    untouched = table.log.live_folders([-3])
+    with stop_before_publishing(tmp_path.name), pytest.raises(Stopped):
+        table.upsert(notes(spark, ("old", 9, "lost")), "stopped")
+    for version in (1, 2, 3):
+        table.upsert(notes(spark, ("a", version, "y")), f"update {version}")
+    assert table.log.live_folders([-3]) == untouched and len(table.log.live_folders([-1])) == 2
+    assert_rows(table.read(parts=[-1]), [("a", 3, "y"), ("b", 0, "x")])
+    assert_rows(read_table(spark, str(tmp_path)), [("a", 3, "y"), ("b", 0, "x"), ("old", 0, "x")])

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import NumberFormatException
 
 from tallyard.operators.profile import profile_columns
-from tallyard.sources.csv_files import read_csv
 from tallyard.sources.schemas import DOUBLE, LONG, SENSOR_METADATA, TEXT, TIME, struct
 from tallyard.sources.tables import read_sql, read_table
 from tests.support import frame, rows_of, stored
@@ -32,7 +31,7 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
 
 
 def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
-    notes = read_csv(spark, csv_file(tmp_path, 'id,note\n1,"a\nb"\n'), multiline=True)
+    notes = read_table(spark, "multiline:" + csv_file(tmp_path, 'id,note\n1,"a\nb"\n'))
     assert rows_of(notes) == [(1, "a\nb")]
 
 
@@ -53,6 +52,23 @@ def test_absent_columns_are_named(spark, tmp_path):
             read_table(spark, source, HOMES)
 
 
+def test_json_needs_every_column_on_some_line(spark, tmp_path):
+    path = tmp_path / "homes.jsonl"
+    path.write_text('{"area": 5}\n{"AREA": 6}\n')
+    with pytest.raises(ValueError, match="lacks the columns: lat_lon$"):
+        read_table(spark, str(path), HOMES)
+    path.write_text('{"area": 5}\n\n{"lat_lon": null}\n')
+    assert rows_of(read_table(spark, str(path), HOMES)) == [(1, None, 5.0), (2, None, None)]
+
+
+def test_absent_nested_fields_are_named(spark, tmp_path):
+    documents = spark.sql("SELECT named_struct('measurement', 'P2') metadata")
+    documents.write.json(f"{tmp_path}/d.jsonl")
+    for source in (f"{tmp_path}/d.jsonl", stored(documents, tmp_path / "d")):
+        with pytest.raises(ValueError, match="lacks the columns: metadata.site"):
+            read_table(spark, source, struct(metadata=SENSOR_METADATA))
+
+
 def test_nested_fields_are_matched_by_name_in_every_source(spark, tmp_path):
     documents = spark.sql("SELECT named_struct('measurement', 'P2', 'x', 0, 'site', 11) metadata")
     documents.createOrReplaceTempView("nested_documents")

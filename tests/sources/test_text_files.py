@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.runtime import materialize
-from tallyard.sources.csv_files import infer_file_schemas, parse_csv_lines
+from tallyard.sources.csv_files import infer_file_schemas, parse_csv_lines, store_csv_lines
 from tallyard.sources.json_files import parse_json_lines
 from tallyard.sources.lines import accepted, read_lines, rejected
 from tallyard.sources.schemas import DOUBLE, SENSOR_EXPORT, TEXT, TEXT_LINES, struct
+from tallyard.sources.tables import read_table
 from tests.support import assert_rows, frame, rows_of
 
 ADS = struct(note=TEXT, lat_lon=TEXT, price=DOUBLE)
@@ -112,6 +113,29 @@ def test_files_on_disk_keep_name_and_order_when_they_are_split(spark, set_conf,
     assert rows_of(totals) == [("a b+c%é.csv", 3000), ("packed.csv.gz", 1)]
 
 
+def test_same_named_files_keep_their_own_headers_and_are_scanned_twice(spark, tmp_path):
+    # The broken lines are made up for the test.
+    files = {"a": "note,price\n3,200\nnote,price\n", "b": "price,note\n200,3\n1\n"}
+    for folder, text in files.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "ads.csv").write_text(text)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_lines(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    lines = read_lines(spark, f"{tmp_path}/in/*")
+    store_csv_lines(lines.mapInArrow(count_lines, lines.schema), ADS, f"{tmp_path}/out", "ads")
+    assert scanned.value == 2 * 6
+    assert rows_of(read_table(spark, f"{tmp_path}/out/ads")) == [("ads.csv", "3", None, 200.0)] * 2
+    assert rows_of(read_table(spark, f"{tmp_path}/out/quarantine")) == [
+        ("ads.csv", "1", "wrong number of fields"),
+        ("ads.csv", "note,price", "price is not a number"),
+    ]
+
+
 def document(**changes):
     return json.dumps({"_id": "d", "timestamp": "2024-03-10T02:30:00Z", **changes})
 
