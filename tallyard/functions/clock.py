@@ -45,3 +45,13 @@ def local_step_start(utc: ColumnOrName, zone: str, step_seconds: int) -> Column:
     """
     shifted = F.from_utc_timestamp(F.timestamp_seconds(_epoch_seconds(utc)), zone)
     return from_tick(F.floor(F.unix_seconds(shifted) / step_seconds), step_seconds)
+
+
+def utc_step_start(utc: ColumnOrName, zone: str, step_seconds: int) -> Column:
+    """When in UTC the clocks of `zone` last showed the start of a step of an hour or less.
+
+    Unlike times on those clocks, these neither skip nor repeat when the clocks change.
+    """
+    seconds = _epoch_seconds(utc)
+    local = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+    return from_tick(seconds - F.pmod(local, step_seconds), 1)

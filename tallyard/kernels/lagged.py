@@ -35,16 +35,18 @@ def least_squares(rows: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=_RANK_TOLERANCE)[0]
 
 
-def fit_orders(factor: np.ndarray, opening: np.ndarray, orders: Sequence[int]) -> list[np.ndarray]:
-    """The coefficients of each order, up to the factor's own.
+def rows_of_order(factor: np.ndarray, opening: np.ndarray, order: int) -> np.ndarray:
+    """Rows that stand for a factor's regression at an order up to its own.
 
     A lower order can also fit some of the series' `opening` values, which the factor lacks.
     """
+    return np.vstack([factor[:, [*range(order + 1), -1]], regression_rows(opening, 0, order)])
+
+
+def fit_orders(factor: np.ndarray, opening: np.ndarray, orders: Sequence[int]) -> list[np.ndarray]:
+    """The coefficients of each order, up to the factor's own."""
     solve = _unique_solution if _is_well_conditioned(factor) else least_squares
-    return [
-        solve(np.vstack([factor[:, [*range(order + 1), -1]], regression_rows(opening, 0, order)]))
-        for order in orders
-    ]
+    return [solve(rows_of_order(factor, opening, order)) for order in orders]
 
 
 def fitted_values(values: np.ndarray, lead: int, coefficients: np.ndarray) -> np.ndarray:
@@ -117,3 +119,28 @@ def _refit_batch(factor: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.array(
         [row[:-1] @ least_squares(np.vstack([factor, rows[:i]])) for i, row in enumerate(rows)]
     )
+
+
+def summarise_stretch(ticks: np.ndarray, values: np.ndarray, order: int) -> list[np.ndarray]:
+    """The factor, opening and closing values of ascending observations, gaps carried forward."""
+    filled = np.repeat(values, np.diff(ticks, append=ticks[-1] + 1))
+    factor = merge_factors(regression_rows(filled, 0, order))
+    return [factor.ravel(), filled[:order], filled[-order:]]
+
+
+def forecast_after_stretches(
+    firsts: np.ndarray, lasts: np.ndarray, summaries: np.ndarray, order: int
+) -> float:
+    """The next value of a series, by a fit on all of it, from its stretches' summaries alone."""
+    factor, recent = np.zeros((order + 2, order + 2)), np.empty(0)
+    gaps = [0, *(firsts[1:] - lasts[:-1] - 1)]
+    for gap, (own, opening, closing) in zip(gaps, summaries, strict=True):
+        carried = np.repeat(recent[-1:], min(gap, order))
+        seam = regression_rows(np.concatenate([recent, carried, opening]), len(recent), order)
+        factor = merge_factors(factor, seam, own.reshape(order + 2, -1))
+        if gap > order:
+            # The rest of a long gap is one flat row, many times over.
+            flat = np.r_[1.0, np.repeat(recent[-1], order + 1)]
+            factor = merge_factors(factor, np.sqrt(gap - order) * flat[None])
+        recent = np.concatenate([recent, carried, closing])[-order:]
+    return float(least_squares(factor) @ np.r_[1.0, np.pad(recent[::-1], (0, order - len(recent)))])

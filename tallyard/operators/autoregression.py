@@ -22,12 +22,15 @@ from tallyard.kernels.lagged import (
     expanding_forecasts,
     fit_orders,
     fitted_values,
+    forecast_after_stretches,
     merge_factors,
     regression_rows,
+    rows_of_order,
+    summarise_stretch,
 )
 from tallyard.operators.blocks import SeriesBlocks, array_udf
-from tallyard.operators.joins import join_groups
-from tallyard.operators.series import training_steps
+from tallyard.operators.joins import join_groups, with_group_values
+from tallyard.operators.series import SeriesLayout, training_steps
 
 # Errors this close to the smallest count as a tie, which the lowest order wins.
 ORDER_TIE = 1e-9
@@ -101,7 +104,11 @@ def residuals(blocks: SeriesBlocks, models: DataFrame) -> DataFrame:
 
 
 def forecast_next(blocks: SeriesBlocks, models: DataFrame) -> DataFrame:
-    """Each series' `forecast` for the step after its end, from a model table; nothing is fitted."""
+    """Each series' `forecast` for the step after its end, from a model table; nothing is fitted.
+
+    A model of a higher order than the blocks reach back is an error. A series that is shorter
+    than its model's order has a null forecast.
+    """
     layout = blocks.layout
     recent = F.slice(F.reverse(layout.value), 1, blocks.reach)
     ends = blocks.frame.where(F.col("_block") == blocks.last_block()).select(
@@ -113,34 +120,44 @@ def forecast_next(blocks: SeriesBlocks, models: DataFrame) -> DataFrame:
     )
     weights = models.select(F.struct(*layout.keys).alias("_series"), "coefficients")
     terms = F.transform("coefficients", lambda weight, lag: weight * F.get("_inputs", lag))
-    forecast = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    too_deep = F.raise_error(f"the blocks look back {blocks.reach} steps, but a model needs more")
+    forecast = F.when(F.size("coefficients") > blocks.reach + 1, too_deep).otherwise(
+        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    )
     return ends.join(weights, "_series").select(
         *layout.keys, "length", layout.time, forecast.alias("forecast")
     )
 
 
-def walk_forward(blocks: SeriesBlocks, order: int, train_share: float) -> DataFrame:
+def walk_forward(blocks: SeriesBlocks, order: int | DataFrame, train_share: float) -> DataFrame:
     """For every test step: its `actual` value and the one `predicted` by a fit on all before it.
 
+    `order` holds for all series, or is a table of each one's `ar_order` within the blocks' reach.
     The history grows by actual values, so the refits do not depend on one another.
     """
-    layout = blocks.layout
-
-    def backtest(values: np.ndarray, lead: int, first: int, before: np.ndarray) -> np.ndarray:
-        history = merge_factors(
-            before.reshape(order + 2, -1), regression_rows(values[:first], lead, order)
-        )
-        return expanding_forecasts(history, regression_rows(values, first, order))
-
-    cut = training_steps(train_share)
-    has_tests = (cut > order) & ((F.col("_block") + 1) * blocks.size > cut)
-    earlier = _earlier_factors(blocks, order).where(has_tests)
+    layout, cut = blocks.layout, training_steps(train_share)
+    has_tests = (F.col("_block") + 1) * blocks.size > cut
+    if isinstance(order, int):
+        highest, ordered = order, blocks.frame.withColumn("ar_order", F.lit(order))
+    else:
+        chosen = order.select(*layout.keys, "ar_order")
+        highest, ordered = blocks.reach, with_group_values(blocks.frame, chosen, layout.keys)
+
+    def backtest(values: np.ndarray, lead: int, first: int, before: list, lags: int) -> np.ndarray:
+        if lags > highest:
+            raise ValueError(f"the blocks look back {highest} steps, but {lags} are needed")
+        earlier = rows_of_order(before[0].reshape(highest + 2, -1), before[1], lags)
+        history = merge_factors(earlier, regression_rows(values[:first], lead, lags))
+        return expanding_forecasts(history, regression_rows(values, first, lags))
+
+    earlier = _earlier_factors(blocks, highest).where(has_tests)
     tested = join_groups(
-        blocks.frame.where(has_tests),
+        ordered.where(has_tests & (cut > F.col("ar_order"))),
         earlier.select(*layout.keys, "_block", "_before"),
         [*layout.keys, "_block"],
     ).withColumn("_first", F.greatest("_lead", cut - blocks.start()).cast("int"))
-    predicted = array_udf(backtest, "array<double>")(layout.value, "_lead", "_first", "_before")
+    inputs = layout.value, "_lead", "_first", "_before", "ar_order"
+    predicted = array_udf(backtest, "array<double>")(*inputs)
     index = F.col("_first") + F.col("_offset")
     return tested.select("*", F.posexplode(predicted).alias("_offset", "predicted")).select(
         *layout.keys,
@@ -151,6 +168,35 @@ def walk_forward(blocks: SeriesBlocks, order: int, train_share: float) -> DataFr
     )
 
 
+def summarise_stretches(
+    observed: DataFrame, layout: SeriesLayout, by: str, order: int
+) -> DataFrame:
+    """Per series and bounded stretch of time `by`: `first_tick`, `last_tick` and a `summary`.
+
+    A summary depends on its own stretch alone, so it stays valid until that stretch changes.
+    """
+    steps = F.sort_array(F.collect_list(F.struct(layout.tick().alias("tick"), layout.value)))
+    ticks, values = F.col("_steps.tick"), F.col("_steps")[layout.value]
+    summary = array_udf(summarise_stretch, "array<array<double>>")(ticks, values, F.lit(order))
+    packed = observed.groupBy(*layout.keys, by).agg(steps.alias("_steps"))
+    ends = F.array_min(ticks).alias("first_tick"), F.array_max(ticks).alias("last_tick")
+    return packed.select(*layout.keys, by, *ends, summary.alias("summary"))
+
+
+def forecast_from_stretches(stretches: DataFrame, layout: SeriesLayout, order: int) -> DataFrame:
+    """The result of `forecast_next` after a fit on each whole series, from its summaries."""
+    listed = F.sort_array(F.collect_list(F.struct("first_tick", "last_tick", "summary")))
+    series = stretches.groupBy(*layout.keys).agg(
+        listed.alias("_all"),
+        F.expr("max(last_tick) - min(first_tick) + 1 AS length"),
+        layout.time_at(F.max("last_tick") + 1),
+    )
+    forecast = array_udf(forecast_after_stretches, "double")(
+        "_all.first_tick", "_all.last_tick", "_all.summary", F.lit(order)
+    )
+    return series.withColumn("forecast", forecast).drop("_all")
+
+
 def _merge_in_order(
     blocks: SeriesBlocks, order: int, conclude: Callable[..., object], into: str, returns: str
 ) -> DataFrame:
@@ -193,12 +239,14 @@ def _merge_in_order(
 
 
 def _earlier_factors(blocks: SeriesBlocks, order: int) -> DataFrame:
-    """Per block: `_before`, the factor of all earlier blocks of its series."""
+    """Per block: `_before`, the factor and the opening values of its series' earlier blocks."""
 
-    def history(before: np.ndarray, *_: object) -> np.ndarray:
-        return before.ravel()
+    def history(before: np.ndarray, _: np.ndarray, opening: np.ndarray, __: bool) -> list:
+        return [before.ravel(), opening]
 
-    return _merge_in_order(blocks, order, history, "_before", "array<double>")
+    merged = _merge_in_order(blocks, order, history, "_before", "array<array<double>>")
+    without_own = F.expr("if(_block = 0, array(_before[0], array()), _before)")
+    return merged.withColumn("_before", without_own)
 
 
 def _fit_series(blocks: SeriesBlocks, orders: Sequence[int]) -> DataFrame:

@@ -1,6 +1,7 @@
 """JSON exports of the sensor collection as flat, typed documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.operators.ranking import latest_per_key
 from tallyard.plans.sensors.readings import flatten
@@ -18,6 +19,13 @@ DOCUMENTS = struct(
     source_file=TEXT,
 )
 
+_ID_BUCKETS = 16
+
+
+def id_bucket() -> Column:
+    """The partition of a `document_id` in the tables that are looked up by it."""
+    return F.pmod(F.xxhash64("document_id"), _ID_BUCKETS)
+
 
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Export lines with their document's columns, or with the `reason` why they have none."""
@@ -30,7 +38,7 @@ def all_versions(parsed: DataFrame) -> DataFrame:
     return accepted(parsed).select(*DOCUMENTS.names)
 
 
-def latest_versions(parsed: DataFrame) -> DataFrame:
-    """Each document's last accepted line; file names sort in export order."""
-    latest = latest_per_key(accepted(parsed), ["document_id"], ["source_file", "line_no"])
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """Each document's last among accepted lines; file names sort in export order."""
+    latest = latest_per_key(lines, ["document_id"], ["source_file", "line_no"])
     return latest.select(*DOCUMENTS.names)

@@ -12,7 +12,13 @@ from tallyard.operators.autocorrelation import autocorrelation
 from tallyard.operators.blocks import SeriesBlocks, pack_series
 from tallyard.operators.charts import align_series, histogram, line_series
 from tallyard.operators.joins import join_lookup, with_group_values
-from tallyard.operators.series import holdout_spans, rolling_mean, training_part, training_steps
+from tallyard.operators.series import (
+    SeriesLayout,
+    holdout_spans,
+    rolling_mean,
+    training_part,
+    training_steps,
+)
 from tallyard.plans.sensors.readings import HOURLY, pm25_readings, usable_pm25, with_local_hour
 
 WEEK_HOURS = 168
@@ -58,15 +64,20 @@ def holdout_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def model_blocks(series: DataFrame) -> SeriesBlocks:
-    """The series that are long enough to model, packed once for all the steps below."""
-    long_enough = series.where(F.col("length") >= MIN_HOURS)
-    return pack_series(long_enough, HOURLY, MAX_ORDER, carry=["is_filled"]).materialized()
+def model_blocks(
+    series: DataFrame,
+    order: int = FORECAST_ORDER,
+    min_hours: int = MIN_HOURS,
+    layout: SeriesLayout = HOURLY,
+) -> SeriesBlocks:
+    """The series that are long enough to model, packed once for the sweep and for this order."""
+    long_enough, reach = series.where(F.col("length") >= min_hours), max(order, MAX_ORDER)
+    return pack_series(long_enough, layout, reach, carry=["is_filled"]).materialized()
 
 
-def training_models(blocks: SeriesBlocks) -> DataFrame:
-    """The model table of the forecast order, fitted on the training hours."""
-    return autoregression.fit_autoregression(blocks.training_part(TRAIN_SHARE), FORECAST_ORDER)
+def training_models(blocks: SeriesBlocks, order: int = FORECAST_ORDER) -> DataFrame:
+    """The model table of one order, fitted on the training hours."""
+    return autoregression.fit_autoregression(blocks.training_part(TRAIN_SHARE), order)
 
 
 def order_sweep(blocks: SeriesBlocks) -> DataFrame:
@@ -89,14 +100,14 @@ def residual_autocorrelation(residuals: DataFrame) -> DataFrame:
     return autocorrelation(residuals, replace(HOURLY, value="residual"), RESIDUAL_NOISE)
 
 
-def backtest(blocks: SeriesBlocks) -> DataFrame:
+def backtest(blocks: SeriesBlocks, order: int | DataFrame = FORECAST_ORDER) -> DataFrame:
     """Every test hour's actual value and its forecast from all earlier hours."""
-    return autoregression.walk_forward(blocks, FORECAST_ORDER, TRAIN_SHARE)
+    return autoregression.walk_forward(blocks, order, TRAIN_SHARE)
 
 
-def next_hour(blocks: SeriesBlocks) -> DataFrame:
+def next_hour(blocks: SeriesBlocks, order: int = FORECAST_ORDER) -> DataFrame:
     """Each site's `hours`, and its forecast for the hour after them from a fit on them all."""
-    models = autoregression.fit_autoregression(blocks, FORECAST_ORDER)
+    models = autoregression.fit_autoregression(blocks, order)
     forecasts = autoregression.forecast_next(blocks, models)
     return forecasts.withColumnsRenamed({"length": "hours", "local_hour": "forecast_hour"})
 

@@ -1,22 +1,31 @@
-"""Stored sensor tables that follow new exports and new batches of readings."""
+"""Stored sensor tables that follow new exports and new batches of readings.
 
-from pyspark.sql import DataFrame, SparkSession
+Hours are stored in blocks of time and documents in buckets of ids. A batch reads and rewrites
+only the blocks that it bears on, however long the stored history is.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyard.operators.joins import join_lookup
+from tallyard.operators.autoregression import forecast_from_stretches, summarise_stretches
 from tallyard.operators.series import combine_steps, fill_gaps, latest_rolling_mean
-from tallyard.plans.sensors.exports import DOCUMENTS, latest_versions, parse_exports
-from tallyard.plans.sensors.forecasting import WEEK_HOURS, model_blocks, next_hour
+from tallyard.plans.sensors.exports import DOCUMENTS, id_bucket, latest_versions, parse_exports
+from tallyard.plans.sensors.forecasting import FORECAST_ORDER, MIN_HOURS, WEEK_HOURS
 from tallyard.plans.sensors.readings import HOURLY, SERIES_COLUMNS, hourly_means
-from tallyard.runtime import materialize, measure, run_together
-from tallyard.sources.lines import QUARANTINED_LINES, rejected
+from tallyard.runtime import Measured, materialize, measure, run_together
+from tallyard.sources.commits import DELTA
+from tallyard.sources.lines import QUARANTINED_LINES, accepted, rejected
 from tallyard.sources.schemas import BOOLEAN, DOUBLE, LONG, TIME, struct
 from tallyard.sources.store import AppendTable, KeyedTable
 
 # An hour keeps its count and total, so that late readings can be added without the earlier ones.
 _HOURS = struct(site=LONG, local_hour=TIME, readings=LONG, total=DOUBLE, p2=DOUBLE)
-_HOUR_KEY = ["site", "local_hour"]
+_HOUR_KEY, _BLOCK_KEY = ["site", "local_hour"], ["site", "block"]
+
+BLOCK_HOURS = 6 * WEEK_HOURS
 
 
 class DocumentMirror:
@@ -26,7 +35,12 @@ class DocumentMirror:
         self.spark = spark
         self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINED_LINES)
         self.documents = KeyedTable(
-            spark, f"{path}/latest_documents", DOCUMENTS, ["document_id"], version=["source_file"]
+            spark,
+            f"{path}/latest_documents",
+            DOCUMENTS,
+            ["document_id"],
+            version=["source_file"],
+            partition=id_bucket(),
         )
 
     def add(self, lines: DataFrame, label: str) -> None:
@@ -36,7 +50,7 @@ class DocumentMirror:
         parsed = materialize(parse_exports(lines))
         run_together(
             self.spark,
-            lambda: self.documents.upsert(latest_versions(parsed), label),
+            lambda: self.documents.upsert(latest_versions(accepted(parsed)), label),
             lambda: self.quarantine.append(rejected(parsed), label),
         )
 
@@ -44,25 +58,19 @@ class DocumentMirror:
 class HourlyMeans:
     """The mean PM2.5 of every site and observed hour, over all batches so far."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/hourly_means", _HOURS, _HOUR_KEY)
+    def __init__(self, spark: SparkSession, path: str, name: str = "hourly_means"):
+        self.table = KeyedTable(spark, f"{path}/{name}", _HOURS, _HOUR_KEY, partition=_block())
+        self.tables = [self.table]
 
-    def add(self, readings: DataFrame, label: str) -> DataFrame:
-        """Count a batch in, once per label, and return the sites that it touches."""
-        batch = measure(hourly_means(readings), first=F.min(HOURLY.tick()))
+    def add(self, readings: DataFrame, label: str) -> Measured:
+        """Count a batch in, once per label. Returns its own hours, measured for their `blocks`."""
+        batch = measure(hourly_means(readings), blocks=F.collect_set(_block()))
         if batch.rows and not self.table.log.has(label):
-            # Files of earlier hours are skipped by their statistics.
-            is_recent = F.col("local_hour") >= HOURLY.time_at(F.lit(batch.metrics["first"]))
             earlier = self.table.read(
-                lambda hours: hours.where(is_recent).join(batch.frame, _HOUR_KEY, "semi")
+                lambda hours: hours.join(batch.frame, _HOUR_KEY, "semi"), batch.metrics["blocks"]
             )
             self.table.upsert(combine_steps(earlier.unionByName(batch.frame), HOURLY), label)
-        return batch.frame.select("site").distinct()
-
-    def series_of(self, sites: DataFrame) -> DataFrame:
-        """The regular series of the given sites."""
-        hours = self.table.read(lambda rows: rows.join(sites, "site", "semi"))
-        return fill_gaps(hours.drop("readings", "total"), HOURLY)
+        return batch
 
     def read(self) -> DataFrame:
         """The count and mean of every observed hour."""
@@ -79,6 +87,7 @@ class WeeklyAverages:
         recent = T.ArrayType(struct(local_hour=TIME, readings=LONG, total=DOUBLE))
         schema = struct(site=LONG, latest_hour=TIME, p2=DOUBLE, rolling_mean=DOUBLE, recent=recent)
         self.table = KeyedTable(spark, f"{path}/weekly_averages", schema, ["site"])
+        self.tables = [self.table]
 
     def add(self, readings: DataFrame, label: str) -> None:
         """Update the sites that a batch touches, once per label."""
@@ -95,17 +104,31 @@ class WeeklyAverages:
 
 
 class LiveForecasts:
-    """Every site's next-hour forecast, refitted on all batches so far."""
+    """Every site's next-hour forecast, refitted on all batches so far.
+
+    Each block of hours is kept as a small summary, and only changed blocks are summarised anew.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = struct(site=LONG, hours=LONG, forecast_hour=TIME, forecast=DOUBLE)
-        self.hours = HourlyMeans(spark, path)
+        arrays = T.ArrayType(T.ArrayType(DOUBLE))
+        summaries = struct(site=LONG, block=LONG, first_tick=LONG, last_tick=LONG, summary=arrays)
         self.table = KeyedTable(spark, f"{path}/forecasts", schema, ["site"])
+        self.hours = HourlyMeans(spark, path, "forecast_hours")
+        self.summaries = KeyedTable(spark, f"{path}/forecast_blocks", summaries, _BLOCK_KEY)
+        self.tables = [self.table, self.hours.table, self.summaries]
 
     def add(self, readings: DataFrame, label: str) -> None:
         """Refit the sites that a batch touches, once per label."""
-        series = self.hours.series_of(self.hours.add(readings, label))
-        self.table.upsert(next_hour(model_blocks(series)), label)
+        batch = self.hours.add(readings, label)
+        touched = batch.frame.select("site", _block()).distinct()
+        hours = self.hours.table.read(lambda rows: _within(rows, touched), batch.metrics["blocks"])
+        changed = summarise_stretches(hours.select("*", _block()), HOURLY, "block", FORECAST_ORDER)
+        self.summaries.upsert(changed, label)
+        stretches = self.summaries.read(lambda rows: rows.join(touched, "site", "semi"))
+        forecasts = forecast_from_stretches(stretches, HOURLY, FORECAST_ORDER)
+        modelled = forecasts.where(F.col("length") >= MIN_HOURS)
+        self.table.upsert(modelled.toDF(*self.table.schema.names), label)
 
     def read(self) -> DataFrame:
         """Each modelled site's number of hours, and its forecast for the hour after them."""
@@ -116,34 +139,62 @@ class SeriesStore:
     """Every site's gap-free hourly series, over all batches so far.
 
     A batch is one commit under its label, which is also the record that it has been applied.
+    `observed_blocks` lists the blocks in which a site has readings, and so how far a gap reaches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = T.StructType([*_HOURS, *struct(is_filled=BOOLEAN)])
-        self.table = KeyedTable(spark, f"{path}/running_series", schema, _HOUR_KEY)
+        hours = T.StructType([*_HOURS, *struct(is_filled=BOOLEAN)])
+        blocks = struct(site=LONG, block=LONG)
+        self.table = KeyedTable(spark, f"{path}/running_series", hours, _HOUR_KEY, (), _block())
+        self.blocks = KeyedTable(spark, f"{path}/observed_blocks", blocks, _BLOCK_KEY)
 
     def add(self, readings: DataFrame, label: str) -> None:
         """Merge new and late readings, writing only the hours that they add or change."""
+        self._list_blocks()
         if self.table.log.has(label):
             return
         batch = materialize(hourly_means(readings))
-        stored = materialize(self.table.read(lambda hours: _open_to_revision(hours, batch)))
+        needed = measure(self._surroundings(batch), blocks=F.collect_set("block"))
+        stored = materialize(
+            self.table.read(lambda hours: _within(hours, needed.frame), needed.metrics["blocks"])
+        )
         observed = stored.where("NOT is_filled").drop("is_filled").unionByName(batch)
-        series = fill_gaps(combine_steps(observed, HOURLY), HOURLY).fillna({"readings": 0})
-        self.table.upsert(series.join(stored, [*_HOUR_KEY, "readings", "p2"], "anti"), label)
+        merged = combine_steps(observed, HOURLY).select("*", _block())
+        pieces = merged.join(needed.frame, _BLOCK_KEY).drop("block")
+        filled = fill_gaps(pieces, replace(HOURLY, keys=("site", "around"))).fillna({"readings": 0})
+        changed = filled.join(stored, [*_HOUR_KEY, "readings", "p2"], "anti")
+        self.table.upsert(changed.dropDuplicates(_HOUR_KEY), label)
 
     def read(self) -> DataFrame:
         """The stored series."""
         return self.table.read().select(*SERIES_COLUMNS)
 
+    def _list_blocks(self) -> None:
+        """Bring `observed_blocks` up to the latest batch, from the hours that it stored."""
+        for commit in [commit for commit in self.table.log.commits() if commit.kind == DELTA][-1:]:
+            reader = self.table.spark.read.schema(self.table.schema)
+            hours = reader.parquet(f"{self.table.log.path}/{commit.folder}").where("NOT is_filled")
+            self.blocks.upsert(hours.select("site", _block()).distinct(), commit.folder)
+
+    def _surroundings(self, batch: DataFrame) -> DataFrame:
+        """`around` each block of the batch, every `block` up to the nearest observed ones."""
+        touched = batch.select("site", _block()).distinct()
+        known = self.blocks.read(lambda rows: rows.join(touched, "site", "semi"))
+        marked = known.unionByName(touched.selectExpr("*", "block AS around"), True)
+        in_time = Window.partitionBy("site").orderBy("block")
+        ends = (F.coalesce(shift("block").over(in_time), "block") for shift in (F.lag, F.lead))
+        return (
+            marked.groupBy(*_BLOCK_KEY)
+            .agg(F.max("around").alias("around"))
+            .withColumn("blocks", F.sequence(*ends))
+            .where("around IS NOT NULL")
+            .select("site", "around", F.explode("blocks").alias("block"))
+        )
+
+
+def _block() -> Column:
+    return F.floor(HOURLY.tick() / BLOCK_HOURS).alias("block")
+
 
-def _open_to_revision(hours: DataFrame, batch: DataFrame) -> DataFrame:
-    """The hours of a batch's sites, from the last one observed before the batch sets in."""
-    starts = batch.groupBy("site").agg(F.min("local_hour").alias("_start"))
-    anchors = (
-        join_lookup(hours.where("NOT is_filled"), starts, ["site"])
-        .groupBy("site")
-        .agg(F.expr("max(if(local_hour <= _start, local_hour, NULL)) AS _anchor"))
-    )
-    anchored = join_lookup(hours, anchors, ["site"])
-    return anchored.where("_anchor IS NULL OR local_hour >= _anchor").drop("_anchor")
+def _within(hours: DataFrame, blocks: DataFrame) -> DataFrame:
+    return hours.select("*", _block()).join(blocks, _BLOCK_KEY, "semi").drop("block")

@@ -4,22 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import round_half_even
+from tallyard.models.metrics import mean_absolute_error
 from tallyard.operators.autocorrelation import autocorrelation, partial_autocorrelation
 from tallyard.operators.autoregression import forecast_next
-from tallyard.operators.blocks import SeriesBlocks
+from tallyard.operators.blocks import SeriesBlocks, pack_series
 from tallyard.operators.joins import with_group_values
 from tallyard.plans.sensors import exports, forecasting
+from tallyard.plans.sensors.forecasting import FORECAST_ORDER
 from tallyard.plans.sensors.incremental import DocumentMirror, SeriesStore
 from tallyard.plans.sensors.readings import (
+    ELAPSED,
     FOCUS_SITE,
+    HOME_NETWORK,
     HOURLY,
     SERIES_COLUMNS,
+    Network,
+    elapsed_series,
     flatten,
     hourly_series,
     site_overview,
+    with_clock_times,
 )
-from tallyard.runtime import materialize, run_together
-from tallyard.sources.lines import read_lines, rejected
+from tallyard.runtime import run_together
+from tallyard.sources.lines import read_lines, store_parsed
 from tallyard.sources.schemas import SENSOR_READINGS
 from tallyard.sources.store import write_table, write_tables
 from tallyard.sources.tables import read_table
@@ -32,14 +39,8 @@ def read_readings(spark: SparkSession, source: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Store a folder of JSON exports as `documents`, and its bad lines as `quarantine`."""
-    parsed = materialize(exports.parse_exports(read_lines(spark, folder).drop("line_no")))
-    stored = write_tables(
-        spark,
-        output,
-        documents=lambda: exports.all_versions(parsed),
-        quarantine=lambda: rejected(parsed),
-    )
-    return stored["documents"]
+    parsed = exports.parse_exports(read_lines(spark, folder).drop("line_no"))
+    return store_parsed(parsed, output, "documents", exports.DOCUMENTS.names)
 
 
 def run_mirror(spark: SparkSession, folder: str, output: str, delivery: str) -> DataFrame:
@@ -49,22 +50,22 @@ def run_mirror(spark: SparkSession, folder: str, output: str, delivery: str) ->
     return mirror.documents.read()
 
 
-def run_series(spark: SparkSession, readings: str, output: str) -> DataFrame:
+def run_series(
+    spark: SparkSession, readings: str, output: str, network: Network = HOME_NETWORK
+) -> DataFrame:
     """Store every site's gap-free hourly PM2.5 as `series`, replacing an earlier run's."""
-    series = hourly_series(read_readings(spark, readings))
+    series = hourly_series(read_readings(spark, readings), network)
     return write_table(series.select(*SERIES_COLUMNS), f"{output}/series")
 
 
-def run_series_from_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Store the `series` of the latest version of every document in a folder of JSON exports."""
-    parsed = materialize(exports.parse_exports(read_lines(spark, folder)))
-    stored = write_tables(
-        spark,
-        output,
-        series=lambda: hourly_series(exports.latest_versions(parsed)).select(*SERIES_COLUMNS),
-        quarantine=lambda: rejected(parsed),
-    )
-    return stored["series"]
+def run_series_from_exports(
+    spark: SparkSession, folder: str, output: str, network: Network = HOME_NETWORK
+) -> DataFrame:
+    """Store the `series` of the latest of all `versions` of the documents in JSON exports."""
+    parsed = exports.parse_exports(read_lines(spark, folder))
+    versions = store_parsed(parsed, output, "versions", [*exports.DOCUMENTS.names, "line_no"])
+    series = hourly_series(exports.latest_versions(versions), network)
+    return write_table(series.select(*SERIES_COLUMNS), f"{output}/series")
 
 
 def run_series_update(spark: SparkSession, readings: str, output: str, delivery: str) -> DataFrame:
@@ -74,44 +75,118 @@ def run_series_update(spark: SparkSession, readings: str, output: str, delivery:
     return store.read()
 
 
-def run_model_fit(spark: SparkSession, readings: str, output: str) -> DataFrame:
+def run_model_fit(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    order: int = FORECAST_ORDER,
+    network: Network = HOME_NETWORK,
+) -> DataFrame:
     """Store every site's autoregression on its training hours as `models`."""
-    blocks = forecasting.model_blocks(hourly_series(read_readings(spark, readings)))
-    return write_table(forecasting.training_models(blocks), f"{output}/models")
+    blocks = _blocks(spark, readings, order, network)
+    return write_table(forecasting.training_models(blocks, order), f"{output}/models")
 
 
-def run_stored_forecast(spark: SparkSession, readings: str, models: str, output: str) -> DataFrame:
+def run_stored_forecast(
+    spark: SparkSession, readings: str, models: str, output: str, network: Network = HOME_NETWORK
+) -> DataFrame:
     """Store each site's next-hour `forecasts` from a stored model table, without refitting."""
-    blocks = forecasting.model_blocks(hourly_series(read_readings(spark, readings)))
-    forecasts = forecast_next(blocks, read_table(spark, models)).drop("length")
-    return write_table(forecasts, f"{output}/forecasts")
-
+    stored = read_table(spark, models)
+    order = stored.agg(F.max("ar_order")).first()[0] or FORECAST_ORDER
+    series = hourly_series(read_readings(spark, readings), network)
+    forecasts = forecast_next(pack_series(series, HOURLY, order), stored).drop("length")
+    named = forecasts.withColumnRenamed("local_hour", "forecast_hour")
+    return write_table(named, f"{output}/forecasts")
+
+
+def run_network_forecast(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    order: int = FORECAST_ORDER,
+    min_hours: int = forecasting.MIN_HOURS,
+    network: Network = HOME_NETWORK,
+) -> DataFrame:
+    """Store every site's `series` and next-hour `forecasts`, in hours that ignore clock changes.
 
-def run_scorecard(spark: SparkSession, readings: str, output: str) -> DataFrame:
+    Returns both, each hour with its `kind`: observed, filled or forecast.
+    """
+    series = elapsed_series(read_readings(spark, readings), network)
+    kind = "if(is_filled, 'filled', 'observed') AS kind"
+
+    def forecasts() -> DataFrame:
+        blocks = forecasting.model_blocks(series, order, min_hours, ELAPSED)
+        following = forecasting.next_hour(blocks, order)
+        named = following.selectExpr("site", ELAPSED.time, "'forecast' AS kind", "forecast AS p2")
+        return with_clock_times(named, network.zone)
+
+    hours = with_clock_times(series.selectExpr("site", ELAPSED.time, kind, "p2"), network.zone)
+    stored = write_tables(spark, output, series=lambda: hours, forecasts=forecasts)
+    return stored["series"].unionByName(stored["forecasts"])
+
+
+def run_scorecard(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    order: int = FORECAST_ORDER,
+    network: Network = HOME_NETWORK,
+) -> DataFrame:
     """Store the `scorecard` of baseline error, best order and backtest error of all sites."""
-    blocks = forecasting.model_blocks(hourly_series(read_readings(spark, readings)))
+    blocks = _blocks(spark, readings, order, network)
     baseline = forecasting.training_baseline(blocks)
-    sweep, tested = forecasting.order_sweep(blocks), forecasting.backtest(blocks)
+    sweep, tested = forecasting.order_sweep(blocks), forecasting.backtest(blocks, order)
     return write_table(forecasting.scorecard(baseline, sweep, tested), f"{output}/scorecard")
 
 
+def run_tuning(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    order: int | None = None,
+    network: Network = HOME_NETWORK,
+) -> DataFrame:
+    """Store each site's `order_sweep`, and the `backtest` of its best order or of the given one.
+
+    Returns the backtest, with the site's order and mean error on every row.
+    """
+    blocks = _blocks(spark, readings, order or FORECAST_ORDER, network)
+    is_chosen = F.col("is_best") if order is None else F.col("ar_order") == order
+    errors = forecasting.order_sweep(blocks).withColumn("is_chosen", is_chosen)
+    sweep = write_table(errors.drop("coefficients"), f"{output}/order_sweep")
+    chosen = sweep.where("is_best").select("site", "ar_order")
+    if order is not None:
+        chosen = chosen.withColumn("ar_order", F.lit(order))
+    tested = write_table(forecasting.backtest(blocks, chosen), f"{output}/backtest")
+    error = mean_absolute_error("actual", "predicted").alias("test_mae")
+    scores = tested.groupBy("site").agg(error).join(chosen, "site")
+    return with_group_values(tested, scores, ["site"]).select(
+        "site", "local_hour", "ar_order", "actual", "predicted", "test_mae"
+    )
+
+
 def run_site_forecast(
-    spark: SparkSession, readings: str, output: str, site: int = FOCUS_SITE
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    site: int = FOCUS_SITE,
+    order: int = FORECAST_ORDER,
+    network: Network = HOME_NETWORK,
 ) -> DataFrame:
     """Store one site's series, diagnostics, order selection and walk-forward `backtest`.
 
     Returns the backtest, with the site's scores on every row.
     """
     collection = read_readings(spark, readings)
-    series = hourly_series(collection.where(F.col("site") == site))
-    blocks = forecasting.model_blocks(series)
+    series = hourly_series(collection.where(F.col("site") == site), network)
+    blocks = forecasting.model_blocks(series, order)
     sweep, stored = run_together(
         spark,
         lambda: _select_order(blocks, output),
         lambda: write_tables(
             spark,
             output,
-            backtest=lambda: forecasting.backtest(blocks),
+            backtest=lambda: forecasting.backtest(blocks, order),
             baseline=lambda: forecasting.training_baseline(blocks),
             sites=lambda: site_overview(collection),
             series=lambda: forecasting.weekly_mean(series).drop("position", "length"),
@@ -126,6 +201,10 @@ def run_site_forecast(
     return with_group_values(hours, scores, keys=())
 
 
+def _blocks(spark: SparkSession, readings: str, order: int, network: Network) -> SeriesBlocks:
+    return forecasting.model_blocks(hourly_series(read_readings(spark, readings), network), order)
+
+
 def _select_order(blocks: SeriesBlocks, output: str) -> DataFrame:
     """Store the error of every order and the checks of the best one; return the former."""
     sweep = write_table(forecasting.order_sweep(blocks), f"{output}/order_sweep")

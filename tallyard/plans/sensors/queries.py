@@ -7,10 +7,14 @@ from tallyard.operators.autocorrelation import autocorrelation, partial_autocorr
 from tallyard.operators.blocks import SeriesBlocks
 from tallyard.operators.series import lag_matrix
 from tallyard.plans.sensors import forecasting, jobs, readings
-from tallyard.plans.sensors.readings import HOURLY
+from tallyard.plans.sensors.readings import HOURLY, Network
 from tallyard.runtime import materialize, scratch_path
 from tallyard.sources.tables import input_path
 
+# A network whose clocks are off UTC by half hours and change in summer, and how it is modelled.
+COASTAL_NETWORK = Network(zone="America/St_Johns", fault_limit=500)
+COASTAL_ORDER, COASTAL_MIN_HOURS = 48, 200
+
 
 def readings_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites exist, how many readings each has, and what it measures."""
@@ -122,6 +126,24 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.backtest(_blocks(spark, data_dir))
 
 
+def ar_stored_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's next hour, by the model that an earlier run stored for its training hours."""
+    output = scratch_path(spark, "models")
+    jobs.run_model_fit(spark, _source(data_dir), output)
+    return jobs.run_stored_forecast(spark, _source(data_dir), f"{output}/models", output)
+
+
+def best_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's backtest with the order that fits its training hours best."""
+    return jobs.run_tuning(spark, _source(data_dir), scratch_path(spark, "tuned"))
+
+
+def network_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly series and next-hour forecasts of the readings, taken as `COASTAL_NETWORK`."""
+    output, settings = scratch_path(spark, "network"), (COASTAL_ORDER, COASTAL_MIN_HOURS)
+    return jobs.run_network_forecast(spark, _source(data_dir), output, *settings, COASTAL_NETWORK)
+
+
 def forecast_chart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and forecast PM2.5 on one time axis, in long form for line charts."""
     return forecasting.chart_lines(_series(spark, data_dir))

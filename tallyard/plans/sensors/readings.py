@@ -1,9 +1,11 @@
 """Exploring the nested sensor readings, and turning them into hourly series per site."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.clock import local_step_start, to_local_time
+from tallyard.functions.clock import local_step_start, to_local_time, utc_step_start
 from tallyard.functions.numeric import is_finite, nan_to_null
 from tallyard.operators.charts import box_stats
 from tallyard.operators.quantiles import approx_quantiles
@@ -22,16 +24,30 @@ MEASUREMENTS = ("P2", "P1", "temperature", "humidity")
 HOURLY = SeriesLayout(keys=("site",), time="local_hour", value="p2")
 SERIES_COLUMNS = ("site", "local_hour", "p2", "is_filled")
 
+# Hours of elapsed time, each under the full UTC hour within which it starts.
+ELAPSED = replace(HOURLY, time="utc_hour")
+
+
+@dataclass(frozen=True)
+class Network:
+    """A sensor network's time zone, and the PM2.5 value from which readings are faults."""
+
+    zone: str = ZONE
+    fault_limit: float = PM25_LIMIT
+
+
+HOME_NETWORK = Network()
+
 
 def flatten(documents: DataFrame) -> DataFrame:
     """Nested documents as readings with `site` and `measurement` as columns of their own."""
     return documents.select("*", "metadata.site", "metadata.measurement").drop("metadata")
 
 
-def with_local_hour(readings: DataFrame) -> DataFrame:
+def with_local_hour(readings: DataFrame, zone: str = ZONE) -> DataFrame:
     """The readings that have a site and a time, with the start of their `local_hour`."""
     placed = readings.where("site IS NOT NULL AND ts IS NOT NULL")
-    return placed.withColumn(HOURLY.time, local_step_start("ts", ZONE, HOURLY.step_seconds))
+    return placed.withColumn(HOURLY.time, local_step_start("ts", zone, HOURLY.step_seconds))
 
 
 def pm25_readings(readings: DataFrame) -> DataFrame:
@@ -39,20 +55,35 @@ def pm25_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("measurement") == PM25)
 
 
-def usable_pm25(readings: DataFrame) -> DataFrame:
+def usable_pm25(readings: DataFrame, network: Network = HOME_NETWORK) -> DataFrame:
     """The PM2.5 readings that enter the series, with their local hour."""
-    plausible = (F.col("p2") < PM25_LIMIT) & is_finite("p2")
-    return with_local_hour(pm25_readings(readings).where(plausible))
+    plausible = (F.col("p2") < network.fault_limit) & is_finite("p2")
+    return with_local_hour(pm25_readings(readings).where(plausible), network.zone)
 
 
-def hourly_means(readings: DataFrame) -> DataFrame:
+def hourly_means(readings: DataFrame, network: Network = HOME_NETWORK) -> DataFrame:
     """Count, total and mean of the usable PM2.5 readings of every site and observed hour."""
-    return resample(usable_pm25(readings), HOURLY)
+    return resample(usable_pm25(readings, network), HOURLY)
+
+
+def hourly_series(readings: DataFrame, network: Network = HOME_NETWORK) -> DataFrame:
+    """Every site's regular PM2.5 series by the hours of the local clock, gaps carried forward."""
+    return fill_gaps(hourly_means(readings, network).drop("readings", "total"), HOURLY)
+
+
+def elapsed_series(readings: DataFrame, network: Network) -> DataFrame:
+    """`hourly_series` in `ELAPSED` hours, which a change of the clocks neither adds nor merges."""
+    start = utc_step_start("ts", network.zone, ELAPSED.step_seconds)
+    means = resample(usable_pm25(readings, network).withColumn(ELAPSED.time, start), ELAPSED)
+    return fill_gaps(means.drop("readings", "total"), ELAPSED)
 
 
-def hourly_series(readings: DataFrame) -> DataFrame:
-    """Every site's regular hourly PM2.5 series, with gaps carried forward."""
-    return fill_gaps(hourly_means(readings).drop("readings", "total"), HOURLY)
+def with_clock_times(hours: DataFrame, zone: str) -> DataFrame:
+    """Name `ELAPSED` hours by their start, as `utc_start` and as `local_hour`."""
+    last_second = F.col(ELAPSED.time) + F.expr(f"INTERVAL {ELAPSED.step_seconds - 1} SECONDS")
+    start = utc_step_start(last_second, zone, ELAPSED.step_seconds)
+    times = start.alias("utc_start"), to_local_time(start, zone).alias("local_hour")
+    return hours.select("site", *times, *hours.drop("site", ELAPSED.time).columns)
 
 
 def hourly_measurements(readings: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 import math
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tallyard.plans.sensors import jobs, queries, readings
+from tallyard.operators.autoregression import forecast_next
+from tallyard.plans.sensors import forecasting, jobs, queries, readings
 from tallyard.plans.sensors.incremental import SeriesStore
 from tallyard.sources.tables import read_table
 from tests import brute_force
-from tests.samples import daily_cycle, documents, export, local
+from tests.samples import START, daily_cycle, documents, export, local
 from tests.support import (
     Stopped,
     assert_near_quantile,
@@ -71,15 +75,57 @@ def test_the_site_job_stores_every_step(spark, tmp_path):
     assert jobs.run_site_forecast(spark, source, str(tmp_path), site=11).count() == 0
 
 
-def test_stored_models_forecast_without_a_refit(spark, tmp_path):
+@pytest.mark.parametrize("order", [26, 48])
+def test_stored_models_forecast_without_a_refit(spark, tmp_path, order):
     values = daily_cycle(200)
     source = stored(documents(spark, *enumerate(values)), tmp_path / "in")
-    jobs.run_model_fit(spark, source, str(tmp_path))
-    forecast = brute_force.ar_fit(values[:180], 26)[0] @ brute_force.ar_inputs(values, 26)
+    jobs.run_model_fit(spark, source, str(tmp_path), order)
+    forecast = brute_force.ar_fit(values[:180], order)[0] @ brute_force.ar_inputs(values, order)
     found = jobs.run_stored_forecast(spark, source, f"{tmp_path}/models", str(tmp_path))
     assert_rows(found, [(11, local(200), forecast)])
 
 
+def test_a_model_beyond_the_reach_of_the_blocks_is_an_error(spark):
+    series = readings.hourly_series(readings.flatten(documents(spark, (0, 1.0), (200, 2.0))))
+    models = spark.sql("SELECT 11L AS site, array_repeat(0.1d, 49) AS coefficients")
+    with pytest.raises(SparkRuntimeException, match="look back 30 steps"):
+        forecast_next(forecasting.model_blocks(series), models).collect()
+
+
+@pytest.mark.usefixtures("both_plans")
+@pytest.mark.parametrize("given", [None, 33])
+def test_each_site_is_backtested_with_its_own_order(spark, tmp_path, given):
+    sites = {1: daily_cycle(160), 2: 20 + np.sin(np.arange(120))}
+    parts = [documents(spark, *enumerate(values), site=site) for site, values in sites.items()]
+    source = stored(parts[0].union(parts[1]), tmp_path / "in")
+    expected = []
+    for site, values in sites.items():
+        cut = len(values) * 9 // 10
+        fits = {p: brute_force.ar_fit(values[:cut], p)[1] for p in range(1, 31)}
+        errors = {p: abs(fitted - values[p:cut]).mean() for p, fitted in fits.items()}
+        order = given or next(p for p in errors if errors[p] <= min(errors.values()) + 1e-9)
+        predicted = brute_force.ar_backtest(values, order, cut)
+        error = abs(values[cut:] - predicted).mean()
+        for hour, guess in enumerate(predicted, cut):
+            expected.append((site, local(hour), order, values[hour], guess, error))
+    assert_rows(jobs.run_tuning(spark, source, str(tmp_path), given), expected, 1e-6)
+
+
+@pytest.mark.parametrize("first", [datetime(2024, 3, 8, 0, 30), datetime(2024, 11, 1, 0, 30)])
+def test_clock_changes_neither_add_nor_merge_hours(spark, tmp_path, first):
+    values, network = daily_cycle(110) + 200, readings.Network("America/St_Johns", 500)
+    values[5], shift = values[4], (first - START) / timedelta(hours=1)
+    sent = [(shift + h + h % 2 * 0.99, value) for h, value in enumerate(values) if h != 5]
+    source = stored(documents(spark, *sent, (shift + 5, 500.0)), tmp_path / "in")
+    expected = []
+    for hour, value in enumerate([*values, brute_force.ar_forecast(values, 40)]):
+        start = first + timedelta(hours=hour)
+        clock = start.replace(tzinfo=UTC).astimezone(ZoneInfo(network.zone)).replace(tzinfo=None)
+        kind = {5: "filled", 110: "forecast"}.get(hour, "observed")
+        expected.append((11, start, clock, kind, value))
+    assert_rows(jobs.run_network_forecast(spark, source, str(tmp_path), 40, 110, network), expected)
+
+
 def test_only_a_documents_last_version_enters_the_series(spark, tmp_path):
     export(tmp_path / "in", "1.jsonl", ("a", 11, 10), ("b", 11, 1), ("b", 11, 20), ("c", 11, 30))
     # The broken line is made up for the test.
