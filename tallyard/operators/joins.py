@@ -44,7 +44,7 @@ def join_lookup(
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size <= BROADCAST_BYTES.of(rows):
         return join(rows, F.broadcast(measured.frame), keys, how)
-    hot_keys = None if rows.isStreaming else _find_hot_keys(rows, keys)
+    hot_keys = _find_hot_keys(rows, keys)
     if hot_keys is None:
         return join(rows, measured.frame, keys, how)
 

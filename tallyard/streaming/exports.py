@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.operators.columns import union_all
 from tallyard.operators.joins import join_groups, join_lookup
-from tallyard.plans.sensors.exports import DOCUMENTS, all_versions, parse_exports
+from tallyard.plans.sensors.exports import DOCUMENTS, all_versions, id_bucket, parse_exports
 from tallyard.runtime import materialize, measure, run_together
 from tallyard.sources.lines import QUARANTINED_LINES, rejected, stream_lines
 from tallyard.sources.schemas import LONG, TEXT, TIME, struct
@@ -13,19 +14,25 @@ from tallyard.sources.store import AppendTable, KeyedTable
 from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, for_each_batch
 
 _GROUP = ["site", "measurement"]
+_IDS = struct(site=LONG, measurement=TEXT, document_id=TEXT)
 _COUNTS = struct(
     site=LONG, measurement=TEXT, line_count=LONG, documents=LONG, first_ts=TIME, last_ts=TIME
 )
 
 
 class ExportArchive:
-    """Accepted `documents`, the `quarantine`, and running `counts` per site and measurement."""
+    """Accepted `documents`, `quarantined_lines`, and running `counts` per site and measurement.
+
+    Whether a document is new is looked up in `seen_ids`, a narrow table in buckets of ids.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.documents = AppendTable(spark, f"{path}/documents", DOCUMENTS)
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINED_LINES)
         self.counts = KeyedTable(spark, f"{path}/counts", _COUNTS, _GROUP)
+        self.documents = AppendTable(spark, f"{path}/documents", DOCUMENTS)
+        self.quarantine = AppendTable(spark, f"{path}/quarantined_lines", QUARANTINED_LINES)
+        self.seen = KeyedTable(spark, f"{path}/seen_ids", _IDS, _IDS.names, partition=id_bucket())
+        self.tables = [self.counts, self.documents, self.quarantine, self.seen]
 
     def add(self, lines: DataFrame, label: str) -> None:
         """Take in a batch of export lines, once per label."""
@@ -33,29 +40,27 @@ class ExportArchive:
         arrived = all_versions(parsed)
         run_together(
             self.spark,
-            lambda: self.counts.upsert(self._counts_with(arrived), label),
+            lambda: self._count(arrived, label),
+            lambda: self.documents.append(arrived, label),
             lambda: self.quarantine.append(rejected(parsed), label),
         )
-        # Last, because the counts take every id in this table as seen in an earlier batch.
-        self.documents.append(arrived, label)
 
-    def _counts_with(self, arrived: DataFrame) -> DataFrame:
-        identity = [*_GROUP, "document_id"]
-        per_document = arrived.groupBy(*identity).agg(
-            F.count("*").alias("line_count"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+    def _count(self, arrived: DataFrame, label: str) -> None:
+        ids = measure(arrived.select(*_IDS.names).distinct(), buckets=F.collect_set(id_bucket()))
+        earlier = self.seen.read(
+            lambda rows: join_lookup(rows, ids, _IDS.names, "semi"), ids.metrics["buckets"]
         )
-        ids = measure(per_document.select(*identity), lowest=F.min("document_id"))
-        # Where ids rise with time, the statistics of old files rule them out unread.
-        recent = self.documents.read().where(F.col("document_id") >= ids.metrics["lowest"])
-        earlier = join_lookup(recent, ids, identity)
-        seen = earlier.select(*identity, F.lit(0).alias("documents")).distinct()
-        added = join_groups(per_document, seen, identity, "left").fillna({"documents": 1})
+        new = materialize(join_groups(ids.frame, earlier, _IDS.names, "anti"))
+        self.counts.upsert(self._counts_with(arrived, new), label)
+        # Last, because the counts take every id in this table as seen in an earlier batch.
+        self.seen.upsert(new.repartitionByRange(id_bucket(), "document_id"), label)
+
+    def _counts_with(self, arrived: DataFrame, new: DataFrame) -> DataFrame:
+        lines = arrived.selectExpr(*_GROUP, "1 AS line_count", "ts AS first_ts", "ts AS last_ts")
         groups = arrived.select(*_GROUP).distinct()
         so_far = self.counts.read(lambda rows: join_groups(rows, groups, _GROUP, "semi"))
         return (
-            so_far.unionByName(added.drop("document_id"))
+            union_all([so_far, lines, new.selectExpr(*_GROUP, "1 AS documents")])
             .groupBy(*_GROUP)
             .agg(
                 F.sum("line_count").alias("line_count"),
@@ -74,4 +79,5 @@ def start_export_counts(
     def update(lines: DataFrame, label: str) -> None:
         ExportArchive(lines.sparkSession, output).add(lines, label)
 
-    return for_each_batch(stream_lines(spark, inbox, **pace.source_options()), output, pace, update)
+    arriving = stream_lines(spark, inbox, **pace.source_options())
+    return for_each_batch(arriving, ExportArchive(spark, output).tables, pace, update)

@@ -1,14 +1,22 @@
 """Reading a watched folder as a stream, and starting a stream's sink."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.operators.columns import require_columns
+from tallyard.operators.columns import require_fields
+from tallyard.runtime import run_together
+from tallyard.sources.commits import CommitLog, literal_path
+from tallyard.sources.store import AppendTable, KeyedTable
+
+_LABEL_PREFIX = "stream-"
 
 
 @dataclass(frozen=True)
@@ -27,11 +35,9 @@ class Pace:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return {"maxFileAge": "36500d", **limit}
 
-    def writer(self, stream: DataFrame, output: str) -> DataStreamWriter:
-        """A writer at this pace that keeps its progress in `output`."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{output}/_progress")
+    def trigger(self) -> dict[str, object]:
+        """The arguments of a stream writer's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 UNTIL_DRAINED = Pace()
@@ -40,10 +46,10 @@ UNTIL_DRAINED = Pace()
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, pace: Pace) -> DataFrame:
     """The rows of Parquet files as they arrive in a folder or its subfolders.
 
-    If files are already there, one is checked for absent columns, which would be read as null.
+    If files are already there, one is checked for absent columns, to fail before the start.
     """
     try:
-        require_columns(spark.read.parquet(folder, recursiveFileLookup=True), schema.names, folder)
+        require_fields(spark.read.parquet(folder, recursiveFileLookup=True).schema, schema, folder)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -52,14 +58,36 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType, pace: P
 
 
 def for_each_batch(
-    stream: DataFrame, output: str, pace: Pace, handle: Callable[[DataFrame, str], object]
+    stream: DataFrame,
+    tables: Sequence[AppendTable | KeyedTable],
+    pace: Pace,
+    handle: Callable[[DataFrame, str], object],
+    schemas: Sequence[T.StructType] = (),
 ) -> StreamingQuery:
-    """Start calling `handle` with each batch and a label that is the same when it is replayed."""
+    """Start calling `handle` with each batch and a label that is the same when it is replayed.
+
+    `tables` are those that `handle` writes. The stream keeps its progress inside the first, so
+    streams into one output folder do not meet. It fails, before it stores anything, if a table
+    was filled under other progress, or if a file lacks a column of its source in `schemas`.
+    """
+    progress = f"{tables[0].log.path}/_progress"
 
-    def labelled(batch: DataFrame, number: int) -> None:
-        handle(batch, f"batch-{number}")
+    @cache
+    def claim_tables(owner: str) -> None:
+        for table in tables:
+            _require_owner(table.log, owner)
 
-    return pace.writer(stream, output).outputMode("update").foreachBatch(labelled).start()
+    def checked(batch: DataFrame, number: int) -> None:
+        spark = stream.sparkSession
+        owner = _LABEL_PREFIX + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        claim_tables(owner)
+        for source, schema in enumerate(schemas):
+            files = _files_of_batch(spark, progress, number, source)
+            run_together(spark, *(partial(_check_file, spark, path, schema) for path in files))
+        handle(batch, f"{owner}-{number}")
+
+    writer = stream.writeStream.trigger(**pace.trigger()).option("checkpointLocation", progress)
+    return writer.outputMode("update").foreachBatch(checked).start()
 
 
 def await_streams(queries: Sequence[StreamingQuery]) -> None:
@@ -70,3 +98,27 @@ def await_streams(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _require_owner(log: CommitLog, owner: str) -> None:
+    for commit in log.commits():
+        if commit.label.startswith(_LABEL_PREFIX) and not commit.label.startswith(owner):
+            raise ValueError(f"{log.path} was filled by another stream, or its progress is lost")
+
+
+def _files_of_batch(spark: SparkSession, progress: str, number: int, source: int) -> list[str]:
+    """The files that a source last took up, from the logs that Spark writes ahead of a batch."""
+
+    def entries(path: str) -> list[str]:
+        return spark.read.text(path, wholetext=True).first()[0].splitlines()[1:]
+
+    offset = entries(f"{progress}/offsets/{number}")[1 + source]
+    if offset == "-":
+        return []
+    latest = json.loads(offset)["logOffset"]
+    listed = map(json.loads, entries(f"{progress}/sources/{source}/{{{latest},{latest}.compact}}"))
+    return [unquote(entry["path"]) for entry in listed if entry["batchId"] == latest]
+
+
+def _check_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    require_fields(spark.read.parquet(literal_path(path)).schema, schema, path)

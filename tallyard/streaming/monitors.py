@@ -4,6 +4,7 @@ They need a few numbers per state of the country or per column, which Spark's st
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.operators.profile import missing_counts, with_null_share
@@ -19,7 +20,7 @@ from tallyard.sources.schemas import (
     TEXT,
     struct,
 )
-from tallyard.sources.store import KeyedTable
+from tallyard.sources.store import AppendTable, KeyedTable
 from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, for_each_batch, stream_table
 
 
@@ -47,10 +48,11 @@ def start_market_prices(
     usd = stream_table(spark, usd_inbox, HOME_FEED_USD, pace)
     brl = stream_table(spark, brl_inbox, HOME_FEED_BRL, pace)
     prices = state_prices(merge_feeds(usd, brl, rate))
-    quarantine = f"{output}/quarantine"
+    unparsable = unparsable_rows(usd)
+    quarantine = AppendTable(spark, f"{output}/quarantine", unparsable.schema)
     return [
-        _upsert_changes(prices, market_prices(spark, output), output, pace),
-        pace.writer(unparsable_rows(usd), quarantine).start(quarantine, format="parquet"),
+        _upsert_changes(prices, market_prices(spark, output), pace, HOME_FEED_USD, HOME_FEED_BRL),
+        for_each_batch(unparsable, [quarantine], pace, quarantine.append, [HOME_FEED_USD]),
     ]
 
 
@@ -60,11 +62,11 @@ def start_null_shares(
     """Keep the missing values of every applicant column current in `null_shares`."""
     applicants = stream_table(spark, inbox, CANDIDATES, pace).drop(ROW_NO)
     shares = with_null_share(missing_counts(applicants)).where("row_count > 0")
-    return _upsert_changes(shares, null_shares(spark, output), output, pace)
+    return _upsert_changes(shares, null_shares(spark, output), pace, CANDIDATES)
 
 
 def _upsert_changes(
-    aggregated: DataFrame, table: KeyedTable, output: str, pace: Pace
+    aggregated: DataFrame, table: KeyedTable, pace: Pace, *schemas: T.StructType
 ) -> StreamingQuery:
     def update(changed: DataFrame, label: str) -> None:
         if table.log.has(label):
@@ -73,4 +75,4 @@ def _upsert_changes(
         else:
             table.upsert(changed, label)
 
-    return for_each_batch(aggregated, output, pace, update)
+    return for_each_batch(aggregated, [table], pace, update, schemas)

@@ -1,6 +1,10 @@
-"""Scoring arriving rows with a saved model. Spark's file sink stores each prediction once."""
+"""Scoring arriving rows with a saved model, batch by batch, so that hot levels are spread."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.models.linear import LinearModel
@@ -8,36 +12,47 @@ from tallyard.models.tree import TreeModel
 from tallyard.plans.buildings.classifiers import predict_damage
 from tallyard.plans.listings.pricing import predict_prices
 from tallyard.sources.schemas import APARTMENT_SCORING, BUILDING_SCORING, DOUBLE, INT, LONG, struct
-from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, stream_table
+from tallyard.sources.store import AppendTable
+from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, for_each_batch, stream_table
 
 
 def start_price_scoring(
     spark: SparkSession, model: str, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Append the prices of arriving apartments to `predictions`, by a saved price model."""
-    apartments = stream_table(spark, inbox, APARTMENT_SCORING, pace)
-    return _append(predict_prices(LinearModel.load(spark, model), apartments), output, pace)
+    """Append the prices of arriving apartments to `predicted_prices`, by a saved price model."""
+    predict = partial(predict_prices, LinearModel.load(spark, model))
+    return _score(inbox, APARTMENT_SCORING, predict, predicted_prices(spark, output), pace)
 
 
 def start_damage_scoring(
     spark: SparkSession, model: str, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Append the classes of arriving buildings to `predictions`, by a saved damage tree."""
-    buildings = stream_table(spark, inbox, BUILDING_SCORING, pace)
-    return _append(predict_damage(TreeModel.load(spark, model), buildings), output, pace)
+    """Append the classes of arriving buildings to `predicted_damage`, by a saved damage tree."""
+    predict = partial(predict_damage, TreeModel.load(spark, model))
+    return _score(inbox, BUILDING_SCORING, predict, predicted_damage(spark, output), pace)
 
 
-def stored_prices(spark: SparkSession, output: str) -> DataFrame:
-    """What `start_price_scoring` has stored so far."""
+def predicted_prices(spark: SparkSession, output: str) -> AppendTable:
+    """The table that `start_price_scoring` fills."""
     schema = struct(row_no=LONG, predicted_price_usd=DOUBLE)
-    return spark.read.schema(schema).parquet(f"{output}/predictions")
+    return AppendTable(spark, f"{output}/predicted_prices", schema)
 
 
-def stored_classes(spark: SparkSession, output: str) -> DataFrame:
-    """What `start_damage_scoring` has stored so far."""
+def predicted_damage(spark: SparkSession, output: str) -> AppendTable:
+    """The table that `start_damage_scoring` fills."""
     schema = struct(row_no=LONG, b_id=LONG, predicted_severe=INT)
-    return spark.read.schema(schema).parquet(f"{output}/predictions")
+    return AppendTable(spark, f"{output}/predicted_damage", schema)
+
 
+def _score(
+    inbox: str,
+    schema: T.StructType,
+    predict: Callable[[DataFrame], DataFrame],
+    table: AppendTable,
+    pace: Pace,
+) -> StreamingQuery:
+    def append(batch: DataFrame, label: str) -> None:
+        table.append(predict(batch), label)
 
-def _append(predictions: DataFrame, output: str, pace: Pace) -> StreamingQuery:
-    return pace.writer(predictions, output).start(f"{output}/predictions", format="parquet")
+    arriving = stream_table(table.spark, inbox, schema, pace)
+    return for_each_batch(arriving, [table], pace, append, [schema])

@@ -4,7 +4,7 @@ A reading counts however late it is, so no watermark could ever close an hour. T
 therefore live in the stored tables, not in an ever-growing state store.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, WeeklyAverages
@@ -17,25 +17,26 @@ def start_hourly_means(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep `hourly_means` of PM2.5 per site current, late readings included."""
-    means = HourlyMeans(spark, output)
-    return for_each_batch(_readings(spark, inbox, pace), output, pace, means.add)
+    return _follow(spark, inbox, HourlyMeans(spark, output), pace)
 
 
 def start_weekly_averages(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep each site's latest seven-day PM2.5 average current in `weekly_averages`."""
-    averages = WeeklyAverages(spark, output)
-    return for_each_batch(_readings(spark, inbox, pace), output, pace, averages.add)
+    return _follow(spark, inbox, WeeklyAverages(spark, output), pace)
 
 
 def start_forecasts(
     spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Refit the sites that get readings, and keep their next hour current in `forecasts`."""
-    forecasts = LiveForecasts(spark, output)
-    return for_each_batch(_readings(spark, inbox, pace), output, pace, forecasts.add)
+    return _follow(spark, inbox, LiveForecasts(spark, output), pace)
 
 
-def _readings(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
-    return flatten(stream_table(spark, inbox, SENSOR_READINGS, pace))
+def _follow(
+    spark: SparkSession, inbox: str, store: HourlyMeans | WeeklyAverages | LiveForecasts, pace: Pace
+) -> StreamingQuery:
+    readings = flatten(stream_table(spark, inbox, SENSOR_READINGS, pace))
+    narrow = readings.select("site", "measurement", "ts", "p2")
+    return for_each_batch(narrow, store.tables, pace, store.add, [SENSOR_READINGS])

@@ -2,14 +2,16 @@
 
 import math
 import os
+import shutil
 import time
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyard.models.encoding import fit_ordinal_codes
-from tallyard.models.tree import fit_tree
+from tallyard.models.tree import TreeInput
 from tallyard.plans.buildings.classifiers import FEATURES
 from tallyard.plans.listings.preparation import PREPARED, PRICE
 from tallyard.plans.listings.pricing import fit_price_model
@@ -17,7 +19,7 @@ from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, Weekl
 from tallyard.sources import schemas
 from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring, sensors
-from tallyard.streaming.inbox import Pace
+from tallyard.streaming.inbox import Pace, await_streams
 from tests import brute_force
 from tests.samples import HOME, START, daily_cycle, documents, export, local
 from tests.support import assert_rows, records, rows_of, stop_before_publishing, stored
@@ -29,9 +31,9 @@ def run_with_a_stop(start, table):
     start().awaitTermination()
 
 
-def forget_last_batch(output):
+def forget_last_batch(table):
     """Leave a stream as if it had stopped after storing its last batch but before noting that."""
-    commits = output / "_progress" / "commits"
+    commits = table / "_progress" / "commits"
     last = max(int(marker.name) for marker in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -47,7 +49,7 @@ def test_hourly_means_count_late_readings_once(spark, tmp_path):
     start().awaitTermination()
     stored(documents(spark, (0.5, 20.0), (0.5, 30.0), (1, 100.0)), inbox)
     run_with_a_stop(start, "hourly_means")
-    forget_last_batch(output)
+    forget_last_batch(output / "hourly_means")
     start().awaitTermination()
     expected = [(11, local(0), 3, 20.0), (11, local(900), 1, 7.0)]
     assert_rows(HourlyMeans(spark, str(output)).read(), expected)
@@ -75,6 +77,36 @@ def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
         sensors.start_hourly_means(spark, inbox, f"{tmp_path}/out")
 
 
+@pytest.mark.parametrize("absent", ["p2", "metadata.site"])
+def test_a_later_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, absent):
+    inbox, output = tmp_path / "in", f"{tmp_path}/out"
+    readings = documents(spark, (0, 1.0))
+    stored(readings, inbox / "a")
+    sensors.start_hourly_means(spark, str(inbox), output).awaitTermination()
+    nested = readings.select(F.struct("*").dropFields(absent).alias("all")).select("all.*")
+    stored(nested, inbox / "b [new] 100%")
+    with pytest.raises(StreamingQueryException, match=f"lacks the columns: {absent}"):
+        sensors.start_hourly_means(spark, str(inbox), output).awaitTermination()
+
+
+def test_streams_share_an_output_folder_but_not_their_progress(spark, tmp_path):
+    output = str(tmp_path / "out")
+    inbox = stored(documents(spark, *enumerate(daily_cycle(120))), tmp_path / "in")
+    starts = sensors.start_hourly_means, sensors.start_weekly_averages, sensors.start_forecasts
+    await_streams([start(spark, inbox, output) for start in starts])
+    assert rows_of(HourlyMeans(spark, output).read(), "readings") == [(1,)] * 120
+    assert WeeklyAverages(spark, output).read().count() == 1
+    assert LiveForecasts(spark, output).read().count() == 1
+
+
+def test_a_table_without_its_progress_is_refused(spark, tmp_path):
+    inbox = stored(documents(spark, (0, 1.0)), tmp_path / "in")
+    sensors.start_hourly_means(spark, inbox, f"{tmp_path}/out").awaitTermination()
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StreamingQueryException, match="filled by another stream"):
+        sensors.start_hourly_means(spark, inbox, f"{tmp_path}/copy").awaitTermination()
+
+
 def test_a_late_reading_from_before_the_week_changes_its_filled_hours(spark, tmp_path):
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
 
@@ -128,7 +160,7 @@ def test_market_prices_merge_both_feeds(spark, tmp_path):
     stored(records(spark, schemas.HOME_FEED_USD, HOME, {}, {"price_usd": "ask"}), usd)
     stored(records(spark, schemas.HOME_FEED_BRL, HOME, {"area_m2": 80.0}), brl)
     run()
-    forget_last_batch(output)
+    forget_last_batch(output / "state_prices")
     later = [{"area_m2": 60.0}, {"place_with_parent_names": "|"}]
     stored(records(spark, schemas.HOME_FEED_USD, HOME, *later), usd)
     run()
@@ -163,8 +195,9 @@ def score_twice(spark, tmp_path, start, schema, first, second):
     for row in (first, second):
         stored(records(spark, schema, {}, row).select(*reversed(schema.names)), inbox)
         start(spark, f"{tmp_path}/model", str(inbox), str(output)).awaitTermination()
-        forget_last_batch(output)
-    return read_table(spark, f"{output}/predictions")
+        (table,) = output.iterdir()
+        forget_last_batch(table)
+    return read_table(spark, str(table))
 
 
 @pytest.mark.usefixtures("both_plans")
@@ -182,7 +215,7 @@ def test_each_building_is_classified_once(spark, tmp_path):
     roofs = [{"b_id": 1, "roof_type": "tin"}, {"b_id": 2, "roof_type": "slate"}]
     training = records(spark, schemas.BUILDING_SCORING, {}, *roofs).selectExpr("*", "b_id - 1 AS y")
     codes = fit_ordinal_codes(training, FEATURES.texts, "b_id")
-    fit_tree(training, FEATURES, "y", codes, max_depth=2, seed=1).save(f"{tmp_path}/model")
+    TreeInput.of(training, FEATURES, "y", codes).grow(2).save(f"{tmp_path}/model")
     arriving = [
         {"row_no": 1, "roof_type": "slate"}, {"row_no": 2, "b_id": 5, "roof_type": "unseen"}
     ]
