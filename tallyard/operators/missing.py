@@ -91,18 +91,19 @@ class Blanked(NamedTuple):
 
 
 def blank_sparse_columns(
-    df: DataFrame, columns: Sequence[str], by: str, threshold: float
+    df: DataFrame, columns: Sequence[str], by: str | Sequence[str], threshold: float
 ) -> Blanked:
     """Null a column throughout each group of `by` where its null share exceeds `threshold`."""
+    keys = [by] if isinstance(by, str) else by
     flags = {name: f"_dense_{name}" for name in columns}
     allowed = F.count("*") * threshold
     dense = measure(
-        df.groupBy(by).agg(
+        df.groupBy(*keys).agg(
             *((F.count_if(F.isnull(name)) <= allowed).alias(flag) for name, flag in flags.items())
         ),
         **{flag: F.bool_or(flag) for flag in flags.values()},
     )
-    rows = join_lookup(df, dense, [by]).withColumns(
+    rows = join_lookup(df, dense, keys).withColumns(
         {name: F.when(F.col(flag), F.col(name)) for name, flag in flags.items()}
     )
     everywhere = [name for name, flag in flags.items() if dense.metrics[flag] is False]

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from tallyard.operators.joins import join_lookup
 from tallyard.plans.listings.preparation import FILE, PREPARED, prepare
+from tallyard.runtime import measure
 from tallyard.sources.schemas import LONG, TEXT, struct
 from tallyard.sources.store import AppendTable, KeyedTable
 
@@ -34,6 +35,8 @@ class ListingStore:
         self.loaded_files.upsert(files.withColumn("delivery", name), delivery)
 
     def read(self) -> DataFrame:
-        """The prepared rows of every file's latest delivery."""
-        current = self.loaded_files.read().drop("rows_read")
-        return join_lookup(self._rows.read(), current, [FILE, "delivery"]).drop("delivery")
+        """The prepared rows of every file's latest delivery; replaced deliveries stay unread."""
+        files = self.loaded_files.read().drop("rows_read")
+        current = measure(files, deliveries=F.collect_set("delivery"))
+        rows = self._rows.read(set(current.metrics["deliveries"]))
+        return join_lookup(rows, current, [FILE, "delivery"]).drop("delivery")

@@ -4,25 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import is_finite
+from tallyard.models.linear import LinearModel
 from tallyard.models.metrics import mean_baseline
+from tallyard.models.ridge import fit_ridge_per_group
 from tallyard.operators.quantiles import approx_quantiles
 from tallyard.plans.listings import pricing
 from tallyard.plans.listings.incremental import ListingStore
 from tallyard.plans.listings.preparation import (
     AREA,
     AREA_RANGE,
+    CAPITAL_APARTMENTS,
     FILE_PATTERN,
+    MARKET_KEYS,
     PREPARED,
     PRICE,
+    PRICE_LIMIT,
+    Market,
     is_in_market,
     is_training_file,
     prepare,
+    prepare_markets,
     trim_report,
+    with_place,
     with_trim_verdict,
 )
-from tallyard.runtime import materialize, run_together
-from tallyard.sources.csv_files import infer_file_schemas, parse_csv_lines
-from tallyard.sources.lines import accepted, read_lines, rejected
+from tallyard.runtime import run_together
+from tallyard.sources.csv_files import infer_file_schemas, store_csv_lines
+from tallyard.sources.lines import read_lines
 from tallyard.sources.schemas import APARTMENT_LISTINGS, APARTMENT_SCORING, LISTING_FILE, ROW_NO
 from tallyard.sources.store import write_table, write_tables
 from tallyard.sources.tables import read_table
@@ -38,21 +46,21 @@ def run_ingest(
 ) -> DataFrame:
     """Store a folder of listing CSV files as `raw_listings`, and its bad lines as `quarantine`."""
     lines = read_lines(spark, folder, is_training_file("file_name", pattern))
-    parsed = materialize(parse_csv_lines(lines, LISTING_FILE))
-    stored = write_tables(
-        spark, output, raw_listings=lambda: accepted(parsed), quarantine=lambda: rejected(parsed)
-    )
-    return stored["raw_listings"]
+    return store_csv_lines(lines, LISTING_FILE, output, "raw_listings")
 
 
 def run_preparation(
-    spark: SparkSession, listings: str, output: str, pattern: str = FILE_PATTERN
+    spark: SparkSession,
+    listings: str,
+    output: str,
+    pattern: str = FILE_PATTERN,
+    market: Market = CAPITAL_APARTMENTS,
 ) -> DataFrame:
     """Store the training table as `listings`, without the columns that are sparse in every file.
 
     The returned rows have those columns again, as nulls, so that their schema is fixed.
     """
-    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern)
+    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern, market)
     return write_table(prepared.without_sparse(), f"{output}/listings").to(PREPARED)
 
 
@@ -77,21 +85,60 @@ def run_approximate_trim(spark: SparkSession, listings: str, output: str) -> Dat
 
 
 def run_training(
-    spark: SparkSession, listings: str, output: str, pattern: str = FILE_PATTERN
+    spark: SparkSession,
+    listings: str,
+    output: str,
+    pattern: str = FILE_PATTERN,
+    market: Market = CAPITAL_APARTMENTS,
 ) -> DataFrame:
-    """Save only the price `model`, as a scoring stream needs it; returns its terms."""
-    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern).rows
+    """Save only the price `model`, for later scoring; returns its terms."""
+    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern, market).rows
     model = pricing.fit_price_model(prepared)
     model.save(f"{output}/model")
     return model.terms()
 
 
+def run_scoring(spark: SparkSession, model: str, scoring: str, output: str) -> DataFrame:
+    """Store the `predictions` of a saved price model for new apartments; nothing is fitted."""
+    apartments = read_table(spark, scoring, APARTMENT_SCORING)
+    predictions = pricing.predict_prices(LinearModel.load(spark, model), apartments)
+    return write_table(predictions, f"{output}/predictions")
+
+
+def run_market_models(
+    spark: SparkSession,
+    listings: str,
+    output: str,
+    pattern: str = FILE_PATTERN,
+    price_limit: float = PRICE_LIMIT,
+    place: str | None = None,
+    property_type: str | None = None,
+) -> DataFrame:
+    """Store the `listings`, `models` and `scorecard` of every place and type, or of just one."""
+    placed = with_place(read_table(spark, listings, APARTMENT_LISTINGS))
+    for key, wanted in zip(MARKET_KEYS, (place, property_type), strict=True):
+        placed = placed if wanted is None else placed.where(F.col(key) == wanted)
+    prepared = write_table(prepare_markets(placed, pattern, price_limit).rows, f"{output}/listings")
+    models = fit_ridge_per_group(prepared, pricing.FEATURES, PRICE, MARKET_KEYS)
+    scorecard, _ = run_together(
+        spark,
+        lambda: write_table(pricing.market_scorecard(models, prepared), f"{output}/scorecard"),
+        lambda: models.save(f"{output}/models"),
+    )
+    return scorecard
+
+
 def run_pricing(
-    spark: SparkSession, listings: str, scoring: str, output: str, pattern: str = FILE_PATTERN
+    spark: SparkSession,
+    listings: str,
+    scoring: str,
+    output: str,
+    pattern: str = FILE_PATTERN,
+    market: Market = CAPITAL_APARTMENTS,
 ) -> DataFrame:
     """Save the price `model`, and store `predictions`, `coefficients`, `baseline` and charts."""
     apartments = read_table(spark, scoring, APARTMENT_SCORING)
-    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern).rows
+    prepared = prepare(read_table(spark, listings, APARTMENT_LISTINGS), pattern, market).rows
     predictions, _ = run_together(
         spark,
         lambda: _train_and_score(prepared, apartments, output),
@@ -108,11 +155,16 @@ def run_pricing(
 
 
 def run_pricing_from_files(
-    spark: SparkSession, folder: str, scoring: str, output: str, pattern: str = FILE_PATTERN
+    spark: SparkSession,
+    folder: str,
+    scoring: str,
+    output: str,
+    pattern: str = FILE_PATTERN,
+    market: Market = CAPITAL_APARTMENTS,
 ) -> DataFrame:
     """Ingest and prepare a folder of CSV files, train on it, and store the `predictions`."""
     apartments = read_table(spark, scoring, APARTMENT_SCORING)
-    prepared = prepare(run_ingest(spark, folder, output, pattern), pattern).rows
+    prepared = prepare(run_ingest(spark, folder, output, pattern), pattern, market).rows
     model, rows = run_together(spark, lambda: pricing.fit_price_model(prepared), prepared.count)
     predictions = pricing.predict_prices(model, apartments)
     counted = predictions.withColumn("training_rows", F.lit(rows).cast("bigint"))

@@ -1,5 +1,8 @@
 """Filtering, trimming and feature derivation, decided file by file but run on all at once."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,10 @@ AREA_RANGE = {"area_low": 0.1, "area_high": 0.9}
 SPARSE_SHARE = 0.5
 
 # Place paths read |borough|state|country|.
-_BOROUGH_TOKEN = 1
+_BOROUGH_TOKEN, _PLACE_TOKEN = 1, 2
+
+# What tells one market from another, when all are priced at once.
+MARKET_KEYS = ("place", "property_type")
 
 PREPARED = struct(
     row_no=LONG,
@@ -45,33 +51,51 @@ PREPARED = struct(
 _OPTIONAL = ("lat", "lon", "borough", "surface_total_in_m2", "floor_no", "rooms", "expenses")
 
 
+@dataclass(frozen=True)
+class Market:
+    """The listings that a price model is for: text in their place path, type and price limit."""
+
+    place: str = PLACE
+    property_type: str = PROPERTY_TYPE
+    price_limit: float = PRICE_LIMIT
+
+
+CAPITAL_APARTMENTS = Market()
+
+
 def is_training_file(name: str, pattern: str = FILE_PATTERN) -> Column:
     """Whether the file name in that column matches the pattern and is not held out."""
     return matches_glob(name, pattern) & ~F.col(name).contains(HELD_OUT_MARK)
 
 
-def is_in_market() -> Column:
-    """Whether a listing is an apartment in the capital below the price limit."""
+def is_in_market(market: Market = CAPITAL_APARTMENTS) -> Column:
+    """Whether a listing is of the market's place and type, and below its price limit."""
     return (
-        F.col("place_with_parent_names").contains(PLACE)
-        & (F.col("property_type") == PROPERTY_TYPE)
-        & (F.col(PRICE) < PRICE_LIMIT)
-        & is_finite(PRICE)
+        F.col("place_with_parent_names").contains(market.place)
+        & (F.col("property_type") == market.property_type)
+        & _is_cheaper(market.price_limit)
     )
 
 
-def prepare(listings: DataFrame, pattern: str = FILE_PATTERN) -> Blanked:
+def prepare(
+    listings: DataFrame, pattern: str = FILE_PATTERN, market: Market = CAPITAL_APARTMENTS
+) -> Blanked:
     """The training listings with the columns of `PREPARED`; `row_no` only if the input has it.
 
     The other price columns are left out, because they give the target away.
     """
-    in_market = listings.where(is_training_file(FILE, pattern) & is_in_market())
-    trimmed = trim_by_quantiles(in_market, AREA, *AREA_RANGE.values(), [FILE])
-    lat, lon = split_coordinates("lat_lon")
-    borough = path_token("place_with_parent_names", _BOROUGH_TOKEN)
-    derived = trimmed.withColumns({"lat": lat, "lon": lon, "borough": borough})
-    kept = derived.select(*(name for name in PREPARED.names if name in derived.columns))
-    return blank_sparse_columns(materialize(null_non_finite(kept)), _OPTIONAL, FILE, SPARSE_SHARE)
+    return _prepare(listings.where(is_training_file(FILE, pattern) & is_in_market(market)))
+
+
+def with_place(listings: DataFrame) -> DataFrame:
+    """Add `place`, the state in a listing's place path."""
+    return listings.withColumn("place", path_token("place_with_parent_names", _PLACE_TOKEN))
+
+
+def prepare_markets(placed: DataFrame, pattern: str, price_limit: float) -> Blanked:
+    """`prepare` for each of the `MARKET_KEYS` on its own, which the rows keep."""
+    usable = placed.where(is_training_file(FILE, pattern) & _is_cheaper(price_limit))
+    return _prepare(usable.dropna(subset=list(MARKET_KEYS)), MARKET_KEYS)
 
 
 def with_trim_verdict(listings: DataFrame, method: QuantileMethod = exact_quantiles) -> DataFrame:
@@ -90,3 +114,17 @@ def trim_report(judged: DataFrame) -> DataFrame:
         *(F.max(bound).alias(bound) for bound in AREA_RANGE),
         F.count_if("is_kept").alias("rows_kept"),
     )
+
+
+def _is_cheaper(limit: float) -> Column:
+    return (F.col(PRICE) < limit) & is_finite(PRICE)
+
+
+def _prepare(chosen: DataFrame, keys: Sequence[str] = ()) -> Blanked:
+    trimmed = trim_by_quantiles(chosen, AREA, *AREA_RANGE.values(), [FILE, *keys])
+    lat, lon = split_coordinates("lat_lon")
+    borough = path_token("place_with_parent_names", _BOROUGH_TOKEN)
+    derived = trimmed.withColumns({"lat": lat, "lon": lon, "borough": borough})
+    kept = derived.select(*(name for name in PREPARED.names if name in derived.columns), *keys)
+    complete = materialize(null_non_finite(kept))
+    return blank_sparse_columns(complete, _OPTIONAL, [FILE, *keys], SPARSE_SHARE)

@@ -1,6 +1,6 @@
 """The price model over prepared listings, its baseline and its charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.models.encoding import (
@@ -10,7 +10,7 @@ from tallyard.models.encoding import (
     fit_ordinal_codes,
     impute_means,
 )
-from tallyard.models.linear import LinearModel
+from tallyard.models.linear import GroupModels, LinearModel
 from tallyard.models.metrics import mean_absolute_error, with_mean_guess
 from tallyard.models.ridge import fit_ridge
 from tallyard.operators.charts import histogram, map_cells
@@ -31,7 +31,7 @@ def fit_price_model(prepared: DataFrame) -> LinearModel:
 
 
 def predict_prices(model: LinearModel, apartments: DataFrame) -> DataFrame:
-    """The predicted price of each apartment in a table or stream."""
+    """The predicted price of each apartment in a table."""
     return model.predict(apartments, PREDICTION).select(ROW_NO, PREDICTION)
 
 
@@ -51,14 +51,20 @@ def errors_by_borough(model: LinearModel, prepared: DataFrame) -> DataFrame:
     scored = model.predict(with_mean_guess(prepared, PRICE), PREDICTION)
     errors = scored.rollup("borough").agg(
         F.when(F.grouping("borough") == 1, "all").otherwise("borough").alias("scope"),
-        F.count("*").alias("listings"),
-        F.avg(PRICE).alias("mean_price_usd"),
-        mean_absolute_error(PRICE, "mean_guess").alias("baseline_mae"),
-        mean_absolute_error(PRICE, PREDICTION).alias("model_mae"),
+        *_error_measures(),
     )
     return errors.where("listings > 0").select("scope", *errors.drop("scope").columns)
 
 
+def market_scorecard(models: GroupModels, prepared: DataFrame) -> DataFrame:
+    """Per market: its listings, mean price, errors of mean and model, and the weight of area."""
+    scored = models.predict(with_mean_guess(prepared, PRICE, models.keys), PREDICTION)
+    errors = scored.groupBy(*models.keys).agg(*_error_measures())
+    area = models.terms.where(F.col("feature") == AREA)
+    weights = area.select(*models.keys, F.col("coefficient").alias("area_coefficient"))
+    return errors.join(weights, list(models.keys))
+
+
 def price_histogram(prepared: DataFrame) -> DataFrame:
     """Listings per tenth of the price range."""
     return histogram(prepared, PRICE, into="listings")
@@ -68,3 +74,12 @@ def price_map(prepared: DataFrame, degrees: float = MAP_CELL_DEGREES) -> DataFra
     """Listings and their mean price per map cell, by default about 850 m wide."""
     mean_price = F.avg(PRICE).alias("mean_price_usd")
     return map_cells(prepared, degrees, F.count("*").alias("listings"), mean_price)
+
+
+def _error_measures() -> list[Column]:
+    return [
+        F.count("*").alias("listings"),
+        F.avg(PRICE).alias("mean_price_usd"),
+        mean_absolute_error(PRICE, "mean_guess").alias("baseline_mae"),
+        mean_absolute_error(PRICE, PREDICTION).alias("model_mae"),
+    ]

@@ -28,6 +28,12 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_pricing(spark, listings, scoring, scratch_path(spark, "pricing"))
 
 
+def place_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One saved price model per place and property type, each beside its baseline."""
+    listings = input_path(data_dir, "apartment_listings")
+    return jobs.run_market_models(spark, listings, scratch_path(spark, "markets"))
+
+
 def price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's intercept and weights, ranked by magnitude."""
     return pricing.fit_price_model(_prepared(spark, data_dir)).ranked_terms()

@@ -6,35 +6,47 @@ from tallyard.sources.schemas import LISTING_FILE
 IS_TRAINING_FILE = "source_file GLOB 'mexico-city-*.csv' AND NOT contains(source_file, 'test')"
 NUMBER = f" *{DECIMAL}([eE][+-]?[0-9]+)? *"
 
-_JUDGED = f"""
+_UNLESS_SPARSE = ",\n".join(
+    f"if(2 * count({name}) OVER file >= count(*) OVER file, {name}, NULL) AS {name}"
+    for name in ("lat", "lon", "borough", "surface_total_in_m2", "floor_no", "rooms", "expenses")
+)
+
+
+def _judged(in_market: str, keys: str) -> str:
+    return f"""
 SELECT *, is_matched AND surface_covered_in_m2 BETWEEN area_low AND area_high AS is_kept
 FROM (
     SELECT *, quantile_cont(area, 0.1) OVER file AS area_low,
            quantile_cont(area, 0.9) OVER file AS area_high
     FROM (
-        SELECT *, contains(place_with_parent_names, 'Distrito Federal')
-                  AND property_type = 'apartment'
-                  AND isfinite(price_aprox_usd) AND price_aprox_usd < 100000 AS is_matched,
+        SELECT *, string_split(place_with_parent_names, '|')[3] AS place,
+               {in_market} AND isfinite(price_aprox_usd) AND price_aprox_usd < 100000 AS is_matched,
                if(is_matched AND isfinite(surface_covered_in_m2), surface_covered_in_m2, NULL) area
         FROM apartment_listings WHERE {IS_TRAINING_FILE})
-    WINDOW file AS (PARTITION BY source_file))"""
+    WINDOW file AS (PARTITION BY {keys}))"""
 
-_UNLESS_SPARSE = ",\n".join(
-    f"if(2 * count({name}) OVER file >= count(*) OVER file, {name}, NULL) AS {name}"
-    for name in ("lat", "lon", "borough", "surface_total_in_m2", "floor_no", "rooms", "expenses")
-)
 
-PREPARED_LISTINGS = f"""
-SELECT row_no, source_file, price_aprox_usd, surface_covered_in_m2, {_UNLESS_SPARSE}
+def _prepared(in_market: str, keys: str) -> str:
+    return f"""
+SELECT row_no, {keys}, price_aprox_usd, surface_covered_in_m2, {_UNLESS_SPARSE}
 FROM (
-    SELECT row_no, source_file, price_aprox_usd, surface_covered_in_m2,
+    SELECT row_no, {keys}, price_aprox_usd, surface_covered_in_m2,
            if(regexp_full_match(lat_lon, '{COORDINATES}'), string_split(lat_lon, ','), NULL) pair,
            trim(pair[1])::DOUBLE AS lat, trim(pair[2])::DOUBLE AS lon,
            string_split(place_with_parent_names, '|')[2] AS borough,
            {finite("surface_total_in_m2")}, {finite("floor_no")}, {finite("rooms")},
            {finite("expenses")}
-    FROM ({_JUDGED}) WHERE is_kept)
-WINDOW file AS (PARTITION BY source_file)"""
+    FROM ({_judged(in_market, keys)}) WHERE is_kept)
+WINDOW file AS (PARTITION BY {keys})"""
+
+
+_CAPITAL = "contains(place_with_parent_names, 'Distrito Federal') AND property_type = 'apartment'"
+_JUDGED = _judged(_CAPITAL, "source_file")
+
+PREPARED_LISTINGS = _prepared(_CAPITAL, "source_file")
+PREPARED_MARKETS = _prepared(
+    "place IS NOT NULL AND property_type IS NOT NULL", "source_file, place, property_type"
+)
 
 TRIM_REPORT = f"""
 SELECT source_file, count(*) AS rows_read, count(*) FILTER (is_matched) AS rows_matched,

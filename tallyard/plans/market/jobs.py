@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.models.encoding import Features
+from tallyard.models.metrics import mean_absolute_error, mean_baseline
+from tallyard.models.ridge import fit_ridge
+from tallyard.operators.columns import require_columns
+from tallyard.operators.joins import with_group_values
 from tallyard.plans.market import reports
 from tallyard.plans.market.feeds import BRL_PER_USD, merge_feeds, unparsable_rows
+from tallyard.runtime import run_together
 from tallyard.sources.schemas import HOME_FEED_BRL, HOME_FEED_USD
 from tallyard.sources.store import write_tables
 from tallyard.sources.tables import read_table
 
+HOME_FEATURES = Features(("area_m2", "lat", "lon"), ("property_type", "region", "state"))
+
 
 def run_merge(
     spark: SparkSession, usd_feed: str, brl_feed: str, output: str, rate: float = BRL_PER_USD
@@ -45,3 +53,33 @@ def run_market_report(
         state_points=lambda: reports.state_points(homes, region, state),
     )
     return stored["report"]
+
+
+def run_price_model(
+    spark: SparkSession,
+    usd_feed: str,
+    brl_feed: str,
+    output: str,
+    rate: float = BRL_PER_USD,
+    features: Features = HOME_FEATURES,
+) -> DataFrame:
+    """Save a ridge `model` of all homes' prices; store `coefficients`, `baseline` and `error`.
+
+    Returns the model's terms, each with its mean absolute error over all homes.
+    """
+    homes = run_merge(spark, usd_feed, brl_feed, output, rate)
+    require_columns(homes.drop("price_usd"), features.names, "a home")
+    model = fit_ridge(homes, features, "price_usd")
+    error = mean_absolute_error("price_usd", "predicted").alias("train_mae")
+    stored, _ = run_together(
+        spark,
+        lambda: write_tables(
+            spark,
+            output,
+            coefficients=model.ranked_terms,
+            baseline=lambda: mean_baseline(homes, "price_usd"),
+            error=lambda: model.predict(homes, "predicted").agg(error),
+        ),
+        lambda: model.save(f"{output}/model"),
+    )
+    return with_group_values(stored["coefficients"].drop("position"), stored["error"], keys=())

@@ -25,6 +25,12 @@ def merge_home_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_merge(spark, usd, brl, scratch_path(spark, "homes"))
 
 
+def home_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of size, location, property type, region and state in the price of a home."""
+    usd, brl = (input_path(data_dir, name) for name in FEEDS)
+    return jobs.run_price_model(spark, usd, brl, scratch_path(spark, "home-prices"))
+
+
 def home_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the rows of each feed: kept, incomplete or unparsable."""
     return feeds.feed_outcomes(*read_inputs(spark, data_dir, *FEEDS))

@@ -8,7 +8,7 @@ from tallyard.functions.numeric import is_finite
 from tallyard.models.linear import LinearModel
 from tallyard.plans.listings import jobs, pricing, queries, sql
 from tallyard.plans.listings.incremental import ListingStore
-from tallyard.plans.listings.preparation import AREA, FILE, PREPARED, PRICE, is_in_market
+from tallyard.plans.listings.preparation import AREA, FILE, PREPARED, PRICE, Market, is_in_market
 from tallyard.sources.schemas import APARTMENT_LISTINGS, APARTMENT_SCORING
 from tallyard.sources.tables import read_input, read_table
 from tests import brute_force
@@ -192,3 +192,36 @@ def test_a_redelivered_file_replaces_its_rows_even_after_a_stop(spark, tmp_path)
     assert [
         row[1] for row in rows_of(store.loaded_files.read())
     ] == ["tuesday", "monday", "tuesday"]
+
+
+def test_every_market_has_its_own_dense_solution(spark, data_dir, duck):
+    columns = ", ".join([*pricing.FEATURES.names, PRICE])
+    prepared = duck.sql(f"SELECT (place, property_type), {columns} FROM ({sql.PREPARED_MARKETS})")
+    expected = []
+    for market, rows in brute_force.grouped(prepared.fetchall()).items():
+        prices = np.array([row.pop() for row in rows])
+        design = brute_force.Design(rows, 3).matrix(rows)
+        weights = brute_force.ridge(design, prices)
+        errors = [abs(prices - guess).mean() for guess in (prices.mean(), design @ weights)]
+        expected.append((*market, len(rows), prices.mean(), *errors, weights[1]))
+    assert_rows(queries.place_price_models(spark, data_dir), expected, 1e-6)
+
+
+def test_place_type_and_price_limit_are_options(spark, tmp_path):
+    house = {"place_with_parent_names": "|Centro|Puebla|", "property_type": "house", PRICE: 2e5}
+    others = {}, house | {PRICE: 3e5}, house | {"property_type": "store"}
+    source, output = stored(listings(spark, house, *others), tmp_path / "in"), str(tmp_path)
+    prepared = jobs.run_preparation(spark, source, output, market=Market("Puebla", "house", 3e5))
+    assert rows_of(prepared, "row_no") == [(1,)]
+    scorecard = jobs.run_market_models(spark, source, output, "*.csv", 3e5, "Puebla", "house")
+    assert_rows(scorecard, [("Puebla", "house", 1, 2e5, 0.0, 0.0, 0.0)])
+
+
+def test_a_saved_model_scores_a_file_only_if_it_has_every_feature(spark, tmp_path):
+    jobs.run_training(spark, stored(listings(spark, {}), tmp_path / "in"), str(tmp_path))
+    new, model = tmp_path / "new.jsonl", f"{tmp_path}/model"
+    new.write_text('{"lat": 19.3, "lon": null, "borough": "Tlalpan"}\n')
+    with pytest.raises(ValueError, match=f"lacks the columns: {AREA}"):
+        jobs.run_scoring(spark, model, str(new), str(tmp_path))
+    new.write_text(new.read_text() + f'{{"{AREA}": 70}}')
+    assert_rows(jobs.run_scoring(spark, model, str(new), str(tmp_path)), [(1, 5e4), (2, 5e4)])

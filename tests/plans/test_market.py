@@ -6,6 +6,7 @@ import pytest
 from tallyard.plans.market import jobs, queries, sql
 from tallyard.sources.schemas import HOME_FEED_BRL, HOME_FEED_USD
 from tallyard.sources.tables import read_table
+from tests import brute_force
 from tests.samples import HOME
 from tests.support import assert_near_quantile, assert_rows, plan_of, records, rows_of, stored
 
@@ -57,3 +58,13 @@ def test_a_state_filter_reaches_both_scans(spark, data_dir, capsys):
     plan = plan_of(queries.state_price_area_points(spark, data_dir), capsys)
     assert plan.count("EqualTo(region,South)") == 2
     assert "Exchange" not in plan
+
+
+def test_the_home_price_model_equals_the_dense_solution(spark, data_dir, duck):
+    names = jobs.HOME_FEATURES.names
+    rows = duck.sql(f"SELECT {', '.join(names)}, price_usd FROM ({sql.MERGED_HOMES})").fetchall()
+    design, prices = brute_force.Design([row[:-1] for row in rows], 3), [row[-1] for row in rows]
+    weights = brute_force.ridge(design.matrix(rows), prices)
+    error = abs(design.matrix(rows) @ weights - prices).mean()
+    expected = [(*term, w, error) for term, w in zip(design.terms(names), weights, strict=True)]
+    assert_rows(queries.home_price_model(spark, data_dir), expected, 1e-6)
