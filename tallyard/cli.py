@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass
 from importlib import import_module
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from tallyard.sources.store import write_table
 from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring
 from tallyard.streaming import sensors as sensor_streams
-from tallyard.streaming.inbox import Pace, await_streams
+from tallyard.streaming.inbox import await_streams
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:
@@ -47,6 +49,7 @@ COMMANDS: dict[str, Callable] = {
     "shortlist": candidates.run_shortlist,
     "merge-feeds": market.run_merge,
     "market-report": market.run_market_report,
+    "train-home-prices": market.run_price_model,
     "check-listing-files": listings.run_schema_check,
     "ingest-listings": listings.run_ingest,
     "prepare-listings": listings.run_preparation,
@@ -55,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "train-prices": listings.run_training,
     "price": listings.run_pricing,
     "price-from-files": listings.run_pricing_from_files,
+    "score-prices": listings.run_scoring,
+    "price-markets": listings.run_market_models,
     "ingest-exports": sensors.run_ingest,
     "mirror-exports": sensors.run_mirror,
     "series": sensors.run_series,
@@ -64,11 +69,16 @@ COMMANDS: dict[str, Callable] = {
     "forecast-sites": sensors.run_stored_forecast,
     "score-sites": sensors.run_scorecard,
     "backtest-site": sensors.run_site_forecast,
+    "tune-sites": sensors.run_tuning,
+    "forecast-network": sensors.run_network_forecast,
     "building-sql": buildings.run_sql,
     "prepare-buildings": buildings.run_preparation,
     "prepare-districts": buildings.run_all_districts,
     "train-damage": buildings.run_training,
     "damage": buildings.run_damage_model,
+    "tune-damage": buildings.run_tuning,
+    "score-damage": buildings.run_scoring,
+    "transfer-damage": buildings.run_transfer,
     "stream-hourly-means": sensor_streams.start_hourly_means,
     "stream-weekly-averages": sensor_streams.start_weekly_averages,
     "stream-forecasts": sensor_streams.start_forecasts,
@@ -80,41 +90,60 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all `COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="tallyard")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+def build_parser(
+    commands: Mapping[str, Callable] = COMMANDS, program: str = "tallyard"
+) -> argparse.ArgumentParser:
+    """The parser of all commands. The fields of a dataclass argument are options of their own."""
+    parser = argparse.ArgumentParser(prog=program)
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in commands.items():
         purpose = inspect.getdoc(job)
-        options = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        parameters = dict(inspect.signature(job).parameters)
-        del parameters["spark"]
-        if parameters.pop("pace", None):
-            options.add_argument("--files-per-batch", type=int)
-            options.add_argument("--interval", help="keep watching, such as every '1 minute'")
-        else:
+        options = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        if inspect.signature(job).return_annotation is DataFrame:
             options.add_argument("--rows", type=int, default=20, help="result rows to print")
-        for parameter in parameters.values():
-            is_required = parameter.default is parameter.empty
-            options.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=parameter.annotation,
-                default=parameter.default,
-                required=is_required,
-                help=None if is_required else "default: %(default)s",
-            )
+        for parameter in _parameters(job):
+            if is_dataclass(settings := parameter.default):
+                for field in fields(settings):
+                    _add_option(options, field.name, field.type, getattr(settings, field.name))
+            else:
+                _add_option(options, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Mapping[str, Callable] = COMMANDS,
+    program: str = "tallyard",
+) -> None:
     """Run one command: print the start of a job's result, or wait for a stream to end."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    job, spark = COMMANDS[command], get_session(f"tallyard {command}")
-    if "rows" in options:
-        rows = options.pop("rows")
-        job(spark, **options).show(rows)
+    options = vars(build_parser(commands, program).parse_args(arguments))
+    command, rows = options.pop("command"), options.pop("rows", None)
+    job = commands[command]
+    for parameter in _parameters(job):
+        if is_dataclass(settings := parameter.default):
+            given = {field.name: options.pop(field.name) for field in fields(settings)}
+            options[parameter.name] = type(settings)(**given)
+    result = job(get_session(f"{program} {command}"), **options)
+    if rows is not None:
+        result.show(rows)
     else:
-        pace = Pace(options.pop("files_per_batch"), options.pop("interval"))
-        started = job(spark, **options, pace=pace)
-        await_streams([started] if isinstance(started, StreamingQuery) else started)
+        await_streams([result] if isinstance(result, StreamingQuery) else result)
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """All after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    def names(text: str) -> tuple[str, ...]:
+        return tuple(filter(None, text.split(",")))
+
+    is_required, is_list = default is inspect.Parameter.empty, get_origin(kind) is tuple
+    parser.add_argument(
+        "--" + name.replace("_", "-"),
+        type=names if is_list else (*get_args(kind), kind)[0],
+        default=",".join(default) if is_list else default,
+        required=is_required,
+        help=None if is_required else "default: %(default)s",
+    )

@@ -3,6 +3,7 @@ import pytest
 from tallyard import cli
 from tallyard.sources.schemas import CANDIDATES
 from tallyard.sources.tables import input_path, read_table
+from tests.samples import START, documents
 from tests.support import records, rows_of, stored
 
 
@@ -22,6 +23,22 @@ def test_options_reach_the_job(spark, data_dir, tmp_path):
     assert shortlisted("1") != shortlisted("2")
 
 
+def test_fields_of_settings_are_options(spark, tmp_path):
+    source = stored(documents(spark, (0, 150.0), (1, 200.0)), tmp_path / "in")
+    paths = ["--readings", source, "--output", str(tmp_path)]
+    cli.main(["series", *paths, "--zone", "UTC", "--fault-limit", "200"])
+    assert rows_of(read_table(spark, f"{tmp_path}/series")) == [(11, START, 150.0, False)]
+
+
+def test_optional_and_listed_options():
+    parser, paths = cli.build_parser(), ["--usd-feed", "a", "--brl-feed", "b", "--output", "c"]
+    homes = parser.parse_args(["train-home-prices", *paths, "--texts", "region,state"])
+    assert (homes.numbers, homes.texts) == (("area_m2", "lat", "lon"), ("region", "state"))
+    tuning = ["tune-sites", "--readings", "a", "--output", "b"]
+    assert parser.parse_args(tuning).order is None
+    assert parser.parse_args([*tuning, "--order", "48"]).order == 48
+
+
 def test_any_report_can_be_stored_by_name(spark, data_dir, tmp_path):
     paths = ["--data-dir", data_dir, "--output", str(tmp_path)]
     cli.main(["report", "--name", "market.home_price_histogram", *paths])
