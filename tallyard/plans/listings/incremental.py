@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyard.operators.joins import join_lookup
-from tallyard.plans.listings.preparation import FILE, PREPARED, prepare
+from tallyard.plans.listings.preparation import CAPITAL_APARTMENTS, FILE, PREPARED, Market, prepare
 from tallyard.runtime import measure
 from tallyard.sources.schemas import LONG, TEXT, struct
 from tallyard.sources.store import AppendTable, KeyedTable
@@ -25,12 +25,12 @@ class ListingStore:
         self._rows = AppendTable(spark, f"{path}/delivered_listings", rows)
         self.loaded_files = KeyedTable(spark, f"{path}/loaded_files", _LOADED_FILES, [FILE])
 
-    def add(self, listings: DataFrame, delivery: str) -> None:
+    def add(self, listings: DataFrame, delivery: str, market: Market = CAPITAL_APARTMENTS) -> None:
         """Prepare whole files and let them replace their earlier rows; a repeat does nothing."""
         if self.loaded_files.log.has(delivery):
             return
-        name = F.lit(delivery)
-        self._rows.append(prepare(listings).rows.withColumn("delivery", name), delivery)
+        name, prepared = F.lit(delivery), prepare(listings, market=market)
+        self._rows.append(prepared.rows.withColumn("delivery", name), delivery)
         files = listings.groupBy(FILE).agg(F.count("*").alias("rows_read"))
         self.loaded_files.upsert(files.withColumn("delivery", name), delivery)
 

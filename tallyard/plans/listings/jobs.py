@@ -64,10 +64,16 @@ def run_preparation(
     return write_table(prepared.without_sparse(), f"{output}/listings").to(PREPARED)
 
 
-def run_delivery(spark: SparkSession, listings: str, output: str, delivery: str) -> DataFrame:
+def run_delivery(
+    spark: SparkSession,
+    listings: str,
+    output: str,
+    delivery: str,
+    market: Market = CAPITAL_APARTMENTS,
+) -> DataFrame:
     """Merge one named delivery of whole listing files into the stored, prepared listings."""
     store = ListingStore(spark, output)
-    store.add(read_table(spark, listings, APARTMENT_LISTINGS), delivery)
+    store.add(read_table(spark, listings, APARTMENT_LISTINGS), delivery, market)
     return store.read()
 
 

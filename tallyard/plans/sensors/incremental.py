@@ -14,7 +14,13 @@ from tallyard.operators.autoregression import forecast_from_stretches, summarise
 from tallyard.operators.series import combine_steps, fill_gaps, latest_rolling_mean
 from tallyard.plans.sensors.exports import DOCUMENTS, id_bucket, latest_versions, parse_exports
 from tallyard.plans.sensors.forecasting import FORECAST_ORDER, MIN_HOURS, WEEK_HOURS
-from tallyard.plans.sensors.readings import HOURLY, SERIES_COLUMNS, hourly_means
+from tallyard.plans.sensors.readings import (
+    HOME_NETWORK,
+    HOURLY,
+    SERIES_COLUMNS,
+    Network,
+    hourly_means,
+)
 from tallyard.runtime import Measured, materialize, measure, run_together
 from tallyard.sources.commits import DELTA
 from tallyard.sources.lines import QUARANTINED_LINES, accepted, rejected
@@ -58,13 +64,20 @@ class DocumentMirror:
 class HourlyMeans:
     """The mean PM2.5 of every site and observed hour, over all batches so far."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str = "hourly_means"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        network: Network = HOME_NETWORK,
+        name: str = "hourly_means",
+    ):
+        self.network = network
         self.table = KeyedTable(spark, f"{path}/{name}", _HOURS, _HOUR_KEY, partition=_block())
         self.tables = [self.table]
 
     def add(self, readings: DataFrame, label: str) -> Measured:
         """Count a batch in, once per label. Returns its own hours, measured for their `blocks`."""
-        batch = measure(hourly_means(readings), blocks=F.collect_set(_block()))
+        batch = measure(hourly_means(readings, self.network), blocks=F.collect_set(_block()))
         if batch.rows and not self.table.log.has(label):
             earlier = self.table.read(
                 lambda hours: hours.join(batch.frame, _HOUR_KEY, "semi"), batch.metrics["blocks"]
@@ -83,7 +96,8 @@ class WeeklyAverages:
     A site's row also holds its last week of observed hours, so no longer history is needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, network: Network = HOME_NETWORK):
+        self.network = network
         recent = T.ArrayType(struct(local_hour=TIME, readings=LONG, total=DOUBLE))
         schema = struct(site=LONG, latest_hour=TIME, p2=DOUBLE, rolling_mean=DOUBLE, recent=recent)
         self.table = KeyedTable(spark, f"{path}/weekly_averages", schema, ["site"])
@@ -91,7 +105,7 @@ class WeeklyAverages:
 
     def add(self, readings: DataFrame, label: str) -> None:
         """Update the sites that a batch touches, once per label."""
-        batch = materialize(hourly_means(readings).drop("p2"))
+        batch = materialize(hourly_means(readings, self.network).drop("p2"))
         touched = batch.select("site").distinct()
         sites = self.table.read(lambda rows: rows.join(touched, "site", "semi"))
         hours = combine_steps(sites.select("site", F.inline("recent")).unionByName(batch), HOURLY)
@@ -109,12 +123,19 @@ class LiveForecasts:
     Each block of hours is kept as a small summary, and only changed blocks are summarised anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        network: Network = HOME_NETWORK,
+        order: int = FORECAST_ORDER,
+    ):
+        self.order = order
         schema = struct(site=LONG, hours=LONG, forecast_hour=TIME, forecast=DOUBLE)
         arrays = T.ArrayType(T.ArrayType(DOUBLE))
         summaries = struct(site=LONG, block=LONG, first_tick=LONG, last_tick=LONG, summary=arrays)
         self.table = KeyedTable(spark, f"{path}/forecasts", schema, ["site"])
-        self.hours = HourlyMeans(spark, path, "forecast_hours")
+        self.hours = HourlyMeans(spark, path, network, "forecast_hours")
         self.summaries = KeyedTable(spark, f"{path}/forecast_blocks", summaries, _BLOCK_KEY)
         self.tables = [self.table, self.hours.table, self.summaries]
 
@@ -123,11 +144,11 @@ class LiveForecasts:
         batch = self.hours.add(readings, label)
         touched = batch.frame.select("site", _block()).distinct()
         hours = self.hours.table.read(lambda rows: _within(rows, touched), batch.metrics["blocks"])
-        changed = summarise_stretches(hours.select("*", _block()), HOURLY, "block", FORECAST_ORDER)
+        changed = summarise_stretches(hours.select("*", _block()), HOURLY, "block", self.order)
         self.summaries.upsert(changed, label)
         stretches = self.summaries.read(lambda rows: rows.join(touched, "site", "semi"))
-        forecasts = forecast_from_stretches(stretches, HOURLY, FORECAST_ORDER)
-        modelled = forecasts.where(F.col("length") >= MIN_HOURS)
+        forecasts = forecast_from_stretches(stretches, HOURLY, self.order)
+        modelled = forecasts.where(F.col("length") >= max(MIN_HOURS, self.order + 1))
         self.table.upsert(modelled.toDF(*self.table.schema.names), label)
 
     def read(self) -> DataFrame:
@@ -142,7 +163,8 @@ class SeriesStore:
     `observed_blocks` lists the blocks in which a site has readings, and so how far a gap reaches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, network: Network = HOME_NETWORK):
+        self.network = network
         hours = T.StructType([*_HOURS, *struct(is_filled=BOOLEAN)])
         blocks = struct(site=LONG, block=LONG)
         self.table = KeyedTable(spark, f"{path}/running_series", hours, _HOUR_KEY, (), _block())
@@ -153,7 +175,7 @@ class SeriesStore:
         self._list_blocks()
         if self.table.log.has(label):
             return
-        batch = materialize(hourly_means(readings))
+        batch = materialize(hourly_means(readings, self.network))
         needed = measure(self._surroundings(batch), blocks=F.collect_set("block"))
         stored = materialize(
             self.table.read(lambda hours: _within(hours, needed.frame), needed.metrics["blocks"])

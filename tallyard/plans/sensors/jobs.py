@@ -68,9 +68,11 @@ def run_series_from_exports(
     return write_table(series.select(*SERIES_COLUMNS), f"{output}/series")
 
 
-def run_series_update(spark: SparkSession, readings: str, output: str, delivery: str) -> DataFrame:
+def run_series_update(
+    spark: SparkSession, readings: str, output: str, delivery: str, network: Network = HOME_NETWORK
+) -> DataFrame:
     """Merge one named batch of new and late readings into the stored `running_series`."""
-    store = SeriesStore(spark, output)
+    store = SeriesStore(spark, output, network)
     store.add(read_readings(spark, readings), delivery)
     return store.read()
 

@@ -82,7 +82,7 @@ class CommitLog:
     def live_parts(self, parts: Collection[int] | None = None) -> dict[int | None, list[str]]:
         """The live folders by partition; a table that has none is the one partition None."""
         commits, held, live = self.commits(), defaultdict(list), defaultdict(list)
-        if commits and commits[-1].kind != FULL:
+        if commits and all(commit.kind != FULL for commit in commits):
             pattern = self._class("Path")(f"{literal_path(self.path)}/[0-9]*/{PART}=*")
             listing = self._paths(self._files.globStatus(pattern))
             for folder, part in re.findall(rf"/([^/]+)/{PART}=(-?\d+)[,}}]", listing):

@@ -1,37 +1,52 @@
 """Hourly means, weekly averages and forecasts from a stream of sensor readings.
 
 A reading counts however late it is, so no watermark could ever close an hour. The open hours
-therefore live in the stored tables, not in an ever-growing state store.
+therefore live in the stored tables, not in an ever-growing state store. A stream must be
+restarted with the network and order that it began with.
 """
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.plans.sensors.forecasting import FORECAST_ORDER
 from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, WeeklyAverages
-from tallyard.plans.sensors.readings import flatten
+from tallyard.plans.sensors.readings import HOME_NETWORK, Network, flatten
 from tallyard.sources.schemas import SENSOR_READINGS
 from tallyard.streaming.inbox import UNTIL_DRAINED, Pace, for_each_batch, stream_table
 
 
 def start_hourly_means(
-    spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    pace: Pace = UNTIL_DRAINED,
+    network: Network = HOME_NETWORK,
 ) -> StreamingQuery:
     """Keep `hourly_means` of PM2.5 per site current, late readings included."""
-    return _follow(spark, inbox, HourlyMeans(spark, output), pace)
+    return _follow(spark, inbox, HourlyMeans(spark, output, network), pace)
 
 
 def start_weekly_averages(
-    spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    pace: Pace = UNTIL_DRAINED,
+    network: Network = HOME_NETWORK,
 ) -> StreamingQuery:
     """Keep each site's latest seven-day PM2.5 average current in `weekly_averages`."""
-    return _follow(spark, inbox, WeeklyAverages(spark, output), pace)
+    return _follow(spark, inbox, WeeklyAverages(spark, output, network), pace)
 
 
 def start_forecasts(
-    spark: SparkSession, inbox: str, output: str, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    pace: Pace = UNTIL_DRAINED,
+    network: Network = HOME_NETWORK,
+    order: int = FORECAST_ORDER,
 ) -> StreamingQuery:
     """Refit the sites that get readings, and keep their next hour current in `forecasts`."""
-    return _follow(spark, inbox, LiveForecasts(spark, output), pace)
+    return _follow(spark, inbox, LiveForecasts(spark, output, network, order), pace)
 
 
 def _follow(

@@ -16,6 +16,7 @@ from tallyard.plans.buildings.classifiers import FEATURES
 from tallyard.plans.listings.preparation import PREPARED, PRICE
 from tallyard.plans.listings.pricing import fit_price_model
 from tallyard.plans.sensors.incremental import HourlyMeans, LiveForecasts, WeeklyAverages
+from tallyard.plans.sensors.readings import Network
 from tallyard.sources import schemas
 from tallyard.sources.tables import read_table
 from tallyard.streaming import exports, monitors, scoring, sensors
@@ -135,6 +136,14 @@ def test_forecasts_follow_readings_that_arrive_out_of_order(spark, tmp_path):
     assert_rows(LiveForecasts(spark, output).read(), expected)
 
 
+def test_a_stream_forecasts_for_another_network_and_order(spark, tmp_path):
+    values, output = daily_cycle(150) + 200, f"{tmp_path}/out"
+    inbox = stored(documents(spark, *enumerate(values)), tmp_path / "in")
+    await_streams([sensors.start_forecasts(spark, inbox, output, Pace(), Network("UTC", 500), 40)])
+    expected = [(11, 150, local(150 - 3), brute_force.ar_forecast(values, 40))]
+    assert_rows(LiveForecasts(spark, output).read(), expected)
+
+
 @pytest.mark.parametrize("stopped_table", ["counts", "documents"])
 def test_a_document_exported_again_counts_once(spark, tmp_path, stopped_table):
     inbox = export(tmp_path / "in", "1.jsonl", ("a", 1, 1), ("a", 1, 2), ("b", None, 1))
