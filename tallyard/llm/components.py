@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions import top_level
 from tallyard.limits import GROUP_ROWS
 from tallyard.llm.kernels.sets import smallest_reachable
+from tallyard.llm.shelves import packed, unpacked
 from tallyard.llm.text import has_words
 from tallyard.operators.joins import join_ids, join_lookup
 from tallyard.runtime import Measured, materialize, measure
@@ -107,12 +107,13 @@ def keep_one_each(documents: DataFrame, grouped: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), (F.min("component_id") < F.col("doc_id")).alias("loses")
     )
     special = measure(counted.where("loses OR rows > 1"), repeated=F.count_if(~F.col("loses")))
-    kept = attach(documents, special.frame.select("doc_id"), "doc_id", "left_anti")
+    rows = packed(documents)
+    kept = attach(rows, special.frame.select("doc_id"), "doc_id", "left_anti")
     if special.metrics["repeated"]:
         ids = special.frame.where("NOT loses").select("doc_id")
-        repeated = attach(documents, ids, "doc_id", "left_semi")
+        repeated = attach(rows, ids, "doc_id", "left_semi")
         kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
-    return kept.select(*map(top_level, documents.columns))
+    return unpacked(kept.drop("doc_id"), documents)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ constant. The integral of a schedule sets a source's share of all words, and its
 says how many of them training has asked for by any moment.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions import top_level
@@ -83,6 +84,24 @@ def training_order(plan: DataFrame) -> DataFrame:
     return unpacked(readings.repartitionByRange(*order).sortWithinPartitions(*order), documents)
 
 
+def with_steps(stored: DataFrame) -> DataFrame:
+    """Add `step`, each row's place from 0 in the Parquet files of a stored `training_order`.
+
+    A scan takes files in any order, so this is what keeps the order through later stages. It
+    needs no shuffle. For rows that do not come straight from files, the step is null.
+    """
+    try:
+        file = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("step", F.lit(None).cast("bigint"))
+    row = F.struct(*map(top_level, stored.columns)).alias("row")
+    rows = stored.select(row, file["file_path"].alias("file"), file["row_index"].alias("index"))
+    through = F.sum("count").over(Window.orderBy(F.length("file"), "file"))
+    starts = rows.groupBy("file").count().select("file", (through - F.col("count")).alias("start"))
+    numbered = join_lookup(rows, starts, ["file"]).selectExpr("row", "start + index AS step")
+    return unpacked(numbered, stored)
+
+
 def _integrated(schedule: DataFrame) -> DataFrame:
     """The schedule with `demand`, the integral of its weights up to each of their moments."""
     given = F.col("weights").cast("array<double>")

@@ -70,6 +70,7 @@ def test_sources_are_mixed_by_weight(stages):
 def test_ids_decode_to_the_mixed_texts(stages):
     decoded = PieceTokenizer.load().decode(stages[5])
     assert rows_of(decoded, "doc_id", "text") == rows_of(stages[4], "doc_id", "text")
+    assert sorted(rows_of(decoded, "step")) == list(zip(range(stages[4].count())))
 
 
 def test_empty_corpus(spark, tmp_path):
