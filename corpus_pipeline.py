@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.components import keep_one_each
 from tallyard.llm.jaccard import similar_groups
 from tallyard.llm.language_id import LanguageFilters
-from tallyard.llm.mixing import plan_mix, ramped_schedule, training_order
+from tallyard.llm.mixing import plan_mix, ramped_schedule, training_order, with_steps
 from tallyard.llm.queries import read_documents
 from tallyard.llm.shelves import packed, unpacked
 from tallyard.llm.substrings import remove_repeats
@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its SentencePiece ids, which are decoded again as a check."""
-    return PieceTokenizer.load().encode(docs).drop("text")
+    """Replace each text with its checked SentencePiece ids, and add its `step` in training."""
+    return PieceTokenizer.load().encode(with_steps(docs)).drop("text")
 
 
 STAGES = [
