@@ -4,13 +4,15 @@ The method is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to
 shingles ordered from rare to common, two similar sets share two shingles within their prefixes.
 A light set lists all two-shingle subsets of its prefix, and meets the light sets that list one
 too. A heavy set scans the inverted list of each prefix shingle, and meets the sets that it sees
-twice. The size that divides them is the one with the least estimated work.
+twice. The size that divides them is the one with the least work, by the lists' measured lengths.
+
+Only sets in different components are compared, and crowds of near copies are connected first.
 """
 
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.components import (
@@ -28,8 +30,8 @@ from tallyard.runtime import Measured, local_table, materialize, measure
 _SUBSET_SIZE = 2
 # Writing, shuffling and grouping a subset, in units of one comparison with a list entry.
 _SUBSET_COST = 4
-# The lists are scanned in full once that takes no more than so many comparisons per entry.
-_SCAN_BUDGET = 4
+# A list with more entries is crowded.
+_CROWD = 8
 _NO_HEAVY_SETS = 1 << 62
 
 
@@ -53,8 +55,12 @@ def similar_groups(
     copies, text_bytes = exact_copies(texts)
     ordered = materialize(_ordered_sets(texts, copies.frame, text_bytes, size, threshold))
     sets = ordered.where(F.size("shared") > 0)
-    boundary = max(boundary or cheapest_boundary(sets, threshold), _SUBSET_SIZE)
-    components = _link(sets, _list_entries(sets, threshold, boundary), threshold, boundary)
+    components, entries = _connect_crowds(sets, threshold)
+    if entries.rows:
+        boundary = boundary or cheapest_boundary(entries.frame)
+        meetings = _meet_light(entries.frame, boundary).union(_meet_heavy(entries.frame, boundary))
+        links = _verify(_candidates(meetings), sets, threshold)
+        components = connected_components(components.union(links))
 
     by_original = ordered.groupBy(F.col("doc_id").alias("original_id"))
     sizes = by_original.agg(F.max("size").alias("n_shingles"))
@@ -62,16 +68,17 @@ def similar_groups(
     return grouped.select("doc_id", "n_shingles", "component_id", "original_id")
 
 
-def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
+def cheapest_boundary(entries: DataFrame) -> int:
     """The size at which subsets of the smaller sets and scans for the others cost least in all."""
-    prefix = _prefix_length(threshold).cast("double")
     # Four classes per doubling of the size, so fewer than 256 rows are collected.
     classes = sorted(
-        sets.groupBy(F.floor(4 * F.log2("size")))
+        entries.groupBy("doc_id", "size")
+        .agg(F.count("*").alias("prefix"), F.sum("comparisons").alias("scanned"))
+        .groupBy(F.floor(4 * F.log2("size")))
         .agg(
             F.min("size").alias("smallest"),
-            F.sum(prefix * (prefix - 1) / 2).alias("subsets"),
-            F.sum("list_length").alias("scanned"),
+            F.expr("sum(prefix * (prefix - 1) / 2) AS subsets"),
+            F.sum("scanned").alias("scanned"),
         )
         .collect()
     )
@@ -90,63 +97,53 @@ def _ordered_sets(
     ordering = SetOrdering(size, threshold, shelves.count)
     counts = shelves.send(ordering.count, "keys array<int>, counts array<int>")
     levels = shelves.answer(counts, frequency_levels, "levels array<tinyint>")
-    schema = "doc_id bigint, size bigint, shared array<bigint>, list_length double"
+    schema = "doc_id bigint, size bigint, shared array<bigint>"
     return shelves.receive(levels, ordering.order, schema)
 
 
-def _prefix_length(threshold: Fraction) -> Column:
-    needed = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
-    return F.least(F.size("shared") - needed + _SUBSET_SIZE, F.size("shared")).cast("int")
-
+def _inverted_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """An entry in the `list` of each shingle in each set's prefix.
 
-def _list_entries(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """One row per set and list that it is on: a shingle's inverted list, or that of a subset.
-
-    `proves` is the number of common shingles that sharing the list proves. `limit` is the size
-    of the largest set that the shingles from this place on could still make similar enough.
+    `limit` is the size of the largest set that the shingles from this place on could still make
+    similar enough. `proves` is how many of the two needed shingles a common list stands for.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    overlap = f"least(size(shared), size(shared) - place + {_SUBSET_SIZE - 1})"
-    limit = F.expr(f"bigint({overlap}) * {top + bottom} div {top} - size").alias("limit")
-    prefix = F.posexplode(F.slice("shared", 1, _prefix_length(threshold)))
-    placed = sets.select("doc_id", "size", "shared", prefix.alias("place", "shingle"))
-
-    near_heavy = placed.where(F.col("size") >= -(-boundary * top // bottom))
-    inverted = near_heavy.select(F.col("shingle").alias("list"), "doc_id", "size", limit)
-    # A set of one shingle is its own only subset.
-    earlier = F.slice("shared", 1, F.when(F.col("size") == 1, 1).otherwise(F.col("place")))
-    subsets = (
-        placed.where(F.col("size") < boundary)
-        .select("doc_id", "size", limit, "shingle", F.explode(earlier).alias("earlier"))
-        .select(F.xxhash64("earlier", "shingle").alias("list"), "doc_id", "size", "limit")
-    )
-    return inverted.withColumn("proves", F.lit(1)).unionByName(
-        subsets.withColumn("proves", F.lit(_SUBSET_SIZE))
+    needed = F.expr(f"(size * {top} - 1) div {bottom} + 1")
+    prefix = F.slice("shared", 1, (F.size("shared") - needed + _SUBSET_SIZE).cast("int"))
+    listed = F.posexplode(prefix).alias("place", "list")
+    placed = sets.select("doc_id", "size", F.size("shared").alias("most"), listed)
+    overlap = f"bigint(least(most, most - place + {_SUBSET_SIZE - 1}))"
+    return placed.selectExpr(
+        "list",
+        "doc_id",
+        "size",
+        f"{overlap} * {top + bottom} div {top} - size AS limit",
+        f"if(size = 1, {_SUBSET_SIZE}, 1) AS proves",
+        "doc_id AS component_id",
     )
 
 
-def _link(sets: DataFrame, entries: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """The components of all similar pairs, without comparing sets that are already connected.
+def _connect_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, Measured]:
+    """Some components, and the list entries that can still join two of them.
 
-    While the lists are long, each entry meets only its list's leader, which connects a crowd of
-    near copies in linear work. The last pass compares all that is still apart, so no link that
-    could join two components is lost.
+    The entries of a crowded list meet only its leader, which connects near copies in linear work.
+    That is repeated while it finds links and scanning the crowds would outweigh the whole index.
     """
     components = local_table(sets.sparkSession, [], "doc_id bigint, component_id bigint")
-    entries, budget, merged = entries.withColumn("component_id", F.col("doc_id")), None, True
-    while (unsettled := _unsettled(entries)).rows:
-        budget = budget or _SCAN_BUDGET * unsettled.rows
-        is_last = not merged or unsettled.metrics["comparisons"] <= budget
-        meetings = (_scan_lists if is_last else _meet_leaders)(unsettled.frame)
-        links = measure(_verify(_candidates(meetings, boundary), sets, threshold))
-        if merged := links.rows > 0:
-            components = materialize(connected_components(components.union(links.frame)))
-        if is_last:
+    index = _inverted_lists(sets, threshold)
+    entries = _unsettled(index)
+    affordable = entries.rows
+    while (entries.metrics["crowd_comparisons"] or 0) > affordable:
+        crowded = entries.frame.where(F.col("is_outsider") & (F.col("length") > _CROWD))
+        pairs = _candidates(crowded.withColumnRenamed("leader", "other"))
+        links = measure(_verify(pairs, sets, threshold))
+        if not links.rows:
             break
-        relabelled = attach(unsettled.frame.drop("component_id"), components, "doc_id", "left")
+        components = materialize(connected_components(components.union(links.frame)))
+        relabelled = attach(entries.frame.drop("component_id"), components, "doc_id", "left")
         own = F.coalesce("component_id", "doc_id")
-        entries = relabelled.withColumn("component_id", own).select(*entries.columns)
-    return components
+        entries = _unsettled(relabelled.withColumn("component_id", own).select(*index.columns))
+    return components, entries
 
 
 def _unsettled(entries: DataFrame) -> Measured:
@@ -172,31 +169,55 @@ def _unsettled(entries: DataFrame) -> Measured:
     mixed = attach(entries, lists.where("parts > 1").drop("parts"), "list")
     possible = mixed.where("limit >= least_size AND size <= most_limit")
     is_outsider = F.col("component_id") != F.col("leader.component_id")
+    work = {"is_outsider": is_outsider, "comparisons": F.col("length") * is_outsider.cast("double")}
     return measure(
-        possible.drop("least_size", "most_limit").withColumn("is_outsider", is_outsider),
-        comparisons=F.sum(F.col("length").cast("double") * F.col("is_outsider").cast("int")),
+        possible.drop("least_size", "most_limit").withColumns(work),
+        crowd_comparisons=F.sum(F.when(F.col("length") > _CROWD, F.col("comparisons"))),
+    )
+
+
+def _meet_light(entries: DataFrame, boundary: int) -> DataFrame:
+    """The meetings of light sets that list the same two shingles."""
+    by_set = entries.where(F.col("size") < boundary).groupBy("doc_id", "size", "component_id")
+    prefixes = by_set.agg(F.sort_array(F.collect_set(F.struct("list", "limit"))).alias("prefix"))
+    # A set of one shingle is its own only subset.
+    earlier = "slice(prefix, 1, if(size = 1, 1, place))"
+    subsets = (
+        prefixes.selectExpr("*", "posexplode(prefix) AS (place, second)")
+        .selectExpr("*", f"explode({earlier}) AS first")
+        .selectExpr(
+            "xxhash64(first.list, second.list) AS list",
+            "doc_id",
+            "size",
+            "least(first.limit, second.limit) AS limit",
+            f"{_SUBSET_SIZE} AS proves",
+            "component_id",
+        )
     )
+    unsettled = _unsettled(subsets).frame
+    return _scan(unsettled, unsettled)
 
 
-def _meet_leaders(entries: DataFrame) -> DataFrame:
-    return entries.where("is_outsider").withColumn("other", F.col("leader"))
+def _meet_heavy(entries: DataFrame, boundary: int) -> DataFrame:
+    """The meetings of heavy sets with all sets on their inverted lists."""
+    heavy = entries.where(F.col("size") >= boundary)
+    light = entries.where((F.col("size") < boundary) & (F.col("limit") >= boundary))
+    return _scan(heavy, heavy.union(light)).union(_scan(light, heavy))
 
 
-def _scan_lists(entries: DataFrame) -> DataFrame:
-    """Every two entries of a list that are in different components, once."""
+def _scan(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """Each entry with the outsiders among `others` on its list, but none of its own component."""
     other = F.struct("doc_id", "size", "limit", "component_id").alias("other")
-    outsiders = entries.where("is_outsider").select("list", other)
-    return attach(entries.drop("leader", "length"), outsiders, "list").where(
+    met = attach(entries, others.where("is_outsider").select("list", other), "list").where(
         "component_id != other.component_id AND (NOT is_outsider OR doc_id < other.doc_id)"
     )
+    return met.select("doc_id", "size", "limit", "proves", "other")
 
 
-def _candidates(meetings: DataFrame, boundary: int) -> DataFrame:
+def _candidates(meetings: DataFrame) -> DataFrame:
     """The pairs that have proved enough common shingles, early enough in both sets."""
-    has_heavy_set = F.greatest("size", "other.size") >= boundary
     return (
         meetings.where("size <= other.limit AND other.size <= limit")
-        .where(has_heavy_set | (F.col("proves") == _SUBSET_SIZE))
         .groupBy(
             F.greatest("doc_id", "other.doc_id").alias("high"),
             F.least("doc_id", "other.doc_id").alias("low"),

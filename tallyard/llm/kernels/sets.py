@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyard.llm.kernels import parcels
-from tallyard.llm.kernels.arrays import distinct, offsets_of, owners_of, row_sums, to_lists
+from tallyard.llm.kernels.arrays import distinct, offsets_of, owners_of, to_lists
 from tallyard.llm.kernels.words import Texts, shingles
 
 _LOW_HALF = (1 << 32) - 1
@@ -44,8 +44,7 @@ class SetOrdering:
     def order(self, documents: pa.Table, replies: pa.Table) -> pa.Table:
         """Each set's size and its shingles that other sets have too, rarest first.
 
-        A set that shares too few to resemble any other lists none. `list_length` is about how
-        many entries the inverted lists of its prefix have.
+        A set that shares too few to resemble any other lists none.
         """
         documents = _originals(documents)
         known, owner, member = shingle_sets(documents["text"], self.size)
@@ -56,16 +55,8 @@ class SetOrdering:
         shared[shared < needed] = 0
 
         listed = np.sort((owner << 40 | level << 32 | member)[(level > 0) & (shared > 0)[owner]])
-        owner, level, offsets = listed >> 40, listed >> 32 & 0xFF, offsets_of(shared)
-        in_prefix = offsets[owner + 1] - np.arange(len(listed)) + 1 >= needed[owner]
-        return pa.table(
-            {
-                "doc_id": documents["doc_id"],
-                "size": sizes,
-                "shared": to_lists(known[listed & _LOW_HALF].view(np.int64), offsets),
-                "list_length": row_sums(np.exp2(level) * in_prefix, offsets),
-            }
-        )
+        lists = to_lists(known[listed & _LOW_HALF].view(np.int64), offsets_of(shared))
+        return pa.table({"doc_id": documents["doc_id"], "size": sizes, "shared": lists})
 
 
 def frequency_levels(received: pa.Table) -> pa.Table:

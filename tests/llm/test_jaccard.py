@@ -1,7 +1,6 @@
 """The Jaccard join and connected components against all pairs."""
 
 import random
-from fractions import Fraction
 from unittest.mock import patch
 
 import pytest
@@ -68,15 +67,13 @@ def test_a_crowd_of_near_copies_and_a_common_passage_need_few_comparisons(spark)
 
 
 def test_the_boundary_follows_the_cost_of_the_lists(spark):
-    def boundary(*list_lengths):
-        sized = zip((20, 200, 2000), list_lengths, strict=True)
-        rows = [(size, list(range(size)), length) for size, length in sized]
-        sets = frame(spark, "size bigint, shared array<bigint>, list_length double", rows)
-        return cheapest_boundary(sets, Fraction(9, 10))
-
-    assert boundary(1.0, 1.0, 1.0) == 20
-    assert boundary(1e4, 1e4, 1e4) == 2000
-    assert boundary(1e9, 1e9, 1e9) > 2000
+    def boundary(list_length):
+        rows = [(size, size, list_length) for size in (20, 200, 2000) for _ in range(size // 5)]
+        return cheapest_boundary(frame(spark, "doc_id int, size int, comparisons double", rows))
+
+    assert boundary(1.0) == 20
+    assert boundary(100.0) == 2000
+    assert boundary(1e6) > 2000
 
 
 def test_components_of_chains_and_stars_too_large_for_one_task(spark, set_conf):
