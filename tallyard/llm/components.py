@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.limits import GROUP_ROWS
 from tallyard.llm.kernels.sets import smallest_reachable
-from tallyard.llm.shelves import packed, unpacked
+from tallyard.llm.shelves import packed, shelf_space, unpacked
 from tallyard.llm.text import has_words
 from tallyard.operators.joins import join_ids, join_lookup
 from tallyard.runtime import Measured, materialize, measure
@@ -30,20 +30,19 @@ def attach(
 
 def exact_copies(texts: DataFrame) -> tuple[Measured, int]:
     """`doc_id` and `original_id` of later copies of a text with words; the size of all texts."""
-    digest = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+    digest = F.when(has_words("text"), F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     digests = measure(
-        texts.where(has_words("text")).select(
-            "doc_id", digest.alias("digest"), F.octet_length("text").alias("bytes")
-        ),
+        texts.select("doc_id", digest.alias("digest"), shelf_space().alias("bytes")),
         size=F.sum("bytes"),
     )
+    worded = digests.frame.where(F.col("digest").isNotNull())
     originals = (
-        digests.frame.groupBy("digest")
+        worded.groupBy("digest")
         .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last_id"))
         .where(F.col("original_id") < F.col("last_id"))
         .drop("last_id")
     )
-    copies = attach(digests.frame, originals, "digest").where("doc_id > original_id")
+    copies = attach(worded, originals, "digest").where("doc_id > original_id")
     one_each = copies.groupBy("doc_id").agg(F.min("original_id").alias("original_id"))
     return measure(one_each), digests.metrics["size"] or 0
 

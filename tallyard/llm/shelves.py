@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyard.functions import top_level
 from tallyard.llm.limits import SHELF_BYTES, shuffle_partitions
 
+_ROW_BYTES = 16
 _SHELVES_PER_TASK = 8
 # To keep all cores busy, a small corpus gets shelves down to this fraction of the usual size.
 _SMALLEST_SHELF = 1 / 16
@@ -33,7 +34,7 @@ class Shelves:
 
     @classmethod
     def of(cls, documents: DataFrame, size: int) -> "Shelves":
-        """Deal out rows with a `doc_id` and a `text`, whose texts have `size` bytes in all."""
+        """Deal out rows with a `doc_id` and a `text`, whose `shelf_space` is `size` in all."""
         full, wanted = size / SHELF_BYTES.of(documents), shuffle_partitions(documents)
         count = max(1, ceil(full), min(wanted, ceil(full / _SMALLEST_SHELF)))
         partitions = max(min(count, wanted), ceil(count / _SHELVES_PER_TASK))
@@ -73,9 +74,14 @@ class Shelves:
         return parcels.repartitionById(self.partitions, key).groupBy(key)
 
 
+def shelf_space() -> Column:
+    """The bytes that a row takes up on a shelf; even one without text takes some."""
+    return F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+
+
 def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """The `shelf_space` of all rows."""
+    return documents.agg(F.sum(shelf_space())).first()[0] or 0
 
 
 def packed(documents: DataFrame, **more: Column) -> DataFrame:
