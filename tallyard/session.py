@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without the web page, describing every plan in full is wasted time.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so wide projections must fall back to split code.
     "spark.sql.codegen.hugeMethodLimit": "8000",

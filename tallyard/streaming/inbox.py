@@ -1,9 +1,10 @@
 """Reading a watched folder as a stream, and starting a stream's sink."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import zip_longest
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -81,9 +82,8 @@ def for_each_batch(
         spark = stream.sparkSession
         owner = _LABEL_PREFIX + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         claim_tables(owner)
-        for source, schema in enumerate(schemas):
-            files = _files_of_batch(spark, progress, number, source)
-            run_together(spark, *(partial(_check_file, spark, path, schema) for path in files))
+        files = _files_of_batch(spark, progress, number) if schemas else ()
+        run_together(spark, *(partial(_check_file, spark, path, schemas[n]) for n, path in files))
         handle(batch, f"{owner}-{number}")
 
     writer = stream.writeStream.trigger(**pace.trigger()).option("checkpointLocation", progress)
@@ -106,18 +106,19 @@ def _require_owner(log: CommitLog, owner: str) -> None:
             raise ValueError(f"{log.path} was filled by another stream, or its progress is lost")
 
 
-def _files_of_batch(spark: SparkSession, progress: str, number: int, source: int) -> list[str]:
-    """The files that a source last took up, from the logs that Spark writes ahead of a batch."""
+def _files_of_batch(spark: SparkSession, progress: str, number: int) -> Iterator[tuple[int, str]]:
+    """The source and path of each file in a batch, from the logs that Spark writes ahead of it."""
 
-    def entries(path: str) -> list[str]:
-        return spark.read.text(path, wholetext=True).first()[0].splitlines()[1:]
+    def entries(name: str) -> list[str]:
+        return spark.read.text(f"{progress}/{name}", wholetext=True).first()[0].splitlines()[1:]
 
-    offset = entries(f"{progress}/offsets/{number}")[1 + source]
-    if offset == "-":
-        return []
-    latest = json.loads(offset)["logOffset"]
-    listed = map(json.loads, entries(f"{progress}/sources/{source}/{{{latest},{latest}.compact}}"))
-    return [unquote(entry["path"]) for entry in listed if entry["batchId"] == latest]
+    offsets = entries(f"offsets/{number}")[1:]
+    before = entries(f"offsets/{number - 1}")[1:] if number and len(offsets) > 1 else []
+    for source, (offset, earlier) in enumerate(zip_longest(offsets, before, fillvalue="-")):
+        if offset != earlier:
+            latest = json.loads(offset)["logOffset"]
+            listed = map(json.loads, entries(f"sources/{source}/{{{latest},{latest}.compact}}"))
+            yield from ((source, unquote(e["path"])) for e in listed if e["batchId"] == latest)
 
 
 def _check_file(spark: SparkSession, path: str, schema: T.StructType) -> None:

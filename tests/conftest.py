@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
     settings = {
         # Two attempts per task, so that tests can lose one.
         "spark.master": "local[*,2]",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Its clocks jump within the sample weeks, so any use of the session's zone shows.
