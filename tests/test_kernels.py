@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.kernels import lagged
-from tallyard.kernels.logistic import loss_derivatives
+from tallyard.kernels.newton import dense_sums, log_loss
 from tests import brute_force
 
 repeatable = settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -46,6 +46,10 @@ def test_expanding_forecasts_equal_full_refits(values, order):
     np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-7)
 
 
+def loss_derivatives(design, labels, weights):
+    return dense_sums(log_loss, design, np.empty((len(labels), 0), int), labels, weights)
+
+
 @repeatable
 @given(seeds, st.integers(0, 30))
 def test_log_loss_derivatives_add_up_and_are_its_slopes(seed, cut):
