@@ -13,8 +13,9 @@ _UNLESS_SPARSE = ",\n".join(
 
 
 def _judged(in_market: str, keys: str) -> str:
+    # Between two equal values, DuckDB's interpolation can miss them by a rounding error.
     return f"""
-SELECT *, is_matched AND surface_covered_in_m2 BETWEEN area_low AND area_high AS is_kept
+SELECT *, is_matched AND area BETWEEN area_low - 1e-9 AND area_high + 1e-9 AS is_kept
 FROM (
     SELECT *, quantile_cont(area, 0.1) OVER file AS area_low,
            quantile_cont(area, 0.9) OVER file AS area_high
