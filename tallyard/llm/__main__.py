@@ -6,6 +6,7 @@ from tallyard.llm import jobs
 COMMANDS = {
     "cut-repeats": jobs.cut_repeats,
     "dedup-exactly": jobs.dedup_exactly,
+    "list-similar": jobs.list_similar,
     "dedup-by-minhash": jobs.dedup_by_minhash,
     "shard": jobs.shard,
     "score-texts": jobs.score_texts,

@@ -6,9 +6,11 @@ A light set lists all two-shingle subsets of its prefix, and meets the light set
 too. A heavy set scans the inverted list of each prefix shingle, and meets the sets that it sees
 twice. The size that divides them is the one with the least work, by the lists' measured lengths.
 
-Only sets in different components are compared, and crowds of near copies are connected first.
+`similarity_join` lists every link between distinct texts. `similar_groups` needs only components:
+it connects crowds of near copies first, and compares no two sets that are already connected.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
@@ -35,6 +37,14 @@ _CROWD = 8
 _NO_HEAVY_SETS = 1 << 62
 
 
+@dataclass(frozen=True)
+class Links:
+    """The `pairs` of similar texts, and the `members` that each text stands for."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similar_groups(
     documents: DataFrame, size: int = 5, similarity: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
@@ -48,24 +58,32 @@ def similar_groups(
     `original_id` (the smallest id with the very same text) for each row that has an id, repeated
     rows included. An id is taken to name one text. Other columns are ignored.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if size < 1 or not Fraction(1, 2) < threshold <= 1:
-        raise ValueError("size must be positive, and similarity above 0.5 and at most 1")
-    texts = identified_texts(documents)
-    copies, text_bytes = exact_copies(texts)
-    ordered = materialize(_ordered_sets(texts, copies.frame, text_bytes, size, threshold))
-    sets = ordered.where(F.size("shared") > 0)
-    components, entries = _connect_crowds(sets, threshold)
+    corpus = _Corpus.of(documents, size, similarity)
+    components, entries = _connect_crowds(corpus.sets, corpus.threshold)
     if entries.rows:
-        boundary = boundary or cheapest_boundary(entries.frame)
-        meetings = _meet_light(entries.frame, boundary).union(_meet_heavy(entries.frame, boundary))
-        links = _verify(_candidates(meetings), sets, threshold)
+        links = corpus.links(entries.frame, boundary).drop("similarity")
         components = connected_components(components.union(links))
+    return corpus.members(components)
+
+
+def similarity_join(
+    documents: DataFrame, size: int = 5, similarity: float = 0.8, boundary: int | None = None
+) -> Links:
+    """All links behind `similar_groups`, which says how odd rows and ties are treated.
+
+    `pairs` has `low`, `high` and their exact `similarity`, once for every two distinct texts that
+    link. A text is named by its `original_id`, so exact copies add no pairs; a crowd of distinct
+    near copies does have the square of its size in links.
 
-    by_original = ordered.groupBy(F.col("doc_id").alias("original_id"))
-    sizes = by_original.agg(F.max("size").alias("n_shingles"))
-    grouped = attach(with_components(texts.drop("text"), copies, components), sizes, "original_id")
-    return grouped.select("doc_id", "n_shingles", "component_id", "original_id")
+    `members` has the rows of `similar_groups` with `n_links`: how many other ids link to this
+    one, exact copies included.
+    """
+    corpus = _Corpus.of(documents, size, similarity)
+    entries = _unsettled(_inverted_lists(corpus.sets, corpus.threshold))
+    pairs = materialize(corpus.links(entries.frame, boundary).select("low", "high", "similarity"))
+    members = corpus.members(connected_components(pairs.drop("similarity")))
+    counted = attach(members, _link_counts(pairs, corpus.copies.frame), "original_id", "left")
+    return Links(pairs, counted.select(*members.columns, F.zeroifnull("n_links").alias("n_links")))
 
 
 def cheapest_boundary(entries: DataFrame) -> int:
@@ -86,6 +104,53 @@ def cheapest_boundary(entries: DataFrame) -> int:
     return min(zip(extra, [*(row.smallest for row in classes), _NO_HEAVY_SETS], strict=True))[1]
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The `ids` of all rows, the later `copies` among them, and the others' `ordered` sets."""
+
+    ids: DataFrame
+    copies: Measured
+    ordered: DataFrame
+    threshold: Fraction
+
+    @classmethod
+    def of(cls, documents: DataFrame, size: int, similarity: float) -> "_Corpus":
+        threshold = Fraction(similarity).limit_denominator(10_000)
+        if size < 1 or not 0 < threshold <= 1:
+            raise ValueError("size must be positive, and similarity above 0 and at most 1")
+        texts = identified_texts(documents)
+        copies, text_bytes = exact_copies(texts)
+        ordered = materialize(_ordered_sets(texts, copies.frame, text_bytes, size, threshold))
+        return cls(texts.drop("text"), copies, ordered, threshold)
+
+    @property
+    def sets(self) -> DataFrame:
+        """The sets that share enough shingles to resemble another."""
+        return self.ordered.where(F.size("shared") > 0)
+
+    def links(self, entries: DataFrame, boundary: int | None) -> DataFrame:
+        """The verified pairs among list entries of different components."""
+        boundary = boundary or cheapest_boundary(entries)
+        meetings = _meet_light(entries, boundary).union(_meet_heavy(entries, boundary))
+        return _verify(_candidates(meetings), self.sets, self.threshold)
+
+    def members(self, components: DataFrame) -> DataFrame:
+        """Every row with its set's size, its component and its original."""
+        by_original = self.ordered.groupBy(F.col("doc_id").alias("original_id"))
+        sizes = by_original.agg(F.max("size").alias("n_shingles"))
+        grouped = attach(with_components(self.ids, self.copies, components), sizes, "original_id")
+        return grouped.select("doc_id", "n_shingles", "component_id", "original_id")
+
+
+def _link_counts(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per `original_id`, its own copies plus the texts that it links to, each with their copies."""
+    own = materialize(copies.groupBy("original_id").count())
+    ends = pairs.selectExpr("stack(2, low, high, high, low) AS (original_id, other)")
+    linked = attach(ends, own.toDF("other", "count"), "other", "left")
+    both = own.union(linked.select("original_id", F.zeroifnull("count") + 1))
+    return both.groupBy("original_id").agg(F.sum("count").alias("n_links"))
+
+
 def _ordered_sets(
     texts: DataFrame, copies: DataFrame, text_bytes: int, size: int, threshold: Fraction
 ) -> DataFrame:
@@ -105,7 +170,8 @@ def _inverted_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """An entry in the `list` of each shingle in each set's prefix.
 
     `limit` is the size of the largest set that the shingles from this place on could still make
-    similar enough. `proves` is how many of the two needed shingles a common list stands for.
+    similar enough. `proves` is how many of the two needed shingles a common list stands for: both,
+    if the set is so small that a single one can make it similar.
     """
     top, bottom = threshold.numerator, threshold.denominator
     needed = F.expr(f"(size * {top} - 1) div {bottom} + 1")
@@ -118,7 +184,7 @@ def _inverted_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "doc_id",
         "size",
         f"{overlap} * {top + bottom} div {top} - size AS limit",
-        f"if(size = 1, {_SUBSET_SIZE}, 1) AS proves",
+        f"if(size * {top} <= {bottom}, {_SUBSET_SIZE}, 1) AS proves",
         "doc_id AS component_id",
     )
 
@@ -136,7 +202,7 @@ def _connect_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, Me
     while (entries.metrics["crowd_comparisons"] or 0) > affordable:
         crowded = entries.frame.where(F.col("is_outsider") & (F.col("length") > _CROWD))
         pairs = _candidates(crowded.withColumnRenamed("leader", "other"))
-        links = measure(_verify(pairs, sets, threshold))
+        links = measure(_verify(pairs, sets, threshold).drop("similarity"))
         if not links.rows:
             break
         components = materialize(connected_components(components.union(links.frame)))
@@ -178,10 +244,11 @@ def _unsettled(entries: DataFrame) -> Measured:
 
 def _meet_light(entries: DataFrame, boundary: int) -> DataFrame:
     """The meetings of light sets that list the same two shingles."""
-    by_set = entries.where(F.col("size") < boundary).groupBy("doc_id", "size", "component_id")
+    light = entries.where(F.col("size") < boundary)
+    by_set = light.groupBy("doc_id", "size", "proves", "component_id")
     prefixes = by_set.agg(F.sort_array(F.collect_set(F.struct("list", "limit"))).alias("prefix"))
-    # A set of one shingle is its own only subset.
-    earlier = "slice(prefix, 1, if(size = 1, 1, place))"
+    # Where one shingle proves enough, it is also paired with itself.
+    earlier = "slice(prefix, 1, place + proves - 1)"
     subsets = (
         prefixes.selectExpr("*", "posexplode(prefix) AS (place, second)")
         .selectExpr("*", f"explode({earlier}) AS first")
@@ -231,6 +298,7 @@ def _candidates(meetings: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     both = with_both_ends(pairs, sets.select("doc_id", "size", "shared"))
     common = F.size(F.array_intersect("high_shared", "low_shared")).cast("bigint")
+    sizes = F.col("high_size") + F.col("low_size")
     top, bottom = threshold.numerator, threshold.denominator
-    is_similar = common * (top + bottom) >= (F.col("high_size") + F.col("low_size")) * top
-    return both.where(is_similar).select("high", "low")
+    similar = both.where(common * (top + bottom) >= sizes * top)
+    return similar.select("high", "low", (common / (sizes - common)).alias("similarity"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.llm.components import keep_one_each
-from tallyard.llm.jaccard import similar_groups
+from tallyard.llm.jaccard import similar_groups, similarity_join
 from tallyard.llm.language_id import LanguageFilters
 from tallyard.llm.language_model import BloomModel
 from tallyard.llm.licences import scan_licences
@@ -32,6 +32,15 @@ def dedup_exactly(
     return _store_groups(rows, similar_groups(rows, size, similarity), output)
 
 
+def list_similar(
+    spark: SparkSession, documents: str, output: str, size: int = 5, similarity: float = 0.8
+) -> DataFrame:
+    """Store all `pairs` of distinct, similar texts, and as `groups` each document's links."""
+    links = similarity_join(read_table(spark, documents), size, similarity)
+    write_table(links.members, f"{output}/groups")
+    return write_table(links.pairs, f"{output}/pairs")
+
+
 def dedup_by_minhash(
     spark: SparkSession,
     documents: str,

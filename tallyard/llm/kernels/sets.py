@@ -81,5 +81,9 @@ def smallest_reachable(links: pa.Table) -> pa.Table:
 
 
 def _originals(documents: pa.Table) -> pa.Table:
+    """The texts that are not withdrawn. Repeated rows share a shelf, and count once."""
     copies = documents.filter(documents["is_copy"])["doc_id"].combine_chunks()
-    return documents.filter(pc.invert(pc.is_in(documents["doc_id"], copies)))
+    kept = documents.filter(pc.invert(pc.is_in(documents["doc_id"], copies)))
+    if len(kept["doc_id"].unique()) == len(kept):
+        return kept
+    return kept.group_by(["doc_id", "text"], use_threads=False).aggregate([])

@@ -52,9 +52,11 @@ links AS MATERIALIZED (
 reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION SELECT other, origin FROM reached JOIN links ON one = doc_id
-)
-SELECT doc_id, size AS n_shingles, min(origin) AS component_id
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+),
+texts AS (SELECT doc_id, min(doc_id) OVER (PARTITION BY text) AS first_id FROM documents)
+SELECT doc_id, size AS n_shingles, min(origin) AS component_id,
+    if(size > 0, first_id, doc_id) AS original_id
+FROM sizes JOIN reached USING (doc_id) JOIN texts USING (doc_id) GROUP BY ALL
 """
 
 UNIGRAM_BASELINE = f"""

@@ -86,16 +86,21 @@ def components_of(ids, links):
     return {doc_id: min(members) for doc_id, members in group.items()}
 
 
-def jaccard_groups(rows, size, similarity):
-    """(doc_id, set size, component) of each row with an id, from all pairs."""
+def jaccard_links(rows, size, similarity):
+    """The similarity of every two ids that link, the smaller first, from all pairs."""
     sets = {doc_id: shingle_set(text, size) for doc_id, text in rows if doc_id is not None}
     least = Fraction(str(similarity))
-    links = [
-        (one, other)
-        for (one, a), (other, b) in combinations(sets.items(), 2)
+    return {
+        (low, high): len(a & b) / len(a | b)
+        for (low, a), (high, b) in combinations(sorted(sets.items()), 2)
         if a and len(a & b) >= least * (len(a) + len(b) - len(a & b))
-    ]
-    group = components_of(sets, links)
+    }
+
+
+def jaccard_groups(rows, size, similarity):
+    """(doc_id, set size, component) of each row with an id, from all pairs."""
+    sets = {doc_id: shingle_set(text, size) for doc_id, text in rows if doc_id is not None}
+    group = components_of(sets, jaccard_links(rows, size, similarity))
     return [(doc_id, len(sets[doc_id]), group[doc_id]) for doc_id, _ in rows if doc_id is not None]
 
 

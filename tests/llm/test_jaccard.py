@@ -1,6 +1,8 @@
 """The Jaccard join and connected components against all pairs."""
 
 import random
+from collections import Counter
+from itertools import chain
 from unittest.mock import patch
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from tallyard.limits import GROUP_ROWS
 from tallyard.llm import jaccard, queries, sql
 from tallyard.llm.components import connected_components, keep_one_each
-from tallyard.llm.jaccard import cheapest_boundary, similar_groups
+from tallyard.llm.jaccard import cheapest_boundary, similar_groups, similarity_join
 from tests.llm import corpus
 from tests.llm.corpus import edited, numbered, prose, texts_frame
 from tests.support import assert_matches_sql, assert_rows, frame
@@ -45,6 +47,24 @@ def test_any_boundary_finds_all_groups(spark, size, similarity, boundary):
     assert_like_all_pairs(texts_frame(spark, rows), rows, size, similarity, boundary)
 
 
+@pytest.mark.parametrize(
+    ("size", "similarity", "boundary"), [(3, 0.8, None), (2, 0.5, 10**9), (1, 0.25, 3)]
+)
+def test_the_join_lists_every_link_between_distinct_texts(spark, size, similarity, boundary):
+    rows = [*corpus.odd_rows(), *((doc_id + 20, text) for doc_id, text in tangled_rows())]
+    rows += rows[-40:]
+    links = corpus.jaccard_links(rows, size, similarity)
+    texts = {doc_id: text for doc_id, text in rows if doc_id is not None}
+    originals = {texts[doc_id]: doc_id for doc_id in sorted(texts, reverse=True)}.values()
+    documents = corpus.with_clashes(texts_frame(spark, rows), "similarity", "n_links")
+    found = similarity_join(documents, size, similarity, boundary)
+
+    pairs = [(*ids, value) for ids, value in links.items() if set(ids).issubset(originals)]
+    assert_rows(found.pairs, pairs)
+    counts, groups = Counter(chain(*links)), corpus.jaccard_groups(rows, size, similarity)
+    assert_rows(found.members.drop("original_id"), [(*row, counts[row[0]]) for row in groups])
+
+
 def test_odd_rows_ties_and_case(spark, both_plans):
     ten = [f"w{n}" for n in range(12)]
     more = ten, ten[:-1], ten[:-3], "A b", "a\tB", "É b", "é b", "", " ", "la " * 9, "la " * 3
@@ -55,6 +75,13 @@ def test_odd_rows_ties_and_case(spark, both_plans):
 
 def test_empty_table(spark):
     assert similar_groups(texts_frame(spark, [])).collect() == []
+    links = similarity_join(texts_frame(spark, []))
+    assert links.pairs.collect() == links.members.collect() == []
+
+
+def test_one_common_shingle_links_small_sets_at_a_low_threshold(spark):
+    rows = numbered(*(f"hub spoke{n}" for n in range(30)), "x", "x y", "y z", "z p q")
+    assert_like_all_pairs(texts_frame(spark, rows), rows, 1, 0.3)
 
 
 def test_a_crowd_of_near_copies_and_a_common_passage_need_few_comparisons(spark):
@@ -93,5 +120,5 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_sample_corpus_against_sql(spark, data_dir, corpus_duck):
-    report = queries.jaccard_components(spark, data_dir).drop("original_id")
+    report = queries.jaccard_components(spark, data_dir)
     assert_matches_sql(report, corpus_duck, sql.SHINGLE_COMPONENTS)

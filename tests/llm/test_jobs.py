@@ -17,6 +17,7 @@ ROWS = [
 CASES = {
     "cut-repeats --documents {} --window 2": ("documents", "n_removed", [0, 3]),
     "dedup-exactly --documents {}": ("documents", "doc_id", [1]),
+    "list-similar --documents {}": ("groups", "n_links", [1, 1]),
     "dedup-by-minhash --documents {} --bands 4": ("groups", "component_id", [1, 1]),
     "shard --documents {} --count 1": ("shards", "slot", [0, 1]),
     "score-texts --training {0} --documents {0}": ("scores", "doc_id", [1, 2]),
