@@ -1,5 +1,6 @@
 """SentencePiece segmentation of a batch of texts by one Viterbi pass over a trie of its words."""
 
+import re
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -17,6 +18,9 @@ MARK = "▁"
 
 _UNKNOWN_PENALTY = 10
 _MEMO_ENTRIES = 300_000
+# In a model file, the tag that starts each piece's record, and the field that ends the record of
+# a user-defined symbol.
+_PIECE_TAG, _USER_DEFINED = b"\x0a", b"\x18\x04"
 
 
 class _Memo(dict):
@@ -127,7 +131,7 @@ class Codec:
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary)
         ids_of, ids, ends = self._ids_of, [], [0]
-        for pieces in self._lattice.split(words.dictionary.take(order).to_pylist()):
+        for pieces in self._split(words.dictionary.take(order).to_pylist()):
             for piece in pieces:
                 ids += ids_of[piece]
             ends.append(len(ids))
@@ -157,6 +161,22 @@ class Codec:
         same = pc.equal(decoded, texts).fill_null(True)
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
+    def _split(self, words: Sequence[str]) -> Iterator[list[str]]:
+        """Sorted words' pieces. A user-defined symbol is one piece, and the longest match wins."""
+        if self._symbols is None:
+            return self._lattice.split(words)
+        parted = [self._symbols.split(word) for word in words]
+        between = sorted({part for parts in parted for part in parts[::2]})
+        pieces = dict(zip(between, self._lattice.split(between), strict=True))
+        return ([piece for part in parts for piece in pieces.get(part, [part])] for parts in parted)
+
+    @cached_property
+    def _symbols(self) -> re.Pattern | None:
+        records = enumerate(_piece_records(self.model))
+        found = [self.processor.id_to_piece(n) for n, data in records if data[-2:] == _USER_DEFINED]
+        longest_first = "|".join(map(re.escape, sorted(found, key=len, reverse=True)))
+        return re.compile(f"({longest_first})") if found else None
+
     @cached_property
     def _lattice(self) -> Lattice:
         scores = self.processor.get_score(list(self.vocabulary.values()))
@@ -193,6 +213,19 @@ class Codec:
         return pa.array([usual.get(n) or special(n) for n in range(len(model))], pa.binary())
 
 
+def _piece_records(model: bytes) -> Iterator[bytes]:
+    """The protobuf records that open a model file, by id; the library hides their full types."""
+    at = 0
+    while model.startswith(_PIECE_TAG, at):
+        length = 0
+        for place, byte in enumerate(model[at + 1 : at + 6]):
+            length |= (byte & 0x7F) << 7 * place
+            if byte < 0x80:
+                break
+        at += place + 2 + length
+        yield model[at - length : at]
+
+
 def _marked_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut before every run of marks, and the offsets of each text's words."""
     bounds = offsets_of(pc.binary_length(texts).to_numpy())

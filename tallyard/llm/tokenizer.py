@@ -2,7 +2,8 @@
 
 Each task gathers the distinct marked words of a few megabytes of text, sorts them into a trie and
 walks it depth-first, so that words with a common prefix share its Viterbi scores. The ids are
-those of the SentencePiece library, for unigram and for BPE models without user-defined symbols.
+those of the SentencePiece library, for unigram and for BPE models. A user-defined symbol is always
+one piece.
 """
 
 import os

@@ -17,6 +17,8 @@ from tests.support import assert_rows, frame, rows_of
 
 # Appended to a model file, these bytes override its type with "unigram".
 AS_UNIGRAM = b"\x12\x02\x18\x01"
+# Made up for the tests: user-defined symbols that nest, overlap and cut into usual pieces.
+SYMBOLS = ("<sep>", "<sep><sep>", "p><", "hei", "▁[x]", "\n\n")
 SPACES = st.integers(0, 70).map(lambda count: " " * count)
 
 
@@ -46,6 +48,21 @@ def test_a_unigram_model_is_split_as_by_the_library(tokenizer, codec):
     assert found == unigram.processor.encode(texts) != codec.processor.encode(texts)
 
 
+@pytest.fixture(scope="module")
+def codec_with_symbols(tokenizer):
+    # Records put in front of a model file become its first pieces.
+    records = (b"\x0a%c%s\x18\x04" % (len(data), data) for data in map(str.encode, SYMBOLS))
+    return Codec(b"".join(b"\x0a%c%s" % (len(data), data) for data in records) + tokenizer.model)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*SYMBOLS, *"<>in ", "the", "梦"])).map("".join)))
+def test_user_defined_symbols_stay_whole(codec_with_symbols, texts):
+    ids = codec_with_symbols.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [codec_with_symbols.processor.encode(text) for text in texts]
+    assert codec_with_symbols.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
+
+
 @settings(deadline=None)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=4), st.floats(-9, -0.1)),
