@@ -9,6 +9,7 @@ from tallyard.llm.language_model import BloomModel, unigram_baseline
 from tallyard.llm.licences import scan_licences
 from tallyard.llm.mixing import plan_mix, ramped_schedule, training_order
 from tallyard.llm.neighbours import nearest_neighbours
+from tallyard.llm.scans import spread
 from tallyard.llm.sharding import ShardTree, assign_shards
 from tallyard.llm.substrings import remove_repeats
 from tallyard.llm.text import or_empty, single_spaced
@@ -52,7 +53,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log10 probability next to its unigram baseline, with a tenth held out."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text", _held_out(0, 10))
+    documents = spread(read_documents(spark, data_dir)).select("doc_id", "text", _held_out(0, 10))
     trains = ~F.col("held_out")
     scored = unigram_baseline(BloomModel.fit(documents.where(trains)).score(documents), trains)
     return scored.select(
@@ -62,7 +63,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's predicted language, with a quarter held out of training."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", _held_out(2, 4))
+    scan = spread(read_documents(spark, data_dir))
+    documents = scan.select("doc_id", "text", "lang", _held_out(2, 4))
     filters = LanguageFilters.fit(documents.where(~F.col("held_out")))
     return filters.identify(documents).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -81,7 +83,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's SentencePiece ids, and whether they decode to it."""
-    encoded = PieceTokenizer.load().encode(read_documents(spark, data_dir))
+    encoded = PieceTokenizer.load().encode(spread(read_documents(spark, data_dir)))
     return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
 
 
