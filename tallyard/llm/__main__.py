@@ -10,7 +10,9 @@ COMMANDS = {
     "dedup-by-minhash": jobs.dedup_by_minhash,
     "shard": jobs.shard,
     "score-texts": jobs.score_texts,
+    "apply-model": jobs.apply_model,
     "identify-languages": jobs.identify_languages,
+    "apply-filters": jobs.apply_filters,
     "mix": jobs.mix,
     "encode": jobs.encode,
     "decode": jobs.decode,

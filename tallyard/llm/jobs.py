@@ -10,6 +10,7 @@ from tallyard.llm.licences import scan_licences
 from tallyard.llm.minhash import MinHash
 from tallyard.llm.mixing import plan_mix, training_order
 from tallyard.llm.neighbours import nearest_neighbours
+from tallyard.llm.scans import spread
 from tallyard.llm.sharding import ShardTree, write_shards
 from tallyard.llm.substrings import remove_repeats
 from tallyard.llm.tokenizer import PieceTokenizer
@@ -65,18 +66,27 @@ def score_texts(
     spark: SparkSession, training: str, documents: str, output: str, order: int = 2
 ) -> DataFrame:
     """Save an n-gram `model` of the training texts, and store the documents' `scores`."""
-    model = BloomModel.fit(read_table(spark, training), order)
-    model.save(f"{output}/model")
-    return write_table(model.score(read_table(spark, documents)).drop("text"), f"{output}/scores")
+    BloomModel.fit(spread(read_table(spark, training)), order).save(f"{output}/model")
+    return apply_model(spark, f"{output}/model", documents, output)
+
+
+def apply_model(spark: SparkSession, model: str, documents: str, output: str) -> DataFrame:
+    """Store the documents' `scores` by a saved n-gram model, without counting again."""
+    scored = BloomModel.load(spark, model).score(spread(read_table(spark, documents)))
+    return write_table(scored.drop("text"), f"{output}/scores")
 
 
 def identify_languages(
     spark: SparkSession, training: str, documents: str, output: str
 ) -> DataFrame:
     """Save the `filters` of the labelled training texts, and store the documents' `languages`."""
-    filters = LanguageFilters.fit(read_table(spark, training))
-    filters.save(f"{output}/filters")
-    identified = filters.identify(read_table(spark, documents))
+    LanguageFilters.fit(spread(read_table(spark, training))).save(f"{output}/filters")
+    return apply_filters(spark, f"{output}/filters", documents, output)
+
+
+def apply_filters(spark: SparkSession, filters: str, documents: str, output: str) -> DataFrame:
+    """Store the documents' `languages` by saved filters, without learning again."""
+    identified = LanguageFilters.load(spark, filters).identify(spread(read_table(spark, documents)))
     return write_table(identified.drop("text"), f"{output}/languages")
 
 
@@ -97,7 +107,7 @@ def mix(
 
 def encode(spark: SparkSession, documents: str, output: str, model: str | None = None) -> DataFrame:
     """Store the documents as `tokens`, with SentencePiece ids in place of their texts."""
-    encoded = PieceTokenizer.load(model).encode(read_table(spark, documents))
+    encoded = PieceTokenizer.load(model).encode(spread(read_table(spark, documents)))
     return write_table(encoded.drop("text"), f"{output}/tokens")
 
 

@@ -36,3 +36,17 @@ def test_command(spark, tmp_path, command):
     main([*command.format(source).split(), "--output", str(tmp_path)], COMMANDS)
     table, column, expected = CASES[command]
     assert rows_of(read_table(spark, f"{tmp_path}/{table}"), column) == list(zip(expected))
+
+
+@pytest.mark.parametrize(
+    ("learn", "saved", "table"),
+    [("score-texts", "model", "scores"), ("identify-languages", "filters", "languages")],
+)
+def test_what_was_saved_gives_the_same_result_later(spark, tmp_path, learn, saved, table):
+    source = stored(frame(spark, COLUMNS, ROWS), tmp_path / "in")
+    first, later = f"{tmp_path}/first", f"{tmp_path}/later"
+    main([learn, "--training", source, "--documents", source, "--output", first], COMMANDS)
+    reuse = f"apply-{saved} --{saved} {first}/{saved} --documents {source} --output {later}"
+    main(reuse.split(), COMMANDS)
+    results = [rows_of(read_table(spark, f"{output}/{table}")) for output in (first, later)]
+    assert results[0] == results[1] != []
