@@ -1,6 +1,6 @@
 """From raw documents to token ids in training order.
 
-    spark-submit --conf spark.checkpoint.dir=FOLDER corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=FOLDER corpus_pipeline.py DATA_DIR OUTPUT [FIRST_STAGE]
 
 Each stage takes the documents that the one before it kept, and its result is stored as Parquet.
 All stages but the last return the columns that they were given.
@@ -16,12 +16,14 @@ from tallyard.llm.jaccard import similar_groups
 from tallyard.llm.language_id import LanguageFilters
 from tallyard.llm.mixing import plan_mix, ramped_schedule, training_order, with_steps
 from tallyard.llm.queries import read_documents
+from tallyard.llm.scans import spread
 from tallyard.llm.shelves import packed, unpacked
 from tallyard.llm.substrings import remove_repeats
 from tallyard.llm.tokenizer import PieceTokenizer
 from tallyard.runtime import scratch_path
 from tallyard.session import get_session
 from tallyard.sources.store import write_table
+from tallyard.sources.tables import read_table
 
 # A text is in a language if that has at least this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.2
@@ -29,6 +31,7 @@ MIN_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or are in none of the languages labelled in `lang`."""
+    docs = spread(docs)
     identified = LanguageFilters.fit(docs).identify(packed(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return unpacked(accepted.select("row", "text"), docs)
@@ -70,14 +73,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, first_stage: str = STAGES[0][0]
+) -> DataFrame:
     """Run all stages over the `documents` of a data folder, and return the last one's table.
 
     Each stage's table goes under `output`, by default a new folder in `spark.checkpoint.dir`.
+    To go on after a stop, name the `first_stage` to run; it reads what the one before it stored.
     """
+    names = [name for name, _ in STAGES]
+    if first_stage not in names:
+        raise ValueError(f"the first stage must be one of {', '.join(names)}")
     output = output or scratch_path(spark, "corpus")
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    if done := names.index(first_stage):
+        docs = read_table(spark, f"{output}/{names[done - 1]}")
+    else:
+        docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES[done:]:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
