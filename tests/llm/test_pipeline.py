@@ -25,8 +25,12 @@ RESULT_NAMES = ("score", "lang_pred", "size", "n_removed", "position", "componen
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("corpus")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder):
     texts = {doc_id: " ".join(words) for doc_id, words in (*enumerate(CLEAN), *PLANTED.items())}
     rows = [
         (doc_id, text, "xa" if doc_id < 100 else None, [None, "a", "b"][doc_id % 3], len(text))
@@ -73,6 +77,13 @@ def test_ids_decode_to_the_mixed_texts(stages):
     assert sorted(rows_of(decoded, "step")) == list(zip(range(stages[4].count())))
 
 
+def test_a_run_goes_on_from_a_stored_stage_without_the_input(spark, folder, stages):
+    resumed = corpus_pipeline.run(spark, f"{folder}/absent", f"{folder}/out", "sentencepiece")
+    assert rows_of(resumed, "step", "doc_id", "ids") == rows_of(stages[5], "step", "doc_id", "ids")
+    with pytest.raises(ValueError, match="language_id, near_duplicates"):
+        corpus_pipeline.run(spark, str(folder), first_stage="mixing")
+
+
 def test_empty_corpus(spark, tmp_path):
     stored(frame(spark, corpus.DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
