@@ -1,10 +1,13 @@
 """SentencePiece segmentation of a batch of texts by one Viterbi pass over a trie of its words."""
 
+import gc
 import re
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from math import inf
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +15,16 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tallyard.llm.kernels.arrays import distinct, offsets_of, owners_of, row_sums, run_heads
-from tallyard.llm.kernels.words import in_slices
+from tallyard.llm.kernels.words import in_slices, slices
 
 MARK = "▁"
 
 _UNKNOWN_PENALTY = 10
 _MEMO_ENTRIES = 300_000
+# More text per trie means fewer distinct words per word.
+_TRIE_TEXT_BYTES = 6 << 20
+# Text that is held as Python strings at a time, which take up to ten times its size.
+_STRING_BYTES = 1 << 17
 # In a model file, the tag that starts each piece's record, and the field that ends the record of
 # a user-defined symbol.
 _PIECE_TAG, _USER_DEFINED = b"\x0a", b"\x18\x04"
@@ -51,7 +58,7 @@ class Lattice:
         self.advance = _Memo(self._advance)
         self.step = _Memo(self._merge_step if by_merges else self._unigram_step)
 
-    def split(self, words: Sequence[str]) -> Iterator[list[str]]:
+    def split(self, words: Iterable[str]) -> Iterator[list[str]]:
         """Each word's pieces.
 
         In sorted order the words are the depth-first walk of their trie. `path` is the walk's
@@ -88,7 +95,7 @@ class Lattice:
         """The longest end of `tail` that a piece starts with, and the pieces that end there."""
         ends = [tail[start:] for start in range(len(tail) + 1)]
         stem = next(end for end in ends if end in self.stems)
-        return stem, [end for end in ends if end in self.scores or len(end) == 1]
+        return intern(stem), [intern(end) for end in ends if end in self.scores or len(end) == 1]
 
     def _unigram_step(self, pair: tuple[str, str]) -> float:
         return self.scores.get(pair[1], self.unknown_score)
@@ -126,17 +133,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids; null for null."""
-        marked = [self.processor.normalize(text) for text in texts.fill_null("").to_pylist()]
-        words, word_offsets = _marked_words(pa.array(marked, pa.string()))
+        words, word_offsets = _marked_words(in_slices(self._normalized, _STRING_BYTES)(texts))
         words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        ids_of, ids, ends = self._ids_of, [], [0]
-        for pieces in self._split(words.dictionary.take(order).to_pylist()):
-            for piece in pieces:
-                ids += ids_of[piece]
-            ends.append(len(ids))
-        encoded = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
-        in_text = encoded.take(pc.sort_indices(order).take(words.indices))
+        _release_free_memory()
+        in_text = self._encode_words(words.dictionary).take(words.indices)
         ids, offsets = in_text.values.to_numpy(), in_text.offsets.to_numpy()[word_offsets]
         if (is_unknown := ids == self.processor.unk_id()).any():
             keep = ~is_unknown | run_heads(ids, owners_of(offsets))
@@ -161,7 +161,24 @@ class Codec:
         same = pc.equal(decoded, texts).fill_null(True)
         return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-    def _split(self, words: Sequence[str]) -> Iterator[list[str]]:
+    def _normalized(self, texts: pa.Array) -> pa.StringArray:
+        marked = [self.processor.normalize(text or "") for text in texts.to_pylist()]
+        return pa.array(marked, pa.string())
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of the distinct words, from one walk of their trie."""
+        order = pc.sort_indices(words)
+        trie = words.take(order)
+        walk = (word for rows in slices(trie, _STRING_BYTES) for word in trie[rows].to_pylist())
+        ids_of, ids, ends = self._ids_of, array("i"), array("i", [0])
+        for pieces in self._split(walk):
+            for piece in pieces:
+                ids += ids_of[piece]
+            ends.append(len(ids))
+        encoded = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        return encoded.take(pc.sort_indices(order))
+
+    def _split(self, words: Iterable[str]) -> Iterator[list[str]]:
         """Sorted words' pieces. A user-defined symbol is one piece, and the longest match wins."""
         if self._symbols is None:
             return self._lattice.split(words)
@@ -194,9 +211,10 @@ class Codec:
         model = self.processor
         byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
 
-        def ids_of(piece: str) -> list[int]:
-            known = self.vocabulary.get(piece)
-            return [byte_ids[value] for value in piece.encode()] if known is None else [known]
+        def ids_of(piece: str) -> array:
+            if piece in self.vocabulary:
+                return array("i", [self.vocabulary[piece]])
+            return array("i", [byte_ids[value] for value in piece.encode()])
 
         return _Memo(ids_of)
 
@@ -213,6 +231,32 @@ class Codec:
         return pa.array([usual.get(n) or special(n) for n in range(len(model))], pa.binary())
 
 
+def stream_encoder(model: bytes) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """`Codec.encode_checked` over a task's batches, handing on each trie's ids when it is done.
+
+    Python workers outlive their tasks, so this leaves nothing in them for later stages to carry.
+    """
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(model)
+        for texts in batches:
+            for rows in slices(texts, _TRIE_TEXT_BYTES):
+                _release_free_memory()
+                yield codec.encode_checked(texts[rows])
+        # The memos refer back to their owners, so only the cycle collector frees them.
+        del codec
+        gc.collect()
+        _release_free_memory()
+
+    return encode
+
+
+def _release_free_memory() -> None:
+    """Arrow and NumPy have separate allocators, and neither can use what the other has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _piece_records(model: bytes) -> Iterator[bytes]:
     """The protobuf records that open a model file, by id; the library hides their full types."""
     at = 0

@@ -13,14 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.kernels.pieces import MARK, Codec
+from tallyard.llm.kernels.pieces import MARK, Codec, stream_encoder
 from tallyard.llm.kernels.words import in_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# More text per trie means fewer distinct words per word.
-_TRIE_TEXT_BYTES = 6 << 20
-
 
 @dataclass(frozen=True)
 class PieceTokenizer:
@@ -45,7 +42,7 @@ class PieceTokenizer:
         as a space. An empty text has no ids, and a null text has null ids; both have 0 tokens.
         Bytes that are not UTF-8 are first replaced by U+FFFD.
         """
-        kernel = in_slices(Codec(self.model).encode_checked, _TRIE_TEXT_BYTES)
+        kernel = stream_encoder(self.model)
         text = F.make_valid_utf8(F.col("text").cast("string"))
         encoded = F.arrow_udf(kernel, "ids array<int>, round_trip boolean")(text)
         return documents.withColumns(

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyard.llm import queries
+from tallyard.llm.kernels import pieces as piece_kernels
 from tallyard.llm.kernels.pieces import Codec, Lattice
 from tallyard.llm.tokenizer import PieceTokenizer
 from tests.llm import corpus
@@ -91,6 +92,15 @@ def test_odd_rows_come_back_exactly(spark, tokenizer, codec):
     assert tokenizer.decode(tokenizer.encode(texts_frame(spark, []))).collect() == []
 
 
+def test_ids_stay_with_their_rows_when_a_batch_takes_many_tries(
+    spark, tokenizer, codec, monkeypatch
+):
+    monkeypatch.setattr(piece_kernels, "_TRIE_TEXT_BYTES", 500)
+    rows = corpus.numbered(*(corpus.prose(n, n) for n in range(80)))
+    encoded = tokenizer.encode(texts_frame(spark, rows)).select("doc_id", "ids")
+    assert_rows(encoded, [(doc_id, codec.processor.encode(text)) for doc_id, text in rows])
+
+
 def test_what_cannot_come_back(spark, tokenizer):
     assert rows_of(tokenizer.encode(texts_frame(spark, [(1, "a▁b")])), "round_trip") == [(False,)]
     # The broken byte and the impossible ids are made up for this test.
