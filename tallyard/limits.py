@@ -23,7 +23,8 @@ class Limit:
 # Largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.tallyard.broadcastBytes", 32 << 20)
 
-# Most rows of one group that a single task is asked to sort or hold.
+# Most rows of one group that a single task is asked to sort or hold, and the rows per task of
+# an aggregation by many keys.
 GROUP_ROWS = Limit("spark.tallyard.groupRows", 200_000)
 
 # Most category levels that are written into an expression instead of being joined.

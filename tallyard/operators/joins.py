@@ -44,7 +44,7 @@ def join_lookup(
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size <= BROADCAST_BYTES.of(rows):
         return join(rows, F.broadcast(measured.frame), keys, how)
-    hot_keys = _find_hot_keys(rows, keys)
+    hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
         return join(rows, measured.frame, keys, how)
 
@@ -79,7 +79,7 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     )
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of keys with too many rows for one task, and over how many to spread each.
 
     They are estimated from a sample, which decides only where rows are joined, never which.

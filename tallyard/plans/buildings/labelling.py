@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numeric import threshold_label
 from tallyard.functions.text import last_digit
 from tallyard.operators.columns import drop_matching, null_non_finite, union_all
+from tallyard.operators.grouping import aggregate_by_keys
 from tallyard.operators.joins import join_ids, join_lookup
 
 FOCUS_DISTRICT = 3
@@ -74,16 +75,22 @@ def district_sizes(id_map: DataFrame) -> DataFrame:
 
 def join_validation(tables: BuildingTables) -> DataFrame:
     """Per table: the building ids that a join would lose, and those that would multiply rows."""
-    variants = union_all(
-        table.groupBy(*table.drop("household_id").columns)
-        .count()
-        .select("building_id", F.col("count").alias(name))
+    # Each table's values form one struct, named after it, which is null in the other tables' rows.
+    rows = union_all(
+        table.select(
+            "building_id", F.struct(*table.drop("building_id", "household_id").columns).alias(name)
+        )
         for name, table in tables._asdict().items()
     )
-    per_id = variants.groupBy("building_id").agg(
-        *(F.expr(f"zeroifnull(sum({name})) AS {name}_rows") for name in tables._fields),
-        *(F.expr(f"count({name}) AS {name}_variants") for name in tables._fields),
-    )
+
+    def count_per_id(part: DataFrame) -> DataFrame:
+        variants = part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+        return variants.groupBy("building_id").agg(
+            *(F.expr(f"sum(nvl2({name}, copies, 0)) AS {name}_rows") for name in tables._fields),
+            *(F.expr(f"count({name}) AS {name}_variants") for name in tables._fields),
+        )
+
+    per_id = aggregate_by_keys(rows, ["building_id"], count_per_id)
     is_unmatched = " OR ".join(f"{name}_rows = 0" for name in tables._fields)
 
     def findings(name: str) -> Column:

@@ -6,8 +6,9 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from tallyard.limits import GROUP_ROWS
 from tallyard.models.tree import TreeInput, TreeModel
-from tallyard.plans.buildings import classifiers, jobs, queries, sql
+from tallyard.plans.buildings import classifiers, jobs, labelling, queries, sql
 from tallyard.plans.buildings.classifiers import FEATURES
 from tallyard.sources.schemas import BUILDING_DAMAGE, BUILDING_STRUCTURE, ID_MAP
 from tallyard.sources.tables import read_table
@@ -218,6 +219,48 @@ def test_repeats_do_not_multiply_rows_but_differences_do(spark, tmp_path):
     assert rows_of(read_table(spark, f"{tmp_path}/quarantine"), "damage_grade") == [("Grade 4 ",)]
 
 
+@pytest.mark.parametrize(("buildings", "tasks_per_core"), [(100, 3), (400, 12)])
+def test_more_buildings_are_validated_by_more_tasks(
+    spark, set_conf, capsys, buildings, tasks_per_core
+):
+    set_conf({GROUP_ROWS.key: "100"})
+    cores = spark.sparkContext.defaultParallelism
+    size = buildings * cores
+    tables = labelling.BuildingTables(
+        *(
+            spark.range(size).selectExpr(*(f"id AS {name}" for name in schema.names)).to(schema)
+            for schema in (ID_MAP, BUILDING_STRUCTURE, BUILDING_DAMAGE)
+        )
+    )
+    report = labelling.join_validation(tables)
+    # Spark never merges the partitions of a shuffle whose number was asked for.
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan_of(report, capsys))
+    assert shuffles == [(str(tasks_per_core * cores), "REPARTITION_BY_NUM")]
+    assert_rows(report, [(name, size, 0, size, 0, 0, 0) for name in tables._fields])
+
+
+@pytest.mark.usefixtures("both_plans")
+def test_validation_tells_repeats_from_conflicts(spark):
+    households = [(1, n, 3) for n in range(9)]
+    households += [(2, 1, 3), (2, 1, None), (3, 1, None), (3, 2, None), (None, 1, 3), (None, 1, 4)]
+    heights = [(1, math.nan), (1, -math.nan), (2, math.nan), (2, None), (3, 0.0), (3, -0.0)]
+    heights += [(4, None), (4, None), (None, 1.0)]
+    structures = [{"building_id": key, "height_ft_pre_eq": height} for key, height in heights]
+    grades = [(1, "Grade 4"), (1, "Grade 4 "), (2, None), (5, ""), (5, None)]
+    tables = labelling.BuildingTables(
+        frame(spark, ID_MAP, households),
+        records(spark, BUILDING_STRUCTURE, {}, *structures),
+        frame(spark, BUILDING_DAMAGE, grades),
+    )
+    assert rows_of(labelling.join_validation(tables)) == [
+        ("building_damage", 5, 0, 3, 2, 2, 1),
+        ("building_structure", 9, 1, 4, 4, 1, 2),
+        ("id_map", 15, 2, 3, 3, 1, 1),
+    ]
+    empty = labelling.BuildingTables(*(table.limit(0) for table in tables))
+    assert_rows(labelling.join_validation(empty), [(name, *[0] * 6) for name in tables._fields])
+
+
 def test_the_job_scores_a_keyed_csv_file_and_stores_every_step(spark, tmp_path):
     ids = range(100)
     sources = small_tables(
